@@ -1,0 +1,13 @@
+"""Every job whose result SQL can state returns exactly that."""
+
+import pytest
+
+from riskloom.plans.catalog import all_jobs
+from tests.comparing import assert_matches_sql, statement_for
+
+STATED = [pytest.param(job, id=name) for name, job in all_jobs().items() if statement_for(job)]
+
+
+@pytest.mark.parametrize("job", STATED)
+def test_on_the_sample_tables(spark, sample_dir, job):
+    assert_matches_sql(job(spark, sample_dir), statement_for(job), sample_dir)

@@ -4,7 +4,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.functions.text import fingerprint
 from riskloom.functions.times import as_of_date
 from riskloom.operators.dedup import dropped_copies, keep_best
 from riskloom.operators.names import canonical_names, with_canonical_names
@@ -97,3 +99,24 @@ def summarise(events: DataFrame, rejects: DataFrame, duplicates: DataFrame, comp
         "count_if(kind = 'duplicate') AS duplicate_records",
         "count_if(kind = 'company') AS companies_processed",
     )
+
+
+def preview_summary(reports: DataFrame) -> DataFrame:
+    """The row that ``summarise`` would give for a run over these raw reports."""
+    incidents = (
+        validate(reports)
+        .groupBy(
+            F.expr("IF(reason_code IS NULL, company_key, NULL) AS company"),
+            fingerprint(F.expr("IF(reason_code IS NULL, dedup_key, NULL)")),
+        )
+        .count()
+    )
+    companies = incidents.groupBy("company").agg(F.expr("sum(count) AS reports"), F.expr("count(company) AS kept"))
+    return companies.selectExpr(
+        "'completed' AS status",
+        "coalesce(sum(reports), 0) AS received_records",
+        "coalesce(sum(kept), 0) AS valid_records",
+        "coalesce(sum(reports) FILTER (WHERE company IS NULL), 0) AS rejected_records",
+        "received_records - valid_records - rejected_records AS duplicate_records",
+        "count(company) AS companies_processed",
+    )

@@ -49,7 +49,7 @@ def search_companies(
     """
     if risk_level is not None and risk_level.lower() not in map(str.lower, RISK_LEVELS):
         raise ValueError(f"risk_level must be one of {', '.join(RISK_LEVELS)}")
-    matches = _where_equal(profiles, {"risk_level": risk_level, "country": country})
+    matches = where_equal(profiles, {"risk_level": risk_level, "country": country})
     return in_rank_order(_where_at_least(matches, "risk_score", min_score), limit)
 
 
@@ -72,13 +72,13 @@ def search_events(
         scored = scored.where(F.col("published_at") >= utc_instant(start))
     if end is not None:
         scored = scored.where(F.col("published_at") <= utc_instant(end))
-    matches = _where_equal(scored, {"company_name": company, "category": category, "country": country})
+    matches = where_equal(scored, {"company_name": company, "category": category, "country": country})
     return _where_at_least(matches, "event_risk_score", min_score)
 
 
 def find_company(profiles: DataFrame, name: str) -> DataFrame:
     """The profile of that name, or no row. Of names that differ only in case, the riskiest is taken."""
-    return _where_equal(profiles, {"company_name": name}).orderBy(*riskiest_first()).limit(1)
+    return where_equal(profiles, {"company_name": name}).orderBy(*riskiest_first()).limit(1)
 
 
 def find_companies(asked: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -117,17 +117,18 @@ def watchlist_exposure(watchlists: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _profile_per_name_key(profiles: DataFrame) -> DataFrame:
-    return first_per_group(profiles.selectExpr("*", "lower(company_name) AS name_key"), ["name_key"], riskiest_first())
-
-
-def _where_equal(rows: DataFrame, wanted: Mapping[str, str | None]) -> DataFrame:
+def where_equal(rows: DataFrame, wanted: Mapping[str, str | None]) -> DataFrame:
+    """The rows whose columns equal the given texts apart from case. ``None`` matches all; a null is empty text."""
     for name, text in wanted.items():
         if text is not None:
             rows = rows.where(F.expr(f"lower(coalesce({name}, ''))") == F.lower(F.lit(text)))
     return rows
 
 
+def _profile_per_name_key(profiles: DataFrame) -> DataFrame:
+    return first_per_group(profiles.selectExpr("*", "lower(company_name) AS name_key"), ["name_key"], riskiest_first())
+
+
 def _where_at_least(rows: DataFrame, score: str, minimum: float | None) -> DataFrame:
     if minimum is None:
         return rows

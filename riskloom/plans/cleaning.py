@@ -1,9 +1,9 @@
 """Jobs that normalise, validate and deduplicate the raw reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions import fields
+from riskloom.functions.text import optional_text
 from riskloom.functions.times import parse_time, time_format_number
 from riskloom.operators.aliases import apply_country_rules, count_values, suggest_corrections
 from riskloom.operators.dedup import dropped_copies, keep_best, keep_best_per_episode
@@ -37,6 +37,12 @@ def normalize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.select("raw_country", fields.country("raw_country").alias("country"), "reports")
 
 
+def normalize_optional_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tidy each report's event id, source and description; blanks and markers such as N/A become null."""
+    tidied = [optional_text(name).alias(name) for name in ("event_id", "source", "description")]
+    return read_for_parsing(spark, data_dir, "raw_reports").select("report_id", *tidied)
+
+
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each report's severity and confidence into numbers within their ranges, or null."""
     return read_table(spark, data_dir, "raw_reports").select(
@@ -53,6 +59,11 @@ def parse_published_at(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what validation makes of every report, storing nothing: its cleaned fields and its first failure, if any."""
+    return validated_reports(spark, data_dir).selectExpr("report_id", *FIELDS, "reason_code")
+
+
 def clean_events(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the reports that pass validation as typed events, each with its incident key and completeness."""
     events = accepted_reports(spark, data_dir).drop("feed", "received_at")
@@ -70,6 +81,14 @@ def canonical_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_names(accepted_reports(spark, data_dir))
 
 
+def canonicalize_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each accepted report's own spelling of its company beside the chosen name that replaces it."""
+    events = accepted_reports(spark, data_dir).selectExpr("report_id", "company_key", "company_name")
+    events = materialize(events, "events")
+    spelt = events.selectExpr("*", "company_name AS reported_name")
+    return with_canonical_names(spelt, materialize(canonical_names(events), "names"))
+
+
 def dedup_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most complete copy of each incident, under its company's chosen name."""
     events = accepted_reports(spark, data_dir)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.ingest import ingest, write_events
+from riskloom.ingest import ingest, preview_summary, publish_scores, write_events
 from riskloom.operators.profiles import company_profiles
 from riskloom.plans.collecting import collect_feeds
 from riskloom.plans.inputs import AS_OF, output_folder, scored_incidents
@@ -56,6 +56,18 @@ def ingest_run_restart(
     return latest.companies().join(published, "company_name", "left")
 
 
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what counts a run over the landed raw reports would have, in one pass and without publishing anything."""
+    return preview_summary(read_for_parsing(spark, data_dir, "raw_reports"))
+
+
+def publish_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Score the typed incidents, publish them as a new run, and return the company profiles that readers now get."""
+    folder = output_folder(spark, output_dir)
+    publish_scores(scored_incidents(spark, data_dir, as_of), Run.new(spark, folder))
+    return Run.latest(spark, folder).companies()
+
+
 def publish_scored_events(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

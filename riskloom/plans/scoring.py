@@ -4,8 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import profiles, statistics
+from riskloom.operators import profiles, scoring, statistics
 from riskloom.plans.inputs import AS_OF, scored_incidents
+from riskloom.schemas import FIELDS
+
+
+def conform_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the incidents with whatever types they were stored in, and bring them to the typed nine-field schema."""
+    return scoring.conform_events(spark.read.parquet(f"{data_dir}/incidents.parquet")).selectExpr("incident_no", *FIELDS)
 
 
 def score_incidents(spark: SparkSession, data_dir: str, *, as_of: date | None = AS_OF) -> DataFrame:
@@ -13,6 +19,11 @@ def score_incidents(spark: SparkSession, data_dir: str, *, as_of: date | None =
     return scored_incidents(spark, data_dir, as_of)
 
 
+def company_risk_score(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Give each company only its risk score, level and number of incidents, which is cheaper than a profile."""
+    return profiles.company_scores(scored_incidents(spark, data_dir, as_of))
+
+
 def company_profiles(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Give each company its risk score and level, its number of incidents, its main categories and its country."""
     return profiles.company_profiles(scored_incidents(spark, data_dir, as_of))
@@ -27,12 +38,12 @@ def score_breakdown(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 def score_stats(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Summarise the company scores exactly: mean, median, standard deviation, 90th percentile and count."""
-    return statistics.score_statistics(profiles.company_scores(scored_incidents(spark, data_dir, as_of)))
+    return statistics.score_statistics(company_risk_score(spark, data_dir, as_of=as_of))
 
 
 def top_companies(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, size: int = 10) -> DataFrame:
     """List the riskiest companies, with their level and a label for a chart."""
-    return statistics.leaderboard(profiles.company_scores(scored_incidents(spark, data_dir, as_of)), size)
+    return statistics.leaderboard(company_risk_score(spark, data_dir, as_of=as_of), size)
 
 
 def rank_companies(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -44,6 +44,14 @@ def search_events(
     return search.search_events(scored, company, category, min_score, country, start, end)
 
 
+def lookup_company(
+    spark: SparkSession, data_dir: str, *, name: str = "ombrivane tessark freight", as_of: date = AS_OF
+) -> DataFrame:
+    """Look up one company's profile, ignoring case. Only that company's incidents get past the scan."""
+    own = search.where_equal(scored_incidents(spark, data_dir, as_of), {"company_name": name})
+    return search.find_company(company_profiles(own), name)
+
+
 def lookup_companies(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Look up the profile of every name on a watchlist, ignoring case, and flag the unknown names."""
     profiles = company_profiles(scored_incidents(spark, data_dir, as_of))

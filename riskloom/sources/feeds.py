@@ -1,24 +1,28 @@
 """Merge the feeds into one raw table that remembers the order in which records were seen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schemas import FIELDS
 from riskloom.sources.api_pages import Pulls
-from riskloom.sources.snapshots import snapshot_records
-from riskloom.storage.scratch import write_report
+from riskloom.sources.csv_files import csv_records
+from riskloom.sources.folders import read_csv_deliveries, read_snapshot_files
+from riskloom.sources.live_feed import FeedClient, fetch_feeds
+from riskloom.sources.snapshots import report_unreadable, snapshot_records
+from riskloom.storage import files
+from riskloom.storage.scratch import write_report, write_table
 
 POSITION = ("feed", "delivery_id", "page", "record_no")
 
 
-def merge_feeds(api_records: DataFrame, csv_records: DataFrame) -> DataFrame:
+def merge_feeds(from_api: DataFrame, from_csv: DataFrame) -> DataFrame:
     """All records of both feeds. Ascending ``POSITION`` is their order, so the API's come before the CSV files'.
 
-    ``api_records`` may come from pages or from snapshots; those of a snapshot get page 0.
+    The API's records may come from pages or from snapshots; those of a snapshot get page 0.
     """
-    page = "page" if "page" in api_records.columns else "0 AS page"
-    api = api_records.selectExpr("'api' AS feed", "pull_id AS delivery_id", page, "record_no", "malformed", *FIELDS)
-    csv = csv_records.selectExpr(
+    page = "page" if "page" in from_api.columns else "0 AS page"
+    api = from_api.selectExpr("'api' AS feed", "pull_id AS delivery_id", page, "record_no", "malformed", *FIELDS)
+    csv = from_csv.selectExpr(
         "'csv' AS feed", "file_id AS delivery_id", "0 AS page", "record_no", "false AS malformed", *FIELDS
     )
     return api.unionByName(csv)
@@ -47,3 +51,36 @@ def records_with_fallback(pulls: Pulls, snapshots: DataFrame, report_dir: str) -
     record = ("record_no", "malformed", *FIELDS)
     live = pulls.records().selectExpr("pull_id", "'live' AS origin", "page", *record)
     return live.unionByName(saved.selectExpr("pull_id", "'snapshot' AS origin", "0 AS page", *record))
+
+
+def collect_from_sources(
+    spark: SparkSession,
+    landing_dir: str,
+    api_url: str | None = None,
+    snapshots: str | None = None,
+    csv: str | None = None,
+    client: FeedClient | None = None,
+) -> DataFrame:
+    """Fetch the live API, read the files, and store everything as ``raw_records`` in the form of ``merge_feeds``.
+
+    The snapshots stand in for the API if it has no URL or is unreachable. If the table is already there, it is
+    returned as it is: a restarted run must see the records it began with, and a live feed moves on.
+    """
+    if not (api_url or snapshots or csv):
+        raise ValueError("give at least one of an API URL, snapshots and CSV files")
+    path = f"{landing_dir}/raw_records"
+    if files.is_complete(spark, path):
+        return spark.read.parquet(path)
+
+    no_files = spark.createDataFrame([], "pull_id string, file_id string, content string")
+    from_api = None
+    if api_url:
+        feed = spark.range(1).select(F.lit(api_url).alias("pull_id"), F.lit(api_url).alias("base_url"))
+        pulls = Pulls(fetch_feeds(feed, f"{landing_dir}/api_responses", client), landing_dir)
+        if pulls.stops.where("outcome = 'unreachable'").isEmpty():
+            from_api = pulls.records()
+    if from_api is None:
+        saved = read_snapshot_files(spark, snapshots) if snapshots else no_files
+        report_unreadable(saved, landing_dir)
+        from_api = snapshot_records(saved)
+    return write_table(merge_feeds(from_api, csv_records(read_csv_deliveries(spark, csv) if csv else no_files)), path)

@@ -1,6 +1,6 @@
 """White space, null markers and letter case."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Any run of white space but a lone plain space, so that tidy text is never rewritten.
+_UNTIDY_SPACE = f"{SPACE}(?:{SPACE}++|(?<! ))"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 # What feeds write in place of a missing optional value, in any case.
@@ -21,8 +23,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def squish(text: ColumnOrName) -> Column:
     """Turn each run of Unicode white space into one space, and trim."""
-    # A lone plain space is left unmatched, so tidy text is never rewritten.
-    return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " "))
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -37,7 +38,8 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def optional_text(text: ColumnOrName) -> Column:
     """Squish the text; empty text and null markers become null."""
-    return empty_to_null(F.regexp_replace(squish(text), rf"\A(?i:{'|'.join(NULL_MARKERS)})\z", ""))
+    only_a_marker = rf"\A{SPACE}*+(?i:{'|'.join(NULL_MARKERS)}){SPACE}*+\z"
+    return empty_to_null(F.trim(F.regexp_replace(text, f"{only_a_marker}|{_UNTIDY_SPACE}", " ")))
 
 
 def title_case(squished: ColumnOrName) -> Column:
@@ -60,6 +62,12 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
 
 
+def words_among(column: str, vocabulary: Sequence[str]) -> Column:
+    """Those of a column of ``words`` that are in a vocabulary of such words, found by hash lookup."""
+    listed = ", ".join(f"'{word}'" for word in vocabulary) or "NULL"
+    return F.expr(f"filter({column}, word -> word IN ({listed}))")
+
+
 def fingerprint(text: ColumnOrName) -> Column:
     """A 32-byte stand-in for a long text that only needs to be compared, to keep shuffles narrow."""
     return F.unhex(F.sha2(text, 256))

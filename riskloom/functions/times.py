@@ -35,12 +35,12 @@ TIME_FORMATS = (
 def parse_time(raw: ColumnOrName, formats: Sequence[TimeFormat] = TIME_FORMATS) -> Column:
     """The UTC instant that the text spells in one of the formats, or null.
 
-    The shape picks the one pattern worth trying, because every failed parse costs the JVM an exception.
+    All formats are optional sections of one pattern. The shapes keep texts that are empty or hold two formats away
+    from it, and spare the JVM the exception that each failed parse costs.
     """
-    in_utc = F.concat(squish(raw), F.lit(" Z"))
-    return F.coalesce(
-        *[F.when(_has_shape(raw, shape), F.try_to_timestamp(in_utc, F.lit(f"{pattern} X"))) for pattern, shape in formats]
-    )
+    any_shape = _has_shape(raw, "|".join(shape for _, shape in formats))
+    any_pattern = "".join(f"[{pattern}]" for pattern, _ in formats)
+    return F.when(any_shape, F.try_to_timestamp(F.concat(squish(raw), F.lit(" Z")), F.lit(f"{any_pattern} X")))
 
 
 def time_format_number(raw: ColumnOrName, formats: Sequence[TimeFormat] = TIME_FORMATS) -> Column:
@@ -80,4 +80,4 @@ def _in_utc(moment: date) -> datetime:
 
 
 def _has_shape(raw: ColumnOrName, shape: str) -> Column:
-    return as_column(raw).rlike(rf"\A{SPACE}*+{shape.replace(' ', SPACE + '++')}{SPACE}*+\z")
+    return as_column(raw).rlike(rf"\A{SPACE}*+(?:{shape.replace(' ', SPACE + '++')}){SPACE}*+\z")

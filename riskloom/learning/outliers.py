@@ -3,51 +3,55 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import words
+from riskloom.functions.text import words, words_among
 from riskloom.functions.times import seconds_between
-from riskloom.operators.skew import MAX_BROADCAST_ROWS, salted_join
+from riskloom.learning.training import commonest_words
+from riskloom.operators.skew import salted_join
 from riskloom.session import run_together
 from riskloom.storage.scratch import materialize
 
 TRAITS = ("severity", "confidence", "wording", "timing")
+ORDINARY_WORDS = 500
 # Every baseline starts with this many average reports, so that a few alike don't make the next one look wild.
 PRIOR_REPORTS = 10
 
 
-def unusual_reports(events: DataFrame, threshold: float = 3.0) -> DataFrame:
+def unusual_reports(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The reports with a trait at least ``threshold`` standard deviations from both of their baselines.
 
-    The traits are severity, confidence, wording (how rare the description's words are) and timing (the logarithm
+    The traits are severity, confidence, wording (the share of words outside the commonest) and timing (the logarithm
     of the delay in hours). Each is compared with the other reports of the same source and of the same company.
     ``<trait>_deviation`` is the smaller of the two differences, and 0 if they point in opposite directions.
     ``unusual_in`` lists the traits that reach the threshold, and ``unusualness`` is the largest deviation.
     """
     reports = materialize(_measure(events), "traits")
-    overall = reports.selectExpr(*[f"struct(avg({t}) AS mean, avg({t} * {t}) AS square) AS {t}" for t in TRAITS]).first()
+    moments = [f"struct(avg({trait}) AS mean, avg({trait} * {trait}) AS square) AS {trait}" for trait in TRAITS]
+    overall = reports.selectExpr(*moments).first()
     sources, companies = run_together(
         events.sparkSession,
-        lambda: _baselines(reports, "source", "by_source"),
-        lambda: _baselines(reports, "company_key", "by_company"),
+        lambda: _baselines(reports, "source", overall),
+        lambda: _baselines(reports, "company_key", overall),
     )
-    compared = salted_join(reports, sources, "source", size="by_source_reports", spread_by="report_id")
-    compared = salted_join(compared, companies, "company_key", size="by_company_reports", spread_by="report_id")
+    compared = salted_join(reports, sources, "source", size="source_reports", spread_by="report_id")
+    compared = salted_join(compared, companies, "company_key", size="company_key_reports", spread_by="report_id")
 
-    deviations = []
-    for trait in TRAITS:
-        both = ", ".join(_deviation(trait, baseline, overall[trait]) for baseline in ("by_source", "by_company"))
-        deviations.append(f"round(greatest(least({both}), 0) + least(greatest({both}), 0), 2) AS {trait}_deviation")
-    flags = ", ".join(f"IF(abs({trait}_deviation) >= {threshold}, '{trait}', NULL)" for trait in TRAITS)
-    largest = f"greatest({', '.join(f'abs({trait}_deviation)' for trait in TRAITS)})"
+    agreed = "(a, b) -> round(greatest(least(a, b), 0) + least(greatest(a, b), 0), 2)"
     return (
-        compared.selectExpr("report_id", "company_name", "source", *deviations)
-        .selectExpr("*", f"array_compact(array({flags})) AS unusual_in", f"{largest} AS unusualness")
-        .where(f"unusualness >= {threshold}")
+        compared.selectExpr("*", f"zip_with({_deviations('source')}, {_deviations('company_key')}, {agreed}) AS apart")
+        .selectExpr(
+            "report_id",
+            "company_name",
+            "source",
+            *[f"apart[{index}] AS {trait}_deviation" for index, trait in enumerate(TRAITS)],
+            f"filter(array{TRAITS}, (trait, index) -> abs(apart[index]) >= {threshold}) AS unusual_in",
+            "greatest(array_max(apart), -array_min(apart)) AS unusualness",
+        )
+        .where("size(unusual_in) > 0")
     )
 
 
 def _measure(events: DataFrame) -> DataFrame:
-    """One row per report with its four traits. Words outside the commonest count as seen once."""
-    hours = seconds_between("published_at", "received_at") / 3600
+    """One row per report with its four traits."""
     reports = events.select(
         "report_id",
         "company_key",
@@ -55,30 +59,33 @@ def _measure(events: DataFrame) -> DataFrame:
         F.expr("coalesce(source, '') AS source"),
         "severity",
         "confidence",
-        F.asinh(hours).alias("timing"),
+        F.asinh(seconds_between("published_at", "received_at") / 3600).alias("timing"),
         words("description").alias("words"),
     )
-    kept = reports.drop("words").columns
-    tokens = materialize(reports, "reports").selectExpr(*kept, "explode_outer(words) AS word")
-    tokens = tokens.selectExpr("*", "xxhash64(word) AS token")
-    commonest = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(MAX_BROADCAST_ROWS)
-    return (
-        tokens.join(F.broadcast(commonest), "token", "left")
-        .groupBy(*kept)
-        .agg(F.expr("avg(-ln(coalesce(count, 1))) FILTER (WHERE word IS NOT NULL) AS wording"))
-    )
+    reports = materialize(reports, "reports")
+    ordinary = words_among("words", commonest_words(reports, ORDINARY_WORDS, min_count=5))
+    return reports.withColumn("wording", 1 - F.try_divide(F.size(ordinary), F.size("words"))).drop("words")
 
 
-def _baselines(reports: DataFrame, group: str, name: str) -> DataFrame:
-    sums = ", ".join(f"struct(count({t}) AS n, sum({t}) AS total, sum({t} * {t}) AS squares) AS {t}" for t in TRAITS)
-    baselines = reports.groupBy(group).agg(F.expr(f"struct({sums}) AS {name}"), F.expr(f"count(*) AS {name}_reports"))
-    return materialize(baselines, name)
+def _baselines(reports: DataFrame, group: str, overall: Row) -> DataFrame:
+    """Per group and trait, the count, sum and sum of squares of its reports and of the prior's."""
+    sums = [
+        f"""struct(
+            count({trait}) + {PRIOR_REPORTS} AS n,
+            sum({trait}) + {PRIOR_REPORTS * (overall[trait].mean or 0)}D AS total,
+            sum({trait} * {trait}) + {PRIOR_REPORTS * (overall[trait].square or 0)}D AS squares
+        )"""
+        for trait in TRAITS
+    ]
+    baselines = reports.groupBy(group).agg(
+        F.expr(f"array({', '.join(sums)}) AS {group}_sums"), F.expr(f"count(*) AS {group}_reports")
+    )
+    return materialize(baselines, "baselines")
 
 
-def _deviation(trait: str, baseline: str, overall: Row) -> str:
-    """Standard deviations from the baseline's mean, with the report itself left out and the prior added."""
-    sums = f"{baseline}.{trait}"
-    others = f"({sums}.n - 1 + {PRIOR_REPORTS})"
-    mean = f"(({sums}.total - {trait} + {PRIOR_REPORTS * (overall.mean or 0)}D) / {others})"
-    square = f"(({sums}.squares - {trait} * {trait} + {PRIOR_REPORTS * (overall.square or 0)}D) / {others})"
-    return f"({trait} - {mean}) / sqrt(greatest({square} - {mean} * {mean}, 1e-6))"
+def _deviations(group: str) -> str:
+    """Each trait's distance from the group's mean in standard deviations, with the report itself left out."""
+    mean = "(sums.total - own) / (sums.n - 1)"
+    variance = f"(sums.squares - own * own) / (sums.n - 1) - pow({mean}, 2)"
+    deviation = f"(own - {mean}) / sqrt(greatest({variance}, 1e-6))"
+    return f"zip_with(array({', '.join(TRAITS)}), {group}_sums, (own, sums) -> {deviation})"

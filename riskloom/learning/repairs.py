@@ -1,13 +1,13 @@
 """Propose a category or a severity for reports that were rejected for lack of one.
 
 Both models learn from the accepted reports received before a cutoff. They are then applied to the accepted reports
-from the cutoff on (``kind`` is ``holdout``), which shows how good they are, and to the rejects (``repair``).
+from the cutoff on (``kind`` is ``holdout``), which shows how good they are, and to the rejects (``repair``). Both are
+fitted in one pass, over a vocabulary of fixed size.
 """
 
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,44 +15,56 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import words
 from riskloom.functions.times import utc_instant
-from riskloom.learning.training import accuracy, record_quality
+from riskloom.learning.training import accuracy, commonest_words, record_quality, with_word_features
+from riskloom.operators.skew import salted_join
 from riskloom.storage.scratch import materialize
 
-# Terms are hashed, so a model's size doesn't grow with the vocabulary.
-HASHED_TERMS = 1 << 16
+CATEGORY_WORDS = 2000
+SEVERITY_WORDS = 500
+# A company's own tendency counts as much as the general model once it has this many reports.
+COMPANY_PRIOR_REPORTS = 10
 
 
 def predict_category(validated: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
     """The most likely category of each described report, and its ``probability``, by naive Bayes on its words."""
-    described = validated.where("description IS NOT NULL")
-    training, targets = _examples(described, "category", "unknown_category", words("description"), cutoff)
-    known = training.selectExpr("sort_array(collect_set(actual))").first()[0]
-    if known:
-        labelled = training.withColumn("label", F.array_position(F.lit(known), F.col("actual")) - 1)
-        targets = NaiveBayes(smoothing=5.0).fit(labelled).transform(targets)
-        predicted = F.lit(known)[F.col("prediction").cast("int")]
-        probability = F.array_max(vector_to_array(F.col("probability")))
+    terms = F.when(F.isnotnull("description"), words("description"))
+    examples = _examples(validated, "category", "unknown_category", terms, cutoff).where("words IS NOT NULL")
+    training, targets = examples.where("kind = 'training'"), examples.where("kind != 'training'")
+    if known := training.selectExpr("sort_array(collect_set(actual))").first()[0]:
+        featured = with_word_features(examples, commonest_words(training, CATEGORY_WORDS))
+        label = F.array_position(F.lit(known), F.col("actual")) - 1
+        model = NaiveBayes(smoothing=5.0).fit(featured.where("kind = 'training'").withColumn("label", label))
+        targets = model.transform(featured.where("kind != 'training'")).withColumns(
+            {
+                "predicted": F.lit(known)[F.col("prediction").cast("int")],
+                "probability": F.array_max(vector_to_array(F.col("probability"))),
+            }
+        )
     else:
-        predicted, probability = F.expr("string(NULL)"), F.expr("double(NULL)")
-    predictions = targets.select(
-        "report_id", "kind", "actual", predicted.alias("predicted"), probability.alias("probability")
-    )
-    predictions = materialize(predictions, "categories")
+        targets = targets.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
+    predictions = materialize(targets.select("report_id", "kind", "actual", "predicted", "probability"), "categories")
     record_quality(accuracy(predictions), report_dir, "category_model")
     return predictions
 
 
 def predict_severity(validated: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
-    """The expected severity of each report, by ridge regression on its words, category, source and company."""
-    traits = F.expr("array_compact(array('category=' || category, 'source=' || source, 'company=' || company_key))")
-    terms = F.concat(words("description"), traits)
-    training, targets = _examples(validated, "severity", "invalid_severity", terms, cutoff)
-    examples, median = training.selectExpr("count(*)", "median(actual)").first()
-    if examples:
-        learner = LinearRegression(labelCol="actual", regParam=30 / examples, standardization=False, maxIter=20)
-        targets = learner.fit(training).transform(targets)
-    predicted = "least(greatest(prediction, 1), 5)" if examples else "double(NULL)"
-    predictions = materialize(targets.selectExpr("report_id", "kind", "actual", f"{predicted} predicted"), "severities")
+    """The expected severity of each report.
+
+    A ridge regression reads the description's words, the category and the source. Companies are too many to be
+    features, so each company's mean training error is added afterwards, by a join.
+    """
+    traits = F.expr("array('category=' || category, 'source=' || coalesce(source, ''))")
+    examples = _examples(validated, "severity", "invalid_severity", F.concat(words("description"), traits), cutoff)
+    training = examples.where("kind = 'training'")
+    median = training.selectExpr("median(actual)").first()[0]
+    if median is None:
+        targets = examples.selectExpr("*", "double(NULL) AS predicted")
+    else:
+        featured = with_word_features(examples, commonest_words(training, SEVERITY_WORDS))
+        learner = LinearRegression(labelCol="actual", solver="normal", regParam=0.05)
+        estimates = learner.fit(featured.where("kind = 'training'")).transform(featured).drop("words", "features")
+        targets = _with_company_tendency(materialize(estimates, "estimates"))
+    predictions = targets.select("report_id", "kind", "actual", "predicted")
     errors = predictions.where("kind = 'holdout'").select(
         F.expr("count(*) AS holdout_rows"),
         F.expr("avg(abs(actual - predicted)) AS mean_absolute_error"),
@@ -62,18 +74,25 @@ def predict_severity(validated: DataFrame, cutoff: date, report_dir: str) -> Dat
     return predictions
 
 
-def _examples(
-    validated: DataFrame, field: str, reason_code: str, terms: Column, cutoff: date
-) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the rows to predict, with the field as ``actual`` and the terms as ``features``."""
+def _with_company_tendency(estimates: DataFrame) -> DataFrame:
+    total_error = "sum(IF(kind = 'training', actual - prediction, 0))"
+    tendencies = estimates.groupBy("company_key").agg(
+        F.expr(f"{total_error} / (count_if(kind = 'training') + {COMPANY_PRIOR_REPORTS}) AS tendency"),
+        F.expr("count_if(kind != 'training') AS targets"),
+    )
+    targets = estimates.where("kind != 'training'")
+    joined = salted_join(targets, materialize(tendencies, "tendencies"), "company_key", "targets", "report_id")
+    return joined.selectExpr("*", "round(least(greatest(prediction + tendency, 1), 5), 6) AS predicted")
+
+
+def _examples(validated: DataFrame, field: str, reason_code: str, terms: Column, cutoff: date) -> DataFrame:
+    """The stored rows to learn from or to predict, with the field as ``actual`` and the terms as ``words``."""
     kind = (
         F.when(F.isnotnull("reason_code"), "repair")
         .when(F.col("received_at") < utc_instant(cutoff), "training")
         .otherwise("holdout")
     )
     examples = validated.where(f"reason_code IS NULL OR reason_code = '{reason_code}'").select(
-        "report_id", kind.alias("kind"), F.col(field).alias("actual"), terms.alias("terms")
+        "report_id", "company_key", kind.alias("kind"), F.col(field).alias("actual"), terms.alias("words")
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    examples = hashing.transform(materialize(examples, "examples"))
-    return examples.where("kind = 'training'"), examples.where("kind != 'training'")
+    return materialize(examples, "examples")

@@ -1,12 +1,12 @@
 """Discover recurring themes in incident descriptions."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import words
-from riskloom.learning.training import in_fixed_order
+from riskloom.functions.text import words, words_among
+from riskloom.learning.training import in_fixed_order, top_words, with_word_features
 from riskloom.operators.ranking import first_per_group
 from riskloom.storage.scratch import materialize
 
@@ -19,19 +19,18 @@ def discover_themes(incidents: DataFrame, themes: int = 36, vocabulary_size: int
     Descriptions are reduced to their topical words and clustered by k-means. Incidents without such a word are
     counted under theme -1, so the themes' incidents add up to the table's.
     """
-    texts = incidents.select("company_name", "category", "severity", F.array_distinct(words("description")).alias("words"))
-    texts = materialize(texts, "texts")
+    distinct_words = F.array_distinct(words("description")).alias("words")
+    texts = materialize(incidents.select("company_name", "category", "severity", distinct_words), "texts")
     vocabulary = topical_words(texts, vocabulary_size)
-    texts = texts.withColumn("words", F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
+    texts = texts.withColumn("words", F.sort_array(words_among("words", vocabulary)))
     if not vocabulary:
         return _describe(texts.withColumn("theme", F.lit(NO_THEME)))
 
     def with_features(rows: DataFrame) -> DataFrame:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-        return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
+        return Normalizer(inputCol="features", outputCol="direction").transform(with_word_features(rows, vocabulary))
 
     wordings = materialize(texts.groupBy("words").count(), "wordings").where("size(words) > 0")
-    learner = KMeans(k=themes, weightCol="count", maxIter=20, tol=1e-2, seed=1)
+    learner = KMeans(k=themes, featuresCol="direction", weightCol="count", maxIter=20, tol=1e-2, seed=1)
     assigned = learner.fit(with_features(in_fixed_order(wordings, "words"))).transform(with_features(texts))
     themed = assigned.selectExpr(*texts.columns, f"IF(size(words) > 0, prediction, {NO_THEME}) AS theme")
     return _describe(materialize(themed, "themed"))
@@ -45,7 +44,7 @@ def topical_words(texts: DataFrame, most: int, min_texts: int = 10, min_bits: fl
     """
     overall = texts.groupBy("category").count().selectExpr("category", "count / sum(count) OVER () AS usual_share")
     divergence = "sum(count * log2(count / usual_share)) / sum(count) - log2(sum(count))"
-    return (
+    topical = (
         texts.selectExpr("category", "explode(words) AS word")
         .groupBy("word", "category")
         .count()
@@ -53,11 +52,8 @@ def topical_words(texts: DataFrame, most: int, min_texts: int = 10, min_bits: fl
         .groupBy("word")
         .agg(F.expr("sum(count) AS texts"), F.expr(f"{divergence} AS bits"))
         .where(f"texts >= {min_texts} AND bits >= {min_bits} + 8 / texts")
-        .orderBy(F.desc("texts"), "word")
-        .limit(most)
-        .selectExpr("sort_array(collect_list(word))")
-        .first()[0]
     )
+    return top_words(topical.withColumnRenamed("texts", "count"), most)
 
 
 def _describe(themed: DataFrame) -> DataFrame:

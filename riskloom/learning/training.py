@@ -1,9 +1,10 @@
-"""What the models share: splitting by time, repeatable training input, and a record of how well they did."""
+"""What the models share: features, repeatable training input, and a record of how well they did."""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,22 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'double({sql})' for sql in features)})")).alias("features")
 
 
+def commonest_words(rows: DataFrame, most: int, min_count: int = 1) -> list[str]:
+    """The most frequent elements of the array column ``words``."""
+    counts = rows.selectExpr("explode(words) AS word").groupBy("word").count()
+    return top_words(counts.where(f"count >= {min_count}"), most)
+
+
+def top_words(counts: DataFrame, most: int) -> list[str]:
+    """At most so many values of ``word``, those with the highest ``count``: a vocabulary of bounded size."""
+    return counts.orderBy(F.desc("count"), "word").limit(most).selectExpr("sort_array(collect_list(word))").first()[0]
+
+
+def with_word_features(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add ``features``, which says for each entry of the vocabulary whether the row's ``words`` hold it."""
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features", binary=True).transform(rows)
+
+
 def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
     """The rows laid out by their key alone, so that a seeded learner doesn't depend on how its input was stored."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key).sortWithinPartitions(*key)

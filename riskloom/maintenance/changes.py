@@ -44,10 +44,9 @@ class IncidentTable:
         """Merge in a delivery, numbered from 1: the latest valid change to each incident wins."""
         invalid = changes.selectExpr("*", f"{_PROBLEM} AS reason_code").where("reason_code IS NOT NULL").distinct()
         winners = winning_changes(changes).selectExpr("incident_no", *_VERSIONED, "change_type = 'delete' AS retracted")
-        newer = {name: f"IF({_IS_NEWER}, new.{name}, old.{name})" for name in (*_VERSIONED, "retracted")}
         run_together(
             changes.sparkSession,
-            lambda: self.rows.merge(delivery, winners, newer),
+            lambda: self.rows.merge(delivery, winners, replace_when=_IS_NEWER),
             lambda: self.quarantine.append(delivery, invalid),
         )
 

@@ -9,18 +9,13 @@ from riskloom.functions.times import utc_date
 from riskloom.operators.dedup import keep_best
 from riskloom.operators.names import count_spellings, elect_names, with_canonical_names
 from riskloom.operators.validation import accepted, rejected, validate
-from riskloom.schemas import FIELDS
 from riskloom.session import run_together
 from riskloom.storage.scratch import materialize, scratch_folder
 from riskloom.storage.tables import AppendTable, KeyedTable
 
-_NEW_IS_BETTER = "IF(new.completeness = old.completeness, new.report_id < old.report_id, new.completeness > old.completeness)"
-_MERGED_COPY = {
-    **{name: f"IF({_NEW_IS_BETTER}, new.{name}, old.{name})" for name in ("report_id", "completeness", "kept_batch", *FIELDS)},
-    "copies": "old.copies + new.copies",
-    "first_batch": "old.first_batch",
-}
-_MERGED_SPELLING = {"votes": "old.votes + new.votes", "first_seen": "least(old.first_seen, new.first_seen)"}
+_NEW_IS_BETTER = (
+    "new.completeness > old.completeness OR new.completeness = old.completeness AND new.report_id < old.report_id"
+)
 
 
 class IncidentStore:
@@ -43,11 +38,18 @@ class IncidentStore:
     def apply(self, batch: int, validated: DataFrame) -> None:
         """Merge in a stored batch of validated reports. After a stop, applying it again completes what is missing."""
         events = accepted(validated)
-        self_reported = (f"{batch}L AS first_batch", f"{batch}L AS kept_batch")
+        copies = keep_best(events).selectExpr("*", f"{batch}L AS first_batch", f"{batch}L AS kept_batch")
         run_together(
             self.spark,
-            lambda: self.copies.merge(batch, keep_best(events).selectExpr("*", *self_reported), _MERGED_COPY),
-            lambda: self.spellings.merge(batch, count_spellings(events), _MERGED_SPELLING),
+            lambda: self.copies.merge(
+                batch, copies, _NEW_IS_BETTER, copies="old.copies + new.copies", first_batch="old.first_batch"
+            ),
+            lambda: self.spellings.merge(
+                batch,
+                count_spellings(events),
+                votes="old.votes + new.votes",
+                first_seen="least(old.first_seen, new.first_seen)",
+            ),
             lambda: self.quarantine.append(batch, rejected(validated)),
         )
 
@@ -56,9 +58,8 @@ class IncidentStore:
 
         The reports are validated and filed by month in one pass, so no batch rereads another's reports.
         """
-        dated = reports.withColumn("month", utc_date("received_at")).withColumn(
-            "month", F.expr("year(month) * 100 + month(month)")
-        )
+        received = utc_date("received_at")
+        dated = reports.withColumn("month", F.year(received) * 100 + F.month(received))
         pending = validate(dated.where(~F.col("month").isin(self.applied_batches())))
         folder = scratch_folder(self.spark, "months")
         pending.hint("rebalance", "month").write.partitionBy("month").parquet(folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import salted_join
 from riskloom.sources.api_pages import MAX_ATTEMPTS, choose_responses, find_stops, inspect_responses, pages_on_walk
 from riskloom.sources.json_records import decode_results, explode_records
 from riskloom.storage.scratch import materialize
@@ -23,8 +24,10 @@ class PageLanding:
         were written, so a stop between the two writes can't leave a gap.
         """
         run_no = self.positions.next_batch()
-        pending = self._pending(responses)
-        starts = pending.selectExpr("pull_id", "next_page AS page").distinct()
+        unfinished = materialize(self._unfinished_pulls(responses), "pulls")
+        starts = unfinished.selectExpr("pull_id", "next_page AS page")
+        pending = salted_join(responses, unfinished, "pull_id", size="requests", spread_by="response_id")
+        pending = pending.where("page >= next_page")
         pages = materialize(choose_responses(inspect_responses(pending), max_attempts), "pages")
         walked = pages_on_walk(pages, materialize(find_stops(pages, starts), "stops"))
         landed = walked.join(responses.select("response_id", "body"), "response_id").select(
@@ -50,11 +53,12 @@ class PageLanding:
         """The records of all landed pages."""
         return explode_records(self.pages.read(), "results", keep=["pull_id", "page"])
 
-    def _pending(self, responses: DataFrame) -> DataFrame:
+    def _unfinished_pulls(self, responses: DataFrame) -> DataFrame:
+        pulls = responses.groupBy("pull_id").agg(F.expr("count(*) AS requests"))
         if not self.positions.batches():
-            return responses.selectExpr("*", "1L AS next_page")
+            return pulls.selectExpr("*", "1L AS next_page")
         return (
-            responses.join(self.positions.read(), "pull_id", "left")
-            .where("done IS NOT TRUE AND page >= coalesce(next_page, 1)")
-            .selectExpr(*responses.columns, "coalesce(next_page, 1) AS next_page")
+            pulls.join(self.positions.read(), "pull_id", "left")
+            .where("done IS NOT TRUE")
+            .selectExpr("pull_id", "requests", "coalesce(next_page, 1) AS next_page")
         )

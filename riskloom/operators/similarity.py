@@ -9,6 +9,11 @@ from riskloom.functions.times import utc_date
 from riskloom.operators.skew import MAX_BROADCAST_ROWS
 from riskloom.storage.scratch import materialize
 
+# A word in more texts than this is paired with a second one before texts meet on it.
+CROWDED_WORD = 200
+# Texts with more distinct words than this would have too many such pairs, and have rare words enough.
+LONG_TEXT = 64
+
 
 def reworded_pairs(kept: DataFrame, min_similarity: float = 0.8, max_days: int = 3) -> DataFrame:
     """Every pair of a company's incidents in one category, close in time, whose sets of words are similar enough.
@@ -43,32 +48,52 @@ def reworded_pairs(kept: DataFrame, min_similarity: float = 0.8, max_days: int =
 
 
 def _candidates(texts: DataFrame, threshold: Fraction, max_days: int) -> DataFrame:
-    """Pairs whose rarest shared word comes early enough in both for the words after it to make up the overlap."""
+    """Pairs with a signature in common that leaves both texts enough words to make up the overlap."""
     top, bottom = threshold.as_integer_ratio()
     period = max(2 * max_days, 1)
-    prefixes = _rarest_first(texts).selectExpr(
-        "report_id",
-        "block",
-        "day",
-        "size(tokens) AS length",
-        f"posexplode(slice(tokens, 1, int(size(tokens) - ceil(size(tokens) * {top}L / {bottom}) + 1))) AS (at, token)",
-    )
-    as_longer = prefixes.selectExpr("block", "token", f"floor(day / {period}) AS period", "struct(*) AS y")
-    as_shorter = prefixes.where(f"(length - at) * {top + bottom}L >= length * {2 * top}L").selectExpr(
-        "block",
-        "token",
+    signatures = _signatures(texts, threshold)
+    as_longer = signatures.selectExpr("signature", f"floor(day / {period}) AS period", "struct(*) AS y")
+    as_shorter = signatures.where(f"most_shared * {top + bottom}L >= length * {2 * top}L").selectExpr(
+        "signature",
         f"explode(sequence(floor((day - {max_days}) / {period}), floor((day + {max_days}) / {period}))) AS period",
         "struct(*) AS x",
     )
     return (
-        as_shorter.join(as_longer, ["token", "block", "period"])
+        as_shorter.join(as_longer.hint("merge"), ["signature", "period"])
         .where(f"(x.length, x.report_id) < (y.length, y.report_id) AND abs(x.day - y.day) <= {max_days}")
-        .where(f"least(x.length - x.at, y.length - y.at) * {top + bottom}L >= (x.length + y.length) * {top}L")
+        .where(f"least(x.most_shared, y.most_shared) * {top + bottom}L >= (x.length + y.length) * {top}L")
         .selectExpr("least(x.report_id, y.report_id) AS report_a", "greatest(x.report_id, y.report_id) AS report_b")
         .distinct()
     )
 
 
+def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for each word, or pair of words, that could be the rarest which a text shares with a similar one.
+
+    ``most_shared`` is how many words the two can then have in common.
+    """
+    least_shared = f"int(ceil(length * {threshold.numerator}L / {threshold.denominator}))"
+    rarest = _rarest_first(texts).selectExpr(
+        "report_id", "block", "day", "length", f"length - {least_shared} AS spare", "slice(tokens, 1, spare + 2) tokens"
+    )
+    crowded = f"tokens[first].count > {CROWDED_WORD}"
+    alone = f"second = first AND (NOT {crowded} OR length > {LONG_TEXT} OR length - spare < 2)"
+    last_partner = f"IF({crowded} AND length <= {int(LONG_TEXT / threshold)}, size(tokens) - 1, first)"
+    return (
+        materialize(rarest, "rarest-words")
+        .selectExpr("*", "explode(sequence(0, spare)) AS first")
+        .selectExpr("*", f"explode(sequence(first, {last_partner})) AS second")
+        .where(f"second > first OR {alone}")
+        .selectExpr(
+            "report_id",
+            "day",
+            "length",
+            "xxhash64(block, tokens[first].token, tokens[second].token) AS signature",
+            "length - second + int(second > first) AS most_shared",
+        )
+    )
+
+
 def _rarest_first(texts: DataFrame) -> DataFrame:
     """Each text's hashed words in one order for all. Only the commonest words need a count to be sorted last."""
     tokens = texts.selectExpr("report_id", "xxhash64(company_key, category) AS block", "day", "explode(words) AS word")
@@ -77,5 +102,6 @@ def _rarest_first(texts: DataFrame) -> DataFrame:
     return (
         tokens.join(F.broadcast(commonest), "token", "left")
         .groupBy("report_id", "block", "day")
-        .agg(F.expr("sort_array(collect_list(struct(coalesce(count, 0), token))).token AS tokens"))
+        .agg(F.expr("sort_array(collect_list(struct(coalesce(count, 0) AS count, token))) AS tokens"))
+        .selectExpr("*", "size(tokens) AS length")
     )

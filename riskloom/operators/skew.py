@@ -1,8 +1,11 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many rows of one key may meet in one place.
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 # A key outside the largest 10,000 holds less than a ten-thousandth of the rows, and needs no salt.
@@ -10,9 +13,7 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 50_000
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, size: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], size: str, spread_by: str) -> DataFrame:
     """Inner join to a table with one row per key, spreading each large key over many tasks.
 
     Only the lookup rows of large keys are repeated, and only the list of those keys is broadcast.
@@ -20,24 +21,24 @@ def salted_join(
     Args:
         rows: The many side.
         lookup: The one side. It is read twice, so pass a stored table.
-        key: The join column.
+        on: The join columns.
         size: The column of ``lookup`` that says about how many of ``rows`` have its key.
         spread_by: A column of ``rows`` that varies within a key. Salts are its hash, so a retried task
             sends every row to the same place as before.
-        rows_per_salt: How many rows of one key may meet in one place.
     """
-    salts = f"int(greatest(1, least(ceil({size} / {rows_per_salt}), {MAX_SALTS})))"
+    keys = [on] if isinstance(on, str) else list(on)
+    salts = f"int(greatest(1, least(ceil({size} / {ROWS_PER_SALT}), {MAX_SALTS})))"
     hot_keys = (
-        lookup.where(f"{size} > {rows_per_salt}")
-        .orderBy(F.desc(size), key)
+        lookup.where(f"{size} > {ROWS_PER_SALT}")
+        .orderBy(F.desc(size), *keys)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"{salts} AS _salts")
+        .selectExpr(*keys, f"{salts} AS _salts")
     )
-    salted_rows = rows.join(F.broadcast(hot_keys), key, "left").selectExpr(
+    salted_rows = rows.join(F.broadcast(hot_keys), keys, "left").selectExpr(
         "*", f"int(IF(_salts IS NULL, 0, pmod(xxhash64({spread_by}), _salts))) AS _salt"
     )
     repeated_lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted_rows.join(repeated_lookup, [key, "_salt"]).drop("_salt", "_salts")
+    return salted_rows.join(repeated_lookup, [*keys, "_salt"]).drop("_salt", "_salts")
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

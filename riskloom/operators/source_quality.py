@@ -105,9 +105,10 @@ def source_trust(events: DataFrame, iterations: int = 10) -> DataFrame:
     is the share of the incident's trust that agrees with it, and a source's trust becomes its mean support.
     Incidents with the same claims are one weighted case, so iterations don't grow with the number of incidents.
     """
-    described = events.where("NOT endswith(dedup_key, '|')")
+    claim = F.expr("min_by(severity, report_id) FILTER (WHERE NOT endswith(dedup_key, '|')) AS severity")
     cases = (
-        _by_incident_and_source(described, F.expr("min_by(severity, report_id) AS severity"))
+        _by_incident_and_source(events, claim)
+        .where("severity IS NOT NULL")
         .groupBy("incident")
         .agg(F.expr("sort_array(collect_list(struct(source, severity))) AS claims"))
         .where("size(claims) > 1")

@@ -53,6 +53,9 @@ def validate(reports: DataFrame) -> DataFrame:
     return (
         reports.selectExpr(*carried, *[f"{name} AS raw_{name}" for name in FIELDS])
         .select("*", required)
+        # Filters aren't pushed through a generator. Without this one-row generator, a filter on the verdict would
+        # be rewritten in terms of the raw text, and every required field would be parsed twice.
+        .selectExpr("*", "inline(array(required))")
         .selectExpr("*", f"CASE {' '.join(failures)} END AS reason_code")
         .select("*", *optional, company_key)
         .select("*", *incident_keys)
@@ -87,9 +90,7 @@ def rejected(validated: DataFrame) -> DataFrame:
 def _cleaning_steps() -> tuple[Column, list[Column], Column, list[Column]]:
     """The expressions of ``validate``, built once because streams need them for every batch."""
     cleaned = {name: clean(f"raw_{name}").alias(name) for name, clean in CLEANERS.items()}
-    # Filters aren't pushed through a generator. Without this one-row generator, a filter on the verdict would
-    # be rewritten in terms of the raw text, and every required field would be parsed twice.
-    required = F.inline(F.array(F.struct(*[cleaned[name] for name in CHECKS])))
+    required = F.struct(*[cleaned[name] for name in CHECKS]).alias("required")
     optional = [cleaned[name] for name in FIELDS if name not in CHECKS]
     incident_keys = [
         fields.incident_key("company_key", "category", "description").alias("dedup_key"),

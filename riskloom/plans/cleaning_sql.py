@@ -21,6 +21,8 @@ NORMALIZE_COUNTRIES = query(
     SPELLINGS, f"SELECT value AS raw_country, {sql.country('value')} AS country, reports FROM {_distinct('country')}"
 )
 
+NORMALIZE_OPTIONAL_TEXT = query(REPORTS, "SELECT report_id, event_id, source, description FROM judged")
+
 COERCE_NUMBERS = f"""
 SELECT report_id, {sql.severity("r.severity")} AS severity, {sql.confidence("r.confidence")} AS confidence
 FROM raw_reports r"""
@@ -30,6 +32,8 @@ SELECT report_id, list_any_value(readings) AS published_at,
     list_position([reading IS NOT NULL FOR reading IN readings], true)::INT AS format_no
 FROM (SELECT report_id, {sql.parsed_times("published_at")} AS readings FROM raw_reports)"""
 
+VALIDATE_RECORDS = query(REPORTS, f"SELECT report_id, {NINE}, reason_code FROM judged")
+
 CLEAN_EVENTS = query(REPORTS, f"SELECT report_id, {NINE}, company_key, dedup_key, completeness FROM accepted")
 
 QUARANTINE_REJECTS = query(
@@ -48,6 +52,13 @@ FROM raw_reports JOIN (SELECT report_id, reason_code FROM judged WHERE reason_co
 
 CANONICAL_COMPANY_NAMES = query(REPORTS, "SELECT * FROM names")
 
+CANONICALIZE_COMPANIES = query(
+    REPORTS,
+    """
+SELECT report_id, company_key, names.company_name, accepted.company_name AS reported_name
+FROM accepted JOIN names USING (company_key)""",
+)
+
 DEDUP_KEEP_BEST = query(REPORTS, f"SELECT dedup_key, report_id, {NINE}, copies FROM kept")
 
 DEDUP_DROPPED = query(

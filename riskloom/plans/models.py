@@ -53,6 +53,6 @@ def incident_themes(spark: SparkSession, data_dir: str, *, themes: int = 36) ->
     return discover_themes(read_for_parsing(spark, data_dir, "incidents"), themes)
 
 
-def unusual_reports(spark: SparkSession, data_dir: str, *, threshold: float = 3.0) -> DataFrame:
+def unusual_reports(spark: SparkSession, data_dir: str, *, threshold: float = 3.5) -> DataFrame:
     """Flag reports whose severity, confidence, wording or timing is out of character for their source and company."""
     return outliers.unusual_reports(accepted_reports(spark, data_dir), threshold)

@@ -9,15 +9,15 @@ _IN_ORDER_SEEN = cleaning(
     f"(SELECT row_number() OVER (ORDER BY feed, delivery_id, page, record_no) AS report_id, {NINE} FROM feeds)"
 )
 
-INGEST_RUN = query(
-    FEEDS,
-    _IN_ORDER_SEEN,
-    """
-SELECT 'completed' AS status, (SELECT count(*) FROM feeds) AS received_records,
+_SUMMARY = """
+SELECT 'completed' AS status, (SELECT count(*) FROM judged) AS received_records,
     (SELECT count(*) FROM kept) AS valid_records, (SELECT count(reason_code) FROM judged) AS rejected_records,
     (SELECT count(*) FROM copies WHERE report_id != kept_report_id) AS duplicate_records,
-    (SELECT count(*) FROM names) AS companies_processed""",
-)
+    (SELECT count(*) FROM names) AS companies_processed"""
+
+INGEST_RUN = query(FEEDS, _IN_ORDER_SEEN, _SUMMARY)
+
+INGEST_SUMMARY = query(REPORTS, _SUMMARY)
 
 INGEST_RUN_OFFLINE = query(
     SNAPSHOT_RECORDS,
@@ -36,6 +36,8 @@ INGEST_RUN_RESTART = query(
     FEEDS, _IN_ORDER_SEEN, scoring("kept"), "SELECT *, event_count AS published_events FROM profiles"
 )
 
+PUBLISH_RUN = query(INCIDENTS, "SELECT * FROM profiles")
+
 PUBLISH_SCORED_EVENTS = query(INCIDENTS, f"SELECT {_FORMATS}, incident_no, {NINE}, {_SCORES} FROM scored")
 
 PUBLISH_COMPANY_SCORES = query(

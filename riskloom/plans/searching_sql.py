@@ -27,6 +27,10 @@ WHERE lower(company_name) = 'ombrivane tessark freight' AND lower(category) = 's
     AND published_at BETWEEN TIMESTAMP '2025-04-01' AND TIMESTAMP '2025-06-28'""",
 )
 
+LOOKUP_COMPANY = query(
+    INCIDENTS, _BY_NAME, "SELECT * EXCLUDE (name_key) FROM by_name WHERE name_key = 'ombrivane tessark freight'"
+)
+
 LOOKUP_COMPANIES = query(
     INCIDENTS,
     _BY_NAME,

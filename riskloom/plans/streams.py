@@ -48,7 +48,7 @@ def stream_watchlist_alerts(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one running alert per watchlist and company whose arriving incidents reach the list's threshold."""
-    job = WatchlistAlerts(output_folder(spark, output_dir), read_table(spark, data_dir, "watchlists"), as_of)
+    job = WatchlistAlerts(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "watchlists"), as_of)
     return replay(spark, data_dir, "incidents", job)
 
 

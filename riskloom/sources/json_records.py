@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import ColumnOrName
+from riskloom.functions.text import ColumnOrName, as_column
 from riskloom.schemas import FIELDS, RAW_FIELDS_DDL
 
 _STRICT = {"allowSingleQuotes": "false"}
@@ -34,8 +34,10 @@ def decode_results(document: ColumnOrName) -> Column:
     Elements are decoded one by one, so one that isn't an object spoils nothing but itself.
     """
     # A text element that begins with a brace gets a space in front, or it would pass for an object once decoded.
-    marked = F.regexp_replace(keep_number_spelling(document), _TEXT_ELEMENT_WITH_BRACE, "$1 ")
-    return F.transform(decode(marked, "results array<string>")["results"], decode_record)
+    text = as_column(document)
+    suspect = text.contains('"{') | text.contains('"\\u007')
+    marked = F.when(suspect, F.regexp_replace(text, _TEXT_ELEMENT_WITH_BRACE, "$1 ")).otherwise(text)
+    return F.transform(decode(keep_number_spelling(marked), "results array<string>")["results"], decode_record)
 
 
 def decode_record(element: Column) -> Column:

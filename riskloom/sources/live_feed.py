@@ -134,7 +134,8 @@ def _land(ranges: DataFrame, client: FeedClient, connections: int, path: str, wa
         for chunk in itertools.batched(responses, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    fetched = ranges.repartition(connections, "pull_id", "first_page").mapInArrow(fetch, schema)
+    task_order = ("pull_id", "first_page")
+    fetched = ranges.repartition(connections, *task_order).sortWithinPartitions(*task_order).mapInArrow(fetch, schema)
     return write_table(fetched.selectExpr(f"2 * monotonically_increasing_id() + {wave} AS response_id", "*"), path)
 
 

@@ -9,7 +9,7 @@ from riskloom.storage.scratch import write_report
 
 def snapshot_records(snapshots: DataFrame) -> DataFrame:
     """The records of the readable snapshots, keyed by ``pull_id`` and ``record_no``."""
-    results = decode_results(F.expr("IF(readable, page, NULL)"))
+    results = F.when(F.col("readable"), decode_results("page"))
     return explode_records(_as_pages(snapshots), results, keep=["pull_id"])
 
 

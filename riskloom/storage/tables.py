@@ -5,7 +5,7 @@ complete. A write that dies is invisible and is redone by the restart; a batch t
 Complete folders are never changed, so readers need no locks. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,20 +106,25 @@ class KeyedTable(_BatchFolders):
             snapshot = snapshot.unionByName(untouched.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted"))
         self._write(snapshot, "snapshot", batch)
 
-    def merge(self, batch: int, rows: DataFrame, when_matched: Mapping[str, str]) -> None:
-        """Insert new keys and update known ones, like ``MERGE INTO``.
+    def merge(self, batch: int, rows: DataFrame, replace_when: str = "true", **combined: str) -> None:
+        """Insert new keys and update known ones, like ``MERGE INTO``. Conditions are SQL over ``old`` and ``new``.
 
-        ``when_matched`` gives a column's new value as SQL over ``old.`` and ``new.`` columns.
-        Columns that it doesn't name take the new row's value.
+        Args:
+            replace_when: When a new row takes the place of the stored one.
+            combined: Columns whose value comes from both rows, such as ``copies="old.copies + new.copies"``.
         """
         if self.batches():
-            stored = self.lookup(rows.select(*self.keys)).selectExpr(*self.keys, "struct(*) AS old")
-            pairs = rows.selectExpr(*self.keys, "struct(*) AS new").join(stored, self.keys, "left")
-            rows = pairs.selectExpr(
-                *[
-                    f"IF(old IS NULL, new.{name}, {when_matched.get(name, f'new.{name}')}) AS {name}"
-                    for name in rows.columns
-                ]
+            stored = self.lookup(rows.select(*self.keys)).selectExpr(*self.keys, f"struct({', '.join(rows.columns)}) old")
+            rows = (
+                rows.selectExpr(*self.keys, "struct(*) AS new")
+                .join(stored, self.keys, "left")
+                .selectExpr("*", f"IF(old IS NULL OR ({replace_when}), new, old) AS winner")
+                .selectExpr(
+                    *[
+                        f"IF(old IS NULL, new.{name}, {combined[name]}) {name}" if name in combined else f"winner.{name}"
+                        for name in rows.columns
+                    ]
+                )
             )
         self.upsert(batch, rows)
 

@@ -38,7 +38,7 @@ class CsvIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         validated = materialize(rows, "validated")
         self.store.apply(batch, validated)
-        touched = accepted(validated).select("company_key").distinct()
+        touched = materialize(accepted(validated).select("company_key").distinct(), "companies")
         incidents = self.store.copies.read().join(touched, "company_key", "left_semi")
         profiles = company_profiles(score_events(incidents, self.as_of, self.policy), self.policy, "company_key")
         names = elect_names(self.store.spellings.lookup(touched))
@@ -67,17 +67,17 @@ class ApiPages(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         best = materialize(first_per_group(rows, _PAGE, ["attempt", "response_id"]), "responses")
-        earlier = "(new.attempt, new.response_id) < (old.attempt, old.response_id)"
-        self.arrived.merge(batch, best, {name: f"IF({earlier}, new.{name}, old.{name})" for name in best.columns})
+        self.arrived.merge(batch, best, replace_when="(new.attempt, new.response_id) < (old.attempt, old.response_id)")
 
-        pulls = best.select("pull_id").distinct()
+        pulls = materialize(best.select("pull_id").distinct(), "pulls")
         pages = self.arrived.lookup(pulls)
         due = pages_on_walk(pages.select(*_PAGE, "response_id"), materialize(find_stops(pages), "stops"))
         if self.released.batches():
             out = self.released.lookup(pulls).selectExpr(*_PAGE, "response_id AS released_id")
             due = due.join(out, _PAGE, "full").where("response_id IS DISTINCT FROM released_id").drop("released_id")
-        changes = due.join(pages.select(*_PAGE, "records", "results"), _PAGE)
-        self.released.upsert(batch, changes, delete_when="response_id IS NULL")
+        due = materialize(due, "due")
+        contents = self.arrived.lookup(due.select(*_PAGE)).select(*_PAGE, "records", "results")
+        self.released.upsert(batch, due.join(contents, _PAGE), delete_when="response_id IS NULL")
 
     def records(self) -> DataFrame:
         """The released records."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scores import highest_scores
 from riskloom.operators.profiles import with_risk
 from riskloom.operators.scoring import score_events
+from riskloom.operators.skew import salted_join
 from riskloom.policy import DEFAULT_POLICY, MAX_SCORE, SEVERE_FROM, ScoringPolicy
 from riskloom.storage.scratch import materialize
 from riskloom.storage.tables import KeyedTable
@@ -139,10 +140,15 @@ class WatchlistAlerts(StreamJob):
     """
 
     def __init__(
-        self, folder: str, watchlists: DataFrame, as_of: date, policy: ScoringPolicy = DEFAULT_POLICY
+        self,
+        spark: SparkSession,
+        folder: str,
+        watchlists: DataFrame,
+        as_of: date,
+        policy: ScoringPolicy = DEFAULT_POLICY,
     ) -> None:
         super().__init__(folder)
-        self.table = KeyedTable(watchlists.sparkSession, f"{folder}/alerts", ["list_id", "watched_name"])
+        self.table = KeyedTable(spark, f"{folder}/alerts", ["list_id", "watched_name"])
         self.watches = materialize(_watches(watchlists, policy.high_from), "watches")
         self.as_of = as_of
         self.policy = policy
@@ -161,26 +167,25 @@ class WatchlistAlerts(StreamJob):
             .agg(
                 F.expr("count(incident_no) AS incidents"),
                 F.expr("min(incident_no) AS first"),
-                F.expr("bool_or(incident_no IS NULL) AS watched"),
+                F.expr("count_if(incident_no IS NULL) AS lists"),
             )
             .selectExpr(
                 *step,
-                "watched",
+                "lists",
                 f"sum(incidents) {from_top} AS hits",
                 f"max(IF(incidents > 0, hundredths / 100, NULL)) {from_top} AS max_score",
                 f"min(first) {from_top} AS first_incident_no",
             )
-            .where("watched AND hits > 0")
+            .where("lists > 0 AND hits > 0")
         )
-        alerts = self.watches.join(materialize(reached, "reached"), step).selectExpr(
-            "list_id", "watched_name", "threshold", "hits", "max_score", "first_incident_no"
+        alerts = salted_join(self.watches, materialize(reached, "reached"), step, size="lists", spread_by="list_id")
+        self.table.merge(
+            batch,
+            alerts.selectExpr("list_id", "watched_name", "threshold", "hits", "max_score", "first_incident_no"),
+            hits="old.hits + new.hits",
+            max_score="greatest(old.max_score, new.max_score)",
+            first_incident_no="least(old.first_incident_no, new.first_incident_no)",
         )
-        running = {
-            "hits": "old.hits + new.hits",
-            "max_score": "greatest(old.max_score, new.max_score)",
-            "first_incident_no": "least(old.first_incident_no, new.first_incident_no)",
-        }
-        self.table.merge(batch, alerts, running)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -19,6 +19,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _tuples((frame.selectExpr(*columns) if columns else frame).toArrow())
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """The files in a folder, which must have some, each with the time it was last written."""
+    files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert files
+    return files
+
+
 def statement_for(job: Callable) -> str | None:
     """The SQL that states a job's result, if there is any."""
     module = f"{job.__module__}_sql"

@@ -6,7 +6,8 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import SPACE, ColumnOrName, empty_to_null, look_up, optional_text, squish, title_case
+from riskloom.functions.columns import ColumnOrName
+from riskloom.functions.text import SPACE, empty_to_null, look_up, optional_text, squish, title_case
 
 # The accepted spellings of the six categories, in the form that category_key gives.
 CATEGORY_SPELLINGS = {
@@ -59,10 +60,14 @@ def display_name(raw: ColumnOrName) -> Column:
     return empty_to_null(F.btrim(squish(raw), F.lit(",")))
 
 
+def without_legal_form(name: ColumnOrName) -> Column:
+    """A display name in lower case, without the one legal form that may end it."""
+    return F.regexp_replace(F.lower(name), rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(LEGAL_SUFFIXES)})\.? *\z", "")
+
+
 def company_key(name: ColumnOrName) -> Column:
-    """What the spellings of one company share: the lower-cased display name without legal form or punctuation."""
-    final_suffix = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(LEGAL_SUFFIXES)})\.? *\z"
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(name), final_suffix, ""), f"[^{_KEY_CHARACTERS}]+", " "))
+    """What the spellings of one company share: the runs of a-z and 0-9 in its name, without the legal form."""
+    return F.trim(F.regexp_replace(without_legal_form(name), f"[^{_KEY_CHARACTERS}]+", " "))
 
 
 def category_key(raw: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import ColumnOrName, as_column
+from riskloom.functions.columns import ColumnOrName, as_column
 from riskloom.policy import DEFAULT_POLICY, MAX_SCORE, ScoringPolicy
 
 

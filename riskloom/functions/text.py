@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from riskloom.functions.columns import ColumnOrName
 
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # Any run of white space but a lone plain space, so that tidy text is never rewritten.
@@ -16,11 +16,6 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 NULL_MARKERS = ("null", "none", "n/a")
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def squish(text: ColumnOrName) -> Column:
     """Turn each run of Unicode white space into one space, and trim."""
     return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))

@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import SPACE, ColumnOrName, as_column, squish
+from riskloom.functions.columns import ColumnOrName, as_column
+from riskloom.functions.text import SPACE, squish
 
 SECONDS_PER_DAY = 86_400
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)

@@ -19,7 +19,7 @@ from riskloom.schemas import SCORED_COLUMNS
 from riskloom.session import run_together
 from riskloom.storage.formats import FILE_FORMATS, export, write_text_copies
 from riskloom.storage.runs import COMPANIES, EVENTS, Run
-from riskloom.storage.scratch import materialize, write_table
+from riskloom.storage.scratch import materialize, temporary_tables, write_table
 
 _EVENT_TABLES = ("rejects", "duplicates", *[f"{EVENTS}_{file_format}" for file_format in FILE_FORMATS])
 
@@ -54,20 +54,21 @@ def publish_scores(scored: DataFrame, run: Run, policy: ScoringPolicy = DEFAULT_
 
 def write_events(reports: DataFrame, run: Run, as_of: date, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """The first half of a run: every report ends up in its rejects, its duplicates or its scored events."""
-    validated = materialize(validate(reports), "validated")
-    events = accepted(validated)
-    names, kept, _ = run_together(
-        run.spark,
-        lambda: materialize(canonical_names(events), "names"),
-        lambda: materialize(keep_best(events), "kept"),
-        lambda: write_table(rejected(validated), run.path("rejects")),
-    )
-    scored = score_events(with_canonical_names(kept, names), as_of, policy).selectExpr(*SCORED_COLUMNS)
-    published, _ = run_together(
-        run.spark,
-        lambda: export(scored, run.folder, EVENTS),
-        lambda: write_table(dropped_copies(events, kept), run.path("duplicates")),
-    )
+    with temporary_tables(run.spark):
+        validated = materialize(validate(reports), "validated")
+        events = accepted(validated)
+        names, kept, _ = run_together(
+            run.spark,
+            lambda: materialize(canonical_names(events), "names"),
+            lambda: materialize(keep_best(events), "kept"),
+            lambda: write_table(rejected(validated), run.path("rejects")),
+        )
+        scored = score_events(with_canonical_names(kept, names), as_of, policy).selectExpr(*SCORED_COLUMNS)
+        published, _ = run_together(
+            run.spark,
+            lambda: export(scored, run.folder, EVENTS),
+            lambda: write_table(dropped_copies(events, kept), run.path("duplicates")),
+        )
     return published
 
 

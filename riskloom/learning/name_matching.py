@@ -44,7 +44,9 @@ def judge_name_pairs(reviews: DataFrame, cutoff: date, report_dir: str) -> DataF
         .selectExpr("*", "IF(same_company IN (0, 1), same_company, NULL) AS actual")
         .select("review_id", kind.alias("kind"), "actual", _words("name_a").alias("a"), _words("name_b").alias("b"))
         .selectExpr("*", f"{_gap('a', 'b')} AS gap_a", f"{_gap('b', 'a')} AS gap_b")
-        .selectExpr("review_id", "kind", "actual", *[f"coalesce({sql}, 0) AS {name}" for name, sql in _FEATURES.items()])
+        .selectExpr(
+            "review_id", "kind", "actual", *[f"coalesce({sql}, 0) AS {name}" for name, sql in _FEATURES.items()]
+        )
     )
     pairs = materialize(pairs, "name-pairs").select("review_id", "kind", "actual", feature_vector(list(_FEATURES)))
     training = in_fixed_order(pairs.where("kind = 'training'").withColumnRenamed("actual", "label"), "review_id")

@@ -1,36 +1,52 @@
 """Group companies into peer segments by the mix of their incident categories."""
 
-from pyspark.ml.clustering import KMeans
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.fields import CATEGORIES
-from riskloom.learning.training import feature_vector, in_fixed_order
 from riskloom.storage.scratch import materialize, write_table
 
+Centres = dict[int, list[float]]
+# The search ends when no centre moves further than this.
+SETTLED = 1e-3
+
 
-def segment_companies(incidents: DataFrame, report_dir: str, segments: int = 6, min_events: int = 5) -> DataFrame:
+def segment_companies(incidents: DataFrame, report_dir: str, min_events: int = 5, max_passes: int = 50) -> DataFrame:
     """Give each company with enough incidents a ``segment``, and its squared ``distance`` from that segment's centre.
 
-    The centres and sizes are written to ``segment_centres``. K-means runs on the distinct mixes, weighted by their
-    companies: most companies are small, and small companies share few mixes.
+    This is k-means started from the six pure mixes, so segments are numbered like ``CATEGORIES`` and mean the same
+    from run to run. Spark ML only offers random starts, which often merge two categories and split a third.
+    The centres and sizes are written to ``segment_centres``.
     """
     shares = [F.expr(f"count_if(category = '{name}') / count(*) AS {name}") for name in CATEGORIES]
-    companies = incidents.groupBy("company_name").agg(F.expr("count(*) AS event_count"), *shares)
-    companies = materialize(companies.where(f"event_count >= {min_events}"), "mixes")
-    if not companies.isEmpty():
-        mixes = in_fixed_order(companies.groupBy(*CATEGORIES).count(), *CATEGORIES)
-        learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=1e-3, seed=1)
-        model = learner.fit(mixes.select("count", feature_vector(CATEGORIES)))
-        companies = model.transform(companies.select("*", feature_vector(CATEGORIES)))
-    else:
-        companies = companies.selectExpr("*", "0 AS segment")
-
-    centres = companies.groupBy("segment").agg(
-        F.expr("count(*) AS companies"), *[F.avg(name).alias(name) for name in CATEGORIES]
-    )
-    centres = write_table(centres, f"{report_dir}/segment_centres").selectExpr("segment", "struct(*) AS centre")
-    distance = " + ".join(f"pow({name} - centre.{name}, 2)" for name in CATEGORIES)
-    return companies.join(F.broadcast(centres), "segment").selectExpr(
-        "company_name", "event_count", "segment", f"{distance} AS distance"
-    )
+    mixes = incidents.groupBy("company_name").agg(F.expr("count(*) AS event_count"), *shares)
+    mixes = materialize(mixes.where(f"event_count >= {min_events}"), "mixes")
+
+    centres = {segment: [float(name == own) for name in CATEGORIES] for segment, own in enumerate(CATEGORIES)}
+    for _ in range(max_passes):
+        assigned = _with_nearest(mixes, centres)
+        summary = assigned.groupBy("segment").agg(
+            F.expr("count(*) AS companies"), *[F.expr(f"round(avg({name}), 12) AS {name}") for name in CATEGORIES]
+        )
+        before, centres = centres, centres | {segment: mix for segment, _, *mix in summary.collect()}
+        if all(math.dist(before[segment], centres[segment]) < SETTLED for segment in centres):
+            break
+
+    write_table(summary, f"{report_dir}/segment_centres")
+    return assigned.selectExpr("company_name", "event_count", "segment", f"{_distances(centres)}[segment] AS distance")
+
+
+def _with_nearest(mixes: DataFrame, centres: Centres) -> DataFrame:
+    measured = mixes.selectExpr("*", f"{_distances(centres)} AS distances")
+    return measured.selectExpr("*", "int(array_position(distances, array_min(distances)) - 1) AS segment")
+
+
+def _distances(centres: Centres) -> str:
+    """The array of a mix's squared distances from the centres."""
+    squares = [
+        " + ".join(f"pow({name} - {share}D, 2)" for name, share in zip(CATEGORIES, centre, strict=True))
+        for centre in centres.values()
+    ]
+    return f"array({', '.join(squares)})"

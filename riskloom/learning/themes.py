@@ -1,5 +1,6 @@
 """Discover recurring themes in incident descriptions."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
@@ -11,13 +12,16 @@ from riskloom.operators.ranking import first_per_group
 from riskloom.storage.scratch import materialize
 
 NO_THEME = -1
+# Clusters whose centres have at least this cosine are one theme.
+SAME_THEME = 0.65
 
 
-def discover_themes(incidents: DataFrame, themes: int = 36, vocabulary_size: int = 2000) -> DataFrame:
+def discover_themes(incidents: DataFrame, max_themes: int = 96, vocabulary_size: int = 2000) -> DataFrame:
     """One row per theme: its main category, typical words, size, mean severity and the companies most affected.
 
-    Descriptions are reduced to their topical words and clustered by k-means. Incidents without such a word are
-    counted under theme -1, so the themes' incidents add up to the table's.
+    Descriptions are reduced to their topical words and clustered by k-means. More clusters are made than there are
+    likely to be themes, and those that turn out alike are merged, so the number of themes needn't be known.
+    Incidents without a topical word are counted under theme -1, so the themes' incidents add up to the table's.
     """
     distinct_words = F.array_distinct(words("description")).alias("words")
     texts = materialize(incidents.select("company_name", "category", "severity", distinct_words), "texts")
@@ -30,17 +34,20 @@ def discover_themes(incidents: DataFrame, themes: int = 36, vocabulary_size: int
         return Normalizer(inputCol="features", outputCol="direction").transform(with_word_features(rows, vocabulary))
 
     wordings = materialize(texts.groupBy("words").count(), "wordings").where("size(words) > 0")
-    learner = KMeans(k=themes, featuresCol="direction", weightCol="count", maxIter=20, tol=1e-2, seed=1)
-    assigned = learner.fit(with_features(in_fixed_order(wordings, "words"))).transform(with_features(texts))
-    themed = assigned.selectExpr(*texts.columns, f"IF(size(words) > 0, prediction, {NO_THEME}) AS theme")
+    learner = KMeans(k=max_themes, featuresCol="direction", weightCol="count", maxIter=8, tol=1e-2, seed=1)
+    model = learner.fit(with_features(in_fixed_order(wordings, "words")))
+    theme_of_cluster = f"array({', '.join(map(str, _merge_alike(np.array(model.clusterCenters()))))})"
+    themed = model.transform(with_features(texts)).selectExpr(
+        *texts.columns, f"IF(size(words) > 0, {theme_of_cluster}[prediction], {NO_THEME}) AS theme"
+    )
     return _describe(materialize(themed, "themed"))
 
 
-def topical_words(texts: DataFrame, most: int, min_texts: int = 10, min_bits: float = 0.7) -> list[str]:
+def topical_words(texts: DataFrame, most: int, min_bits: float = 0.7, min_evidence: float = 35) -> list[str]:
     """The commonest words that tell something about the category, unlike boilerplate, places and names.
 
-    A word is topical if its texts are spread over the categories at least ``min_bits`` differently from all texts,
-    beyond what chance gives a rare word.
+    A word is topical if its texts are spread over the categories at least ``min_bits`` differently from all texts.
+    Over its texts that must add up to ``min_evidence`` bits, which a rare word doesn't reach by chance.
     """
     overall = texts.groupBy("category").count().selectExpr("category", "count / sum(count) OVER () AS usual_share")
     divergence = "sum(count * log2(count / usual_share)) / sum(count) - log2(sum(count))"
@@ -51,11 +58,22 @@ def topical_words(texts: DataFrame, most: int, min_texts: int = 10, min_bits: fl
         .join(overall, "category")
         .groupBy("word")
         .agg(F.expr("sum(count) AS texts"), F.expr(f"{divergence} AS bits"))
-        .where(f"texts >= {min_texts} AND bits >= {min_bits} + 8 / texts")
+        .where(f"bits >= {min_bits} AND bits * texts >= {min_evidence}")
     )
     return top_words(topical.withColumnRenamed("texts", "count"), most)
 
 
+def _merge_alike(centres: np.ndarray) -> np.ndarray:
+    """A theme for each cluster. The cluster with the most free look-alikes founds a theme with them, and so on."""
+    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    alike = directions @ directions.T >= SAME_THEME
+    themes = np.full(len(centres), NO_THEME)
+    while (free := themes == NO_THEME).any():
+        founder = ((alike & free).sum(axis=1) * free).argmax()
+        themes[alike[founder] & free] = themes.max() + 1
+    return themes
+
+
 def _describe(themed: DataFrame) -> DataFrame:
     def most_frequent(value: str, count: int, name: str) -> DataFrame:
         counts = themed.selectExpr("theme", f"{value} AS value").groupBy("theme", "value").count()

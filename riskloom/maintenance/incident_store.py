@@ -10,7 +10,7 @@ from riskloom.operators.dedup import keep_best
 from riskloom.operators.names import count_spellings, elect_names, with_canonical_names
 from riskloom.operators.validation import accepted, rejected, validate
 from riskloom.session import run_together
-from riskloom.storage.scratch import materialize, scratch_folder
+from riskloom.storage.scratch import materialize, scratch_folder, temporary_tables
 from riskloom.storage.tables import AppendTable, KeyedTable
 
 _NEW_IS_BETTER = (
@@ -60,15 +60,16 @@ class IncidentStore:
         """
         received = utc_date("received_at")
         dated = reports.withColumn("month", F.year(received) * 100 + F.month(received))
-        pending = validate(dated.where(~F.col("month").isin(self.applied_batches())))
-        folder = scratch_folder(self.spark, "months")
-        pending.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
-        filed = self.spark.read.schema(pending.schema).parquet(folder)
-        months = filed.selectExpr("sort_array(collect_set(month))").first()[0]
-        if not months and not self.applied_batches():
-            self.apply(0, filed.drop("month"))
-        for month in months:
-            self.apply(month, filed.where(f"month = {month}").drop("month"))
+        applied = self.applied_batches()
+        pending = validate(dated.where(~F.col("month").isin(applied)))
+        with temporary_tables(self.spark):
+            folder = scratch_folder(self.spark, "months")
+            pending.write.partitionBy("month").parquet(folder)
+            filed = self.spark.read.schema(pending.schema).parquet(folder)
+            months = filed.selectExpr("sort_array(collect_set(month))").first()[0]
+            # Without any reports, an empty batch 0 still makes the store readable.
+            for month in months if months or applied else [0]:
+                self.apply(month, filed.where(f"month = {month}").drop("month"))
 
     def read(self) -> DataFrame:
         """One row per incident, under its company's current name."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.skew import salted_join
 from riskloom.sources.api_pages import MAX_ATTEMPTS, choose_responses, find_stops, inspect_responses, pages_on_walk
 from riskloom.sources.json_records import decode_results, explode_records
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, temporary_tables
 from riskloom.storage.tables import AppendTable, KeyedTable
 
 
@@ -24,36 +24,23 @@ class PageLanding:
         were written, so a stop between the two writes can't leave a gap.
         """
         run_no = self.positions.next_batch()
-        unfinished = materialize(self._unfinished_pulls(responses), "pulls")
-        starts = unfinished.selectExpr("pull_id", "next_page AS page")
-        pending = salted_join(responses, unfinished, "pull_id", size="requests", spread_by="response_id")
-        pending = pending.where("page >= next_page")
-        pages = materialize(choose_responses(inspect_responses(pending), max_attempts), "pages")
-        walked = pages_on_walk(pages, materialize(find_stops(pages, starts), "stops"))
-        landed = walked.join(responses.select("response_id", "body"), "response_id").select(
-            "pull_id",
-            "page",
-            "response_id",
-            F.lit(run_no).alias("run_no"),
-            "records",
-            "has_more",
-            decode_results("body").alias("results"),
-        )
-        self.pages.append(run_no, landed)
-
-        progress = self.pages.read(since_batch=run_no).selectExpr("pull_id", "page + 1L AS page", "has_more")
-        positions = (
-            progress.unionByName(starts.selectExpr("*", "true AS has_more"))
-            .groupBy("pull_id")
-            .agg(F.expr("max(page) AS next_page"), F.expr("NOT bool_and(has_more) AS done"))
-        )
-        self.positions.upsert(run_no, positions)
+        with temporary_tables(responses.sparkSession):
+            starts = materialize(self._starts(responses), "starts")
+            self.pages.append(run_no, _walk(responses, starts, max_attempts).withColumn("run_no", F.lit(run_no)))
+            progress = self.pages.read(since_batch=run_no).selectExpr("pull_id", "page + 1L AS next_page", "has_more")
+            positions = (
+                progress.union(starts.selectExpr("pull_id", "next_page", "true"))
+                .groupBy("pull_id")
+                .agg(F.expr("max(next_page) AS next_page"), F.expr("NOT bool_and(has_more) AS done"))
+            )
+            self.positions.upsert(run_no, positions)
 
     def records(self) -> DataFrame:
         """The records of all landed pages."""
         return explode_records(self.pages.read(), "results", keep=["pull_id", "page"])
 
-    def _unfinished_pulls(self, responses: DataFrame) -> DataFrame:
+    def _starts(self, responses: DataFrame) -> DataFrame:
+        """The unfinished pulls, each with its number of ``requests`` and the ``next_page`` it needs."""
         pulls = responses.groupBy("pull_id").agg(F.expr("count(*) AS requests"))
         if not self.positions.batches():
             return pulls.selectExpr("*", "1L AS next_page")
@@ -62,3 +49,14 @@ class PageLanding:
             .where("done IS NOT TRUE")
             .selectExpr("pull_id", "requests", "coalesce(next_page, 1) AS next_page")
         )
+
+
+def _walk(responses: DataFrame, starts: DataFrame, max_attempts: int | None) -> DataFrame:
+    """The pages that can be read from the starts on, with their decoded ``results``."""
+    pending = salted_join(responses, starts, "pull_id", size="requests", spread_by="response_id")
+    pages = materialize(choose_responses(inspect_responses(pending.where("page >= next_page")), max_attempts), "pages")
+    stops = materialize(find_stops(pages, starts.selectExpr("pull_id", "next_page AS page")), "stops")
+    chosen = responses.join(pages_on_walk(pages, stops), "response_id", "left_semi")
+    return inspect_responses(chosen).select(
+        "pull_id", "page", "response_id", "records", "has_more", decode_results("body").alias("results")
+    )

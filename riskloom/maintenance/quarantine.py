@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.aliases import match_category_rules
 from riskloom.operators.validation import accepted, rejected, validate
 from riskloom.session import run_together
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, temporary_tables
 from riskloom.storage.tables import KeyedTable
 
 
@@ -19,12 +19,13 @@ class ReportTables:
 
     def load(self, reports: DataFrame) -> None:
         """Validate raw reports and fill both tables for the first time."""
-        validated = materialize(validate(reports), "validated")
-        run_together(
-            reports.sparkSession,
-            lambda: self.accepted.upsert(0, accepted(validated)),
-            lambda: self.quarantine.upsert(0, rejected(validated)),
-        )
+        with temporary_tables(reports.sparkSession):
+            validated = materialize(validate(reports), "validated")
+            run_together(
+                reports.sparkSession,
+                lambda: self.accepted.upsert(0, accepted(validated)),
+                lambda: self.quarantine.upsert(0, rejected(validated)),
+            )
 
     def replay(self, rules: DataFrame) -> DataFrame:
         """Validate the reports held for an unknown category again, under these alias rules.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import fields
+from riskloom.functions.columns import compute_once
 from riskloom.functions.text import optional_text
 from riskloom.operators.skew import broadcast_if_small
 
@@ -44,13 +45,15 @@ def suggest_corrections(reports: DataFrame, max_distance: int = 2, min_length: i
     lookup_key = F.when(F.expr("field_name = 'category'"), fields.category_key("value")).when(
         optional_text("value").isNotNull(), fields.country_key("value")
     )
-    unknown = " OR ".join(f"field_name = '{name}' AND lookup_key NOT IN {('', *known)}" for name, known in lists.items())
+    unknown = " OR ".join(
+        f"field_name = '{name}' AND lookup_key NOT IN {('', *known)}" for name, known in lists.items()
+    )
     best = " ".join(f"WHEN '{name}' THEN {nearest(known)}" for name, known in lists.items())
     return (
         reports.unpivot([], list(lists), "field_name", "value")
         .groupBy("field_name", "value")
         .count()
-        .select("field_name", "count", F.explode(F.array(lookup_key)).alias("lookup_key"))
+        .transform(compute_once, lookup_key=lookup_key)
         .where(unknown)
         .groupBy("field_name", "lookup_key")
         .agg(F.expr("sum(count) AS reports"))

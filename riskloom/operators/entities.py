@@ -32,7 +32,9 @@ def cluster_company_keys(events: DataFrame, min_length: int = 10) -> DataFrame:
 def cluster_stories(events: DataFrame) -> DataFrame:
     """Give each report its story: all reports reached through shared incident keys, or event ids within a company."""
     company_and_id = F.expr(f"IF(event_id IN {PLACEHOLDER_IDS}, NULL, company_key || '|' || event_id)")
-    reports = events.select("report_id", fingerprint("dedup_key").alias("node"), fingerprint(company_and_id).alias("id"))
+    reports = events.select(
+        "report_id", fingerprint("dedup_key").alias("node"), fingerprint(company_and_id).alias("id")
+    )
     reports = materialize(reports, "reports")
     shared_ids = (
         reports.where("id IS NOT NULL")

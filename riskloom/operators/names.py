@@ -3,10 +3,12 @@
 ``report_id`` is any unique, orderable value; a lower one means that the report was seen earlier.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.fields import without_legal_form
 from riskloom.operators.skew import salted_join
+from riskloom.storage.scratch import materialize
 
 
 def count_spellings(events: DataFrame) -> DataFrame:
@@ -36,3 +38,22 @@ def with_canonical_names(rows: DataFrame, names: DataFrame) -> DataFrame:
     lookup = names.selectExpr("company_key", "company_name AS _name", "reports AS _reports")
     joined = salted_join(rows, lookup, "company_key", size="_reports", spread_by="report_id")
     return joined.withColumn("company_name", F.col("_name")).selectExpr(*rows.columns)
+
+
+def key_collisions(events: DataFrame) -> DataFrame:
+    """The spellings that count toward a company whose chosen name has other letters, as ``counted_as``.
+
+    The match key drops every letter outside a-z, so all names in other scripts share the empty key and are scored
+    as one company. ``share`` is the spelling's part of that company's reports.
+    """
+
+    def letters(name: str) -> Column:
+        return F.regexp_replace(without_legal_form(name), r"\P{L}+", "")
+
+    spellings = materialize(count_spellings(events), "spellings")
+    names = materialize(elect_names(spellings), "names").withColumnRenamed("company_name", "counted_as")
+    return (
+        salted_join(spellings, names, "company_key", size="spellings", spread_by="company_name")
+        .where(letters("company_name") != letters("counted_as"))
+        .selectExpr("company_name", "company_key", "counted_as", "votes AS reports", "votes / reports AS share")
+    )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import ColumnOrName
+from riskloom.functions.columns import ColumnOrName
 from riskloom.operators.skew import salted_join
 from riskloom.storage.scratch import materialize
 

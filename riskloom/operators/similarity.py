@@ -42,7 +42,9 @@ def reworded_pairs(kept: DataFrame, min_similarity: float = 0.8, max_days: int =
         .join(texts.selectExpr("report_id AS report_a", "company_key", "words AS words_a"), "report_a")
         .join(texts.selectExpr("report_id AS report_b", "words AS words_b"), "report_b")
         .selectExpr("*", "size(array_intersect(words_a, words_b)) AS shared")
-        .selectExpr("report_a", "report_b", "company_key", "shared / (size(words_a) + size(words_b) - shared) similarity")
+        .selectExpr(
+            "report_a", "report_b", "company_key", "shared / (size(words_a) + size(words_b) - shared) similarity"
+        )
         .where(f"similarity >= {min_similarity}D")
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import compute_once
 from riskloom.functions.fields import company_key, display_name
 from riskloom.functions.times import utc_month
 
@@ -45,7 +46,7 @@ def dominant_companies(reports: DataFrame, min_share: float = 0.005) -> DataFram
         raise ValueError(f"min_share must be from {2 * slack} to 1")
     most = int(1 / (min_share - slack)) + 1
     return (
-        reports.select(F.explode(F.array(company_key(display_name("company_name")))).alias("key"))
+        compute_once(reports, key=company_key(display_name("company_name")))
         .where("key IS NOT NULL")
         .selectExpr(f"approx_top_k(key, {most}, {_COUNTERS}) AS leaders", "count(*) AS total_reports")
         .selectExpr("inline(leaders) AS (company_key, estimated_reports)", "total_reports")

@@ -12,7 +12,7 @@ from riskloom.functions.times import utc_date, utc_instant
 from riskloom.operators.profiles import with_risk
 from riskloom.operators.ranking import first_per_group
 from riskloom.operators.scoring import score_on
-from riskloom.policy import DEFAULT_POLICY, ScoringPolicy
+from riskloom.policy import DEFAULT_POLICY, SEVERE_FROM, ScoringPolicy
 
 
 class Schedule(NamedTuple):
@@ -27,6 +27,14 @@ class Schedule(NamedTuple):
         """The number of dates."""
         return (self.last - self.first).days // self.every_days + 1
 
+    def first_run_from(self, day: str) -> str:
+        """SQL for the number, from 0, of the first run on or after a date. It may lie outside the schedule."""
+        return f"int(ceil(datediff({day}, DATE '{self.first}') / {self.every_days}))"
+
+    def date_of(self, run: str) -> str:
+        """SQL for the as-of date of a run's number."""
+        return f"date_add(DATE '{self.first}', ({run}) * {self.every_days})"
+
 
 def score_history(incidents: DataFrame, schedule: Schedule, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each company's score on every ``as_of`` date of the schedule, from the incidents stored by then.
@@ -34,15 +42,13 @@ def score_history(incidents: DataFrame, schedule: Schedule, policy: ScoringPolic
     Incidents that become known and lose weight at the same runs form a cohort, and only a cohort's strongest can
     ever count. The rest are merely counted, so the rows that are repeated per date are bounded for any company.
     """
-
-    def first_run_from(day: str) -> str:
-        return f"int(ceil(datediff({day}, DATE '{schedule.first}') / {schedule.every_days}))"
-
-    fades = [f"least(greatest({first_run_from(f'day + {age + 1}')}, known), {schedule.runs})" for age in policy.ages]
+    fades = [
+        f"least(greatest({schedule.first_run_from(f'day + {age + 1}')}, known), {schedule.runs})" for age in policy.ages
+    ]
     known = (
         _with_score_by_age(incidents, policy)
         .withColumn("stored_on", utc_date("stored_at"))
-        .selectExpr("company_name", "day", "score_by_age", f"greatest({first_run_from('stored_on')}, 0) AS known")
+        .selectExpr("*", f"greatest({schedule.first_run_from('stored_on')}, 0) AS known")
         .where(f"known < {schedule.runs}")
         .selectExpr("company_name", "known", f"array({', '.join(fades)}) AS fades", "score_by_age")
     )
@@ -59,10 +65,48 @@ def score_history(incidents: DataFrame, schedule: Schedule, policy: ScoringPolic
             F.expr("sum(events) AS event_count"),
         )
     )
-    as_of = f"date_add(DATE '{schedule.first}', run * {schedule.every_days}) AS as_of"
+    as_of = f"{schedule.date_of('run')} AS as_of"
     return with_risk(per_run, policy).selectExpr(as_of, "company_name", "risk_score", "risk_level", "event_count")
 
 
+def level_transitions(history: DataFrame) -> DataFrame:
+    """How often a company went from one level to each level at the next run, and the ``share`` of such moves."""
+    return (
+        history.selectExpr(
+            "lag(risk_level) OVER (PARTITION BY company_name ORDER BY as_of) AS from_level", "risk_level AS to_level"
+        )
+        .where("from_level IS NOT NULL")
+        .groupBy("from_level", "to_level")
+        .agg(F.expr("count(*) AS moves"))
+        .selectExpr("*", "moves / sum(moves) OVER (PARTITION BY from_level) AS share")
+    )
+
+
+def backtest_levels(
+    incidents: DataFrame, schedule: Schedule, runs_ahead: int, policy: ScoringPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Per as-of date and level, how many companies had a severe incident stored within the next ``runs_ahead`` runs.
+
+    ``lift`` compares that ``hit_rate`` with the rate among all companies of the date; it is null if none was hit.
+    """
+    hits = (
+        incidents.where(f"severity >= {SEVERE_FROM}")
+        .select("company_name", utc_date("stored_at").alias("stored_on"))
+        .selectExpr("*", f"explode(sequence(1, {runs_ahead})) AS runs_back")
+        .selectExpr("company_name", f"{schedule.date_of(schedule.first_run_from('stored_on') + ' - runs_back')} as_of")
+        .distinct()
+    )
+    usual_rate = "sum(hit_companies) OVER (PARTITION BY as_of) / sum(companies) OVER (PARTITION BY as_of)"
+    return (
+        score_history(incidents, schedule, policy)
+        .join(hits.selectExpr("*", "true AS hit"), ["company_name", "as_of"], "left")
+        .groupBy("as_of", "risk_level")
+        .agg(F.expr("count(*) AS companies"), F.expr("count(hit) AS hit_companies"))
+        .selectExpr("*", "hit_companies / companies AS hit_rate")
+        .selectExpr("*", f"try_divide(hit_rate, {usual_rate}) AS lift")
+    )
+
+
 def decay_outlook(incidents: DataFrame, as_of: date, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """For each HIGH or MEDIUM company, the first date on which ageing alone lowers its level, and its final score.
 
@@ -161,6 +205,41 @@ def confidence_floor_impact(scored: DataFrame, floor: float, policy: ScoringPoli
     )
 
 
+def single_source_risks(scored: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The HIGH and MEDIUM companies that would lose their level without one source, and the source that matters most.
+
+    ``score_without`` and ``level_without`` are null if no other source reported on the company. Only the sources
+    with the highest single scores can matter or fill the gap, so a company is reduced to six sources first.
+    """
+    per_source = (
+        scored.groupBy("company_name", F.expr("coalesce(source, '') AS source"), "event_risk_score")
+        .count()
+        .groupBy("company_name", "source")
+        .agg(highest_scores("event_risk_score", "count", policy).alias("scores"))
+    )
+
+    def score_from(sources: str) -> Column:
+        return mean_score(F.expr(f"slice(sort_array(flatten({sources}.scores), false), 1, {policy.top_events})"))
+
+    trials = (
+        first_per_group(per_source, ["company_name"], [F.desc("scores"), "source"], policy.top_events + 1)
+        .selectExpr("*", "collect_list(struct(source, scores)) OVER (PARTITION BY company_name) AS leaders")
+        .select(
+            "company_name",
+            score_from("leaders").alias("risk_score"),
+            "source",
+            score_from("filter(leaders, other -> other.source != source)").alias("score_without"),
+        )
+    )
+    levels = {"risk_level": risk_level("risk_score", policy), "level_without": risk_level("score_without", policy)}
+    return (
+        first_per_group(trials, ["company_name"], [F.asc_nulls_first("score_without"), "source"])
+        .withColumns(levels)
+        .where("risk_level != 'LOW' AND (score_without > risk_score OR level_without = risk_level) IS NOT TRUE")
+        .selectExpr("company_name", "risk_score", "risk_level", "source", "score_without", "level_without")
+    )
+
+
 def _score_views(events: DataFrame, views: Mapping[str, Column], policy: ScoringPolicy) -> DataFrame:
     """Score each company several ways in one pass, as ``<view>_score``, ``<view>_level`` and ``<view>_count``.
 

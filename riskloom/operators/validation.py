@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import fields
+from riskloom.functions.columns import compute_once
 from riskloom.functions.text import optional_text
 from riskloom.functions.times import parse_time
 from riskloom.schemas import FIELDS
@@ -50,12 +51,9 @@ def validate(reports: DataFrame) -> DataFrame:
     if "malformed" in carried:
         failures.insert(0, f"WHEN malformed THEN '{MALFORMED}'")
     required, optional, company_key, incident_keys = _cleaning_steps()
+    received = reports.selectExpr(*carried, *[f"{name} AS raw_{name}" for name in FIELDS])
     return (
-        reports.selectExpr(*carried, *[f"{name} AS raw_{name}" for name in FIELDS])
-        .select("*", required)
-        # Filters aren't pushed through a generator. Without this one-row generator, a filter on the verdict would
-        # be rewritten in terms of the raw text, and every required field would be parsed twice.
-        .selectExpr("*", "inline(array(required))")
+        compute_once(received, **required)
         .selectExpr("*", f"CASE {' '.join(failures)} END AS reason_code")
         .select("*", *optional, company_key)
         .select("*", *incident_keys)
@@ -87,11 +85,11 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 
 @cache
-def _cleaning_steps() -> tuple[Column, list[Column], Column, list[Column]]:
+def _cleaning_steps() -> tuple[dict[str, Column], list[Column], Column, list[Column]]:
     """The expressions of ``validate``, built once because streams need them for every batch."""
-    cleaned = {name: clean(f"raw_{name}").alias(name) for name, clean in CLEANERS.items()}
-    required = F.struct(*[cleaned[name] for name in CHECKS]).alias("required")
-    optional = [cleaned[name] for name in FIELDS if name not in CHECKS]
+    cleaned = {name: clean(f"raw_{name}") for name, clean in CLEANERS.items()}
+    required = {name: cleaned[name] for name in CHECKS}
+    optional = [cleaned[name].alias(name) for name in FIELDS if name not in CHECKS]
     incident_keys = [
         fields.incident_key("company_key", "category", "description").alias("dedup_key"),
         fields.completeness("event_id", "country", "source").alias("completeness"),

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import feed_quality, sketches, source_quality
+from riskloom.operators.names import key_collisions
 from riskloom.operators.scoring import score_events
 from riskloom.plans.inputs import AS_OF, accepted_reports, output_folder, validated_reports
 from riskloom.sources.tables import read_for_parsing
@@ -26,6 +27,11 @@ def event_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.reused_event_ids(accepted_reports(spark, data_dir))
 
 
+def company_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the names that are scored as another company because the match key drops letters outside a-z."""
+    return key_collisions(accepted_reports(spark, data_dir))
+
+
 def reject_review_sample(spark: SparkSession, data_dir: str, *, per_group: int = 20, seed: int = 1) -> DataFrame:
     """Draw a repeatable random sample of rejects from every source and reason, for people to look through."""
     return feed_quality.sample_rejects(validated_reports(spark, data_dir), per_group, seed)

@@ -1,9 +1,9 @@
 """What the exact auditing jobs return, as DuckDB SQL."""
 
-from riskloom.plans.inputs_sql import NINE, REPORTS, query, scoring, squish
+from riskloom.plans.inputs_sql import NINE, REPORTS, query, scoring, squish, without_legal_form
 
 _FIELD_VALUES = " UNION ALL ".join(
-    f"SELECT feed, received_at, '{name}' AS field_name, raw.{name} AS value, {name} IS NOT NULL AS is_usable FROM judged"
+    f"SELECT feed, received_at, '{name}' AS field_name, raw.{name} AS value, {name} IS NOT NULL AS cleans FROM judged"
     for name in NINE.split(", ")
 )
 
@@ -12,8 +12,8 @@ FIELD_DEFECT_PROFILE = query(
     f"""
 SELECT feed, date_trunc('month', received_at)::DATE AS received_month, field_name,
     count(*) FILTER (coalesce({squish("value")}, '') = '') AS missing,
-    count(*) FILTER ({squish("value")} != '' AND NOT is_usable) AS unusable,
-    count(*) FILTER (is_usable) AS usable
+    count(*) FILTER ({squish("value")} != '' AND NOT cleans) AS unusable,
+    count(*) FILTER (cleans) AS usable
 FROM ({_FIELD_VALUES}) GROUP BY ALL""",
 )
 
@@ -37,6 +37,16 @@ SELECT event_id, count(*) AS reports, count(DISTINCT dedup_key) AS incident_coun
 FROM accepted WHERE event_id IS NOT NULL GROUP BY event_id HAVING incident_count > 1""",
 )
 
+COMPANY_KEY_COLLISIONS = query(
+    REPORTS,
+    rf"""
+SELECT a.company_name, company_key, n.company_name AS counted_as, count(*) AS reports, count(*) / max(reports) AS share
+FROM accepted a JOIN names n USING (company_key)
+WHERE regexp_extract_all({without_legal_form("a.company_name")}, '\pL')
+    != regexp_extract_all({without_legal_form("n.company_name")}, '\pL')
+GROUP BY 1, 2, 3""",
+)
+
 SOURCE_SCORECARD = query(
     REPORTS,
     """outcomes AS (

@@ -54,7 +54,7 @@ def parse_published_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each report's publication time as UTC, and say which of the six formats it had."""
     return (
         read_for_parsing(spark, data_dir, "raw_reports")
-        .select("report_id", parse_time("published_at").alias("parsed"), time_format_number("published_at").alias("shape"))
+        .withColumns({"parsed": parse_time("published_at"), "shape": time_format_number("published_at")})
         .selectExpr("report_id", "parsed AS published_at", "IF(parsed IS NULL, NULL, shape) AS format_no")
     )
 

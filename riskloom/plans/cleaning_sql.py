@@ -14,7 +14,8 @@ SELECT value AS raw_name, {sql.display_name("value")} AS display_name,
 FROM {_distinct("company_name")}"""
 
 NORMALIZE_CATEGORIES = query(
-    SPELLINGS, f"SELECT value AS raw_category, {sql.category('value')} AS category, reports FROM {_distinct('category')}"
+    SPELLINGS,
+    f"SELECT value AS raw_category, {sql.category('value')} AS category, reports FROM {_distinct('category')}",
 )
 
 NORMALIZE_COUNTRIES = query(

@@ -57,7 +57,7 @@ def resume_api_pulls(spark: SparkSession, data_dir: str, *, output_dir: str | No
     landing = PageLanding(spark, output_folder(spark, output_dir))
     landing.land(responses)
     landing.land(responses, max_attempts=None)
-    return landing.pages.read().drop("has_more", "results")
+    return landing.pages.read().selectExpr("pull_id", "page", "response_id", "run_no", "records")
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

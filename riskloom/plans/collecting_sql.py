@@ -3,6 +3,9 @@
 from riskloom.plans.inputs_sql import NINE, query
 
 _FIELDS = NINE.split(", ")
+_CELLS_BY_NAME = ", ".join(
+    f"nullif(cells[len(header) + 1 - list_position(list_reverse(header), '{name}')], '') AS {name}" for name in _FIELDS
+)
 
 
 def walk(max_attempt: str) -> str:
@@ -49,7 +52,7 @@ csv_lines AS (
 csv_headers AS (SELECT file_id, cells AS header FROM csv_lines WHERE record_no = 0),
 csv_records AS (
     SELECT file_id, record_no,
-        {", ".join(f"nullif(cells[len(header) + 1 - list_position(list_reverse(header), '{n}')], '') AS {n}" for n in _FIELDS)}
+        {_CELLS_BY_NAME}
     FROM csv_lines JOIN csv_headers USING (file_id) WHERE record_no > 0
 )"""
 FEEDS = f"""{API_RECORDS}, {CSV_RECORDS},

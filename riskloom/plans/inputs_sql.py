@@ -60,10 +60,15 @@ def display_name(raw: str) -> str:
     return f"nullif(trim({squish(raw)}, ','), '')"
 
 
+def without_legal_form(name: str) -> str:
+    """A lower-cased display name without its final legal form."""
+    suffix = r"(^|[^\pL\pN_])(pvt\.? ?ltd|ltd|limited|inc|llc|llp|corp|co)\.? *$"
+    return f"regexp_replace({lower(name)}, '{suffix}', ' ')"
+
+
 def company_key(name: str) -> str:
     """A display name's match key."""
-    suffix = r"(^|[^\pL\pN_])(pvt\.? ?ltd|ltd|limited|inc|llc|llp|corp|co)\.? *$"
-    return f"trim(regexp_replace(regexp_replace({lower(name)}, '{suffix}', ' '), '[^a-z0-9]+', ' ', 'g'))"
+    return f"trim(regexp_replace({without_legal_form(name)}, '[^a-z0-9]+', ' ', 'g'))"
 
 
 def category_key(raw: str) -> str:
@@ -136,9 +141,9 @@ def mean_of_top(scores: str) -> str:
     return f"((2 * list_sum({top}) + len({top})) // nullif(2 * len({top}), 0))::BIGINT / 100"
 
 
-def level(risk_score: str) -> str:
+def level(risk: str) -> str:
     """The risk level of a score."""
-    return f"CASE WHEN {risk_score} >= 70 THEN 'HIGH' WHEN {risk_score} >= 40 THEN 'MEDIUM' WHEN {risk_score} >= 0 THEN 'LOW' END"
+    return f"CASE WHEN {risk} >= 70 THEN 'HIGH' WHEN {risk} >= 40 THEN 'MEDIUM' WHEN {risk} >= 0 THEN 'LOW' END"
 
 
 def cleaning(reports: str) -> str:

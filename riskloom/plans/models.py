@@ -41,16 +41,14 @@ def learned_name_matching(
     return judge_name_pairs(read_for_parsing(spark, data_dir, "name_reviews"), cutoff, output_folder(spark, output_dir))
 
 
-def company_segments(
-    spark: SparkSession, data_dir: str, *, segments: int = 6, output_dir: str | None = None
-) -> DataFrame:
-    """Group companies into peer segments by the mix of their incident categories."""
-    return segment_companies(read_table(spark, data_dir, "incidents"), output_folder(spark, output_dir), segments)
+def company_segments(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Group companies into six peer segments by the mix of their incident categories."""
+    return segment_companies(read_table(spark, data_dir, "incidents"), output_folder(spark, output_dir))
 
 
-def incident_themes(spark: SparkSession, data_dir: str, *, themes: int = 36) -> DataFrame:
+def incident_themes(spark: SparkSession, data_dir: str, *, max_themes: int = 96) -> DataFrame:
     """Discover recurring themes in the descriptions, with their typical words and the companies affected."""
-    return discover_themes(read_for_parsing(spark, data_dir, "incidents"), themes)
+    return discover_themes(read_for_parsing(spark, data_dir, "incidents"), max_themes)
 
 
 def unusual_reports(spark: SparkSession, data_dir: str, *, threshold: float = 3.5) -> DataFrame:

@@ -11,7 +11,8 @@ from riskloom.schemas import FIELDS
 
 def conform_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the incidents with whatever types they were stored in, and bring them to the typed nine-field schema."""
-    return scoring.conform_events(spark.read.parquet(f"{data_dir}/incidents.parquet")).selectExpr("incident_no", *FIELDS)
+    stored = spark.read.parquet(f"{data_dir}/incidents.parquet")
+    return scoring.conform_events(stored).selectExpr("incident_no", *FIELDS)
 
 
 def score_incidents(spark: SparkSession, data_dir: str, *, as_of: date | None = AS_OF) -> DataFrame:

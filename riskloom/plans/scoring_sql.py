@@ -9,7 +9,9 @@ def _half_even(value: str) -> str:
 
 CONFORM_EVENTS = query(INCIDENTS, f"SELECT incident_no, {NINE} FROM scored")
 
-SCORE_INCIDENTS = query(INCIDENTS, f"SELECT incident_no, {NINE}, days_old, recency_weight, event_risk_score FROM scored")
+SCORE_INCIDENTS = query(
+    INCIDENTS, f"SELECT incident_no, {NINE}, days_old, recency_weight, event_risk_score FROM scored"
+)
 
 COMPANY_RISK_SCORE = query(INCIDENTS, "SELECT company_name, risk_score, risk_level, event_count FROM profiles")
 

@@ -24,7 +24,8 @@ def stream_dedup_best_copy(spark: SparkSession, data_dir: str, *, output_dir: st
 
 def stream_feed_corroboration(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Show which incidents both the API and the CSV stream confirm, and how far apart."""
-    return replay(spark, data_dir, "raw_reports", FeedCorroboration(spark, output_folder(spark, output_dir)))
+    job = FeedCorroboration(spark, output_folder(spark, output_dir))
+    return replay(spark, data_dir, "raw_reports", job, streams=["feed = 'api'", "feed = 'csv'"])
 
 
 def stream_company_scores(

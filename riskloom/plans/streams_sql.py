@@ -41,7 +41,8 @@ FROM (SELECT *, published_at::DATE - unnest([0, 1, 2, 3, 4, 5, 6]) AS first_day
 
 STREAM_COMPANY_EPISODES = query(
     INCIDENTS,
-    "gaps AS (SELECT *, lag(published_at) OVER (PARTITION BY company_name ORDER BY published_at) AS previous FROM scored)",
+    """gaps AS (
+    SELECT *, lag(published_at) OVER (PARTITION BY company_name ORDER BY published_at) AS previous FROM scored)""",
     """episodes AS (
     SELECT *, count(*) FILTER (published_at >= previous + INTERVAL 72 HOURS)
         OVER (PARTITION BY company_name ORDER BY published_at) AS episode

@@ -20,8 +20,7 @@ def company_score_backfill(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, weeks: int = 26, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild and store each company's weekly scores, from only what was known on each date."""
-    schedule = trends.Schedule(as_of - (weeks - 1) * WEEK, as_of)
-    history = trends.score_history(read_table(spark, data_dir, "incidents"), schedule)
+    history = trends.score_history(read_table(spark, data_dir, "incidents"), _weekly(as_of, weeks))
     return write_history(history, f"{output_folder(spark, output_dir)}/score_history")
 
 
@@ -32,13 +31,28 @@ def risk_level_periods(
     incidents = read_table(spark, data_dir, "incidents")
     periods = LevelPeriods(spark, output_folder(spark, output_dir))
     if not periods.rows.batches():
-        earlier = trends.Schedule(as_of - (weeks - 1) * WEEK, as_of - WEEK)
+        earlier = _weekly(as_of - WEEK, weeks - 1)
         periods.load(trends.score_history(incidents, earlier), through=earlier.last)
     known = incidents.where(F.col("stored_at") < utc_instant(as_of + timedelta(days=1)))
     periods.merge_run(company_scores(score_events(known, as_of)), as_of)
     return periods.read()
 
 
+def risk_level_transitions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, weeks: int = 26) -> DataFrame:
+    """Show how stable the levels are: how often companies move from each level to each other within a week."""
+    return trends.level_transitions(
+        trends.score_history(read_table(spark, data_dir, "incidents"), _weekly(as_of, weeks))
+    )
+
+
+def risk_level_backtest(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, weeks: int = 22, weeks_ahead: int = 4
+) -> DataFrame:
+    """Test whether the levels warn: per past week and level, the share of companies that then had a severe incident."""
+    schedule = _weekly(as_of - weeks_ahead * WEEK, weeks)
+    return trends.backtest_levels(read_table(spark, data_dir, "incidents"), schedule, weeks_ahead)
+
+
 def compare_runs(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Compare this run with last week's, and split each company's change into ageing and new incidents."""
     return trends.compare_runs(read_table(spark, data_dir, "incidents"), as_of - WEEK, as_of)
@@ -49,11 +63,22 @@ def score_decay_outlook(spark: SparkSession, data_dir: str, *, as_of: date = AS_
     return trends.decay_outlook(read_table(spark, data_dir, "incidents"), as_of)
 
 
-def confidence_floor_impact(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, floor: float = 0.25) -> DataFrame:
+def confidence_floor_impact(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, floor: float = 0.25
+) -> DataFrame:
     """Show how scores and levels would change if incidents below a confidence floor were left out."""
     return trends.confidence_floor_impact(scored_incidents(spark, data_dir, as_of), floor)
 
 
+def single_source_risks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Find the HIGH and MEDIUM companies whose level rests on the word of one source."""
+    return trends.single_source_risks(scored_incidents(spark, data_dir, as_of))
+
+
 def incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a company's incidents run far above its own recent rate."""
     return statistics.incident_spikes(read_table(spark, data_dir, "incidents"))
+
+
+def _weekly(last: date, weeks: int) -> trends.Schedule:
+    return trends.Schedule(last - (weeks - 1) * WEEK, last)

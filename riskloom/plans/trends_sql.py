@@ -20,6 +20,29 @@ FROM (SELECT *, lag(risk_level) OVER (PARTITION BY company_name ORDER BY as_of)
 WHERE risk_level IS DISTINCT FROM previous_level""",
 )
 
+RISK_LEVEL_TRANSITIONS = query(
+    INCIDENTS,
+    _HISTORY,
+    """
+SELECT a.risk_level AS from_level, b.risk_level AS to_level, count(*) AS moves,
+    count(*) / sum(count(*)) OVER (PARTITION BY a.risk_level) AS share
+FROM history a JOIN history b ON a.company_name = b.company_name AND a.as_of + 7 = b.as_of GROUP BY 1, 2""",
+)
+
+RISK_LEVEL_BACKTEST = query(
+    INCIDENTS,
+    _HISTORY,
+    """outcomes AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM scored s
+        WHERE s.company_name = h.company_name AND severity >= 4 AND stored_at::DATE - as_of BETWEEN 1 AND 28) AS hit
+    FROM history h WHERE as_of <= DATE '2025-06-03')""",
+    """
+SELECT as_of, risk_level, count(*) AS companies, count(*) FILTER (hit) AS hit_companies, avg(hit::INT) AS hit_rate,
+    avg(hit::INT) / nullif(max(usual), 0) AS lift
+FROM (SELECT *, avg(hit::INT) OVER (PARTITION BY as_of) AS usual FROM outcomes) GROUP BY 1, 2""",
+)
+
 COMPARE_RUNS = query(
     INCIDENTS,
     f"""runs AS (
@@ -63,6 +86,21 @@ SELECT company_name, count(*) AS event_count, count(*) FILTER (confidence < 0.25
 FROM scored GROUP BY company_name HAVING weak_events > 0""",
 )
 
+SINGLE_SOURCE_RISKS = query(
+    INCIDENTS,
+    f"""trials AS (
+    SELECT company_name, left_out,
+        {mean_of_top("CASE WHEN coalesce(source, '') != left_out THEN event_risk_score END")} AS score_without
+    FROM scored JOIN (SELECT DISTINCT company_name, coalesce(source, '') AS left_out FROM scored) USING (company_name)
+    GROUP BY 1, 2)""",
+    f"""
+SELECT company_name, risk_score, risk_level, left_out AS source, score_without,
+    {level("score_without")} AS level_without
+FROM profiles JOIN trials USING (company_name)
+WHERE coalesce(score_without, 0) < CASE risk_level WHEN 'HIGH' THEN 70 WHEN 'MEDIUM' THEN 40 END
+QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY score_without NULLS FIRST, left_out) = 1""",
+)
+
 INCIDENT_SPIKES = query(
     INCIDENTS,
     """
@@ -70,6 +108,7 @@ SELECT company_name, spike_date, count(*) FILTER (days_before BETWEEN 0 AND 6) A
     count(*) FILTER (days_before BETWEEN 7 AND 34) AS baseline_events,
     max(severity) FILTER (days_before BETWEEN 0 AND 6) AS max_severity
 FROM (SELECT *, spike_date - published_at::DATE AS days_before
-      FROM scored JOIN (SELECT DISTINCT company_name, published_at::DATE AS spike_date FROM scored) USING (company_name))
+      FROM scored
+      JOIN (SELECT DISTINCT company_name, published_at::DATE AS spike_date FROM scored) USING (company_name))
 GROUP BY company_name, spike_date HAVING recent_events >= 5 AND 4 * recent_events >= 3 * baseline_events""",
 )

@@ -1,12 +1,25 @@
 """What the updating jobs return, as DuckDB SQL that computes each result from scratch."""
 
-from riskloom.plans.inputs_sql import AS_OF, INCIDENTS, NINE, REPORTS, category_key, level, mean_of_top, query, score, utc, weight
+from riskloom.plans.inputs_sql import (
+    AS_OF,
+    INCIDENTS,
+    NINE,
+    REPORTS,
+    category_key,
+    level,
+    mean_of_top,
+    query,
+    score,
+    utc,
+    weight,
+)
 
 _MERGED = f"""
 winners AS (
     SELECT * FROM incident_changes
     WHERE change_type = 'delete' OR change_type = 'upsert' AND company_name IS NOT NULL AND category IS NOT NULL
-        AND published_at IS NOT NULL AND severity BETWEEN 1 AND 5 AND confidence BETWEEN 0 AND 1 AND NOT isnan(confidence)
+        AND published_at IS NOT NULL AND severity BETWEEN 1 AND 5
+        AND confidence BETWEEN 0 AND 1 AND NOT isnan(confidence)
     QUALIFY row_number() OVER (PARTITION BY incident_no ORDER BY changed_at DESC, change_id DESC) = 1
 ),
 merged AS (
@@ -43,7 +56,8 @@ APPLY_INCIDENT_CHANGES = query(_MERGED, "SELECT * FROM merged")
 RESCORE_CHANGED_COMPANIES = query(
     INCIDENTS,
     _MERGED,
-    f"rescored AS (SELECT company_name, {mean_of_top(score())} AS new_score, count(*) AS events FROM merged GROUP BY 1)",
+    f"""rescored AS (
+    SELECT company_name, {mean_of_top(score())} AS new_score, count(*) AS events FROM merged GROUP BY 1)""",
     f"""
 SELECT company_name,
     CASE WHEN event_count IS NULL THEN 'added' WHEN events IS NULL THEN 'removed' ELSE 'updated' END AS outcome,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,12 +14,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this timestamp type has statistics, so time filters skip row groups of stored tables.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep state for every incident ever seen, which has to live on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The library works in any session; these settings only make it faster."""
+    """Start or reuse a session. The library works in any session; these settings suit it to large data."""
     builder = SparkSession.builder.appName("riskloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -29,5 +37,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, its error is raised after all of them have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

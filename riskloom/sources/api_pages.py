@@ -8,6 +8,7 @@ any length is spread over the cluster, and response bodies are never grouped or
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import compute_once
 from riskloom.operators.skew import salted_join
 from riskloom.sources.json_records import decode, decode_results, explode_records, is_json_object
 from riskloom.storage.scratch import materialize, scratch_folder, write_report
@@ -19,7 +20,7 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
     """Add ``good``, for status 200 with one complete JSON object, and ``has_more``, ``total`` and ``records``."""
     good = F.expr("http_status <=> 200") & is_json_object("body")
     envelope = decode("body", "has_more boolean, total bigint, results array<string>")
-    return responses.select("*", F.inline(F.array(F.struct(good.alias("good"), envelope.alias("envelope"))))).selectExpr(
+    return compute_once(responses, good=good, envelope=envelope).selectExpr(
         *responses.columns,
         "good",
         "envelope.has_more IS TRUE AS has_more",
@@ -109,7 +110,7 @@ class Pulls:
     def records(self) -> DataFrame:
         """The records of every page that was read. A pull that ended early keeps the pages before the failure."""
         chosen = pages_on_walk(self.pages, self.stops).select("response_id")
-        return page_records(self.responses.join(chosen, "response_id"))
+        return page_records(self.responses.join(chosen, "response_id", "left_semi"))
 
     def audit(self) -> DataFrame:
         """One row per pull: its outcome, what it read, what its first page promised, and how many requests failed."""

@@ -39,7 +39,7 @@ def records_with_fallback(pulls: Pulls, snapshots: DataFrame, report_dir: str) -
     The unreachable pulls are written to ``fallback_pulls``, with the number of records their snapshot supplied.
     """
     unreachable = pulls.stops.where("outcome = 'unreachable'").select("pull_id")
-    saved = snapshot_records(snapshots.join(unreachable, "pull_id"))
+    saved = snapshot_records(snapshots.join(unreachable, "pull_id", "left_semi"))
     supplied = saved.groupBy("pull_id").agg(F.expr("count(*) AS records"))
     write_report(
         unreachable.join(supplied, "pull_id", "left").selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import compute_once
 from riskloom.schemas import FIELDS
 from riskloom.sources.json_records import decode_record, is_json_object, keep_number_spelling
 
@@ -43,8 +44,8 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return (
         lines.where("line != ''")
         .select("report_id", element.alias("element"))
-        .select("report_id", F.inline(F.array(decode_record(F.col("element")))))
-        .selectExpr("report_id", "malformed", "fields.*")
+        .transform(compute_once, record=decode_record(F.col("element")))
+        .selectExpr("report_id", "record.malformed", "record.fields.*")
     )
 
 

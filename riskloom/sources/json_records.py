@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import ColumnOrName, as_column
+from riskloom.functions.columns import ColumnOrName, as_column
 from riskloom.schemas import FIELDS, RAW_FIELDS_DDL
 
 _STRICT = {"allowSingleQuotes": "false"}

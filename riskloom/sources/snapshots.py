@@ -21,7 +21,9 @@ def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def report_unreadable(snapshots: DataFrame, report_dir: str) -> DataFrame:
     """Write ``unreadable_snapshots`` to the folder, and log how many there are."""
-    return write_report(unreadable_snapshots(snapshots), f"{report_dir}/unreadable_snapshots", "snapshots can't be read")
+    return write_report(
+        unreadable_snapshots(snapshots), f"{report_dir}/unreadable_snapshots", "snapshots can't be read"
+    )
 
 
 def _as_pages(snapshots: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,7 +66,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/riskloom-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
@@ -73,6 +75,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` that is removed when the block ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

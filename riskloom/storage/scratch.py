@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -11,12 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.storage import files
 
 logger = logging.getLogger(__name__)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. What is written there lasts as long as the application."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{_application_folder(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``.
+
+    What is written there lasts as long as the application, or as the ``temporary_tables`` block around the call.
+    """
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the working tables made inside the block when it ends. No DataFrame that reads them may leave it."""
+    with files.temporary_folder(spark, _current_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -42,10 +59,15 @@ def write_report(rows: DataFrame, path: str, finding: str, condition: str = "tru
     return table
 
 
+def _current_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return _block_folder.get() or _application_folder(spark.sparkContext, shared)
+
+
 @cache
 def _application_folder(context: SparkContext, shared: str | None) -> str:
     if shared is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
-    return files.make_temporary_folder(SparkSession.active(), shared)
+    return files.folder_until_exit(SparkSession.active(), shared)

@@ -114,17 +114,15 @@ class KeyedTable(_BatchFolders):
             combined: Columns whose value comes from both rows, such as ``copies="old.copies + new.copies"``.
         """
         if self.batches():
-            stored = self.lookup(rows.select(*self.keys)).selectExpr(*self.keys, f"struct({', '.join(rows.columns)}) old")
+            stored = self.lookup(rows.select(*self.keys))
+            values = {name: f"winner.{name}" for name in rows.columns}
+            values |= {name: f"IF(old IS NULL, new.{name}, {sql}) AS {name}" for name, sql in combined.items()}
+            whole_row = f"struct({', '.join(rows.columns)})"
             rows = (
-                rows.selectExpr(*self.keys, "struct(*) AS new")
-                .join(stored, self.keys, "left")
+                rows.selectExpr(*self.keys, f"{whole_row} AS new")
+                .join(stored.selectExpr(*self.keys, f"{whole_row} AS old"), self.keys, "left")
                 .selectExpr("*", f"IF(old IS NULL OR ({replace_when}), new, old) AS winner")
-                .selectExpr(
-                    *[
-                        f"IF(old IS NULL, new.{name}, {combined[name]}) {name}" if name in combined else f"winner.{name}"
-                        for name in rows.columns
-                    ]
-                )
+                .selectExpr(*values.values())
             )
         self.upsert(batch, rows)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.schemas import INPUT_TABLES
+from riskloom.storage.scratch import temporary_tables
 from riskloom.storage.tables import KeyedTable
 
 
@@ -25,9 +26,9 @@ class StreamJob(ABC):
     def __init__(self, folder: str) -> None:
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that is done on the stream itself."""
-        return stream
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The part of the work that is done on the input streams themselves."""
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -37,9 +38,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``1 minute``, or without one until all that has arrived is processed."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+
+        def apply_and_tidy_up(rows: DataFrame, batch: int) -> None:
+            with temporary_tables(rows.sparkSession):
+                self.apply(rows, batch)
+
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy_up)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

@@ -1,20 +1,32 @@
 """Backfill a streaming job from a stored table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_for_parsing
 from riskloom.storage import files
 from riskloom.streaming.job import StreamJob, read_stream
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: StreamJob,
+    deliveries: int = 3,
+    streams: Sequence[str] = ("true",),
+) -> DataFrame:
     """Feed all rows of a table through a job, unchanged, and return its result.
 
     The rows are dealt into several deliveries by a hash of their id, so they arrive thoroughly out of order. For
     each delivery the job is started from its checkpoint, catches up and stops, as under a scheduler. A replay that
     was interrupted can be called again, and goes on with the deliveries that are left.
+
+    Args:
+        streams: For each input stream of the job, the SQL condition that its rows meet.
     """
-    rows = read_table(spark, data_dir, table)
+    rows = read_for_parsing(spark, data_dir, table)
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
     if not files.is_complete(spark, waiting):
         dealt = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), {deliveries}) AS delivery")
@@ -26,5 +38,5 @@ def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, deliv
         elif not files.exists(spark, inbox):
             # An empty first delivery still makes the job create its tables.
             rows.limit(0).write.parquet(delivered)
-        job.start(read_stream(spark, inbox, table)).awaitTermination()
+        job.start(*[read_stream(spark, inbox, table).where(condition) for condition in streams]).awaitTermination()
     return job.result()

@@ -55,8 +55,8 @@ class BestCopies(AggregateJob):
 class FeedCorroboration(AggregateJob):
     """Records the incidents that both the API and the CSV feed have reported, and how far apart.
 
-    The two streams meet in an aggregate rather than a stream-stream join, which would keep
-    every report in its state and pair up all copies of an incident.
+    The two streams meet in an aggregate rather than a stream-stream join, which would keep every report in its state
+    and pair up all copies of an incident.
     """
 
     keys = ("dedup_key",)
@@ -65,10 +65,10 @@ class FeedCorroboration(AggregateJob):
         super().__init__(spark, folder)
         self.timely_hours = timely_hours
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        api, csv = stream.where("feed = 'api'"), stream.where("feed = 'csv'")
+    def prepare(self, api: DataFrame, csv: DataFrame) -> DataFrame:
+        both = api.withColumn("feed", F.lit("api")).unionByName(csv.withColumn("feed", F.lit("csv")))
         return (
-            accepted(validate(api.unionByName(csv)))
+            accepted(validate(both))
             .groupBy("dedup_key")
             .agg(
                 F.expr("min(IF(feed = 'api', received_at, NULL)) AS api_received"),

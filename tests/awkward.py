@@ -14,17 +14,28 @@ from riskloom.functions.fields import CATEGORIES
 from riskloom.schemas import FIELDS
 from tests.building import days_ago, report
 
-NAMES = ["Alder Works", "ALDER WORKS", "Ombrivane Tessark Freight", " Birch, \"B\" ", "Éclair", "éclair", "ΟΔΟΣ", "😀", "ｚ", ""]
+NAMES = [
+    "Alder Works",
+    "ALDER WORKS",
+    "Ombrivane Tessark Freight",
+    " Birch, \"B\" ",
+    "Éclair",
+    "éclair",
+    "ΟΔΟΣ",
+    "😀",
+    "ｚ",
+    "",
+]
 TEXTS = [None, "", "a\r\nb", "a\rb", 'say "hi", \\n', " edge ", "null", "\\N", "#1"]
 COUNTRIES = [None, None, "", "ALL", "United States", "united states", "Österreich"]
 RAW_VALUES = {
     "event_id": [None, "", "N/A", "0", "TBD", "tbd", "A1", " A1\t", "a1", "B2", "C3"],
     "company_name": [
-        *["Alder Works", "alder  works, Inc.", "Alder Works Pvt. Ltd.", "Alder Work", "Alder Worms", "Alder Wor"],
+        *["Alder Works", "alder  works, Inc.", "Alder\u00a0Works Pvt. Ltd.", "Alder Work", "Alder Worms", "Alder Wor"],
         *["Co", "Берёза", "null", "Birch ,", ",Birch", "Caféco", "Birch_co", "Birch Co Ltd", " , ", None],
     ],
     "category": ["cyber", "Cyber_Security", " cyber - security ", "FRAUD", "fraud", "fraud", "Data-Leak", "cybr", None],
-    "severity": ["1", "2", "+3", "04", " 5 ", "5", "3", "1", "4.0", None],
+    "severity": ["1", "2", "+3", "04", " 5\u2003", "5", "3", "1", "4.0", None],
     "confidence": ["0", "1.", ".5", "5e-1", "0.125", "+0.99", "0.00025", "1e-400", "0.7", "0.8", "0.5d", "NaN"],
     "published_at": [
         *["2025-06-24t00:00:00z", "2025-6-23 23:59:59", "2025/06/01 0:0", "31-5-2025", "MAY  1, 2025", "30 jun 2025"],
@@ -32,7 +43,9 @@ RAW_VALUES = {
     ],
     "country": [None, "none", ".", "U.S.", "u s a", "GUINEA-BISSAU", "côte d'ivoire", "austria", "Jappan", "n/a"],
     "source": [None, " ", "Wire", " Wire ", "WIRE", "Post", "Écho"],
-    "description": [None, "", "!!!", "! !", "a - b", "a-b", "A B", "a b c d e", "e d c b a f", "a b c d", "x\ny", "Шум"],
+    "description": [
+        None, "", "!!!", "! !", "a - b", "a-b", "A B", "a b c d e", "e d c b a f", "a b c d", "x\ny", "Шум"
+    ],
 }
 
 
@@ -135,7 +148,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"old_name": pick(any_name), "new_name": pick(any_name), "decided_at": arrival()} for _ in range(60)
         ],
         "name_reviews": [
-            {"queued_at": arrival(), "name_a": pick(any_name), "name_b": pick(any_name), "same_company": pick([0, 1, 2, None])}
+            {
+                "queued_at": arrival(),
+                "name_a": pick(any_name),
+                "name_b": pick(any_name),
+                "same_company": pick([0, 1, 2, None]),
+            }
             for _ in range(80)
         ],
         "saved_searches": [

@@ -56,7 +56,8 @@ def incident(**changes) -> dict:
 def response(page: int, has_more: bool = True, results: list | None = None, **changes) -> dict:
     """A good row of ``api_responses`` for pull 1, by default with one record."""
     body = json.dumps({"has_more": has_more, "results": [record(event_id=f"P{page}")] if results is None else results})
-    return {"pull_id": 1, "page": page, "attempt": 1, "requested_at": MIDNIGHT, "http_status": 200, "body": body} | changes
+    request = {"pull_id": 1, "page": page, "attempt": 1, "requested_at": MIDNIGHT}
+    return request | {"http_status": 200, "body": body} | changes
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

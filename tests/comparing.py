@@ -29,7 +29,9 @@ def files_under(folder: str) -> dict[Path, int]:
 def statement_for(job: Callable) -> str | None:
     """The SQL that states a job's result, if there is any."""
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -15,7 +15,9 @@ def events_of(spark, *reports):
 
 
 def test_a_messy_report_is_cleaned_and_keyed(spark):
-    messy = report(company_name=" Alder  Works Ltd,", category="CYBER_SECURITY", source="N/A", description=" Down,  again!")
+    messy = report(
+        company_name=" Alder  Works Ltd,", category="CYBER_SECURITY", source="N/A", description=" Down,  again!"
+    )
     assert rows_of(events_of(spark, messy), *FIELDS, "dedup_key", "completeness") == [
         (
             *("E-1", "Alder Works Ltd", "cybersecurity", 3, 0.5, datetime(2025, 6, 30, 10), "United States", None),
@@ -25,7 +27,9 @@ def test_a_messy_report_is_cleaned_and_keyed(spark):
 
 
 def test_only_the_first_failure_counts_and_rejects_stay_untouched(spark):
-    faults = [("company_name", " "), ("category", " ? "), ("severity", "7"), ("confidence", None), ("published_at", "soon")]
+    faults = [
+        ("company_name", " "), ("category", " ? "), ("severity", "7"), ("confidence", None), ("published_at", "soon")
+    ]
     validated = validate(frame(spark, "raw_reports", [report(**dict(faults[first:])) for first in range(6)]))
     assert rows_of(rejected(validated), "report_id", "reason_code", "reason", "category") == [
         (1, "missing_company", "missing or blank company_name", " ? "),

@@ -35,7 +35,10 @@ def test_coverage_is_within_five_percent(spark, sample_dir):
 
 def test_months_merge_without_counting_anything_twice(spark):
     events = spark.range(400_000).selectExpr(
-        "'Wire' AS source", "timestamp_seconds(id * 20) AS received_at", "'' AS company_key", "string(id % 150000) dedup_key"
+        "'Wire' AS source",
+        "timestamp_seconds(id * 20) AS received_at",
+        "'' AS company_key",
+        "string(id % 150000) dedup_key",
     )
     [(reports, companies, incidents)] = rows_of(
         estimate_coverage(coverage_sketches(events)).where("period = 'all'").drop("source", "period")
@@ -48,7 +51,9 @@ def test_dominant_companies_are_found_among_more_keys_than_the_sketch_holds(spar
         WHEN slot < 3089 THEN 'Just Short' ELSE 'Firm ' || id END"""
     reports = spark.range(300_000).selectExpr("id % 10000 AS slot", f"{name} AS company_name").drop("slot")
     found = dominant_companies(reports.union(spark.sql("VALUES (NULL), (' ')")))
-    assert rows_of(found) == [("", pytest.approx(1500, abs=300), 300_000), ("alder", pytest.approx(90_000, abs=300), 300_000)]
+    assert rows_of(found) == [
+        ("", pytest.approx(1500, abs=300), 300_000), ("alder", pytest.approx(90_000, abs=300), 300_000)
+    ]
 
 
 def test_the_sample_is_even_repeatable_and_weighted(spark):

@@ -15,7 +15,7 @@ MARCH_4 = datetime(2025, 3, 4)
 
 CASES = {
     fields.display_name: {
-        " Alder  \tWorks, ": "Alder Works",
+        " Alder \u00a0\tWorks, ": "Alder Works",
         "Alder ,": "Alder ",
         ",,": None,
         "null": "null",
@@ -36,7 +36,7 @@ CASES = {
     fields.category: {
         **{name: name for name in fields.CATEGORIES},
         "Legal-Regulatory": "legal_regulatory",
-        "_supply -\tCHAIN ": "supply_chain",
+        "_supply\u2003-\tCHAIN ": "supply_chain",
         "supplychain": None,
         "": None,
     },
@@ -48,12 +48,14 @@ CASES = {
         "GB": "Gb",
         " N/A ": None,
     },
-    fields.severity: {"+4": 4, " 04 ": 4, **dict.fromkeys(["4.0", "0", "6", "-1", "high", "٤", "99999999999", ""])},
+    fields.severity: {
+        "+4": 4, "\u00a004 ": 4, **dict.fromkeys(["4.0", "0", "6", "-1", "high", "٤", "99999999999", ""])
+    },
     fields.confidence: {
         **{"0": 0.0, "-0": 0.0, "1.": 1.0, " .5\n": 0.5, "5e-1": 0.5},
         **dict.fromkeys(["1.4", "-0.2", "NaN", "inf", "0,6", "85%", "0.5d", "0x1p-1", "1e999", ".", ""]),
     },
-    text.optional_text: {"\t ": None, " NONE\n": None, "n/a": None, "none left": "none left", "a\r\n b ": "a b"},
+    text.optional_text: {"\t\u00a0": None, " NONE\n": None, "n/a": None, "none left": "none left", "a\r\n b ": "a b"},
     times.parse_time: {
         "2025-03-04T10:30:00Z": datetime(2025, 3, 4, 10, 30),
         " 2025-3-4t1:2:3z": datetime(2025, 3, 4, 1, 2, 3),
@@ -61,7 +63,7 @@ CASES = {
         "2025/09/28 03:00": datetime(2025, 9, 28, 3),
         "1-1-0001": datetime(1, 1, 1),
         "10-10-1582": datetime(1582, 10, 10),
-        **dict.fromkeys(["4-3-2025", "MARCH 4, 2025", "04 mar 2025"], MARCH_4),
+        **dict.fromkeys(["4-3-2025", "MARCH\u00a04, 2025", "04 mar 2025"], MARCH_4),
         **dict.fromkeys(["2025-03-04", "31-02-2025", "2025-03-04 24:00:00", "2025-03-04 23:59:60", "1-1-0000", ""]),
         **dict.fromkeys(["Mar 4, 2025", "4 March 2025", "4-3-25", "004-3-2025", "2025-03-04T10:30:00.5Z"]),
         **dict.fromkeys(["2025-03-04T10:30:00+00:00", "4-3-2025March 4, 2025"]),
@@ -140,12 +142,20 @@ def test_scores_are_capped_and_a_gap_is_not_maximum_risk(spark):
 
 
 def test_means_round_half_up(spark):
-    assert applied(spark, scores.mean_score, [[40.16, 35.41], [0.01, 0.0, 0.0], []], "array<double>") == [37.79, 0, None]
+    assert applied(spark, scores.mean_score, [[40.16, 35.41], [0.01, 0.0, 0.0], []], "array<double>") == [
+        37.79, 0, None
+    ]
 
 
 @pytest.mark.parametrize(
     "settings",
-    [{"recency_steps": ()}, {"recency_steps": ((9, 1.0), (3, 0.8))}, {"floor_weight": 0.9}, {"top_events": 0}, {"high_from": 30}],
+    [
+        {"recency_steps": ()},
+        {"recency_steps": ((9, 1.0), (3, 0.8))},
+        {"floor_weight": 0.9},
+        {"top_events": 0},
+        {"high_from": 30},
+    ],
 )
 def test_senseless_policies_are_refused(settings):
     with pytest.raises(ValueError):

@@ -1,7 +1,6 @@
 """Models are good on data they haven't seen, and that data never shapes them."""
 
 import random
-from collections import defaultdict
 from statistics import mean
 
 import numpy as np
@@ -36,7 +35,9 @@ def test_categories_are_learnt_from_the_earlier_reports_only(spark, sample_dir,
     assert spark.read.parquet(f"{tmp_path}/category_model_quality").first().accuracy == pytest.approx(right)
     assert all(predicted in CATEGORIES and 0 <= probability <= 1 for *_, predicted, probability in rows)
     unknown = reports.where("reason_code = 'unknown_category' AND description IS NOT NULL")
-    assert rows_of(predictions.where("kind = 'repair' AND actual IS NULL"), "report_id") == rows_of(unknown, "report_id")
+    assert rows_of(predictions.where("kind = 'repair' AND actual IS NULL"), "report_id") == rows_of(
+        unknown, "report_id"
+    )
 
     relabelled = after_cutoff(reports, "received_at", "category", "financial")
     again = repairs.predict_category(relabelled, TRAINING_CUTOFF, str(tmp_path))
@@ -52,7 +53,9 @@ def test_severity_beats_the_median_and_ignores_later_reports(spark, sample_dir,
     assert all(1 <= predicted <= 5 for *_, predicted in rows)
     assert len(rows) - len(holdout) == reports.where("reason_code = 'invalid_severity'").count()
 
-    again = repairs.predict_severity(after_cutoff(reports, "received_at", "severity", 1), TRAINING_CUTOFF, str(tmp_path))
+    again = repairs.predict_severity(
+        after_cutoff(reports, "received_at", "severity", 1), TRAINING_CUTOFF, str(tmp_path)
+    )
     assert [row[-1] for row in rows_of(again)] == pytest.approx([row[-1] for row in rows], abs=1e-5)
 
 
@@ -91,7 +94,9 @@ def test_segments_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
     incidents = read_table(spark, sample_dir, "incidents")
     rows = rows_of(segment_companies(incidents, str(tmp_path)))
     shares = ", ".join(f"avg((category = '{name}')::INT)" for name in CATEGORIES)
-    truth = sql_rows(f"SELECT company_name, count(*), {shares} FROM incidents GROUP BY 1 HAVING count(*) >= 5", sample_dir)
+    truth = sql_rows(
+        f"SELECT company_name, count(*), {shares} FROM incidents GROUP BY 1 HAVING count(*) >= 5", sample_dir
+    )
     assert [row[:2] for row in rows] == [row[:2] for row in truth]
 
     mixes, segments = np.array([row[2:] for row in truth]), np.array([row[2] for row in rows])
@@ -106,13 +111,20 @@ def test_segments_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
 
 
 def test_planted_themes_are_recovered_without_their_boilerplate(spark):
-    planted = {"ransom lock": "cybersecurity", "phishing mail": "cybersecurity", "bond default": "financial", "port strike": "supply_chain"}
+    planted = {
+        "ransom lock": "cybersecurity",
+        "phishing mail": "cybersecurity",
+        "bond default": "financial",
+        "port strike": "supply_chain",
+    }
     rows = [
-        incident(category=category, description=f"Sources say a {theme} hit the plant", company_name=f"Firm {number % 3}")
+        incident(
+            category=category, description=f"Sources say a {theme} hit the plant", company_name=f"Firm {number % 3}"
+        )
         for theme, category in planted.items()
         for number in range(40)
     ]
-    themes = discover_themes(frame(spark, "incidents", [*rows, incident(description=None)]), themes=4).collect()
+    themes = discover_themes(frame(spark, "incidents", [*rows, incident(description=None)])).collect()
     found = {frozenset(row.typical_words): (row.category, row.incident_count, row.company_count) for row in themes}
     assert found == {
         frozenset(): ("financial", 1, 1),
@@ -128,7 +140,9 @@ def test_planted_outliers_are_flagged_and_habits_are_not(spark):
         traits = {"severity": chance.choice("12"), "confidence": f"0.{chance.randint(70, 90)}"}
         return report(**traits, received_at=days_ago(chance.uniform(0, 0.5))) | changes
 
-    odd = [usual(severity="5"), usual(confidence="0.05"), usual(description="Qxz vbn plm"), usual(published_at="1-1-2019")]
+    odd = [
+        usual(severity="5"), usual(confidence="0.05"), usual(description="Qxz vbn plm"), usual(published_at="1-1-2019")
+    ]
     always_unsure = [usual(source="Rumour Mill", confidence=f"0.{chance.randint(40, 45)}") for _ in range(20)]
     events = accepted(validate(frame(spark, "raw_reports", odd + always_unsure + [usual() for _ in range(800)])))
     assert rows_of(unusual_reports(events), "report_id", "unusual_in") == [

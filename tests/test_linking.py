@@ -59,9 +59,13 @@ def test_name_clusters_miss_no_edit_and_invent_none(spark):
     chance = random.Random(6)
     keys = sorted({"".join(chance.choices("ab", k=chance.randint(9, 12))) for _ in range(220)}, key=len)
     links = [(a, b) for a, b in combinations(keys, 2) if len(a) >= 10 and one_edit_apart(a, b)]
-    clusters = cluster_company_keys(accepted(validate(frame(spark, "raw_reports", [report(company_name=k) for k in keys]))))
+    clusters = cluster_company_keys(
+        accepted(validate(frame(spark, "raw_reports", [report(company_name=k) for k in keys])))
+    )
     assert len(links) > 50
-    assert groups_of(rows_of(clusters, "company_key", "cluster_key")) == plain_components(links + [(k, k) for k in keys])
+    assert groups_of(rows_of(clusters, "company_key", "cluster_key")) == plain_components(
+        links + [(k, k) for k in keys]
+    )
 
 
 @pytest.mark.parametrize(("threshold", "max_days", "crowded"), [(0.8, 3, 200), (0.8, 3, 0), (0.5, 0, 60), (1.0, 1, 0)])

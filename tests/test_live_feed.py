@@ -55,7 +55,9 @@ def test_feeds_are_read_whole_whatever_their_totals_claim(spark, tmp_path):
         "down": {"pages": 11, "failures": {1: 3}},
     }
     addresses = spark.createDataFrame([(name, f"http://{name}") for name in feeds], "pull_id string, base_url string")
-    log = fetch_feeds(addresses, str(tmp_path), FeedClient(transport=scripted(**feeds)), connections=2, pages_per_range=3)
+    log = fetch_feeds(
+        addresses, str(tmp_path), FeedClient(transport=scripted(**feeds)), connections=2, pages_per_range=3
+    )
     pages = {"honest": 11, "silent": 11, "modest": 11, "boastful": 5, "single": 1, "broken": 5}
     expected = [(name, page, f"P{page}") for name, last in pages.items() for page in range(1, last + 1)]
     assert rows_of(Pulls(log).records(), "pull_id", "page", "event_id") == sorted(expected)

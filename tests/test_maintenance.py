@@ -24,7 +24,10 @@ def stop(*_arguments, **_options):
 
 
 def test_a_month_that_stopped_halfway_is_completed_and_not_doubled(spark, tmp_path):
-    march = [report(received_at=datetime(2025, 3, 31, 23), country=None), report(received_at=datetime(2025, 3, 1), severity="")]
+    march = [
+        report(received_at=datetime(2025, 3, 31, 23), country=None),
+        report(received_at=datetime(2025, 3, 1), severity=""),
+    ]
     april = [report(received_at=datetime(2025, 4, 1), company_name="ALDER WORKS", category=kind) for kind in ("cyber", "fraud")]
     IncidentStore(spark, str(tmp_path)).apply_by_month(frame(spark, "raw_reports", march))
     reports = frame(spark, "raw_reports", march + april)
@@ -51,7 +54,9 @@ def test_an_old_change_in_a_later_delivery_neither_overwrites_nor_revives(spark,
 
     table = IncidentTable(spark, str(tmp_path))
     table.load(frame(spark, "incidents", [incident()] * 3))
-    first = [change(1, 1, "upsert", 1, severity=5), change(2, 2, "delete", 1), *[change(3, 3, "upsert", 0, severity=9)] * 2]
+    first = [
+        change(1, 1, "upsert", 1, severity=5), change(2, 2, "delete", 1), *[change(3, 3, "upsert", 0, severity=9)] * 2
+    ]
     table.apply(1, frame(spark, "incident_changes", first))
     table.apply(2, frame(spark, "incident_changes", [change(4 + number, number, "upsert", 2) for number in (1, 2, 4)]))
     assert rows_of(table.read(), "incident_no", "severity", "change_id") == [(1, 5, 1), (3, 3, None), (4, 1, 8)]
@@ -87,7 +92,9 @@ def test_the_archive_leaves_other_months_alone(spark, tmp_path):
 def test_writing_a_date_again_replaces_only_that_date(spark, tmp_path):
     earlier, schema = date(2025, 6, 24), "as_of date, risk_score double"
     write_history(spark.createDataFrame([(earlier, 1.0), (TODAY, 2.0), (TODAY, 3.0)], schema), str(tmp_path))
-    assert rows_of(write_history(spark.createDataFrame([(TODAY, 4.0)], schema), str(tmp_path))) == [(earlier, 1.0), (TODAY, 4.0)]
+    assert rows_of(write_history(spark.createDataFrame([(TODAY, 4.0)], schema), str(tmp_path))) == [
+        (earlier, 1.0), (TODAY, 4.0)
+    ]
 
 
 def test_a_run_opens_periods_only_for_changed_levels_and_merges_once(spark, tmp_path):
@@ -96,7 +103,9 @@ def test_a_run_opens_periods_only_for_changed_levels_and_merges_once(spark, tmp_
     first = spark.createDataFrame([("a", 10.0, "LOW"), ("b", 10.0, "LOW")], schema)
     periods.load(first.selectExpr("*", f"DATE '{earlier}' AS as_of"), through=earlier)
     for _ in range(2):
-        periods.merge_run(spark.createDataFrame([("a", 20.0, "LOW"), ("b", 80.0, "HIGH"), ("c", 5.0, "LOW")], schema), TODAY)
+        periods.merge_run(
+            spark.createDataFrame([("a", 20.0, "LOW"), ("b", 80.0, "HIGH"), ("c", 5.0, "LOW")], schema), TODAY
+        )
     assert rows_of(periods.read()) == [
         ("a", earlier, None, "LOW", None, 10.0),
         ("b", earlier, TODAY, "LOW", None, 10.0),

@@ -29,13 +29,19 @@ def test_a_stopped_run_is_invisible_and_its_restart_reuses_the_events(spark, tmp
     assert rows_of(run.table("summary")) == [("completed", 4, 2, 1, 1, 2)]
     assert rows_of(run.table("rejects"), "report_id", "severity") == [(3, "9")]
     assert rows_of(run.table("duplicates"), "report_id", "kept_report_id") == [(2, 1)]
-    assert rows_of(run.table("top_companies"), "company_name", "label") == [("Alder Works", "30.00"), ("Birch", "30.00")]
-    assert run.has("events_scored_csv", "events_scored_json", "company_scores_csv", "company_scores_json", "score_stats")
+    assert rows_of(run.table("top_companies"), "company_name", "label") == [
+        ("Alder Works", "30.00"), ("Birch", "30.00")
+    ]
+    assert run.has(
+        "events_scored_csv", "events_scored_json", "company_scores_csv", "company_scores_json", "score_stats"
+    )
 
 
 def test_the_pointer_names_the_last_run_that_finished(spark, tmp_path):
     def publish(name_sql: str) -> Run:
-        events = frame(spark, "incidents", [incident()]).selectExpr("* EXCEPT (company_name)", f"{name_sql} company_name")
+        events = frame(spark, "incidents", [incident()]).selectExpr(
+            "* EXCEPT (company_name)", f"{name_sql} company_name"
+        )
         return stages.publish_scores(score_events(events, TODAY), Run.new(spark, str(tmp_path)))
 
     first = publish("'First'")
@@ -51,7 +57,8 @@ def test_the_pointer_names_the_last_run_that_finished(spark, tmp_path):
     }
     assert files_under(first.folder) == first_files
     Run.latest(spark, str(tmp_path)).create_views()
-    assert rows_of(spark.sql("SELECT company_name FROM company_scores JOIN events_scored USING (company_name)")) == [("Second",)]
+    joined = spark.sql("SELECT company_name FROM company_scores JOIN events_scored USING (company_name)")
+    assert rows_of(joined) == [("Second",)]
 
 
 @pytest.fixture

@@ -61,7 +61,9 @@ def test_running_totals_equal_a_window_without_gathering_a_group(spark, configur
     rows = spark.range(20_000).selectExpr("id", "IF(id % 3 = 0, id % 7, NULL) AS team", "id % 2 AS score")
     order = [F.desc("score"), "id"]
     totals = running_total(rows, group, order, "id", "total")
-    assert rows_of(totals) == rows_of(rows.withColumn("total", F.sum("id").over(Window.partitionBy(*group).orderBy(*order))))
+    assert rows_of(totals) == rows_of(
+        rows.withColumn("total", F.sum("id").over(Window.partitionBy(*group).orderBy(*order)))
+    )
     assert largest_share(totals.where("total >= 0")) < 1 / 3
 
 
@@ -69,9 +71,13 @@ def test_percentiles_equal_numpy(spark, configure):
     configure(AS_IF_LARGE)
     chance = random.Random(9)
     groups = {size: [chance.randint(-50, 400) / 4 for _ in range(size)] for size in (1, 2, 11, 3000)}
-    values = spark.createDataFrame([(size, value) for size in groups for value in groups[size]], "team int, value double")
+    values = spark.createDataFrame(
+        [(size, value) for size in groups for value in groups[size]], "team int, value double"
+    )
     counts = values.groupBy("team", "value").agg(F.expr("count(*) AS occurrences"))
-    for size, *found in rows_of(exact_percentiles(counts, "team", "value", {"low": 0, "mid": 0.5, "p90": 0.9, "top": 1})):
+    for size, *found in rows_of(
+        exact_percentiles(counts, "team", "value", {"low": 0, "mid": 0.5, "p90": 0.9, "top": 1})
+    ):
         assert found == pytest.approx(np.quantile(groups[size], [0, 0.5, 0.9, 1]))
 
 
@@ -91,7 +97,9 @@ def test_percentiles_equal_numpy(spark, configure):
     ids=lambda job: job.__name__,
 )
 def test_no_python_no_cross_join_and_no_single_partition(spark, sample_dir, plan_of, job):
-    assert not re.findall("EvalPython|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, sample_dir)))
+    assert not re.findall(
+        "EvalPython|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, sample_dir))
+    )
 
 
 def test_validation_parses_once_and_stays_small_enough_to_be_compiled(spark, sample_dir, plan_of):

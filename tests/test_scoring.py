@@ -15,7 +15,9 @@ from riskloom.policy import ScoringPolicy
 from tests.building import TODAY, days_ago, frame, incident, report
 from tests.comparing import rows_of
 
-OTHER_POLICY = ScoringPolicy(((2, 1.0), (10, 0.75), (45, 0.55)), floor_weight=0.3, top_events=3, medium_from=25, high_from=55)
+OTHER_POLICY = ScoringPolicy(
+    ((2, 1.0), (10, 0.75), (45, 0.55)), floor_weight=0.3, top_events=3, medium_from=25, high_from=55
+)
 
 
 def scored(spark, *incidents):
@@ -46,7 +48,9 @@ def companies() -> dict[str, list[dict]]:
         name = f"Firm {int(chance.expovariate(0.1))}"
         timing = {"published_at": days_ago(chance.uniform(-40, 70)), "stored_at": days_ago(chance.uniform(-5, 50))}
         by_name[name].append(
-            incident(company_name=name, severity=chance.randint(1, 5), confidence=chance.randint(0, 1000) / 1000, **timing)
+            incident(
+                company_name=name, severity=chance.randint(1, 5), confidence=chance.randint(0, 1000) / 1000, **timing
+            )
         )
     return by_name
 
@@ -59,7 +63,9 @@ def test_age_is_counted_in_calendar_days(spark):
 def test_a_company_scores_the_mean_of_its_five_highest_or_of_all(spark):
     many = [incident(severity=severity, confidence=1.0) for severity in (5, 5, 5, 5, 5, 5, 1)]
     few = [incident(company_name="Birch"), incident(company_name="Birch", severity=4, confidence=0.6)]
-    assert rows_of(company_scores(scored(spark, *many, *few))) == [("Alder Works", 100.0, "HIGH", 7), ("Birch", 39.0, "LOW", 2)]
+    assert rows_of(company_scores(scored(spark, *many, *few))) == [
+        ("Alder Works", 100.0, "HIGH", 7), ("Birch", 39.0, "LOW", 2)
+    ]
 
 
 def test_profiles_break_ties_by_code_point_and_keep_companies_without_a_country(spark):
@@ -83,7 +89,9 @@ def test_related_types_are_conformed(spark):
         "TIMESTAMP_NTZ '2025-09-28 03:00:00' published_at"
     )
     conformed = conform_events(loose)
-    assert rows_of(conformed, "severity", "confidence", "published_at", "country") == [(4, 0.1, datetime(2025, 9, 28, 3), None)]
+    assert rows_of(conformed, "severity", "confidence", "published_at", "country") == [
+        (4, 0.1, datetime(2025, 9, 28, 3), None)
+    ]
     assert dict(conformed.dtypes)["severity"] == "int"
 
 

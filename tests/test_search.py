@@ -40,7 +40,9 @@ def test_companies_come_filtered_and_in_order(events, filters, names):
     assert [(row.place, row.company_name) for row in found] == list(enumerate(names, 1))
 
 
-@pytest.mark.parametrize("filters", [{"risk_level": "severe"}, {"min_score": 101}, {"min_score": math.nan}, {"limit": 0}])
+@pytest.mark.parametrize(
+    "filters", [{"risk_level": "severe"}, {"min_score": 101}, {"min_score": math.nan}, {"limit": 0}]
+)
 def test_senseless_company_searches_are_refused(events, filters):
     with pytest.raises(ValueError):
         search_companies(company_profiles(events), **filters)
@@ -59,7 +61,9 @@ def test_events_meet_every_filter(events, filters, numbers):
     assert [number for (number,) in rows_of(search_events(events, **filters), "incident_no")] == numbers
 
 
-@pytest.mark.parametrize("filters", [{"company": "alder"}, {"start": TODAY, "end": TODAY}, {"country": "", "min_score": -1}])
+@pytest.mark.parametrize(
+    "filters", [{"company": "alder"}, {"start": TODAY, "end": TODAY}, {"country": "", "min_score": -1}]
+)
 def test_senseless_event_searches_are_refused(events, filters):
     with pytest.raises(ValueError):
         search_events(events, **filters)
@@ -81,5 +85,9 @@ def test_refused_saved_searches_get_their_reason(spark):
         {"route": "events", "company": "", "min_score": 0.0, "row_limit": 0},
     ]
     saved = frame(spark, "saved_searches", searches)
-    assert rows_of(refused_searches(saved, "companies")) == [(1, "unknown risk_level"), (2, "row_limit must be at least 1")]
-    assert rows_of(refused_searches(saved, "events")) == [(4, "fewer than two filters"), (5, "min_score must be from 0 to 100")]
+    assert rows_of(refused_searches(saved, "companies")) == [
+        (1, "unknown risk_level"), (2, "row_limit must be at least 1")
+    ]
+    assert rows_of(refused_searches(saved, "events")) == [
+        (4, "fewer than two filters"), (5, "min_score must be from 0 to 100")
+    ]

@@ -17,7 +17,7 @@ from tests.comparing import rows_of
 
 def test_csv_values_of_any_kind_survive(spark):
     chance = random.Random(5)
-    pieces = ["", "a", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "é😀", "null", " "]
+    pieces = ["", "a", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "é😀", "null", "\u2028"]
     files, expected = [], []
     for file_id in range(1, 21):
         rows = [{name: "".join(chance.choices(pieces, k=3)) for name in FIELDS} for _ in range(10)]
@@ -27,7 +27,9 @@ def test_csv_values_of_any_kind_survive(spark):
         writer.writeheader()
         writer.writerows(rows)
         files.append({"content": text.getvalue()})
-        expected += [(file_id, number, *[value or None for value in row.values()]) for number, row in enumerate(rows, 1)]
+        expected += [
+            (file_id, number, *[value or None for value in row.values()]) for number, row in enumerate(rows, 1)
+        ]
     assert rows_of(csv_records(frame(spark, "csv_files", files))) == expected
 
 
@@ -110,10 +112,14 @@ def test_split_csv_files_keep_their_line_order(spark, configure, tmp_path):
     for name, numbers in (("b.csv", range(300, 900)), ("a.csv", range(300))):
         (tmp_path / name).write_text("source,event_id\n" + "".join(f'"say ""hi""",{number}\n' for number in numbers))
     reports = folders.scan_csv(spark, str(tmp_path), multi_line=False).orderBy("report_id").collect()
-    assert [(row.event_id, row.source, row.country) for row in reports] == [(str(n), 'say "hi"', None) for n in range(900)]
+    assert [(row.event_id, row.source, row.country) for row in reports] == [
+        (str(n), 'say "hi"', None) for n in range(900)
+    ]
 
 
 def test_json_lines_mark_what_is_not_an_object(spark, tmp_path):
     (tmp_path / "feed.jsonl").write_text(' {"confidence": 0.50}\n\n{"confidence": 1\n[1]\n{"confidence": "1"}\r\n')
     reports = folders.scan_json_lines(spark, str(tmp_path)).orderBy("report_id").collect()
-    assert [(row.malformed, row.confidence) for row in reports] == [(False, "0.50"), (True, None), (True, None), (False, "1")]
+    assert [(row.malformed, row.confidence) for row in reports] == [
+        (False, "0.50"), (True, None), (True, None), (False, "1")
+    ]

@@ -6,14 +6,34 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.storage import scratch
+from riskloom.session import run_together
+from riskloom.storage import files, scratch
 from riskloom.storage.formats import FILE_FORMATS, export, read_export
 from riskloom.storage.tables import AppendTable, EmptyTableError, KeyedTable
 from tests.building import frame, incident
 from tests.comparing import rows_of
 
 # Made-up values that CSV and JSON writers tend to damage.
-FRAGILE = [None, "", " ", " a ", "a,b", '"', '""', "\\", 'a\\"b', "\\N", "null", "#", "\n", "\r", "a\r\nb", "\0", "﻿", "é😀"]
+FRAGILE = [
+    None,
+    "",
+    " ",
+    " a ",
+    "a,b",
+    '"',
+    '""',
+    "\\",
+    'a\\"b',
+    "\\N",
+    "null",
+    "#",
+    "\n",
+    "\r",
+    "a\r\nb",
+    "\0",
+    "\ufeff",
+    "é😀",
+]
 
 
 def test_every_copy_reads_back_unchanged_and_writing_again_replaces(spark, tmp_path):
@@ -76,6 +96,15 @@ def test_scratch_space_is_under_the_shared_checkpoint_folder(spark, tmp_path):
     assert scratch.scratch_folder(session, "work").startswith(f"{tmp_path}/")
 
 
+def test_temporary_tables_are_freed_and_others_are_not(spark):
+    lasting = scratch.materialize(spark.range(2), "lasting")
+    with scratch.temporary_tables(spark):
+        [passing] = run_together(spark, lambda: scratch.materialize(lasting, "passing").inputFiles()[0])
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing)
+    assert rows_of(scratch.materialize(lasting, "again")) == [(0,), (1,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     class ClusterContext:
         master = "yarn"

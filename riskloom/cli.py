@@ -16,6 +16,7 @@ from riskloom.ingest import ingest
 from riskloom.operators import search, statistics
 from riskloom.plans.catalog import all_jobs
 from riskloom.session import build_session
+from riskloom.sources.api_pages import IncompletePullError
 from riskloom.sources.feeds import as_reports, collect_from_sources
 from riskloom.storage.runs import NoPublishedRunError, Run
 
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         result = command(SparkSession.getActiveSession() or build_session(), **options)
-    except (ValueError, NoPublishedRunError) as refusal:
+    except (ValueError, NoPublishedRunError, IncompletePullError) as refusal:
         print(f"riskloom: {refusal}", file=sys.stderr)
         return 2
     if save_to:
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--snapshots", help="JSON arrays, used offline or when the API is unreachable")
     command.add_argument("--csv", help="CSV files")
     command.add_argument("--as-of", type=date.fromisoformat, help="the date to score at; by default today")
+    command.add_argument("--strict", action="store_true", help="fail unless every page of the API is read")
     command.add_argument("--resume", metavar="RUN_ID", help="finish a run that stopped")
 
     command = on_runs("companies", _companies, "Search the latest run's companies, riskiest first.")

@@ -62,7 +62,7 @@ def display_name(raw: ColumnOrName) -> Column:
 
 def without_legal_form(name: ColumnOrName) -> Column:
     """A display name in lower case, without the one legal form that may end it."""
-    return F.regexp_replace(F.lower(name), rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(LEGAL_SUFFIXES)})\.? *\z", "")
+    return F.regexp_replace(F.lower(name), rf"(?:\A|[^\p{{L}}\p{{N}}_])(?:{'|'.join(LEGAL_SUFFIXES)})\.? *\z", "")
 
 
 def company_key(name: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """The full run: from raw reports to a published folder of scored events and company profiles."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -7,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import fingerprint
-from riskloom.functions.times import as_of_date
 from riskloom.operators.dedup import dropped_copies, keep_best
 from riskloom.operators.names import canonical_names, with_canonical_names
 from riskloom.operators.profiles import company_profiles
 from riskloom.operators.scoring import score_events
 from riskloom.operators.statistics import leaderboard, score_statistics
-from riskloom.operators.validation import accepted, rejected, validate
+from riskloom.operators.validation import CLEANERS, Cleaner, accepted, rejected, validate
 from riskloom.policy import DEFAULT_POLICY, ScoringPolicy
 from riskloom.schemas import SCORED_COLUMNS
 from riskloom.session import run_together
@@ -24,7 +24,13 @@ from riskloom.storage.scratch import materialize, temporary_tables, write_table
 _EVENT_TABLES = ("rejects", "duplicates", *[f"{EVENTS}_{file_format}" for file_format in FILE_FORMATS])
 
 
-def ingest(reports: DataFrame, run: Run, as_of: date | None = None, policy: ScoringPolicy = DEFAULT_POLICY) -> Run:
+def ingest(
+    reports: DataFrame,
+    run: Run,
+    as_of: date | None = None,
+    policy: ScoringPolicy = DEFAULT_POLICY,
+    cleaners: Mapping[str, Cleaner] = CLEANERS,
+) -> Run:
     """Clean, deduplicate, score and publish raw reports, and make the run the latest one.
 
     To restart a run that stopped, pass it again with the same input and date. If its events had all been
@@ -34,8 +40,10 @@ def ingest(reports: DataFrame, run: Run, as_of: date | None = None, policy: Scor
         reports: The nine fields as text, and a unique ``report_id`` that is lower for reports seen earlier.
         run: Where to publish, usually ``Run.new(spark, output_dir)``.
         as_of: The date at which events are scored, by default today.
+        policy: The weights and thresholds of scoring.
+        cleaners: Cleaning rules that replace the built-in ones, as for ``validate``.
     """
-    events = run.events() if run.has(*_EVENT_TABLES) else write_events(reports, run, as_of_date(as_of), policy)
+    events = run.events() if run.has(*_EVENT_TABLES) else write_events(validate(reports, cleaners), run, as_of, policy)
     companies = write_companies(events, run, policy)
     write_table(summarise(events, run.table("rejects"), run.table("duplicates"), companies), run.path("summary"))
     run.make_latest()
@@ -52,10 +60,12 @@ def publish_scores(scored: DataFrame, run: Run, policy: ScoringPolicy = DEFAULT_
     return run
 
 
-def write_events(reports: DataFrame, run: Run, as_of: date, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The first half of a run: every report ends up in its rejects, its duplicates or its scored events."""
+def write_events(
+    validated: DataFrame, run: Run, as_of: date | None, policy: ScoringPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The first half of a run: every validated report ends up in its rejects, its duplicates or its scored events."""
     with temporary_tables(run.spark):
-        validated = materialize(validate(reports), "validated")
+        validated = materialize(validated, "validated")
         events = accepted(validated)
         names, kept, _ = run_together(
             run.spark,

@@ -16,7 +16,7 @@ NO_THEME = -1
 SAME_THEME = 0.65
 
 
-def discover_themes(incidents: DataFrame, max_themes: int = 96, vocabulary_size: int = 2000) -> DataFrame:
+def discover_themes(incidents: DataFrame, clusters: int = 96, vocabulary_size: int = 2000) -> DataFrame:
     """One row per theme: its main category, typical words, size, mean severity and the companies most affected.
 
     Descriptions are reduced to their topical words and clustered by k-means. More clusters are made than there are
@@ -27,19 +27,21 @@ def discover_themes(incidents: DataFrame, max_themes: int = 96, vocabulary_size:
     texts = materialize(incidents.select("company_name", "category", "severity", distinct_words), "texts")
     vocabulary = topical_words(texts, vocabulary_size)
     texts = texts.withColumn("words", F.sort_array(words_among("words", vocabulary)))
-    if not vocabulary:
-        return _describe(texts.withColumn("theme", F.lit(NO_THEME)))
+    wordings = materialize(texts.groupBy("words").count(), "wordings").where("size(words) > 0")
 
-    def with_features(rows: DataFrame) -> DataFrame:
+    def with_direction(rows: DataFrame) -> DataFrame:
         return Normalizer(inputCol="features", outputCol="direction").transform(with_word_features(rows, vocabulary))
 
-    wordings = materialize(texts.groupBy("words").count(), "wordings").where("size(words) > 0")
-    learner = KMeans(k=max_themes, featuresCol="direction", weightCol="count", maxIter=8, tol=1e-2, seed=1)
-    model = learner.fit(with_features(in_fixed_order(wordings, "words")))
-    theme_of_cluster = f"array({', '.join(map(str, _merge_alike(np.array(model.clusterCenters()))))})"
-    themed = model.transform(with_features(texts)).selectExpr(
-        *texts.columns, f"IF(size(words) > 0, {theme_of_cluster}[prediction], {NO_THEME}) AS theme"
-    )
+    assigned, theme = texts, "0"
+    if (distinct := wordings.count()) > 1:
+        learner = KMeans(k=clusters, featuresCol="direction", weightCol="count", maxIter=8, tol=1e-2, seed=1)
+        if distinct <= 2 * clusters:
+            # KMeans fails if its start draws fewer than k points, so each of a few wordings is its own cluster.
+            learner.setK(distinct).setInitMode("random")
+        model = learner.fit(with_direction(in_fixed_order(wordings, "words")))
+        assigned = model.transform(with_direction(texts))
+        theme = f"array({', '.join(map(str, _merge_alike(np.array(model.clusterCenters()))))})[prediction]"
+    themed = assigned.selectExpr(*texts.columns, f"IF(size(words) > 0, {theme}, {NO_THEME}) AS theme")
     return _describe(materialize(themed, "themed"))
 
 

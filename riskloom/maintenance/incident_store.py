@@ -1,6 +1,6 @@
 """The best copy of every incident, kept current as batches of raw reports arrive."""
 
-from collections.abc import Sequence
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from riskloom.operators.dedup import keep_best
 from riskloom.operators.names import count_spellings, elect_names, with_canonical_names
 from riskloom.operators.validation import accepted, rejected, validate
 from riskloom.session import run_together
+from riskloom.storage import files
 from riskloom.storage.scratch import materialize, scratch_folder, temporary_tables
 from riskloom.storage.tables import AppendTable, KeyedTable
 
@@ -30,10 +31,13 @@ class IncidentStore:
         self.copies = KeyedTable(spark, f"{folder}/copies", ["dedup_key"])
         self.spellings = KeyedTable(spark, f"{folder}/spellings", ["company_key", "company_name"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self._ledger = f"{folder}/applied_months.json"
 
-    def applied_batches(self) -> Sequence[int]:
-        """The batches that have reached all three tables."""
-        return sorted(set(self.copies.batches()) & set(self.spellings.batches()) & set(self.quarantine.batches()))
+    def applied_months(self) -> dict[int, int]:
+        """The months that have been applied completely, with their numbers of reports."""
+        if not files.exists(self.spark, self._ledger):
+            return {}
+        return {int(month): reports for month, reports in json.loads(files.read_text(self.spark, self._ledger)).items()}
 
     def apply(self, batch: int, validated: DataFrame) -> None:
         """Merge in a stored batch of validated reports. After a stop, applying it again completes what is missing."""
@@ -56,20 +60,26 @@ class IncidentStore:
     def apply_by_month(self, reports: DataFrame) -> None:
         """Apply the whole UTC months of ``received_at`` that the store lacks, in order, as batches like 202503.
 
-        The reports are validated and filed by month in one pass, so no batch rereads another's reports.
+        The reports are validated and filed by month in one pass, so no batch rereads another's reports. A month is
+        applied once, so one that has since grown raises ``ValueError`` rather than lose its new reports.
         """
         received = utc_date("received_at")
         dated = reports.withColumn("month", F.year(received) * 100 + F.month(received))
-        applied = self.applied_batches()
-        pending = validate(dated.where(~F.col("month").isin(applied)))
+        sizes, applied = dict(dated.groupBy("month").count().collect()), self.applied_months()
+        if grown := sorted(month for month in applied if sizes.get(month, 0) > applied[month]):
+            raise ValueError(f"reports were added to months that have been applied already: {grown}")
+        # Without any reports, an empty month 0 still makes the store readable.
+        due = sorted(sizes.keys() - applied.keys()) if sizes or applied else [0]
+
+        pending = validate(dated.where(F.col("month").isin(due)))
         with temporary_tables(self.spark):
             folder = scratch_folder(self.spark, "months")
             pending.write.partitionBy("month").parquet(folder)
             filed = self.spark.read.schema(pending.schema).parquet(folder)
-            months = filed.selectExpr("sort_array(collect_set(month))").first()[0]
-            # Without any reports, an empty batch 0 still makes the store readable.
-            for month in months if months or applied else [0]:
+            for month in due:
                 self.apply(month, filed.where(f"month = {month}").drop("month"))
+                applied[month] = sizes.get(month, 0)
+                files.replace_text(self.spark, self._ledger, json.dumps(applied))
 
     def read(self) -> DataFrame:
         """One row per incident, under its company's current name."""

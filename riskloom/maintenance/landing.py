@@ -29,7 +29,7 @@ class PageLanding:
             self.pages.append(run_no, _walk(responses, starts, max_attempts).withColumn("run_no", F.lit(run_no)))
             progress = self.pages.read(since_batch=run_no).selectExpr("pull_id", "page + 1L AS next_page", "has_more")
             positions = (
-                progress.union(starts.selectExpr("pull_id", "next_page", "true"))
+                progress.union(starts.where("NOT done").selectExpr("pull_id", "next_page", "true"))
                 .groupBy("pull_id")
                 .agg(F.expr("max(next_page) AS next_page"), F.expr("NOT bool_and(has_more) AS done"))
             )
@@ -40,22 +40,19 @@ class PageLanding:
         return explode_records(self.pages.read(), "results", keep=["pull_id", "page"])
 
     def _starts(self, responses: DataFrame) -> DataFrame:
-        """The unfinished pulls, each with its number of ``requests`` and the ``next_page`` it needs."""
+        """Each pull with its number of ``requests``, the ``next_page`` it needs and whether it is ``done``."""
         pulls = responses.groupBy("pull_id").agg(F.expr("count(*) AS requests"))
         if not self.positions.batches():
-            return pulls.selectExpr("*", "1L AS next_page")
-        return (
-            pulls.join(self.positions.read(), "pull_id", "left")
-            .where("done IS NOT TRUE")
-            .selectExpr("pull_id", "requests", "coalesce(next_page, 1) AS next_page")
-        )
+            return pulls.selectExpr("*", "1L AS next_page", "false AS done")
+        return pulls.join(self.positions.read(), "pull_id", "left").fillna({"next_page": 1, "done": False})
 
 
 def _walk(responses: DataFrame, starts: DataFrame, max_attempts: int | None) -> DataFrame:
     """The pages that can be read from the starts on, with their decoded ``results``."""
     pending = salted_join(responses, starts, "pull_id", size="requests", spread_by="response_id")
-    pages = materialize(choose_responses(inspect_responses(pending.where("page >= next_page")), max_attempts), "pages")
-    stops = materialize(find_stops(pages, starts.selectExpr("pull_id", "next_page AS page")), "stops")
+    inspected = inspect_responses(pending.where("NOT done AND page >= next_page"))
+    pages = materialize(choose_responses(inspected, max_attempts), "pages")
+    stops = materialize(find_stops(pages, starts.where("NOT done").selectExpr("pull_id", "next_page AS page")), "stops")
     chosen = responses.join(pages_on_walk(pages, stops), "response_id", "left_semi")
     return inspect_responses(chosen).select(
         "pull_id", "page", "response_id", "records", "has_more", decode_results("body").alias("results")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import fingerprint
 from riskloom.operators.graph import follow_chains, with_cluster_totals
 from riskloom.operators.profiles import count_by_score, scores_from_counts
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import ROWS_PER_SALT, salted_join
 from riskloom.policy import DEFAULT_POLICY, ScoringPolicy
 from riskloom.storage.scratch import materialize
 
@@ -40,12 +40,12 @@ def cluster_stories(events: DataFrame) -> DataFrame:
         reports.where("id IS NOT NULL")
         .groupBy("id")
         .agg(F.expr("min(node) AS hub"), F.expr("min(node) != max(node) AS shared"), F.expr("count(*) AS uses"))
-        .where("shared")
+        .where(f"shared OR uses > {ROWS_PER_SALT}")
     )
     links = salted_join(reports, materialize(shared_ids, "shared-ids"), "id", size="uses", spread_by="report_id")
     incidents = with_cluster_totals(
         reports.groupBy("node").agg(F.expr("min(report_id) AS first_report"), F.expr("count(*) AS copies")),
-        links.selectExpr("hub AS a", "node AS b").distinct(),
+        links.where("shared").selectExpr("hub AS a", "node AS b").distinct(),
         F.expr("min(first_report) AS story_id"),
         F.expr("sum(copies) AS story_reports"),
     )

@@ -67,6 +67,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     other two mean nothing, if the walk never ends. Each pass doubles the distance covered. Chains have nodes at
     every distance from their end, so once a pass ends no walk, all that remain are caught in loops.
     """
+    steps = materialize(steps, "steps")
     onward = steps.selectExpr("node AS target", "true AS goes_on")
     first = steps.join(onward, "target", "left").selectExpr("node", "target", "1L AS hops", "goes_on IS NULL AS ended")
     walks = materialize(first, "walks")

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_date
-from riskloom.operators.skew import MAX_BROADCAST_ROWS
 from riskloom.storage.scratch import materialize
 
-# A word in more texts than this is paired with a second one before texts meet on it.
-CROWDED_WORD = 200
-# Texts with more distinct words than this would have too many such pairs, and have rare words enough.
+# So many of the commonest words are told apart by frequency; all others count as equally rare.
+COUNTED_WORDS = 10_000
+# Texts with more distinct words than this meet on one word instead of two, because they have too many pairs.
 LONG_TEXT = 64
 
 
 def reworded_pairs(kept: DataFrame, min_similarity: float = 0.8, max_days: int = 3) -> DataFrame:
     """Every pair of a company's incidents in one category, close in time, whose sets of words are similar enough.
 
-    The result is exact, but only incidents that share one of their rarest words are ever compared: sets that miss
-    all of those can't overlap enough (Xiao et al., "Efficient similarity joins for near duplicate detection").
+    The result is exact, but only incidents that share two of their rarest words are ever compared: sets that don't
+    can't overlap enough (Xiao et al., "Efficient similarity joins for near duplicate detection").
 
     Args:
         kept: One row per incident, with ``report_id``, ``dedup_key``, ``company_key``, ``category`` and
@@ -70,7 +69,7 @@ def _candidates(texts: DataFrame, threshold: Fraction, max_days: int) -> DataFra
 
 
 def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row for each word, or pair of words, that could be the rarest which a text shares with a similar one.
+    """One row for each pair of words, or single word, that could be the rarest which a text shares with a similar one.
 
     ``most_shared`` is how many words the two can then have in common.
     """
@@ -78,32 +77,30 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     rarest = _rarest_first(texts).selectExpr(
         "report_id", "block", "day", "length", f"length - {least_shared} AS spare", "slice(tokens, 1, spare + 2) tokens"
     )
-    crowded = f"tokens[first].count > {CROWDED_WORD}"
-    alone = f"second = first AND (NOT {crowded} OR length > {LONG_TEXT} OR length - spare < 2)"
-    last_partner = f"IF({crowded} AND length <= {int(LONG_TEXT / threshold)}, size(tokens) - 1, first)"
+    last_partner = f"IF(length <= {int(LONG_TEXT / threshold)}, size(tokens) - 1, first)"
     return (
         materialize(rarest, "rarest-words")
         .selectExpr("*", "explode(sequence(0, spare)) AS first")
         .selectExpr("*", f"explode(sequence(first, {last_partner})) AS second")
-        .where(f"second > first OR {alone}")
+        .where(f"second > first OR length > {LONG_TEXT} OR length - spare < 2")
         .selectExpr(
             "report_id",
             "day",
             "length",
-            "xxhash64(block, tokens[first].token, tokens[second].token) AS signature",
+            "xxhash64(block, tokens[first], tokens[second]) AS signature",
             "length - second + int(second > first) AS most_shared",
         )
     )
 
 
 def _rarest_first(texts: DataFrame) -> DataFrame:
-    """Each text's hashed words in one order for all. Only the commonest words need a count to be sorted last."""
+    """Each text's hashed words in one order for all texts."""
     tokens = texts.selectExpr("report_id", "xxhash64(company_key, category) AS block", "day", "explode(words) AS word")
     tokens = tokens.selectExpr("report_id", "block", "day", "xxhash64(word) AS token")
-    commonest = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(MAX_BROADCAST_ROWS)
+    commonest = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(COUNTED_WORDS)
     return (
         tokens.join(F.broadcast(commonest), "token", "left")
         .groupBy("report_id", "block", "day")
-        .agg(F.expr("sort_array(collect_list(struct(coalesce(count, 0) AS count, token))) AS tokens"))
+        .agg(F.expr("sort_array(collect_list(struct(coalesce(count, 0), token))).token AS tokens"))
         .selectExpr("*", "size(tokens) AS length")
     )

@@ -20,7 +20,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], siz
 
     Args:
         rows: The many side.
-        lookup: The one side. It is read twice, so pass a stored table.
+        lookup: The one side. It is read twice, so pass a stored table. A key that it lacks isn't salted, so filter
+            out large keys after the join and not before.
         on: The join columns.
         size: The column of ``lookup`` that says about how many of ``rows`` have its key.
         spread_by: A column of ``rows`` that varies within a key. Salts are its hash, so a retried task

@@ -11,7 +11,6 @@ from riskloom.functions.text import fingerprint
 from riskloom.functions.times import seconds_between, utc_date
 from riskloom.operators.dedup import keep_best
 from riskloom.operators.ranking import exact_percentiles
-from riskloom.operators.skew import MAX_BROADCAST_ROWS
 from riskloom.operators.validation import accepted
 from riskloom.policy import DEFAULT_POLICY, ScoringPolicy
 from riskloom.storage.scratch import materialize
@@ -115,14 +114,13 @@ def source_trust(events: DataFrame, iterations: int = 10) -> DataFrame:
         .groupBy("claims")
         .agg(F.expr("min(incident) AS case_id"), F.expr("count(*) AS incidents"))
     )
-    stored = materialize(cases.selectExpr("case_id", "incidents", "inline(claims)"), "claims")
-    trust = stored.groupBy("source").agg(F.expr("sum(incidents) AS claims"), F.expr("1D AS trust"))
-    few_sources = trust.count() <= MAX_BROADCAST_ROWS
-    claims = stored.repartition("case_id")
+    claims = materialize(cases.selectExpr("case_id", "incidents", "inline(claims)"), "claims")
+    trust = claims.groupBy("source").agg(F.expr("sum(incidents) AS claims"), F.expr("1D AS trust"))
     support = "sum(trust) OVER (PARTITION BY case_id, severity) / sum(trust) OVER (PARTITION BY case_id)"
     for _ in range(iterations):
         trust = (
-            claims.join(F.broadcast(trust) if few_sources else materialize(trust, "trust"), "source")
+            claims.join(materialize(trust, "trust"), "source")
+            .repartition("case_id")
             .selectExpr("source", "incidents", f"least({support}, 1) AS support")
             .groupBy("source")
             .agg(F.expr("sum(incidents) AS claims"), F.expr("sum(support * incidents) / sum(incidents) AS trust"))

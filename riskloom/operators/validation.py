@@ -1,9 +1,9 @@
 """Clean raw reports, and split them into accepted events and rejects. Nothing here shuffles."""
 
-from functools import cache
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions import fields
 from riskloom.functions.columns import compute_once
@@ -11,7 +11,10 @@ from riskloom.functions.text import optional_text
 from riskloom.functions.times import parse_time
 from riskloom.schemas import FIELDS
 
-CLEANERS = {
+# A cleaner takes the name of a raw text column, and gives the field's typed value or null.
+Cleaner = Callable[[str], Column]
+
+CLEANERS: Mapping[str, Cleaner] = {
     "event_id": optional_text,
     "company_name": fields.display_name,
     "category": fields.category,
@@ -35,12 +38,13 @@ MALFORMED = "malformed_record"
 KEY_COLUMNS = ("company_key", "dedup_key", "completeness")
 
 
-def validate(reports: DataFrame) -> DataFrame:
+def validate(reports: DataFrame, cleaners: Mapping[str, Cleaner] = CLEANERS) -> DataFrame:
     """Clean every report and judge it; no value can make this fail.
 
     Args:
         reports: The nine fields as text, and optionally ``malformed`` for records that couldn't be decoded.
             Other columns are passed through.
+        cleaners: Rules that replace the built-in ones for the fields they name.
 
     Returns:
         One row per report: the nine fields cleaned and typed, ``company_key``, ``dedup_key``, ``completeness``,
@@ -50,7 +54,7 @@ def validate(reports: DataFrame) -> DataFrame:
     failures = [f"WHEN {field} IS NULL THEN '{code}'" for field, (code, _) in CHECKS.items()]
     if "malformed" in carried:
         failures.insert(0, f"WHEN malformed THEN '{MALFORMED}'")
-    required, optional, company_key, incident_keys = _cleaning_steps()
+    required, optional, company_key, incident_keys = _cleaning_steps(**{**CLEANERS, **cleaners})
     received = reports.selectExpr(*carried, *[f"{name} AS raw_{name}" for name in FIELDS])
     return (
         compute_once(received, **required)
@@ -84,10 +88,10 @@ def rejected(validated: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _cleaning_steps() -> tuple[dict[str, Column], list[Column], Column, list[Column]]:
+@lru_cache
+def _cleaning_steps(**cleaners: Cleaner) -> tuple[dict[str, Column], list[Column], Column, list[Column]]:
     """The expressions of ``validate``, built once because streams need them for every batch."""
-    cleaned = {name: clean(f"raw_{name}") for name, clean in CLEANERS.items()}
+    cleaned = {name: clean(f"raw_{name}") for name, clean in cleaners.items()}
     required = {name: cleaned[name] for name in CHECKS}
     optional = [cleaned[name].alias(name) for name in FIELDS if name not in CHECKS]
     incident_keys = [

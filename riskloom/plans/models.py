@@ -46,9 +46,9 @@ def company_segments(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return segment_companies(read_table(spark, data_dir, "incidents"), output_folder(spark, output_dir))
 
 
-def incident_themes(spark: SparkSession, data_dir: str, *, max_themes: int = 96) -> DataFrame:
+def incident_themes(spark: SparkSession, data_dir: str, *, clusters: int = 96) -> DataFrame:
     """Discover recurring themes in the descriptions, with their typical words and the companies affected."""
-    return discover_themes(read_for_parsing(spark, data_dir, "incidents"), max_themes)
+    return discover_themes(read_for_parsing(spark, data_dir, "incidents"), clusters)
 
 
 def unusual_reports(spark: SparkSession, data_dir: str, *, threshold: float = 3.5) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.ingest import ingest, preview_summary, publish_scores, write_events
 from riskloom.operators.profiles import company_profiles
+from riskloom.operators.validation import validate
 from riskloom.plans.collecting import collect_feeds
 from riskloom.plans.inputs import AS_OF, output_folder, scored_incidents
 from riskloom.sources.feeds import as_reports
@@ -47,7 +48,7 @@ def ingest_run_restart(
     """Rehearse a recovery: stop a run between its two halves, restart it, and count each company's events."""
     run = Run.new(spark, output_folder(spark, output_dir))
     reports = as_reports(collect_feeds(spark, data_dir, output_dir=run.folder))
-    write_events(reports, run, as_of)
+    write_events(validate(reports), run, as_of)
     if run.is_latest():
         raise RuntimeError(f"readers can see the unfinished run {run.run_id}")
     ingest(reports, run, as_of)

@@ -14,12 +14,13 @@ from riskloom.plans.inputs_sql import (
     weight,
 )
 
+# NaN is tested as text, because DuckDB answers numeric tests from Parquet statistics, which leave NaN out.
 _MERGED = f"""
 winners AS (
     SELECT * FROM incident_changes
     WHERE change_type = 'delete' OR change_type = 'upsert' AND company_name IS NOT NULL AND category IS NOT NULL
         AND published_at IS NOT NULL AND severity BETWEEN 1 AND 5
-        AND confidence BETWEEN 0 AND 1 AND NOT isnan(confidence)
+        AND confidence BETWEEN 0 AND 1 AND confidence::VARCHAR != 'nan'
     QUALIFY row_number() OVER (PARTITION BY incident_no ORDER BY changed_at DESC, change_id DESC) = 1
 ),
 merged AS (

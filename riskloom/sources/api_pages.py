@@ -16,6 +16,10 @@ from riskloom.storage.scratch import materialize, scratch_folder, write_report
 MAX_ATTEMPTS = 3
 
 
+class IncompletePullError(RuntimeError):
+    """A pull ended before its last page."""
+
+
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """Add ``good``, for status 200 with one complete JSON object, and ``has_more``, ``total`` and ``records``."""
     good = F.expr("http_status <=> 200") & is_json_object("body")
@@ -49,7 +53,7 @@ def choose_responses(inspected: DataFrame, max_attempts: int | None = MAX_ATTEMP
 
 
 def find_stops(pages: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """One row per pull: the ``last_page`` that its walk reads, and its ``outcome``.
+    """One row per pull: the ``last_page`` that its walk reads, its ``outcome``, and its ``pages_requested``.
 
     The outcome is ``complete`` if that page has no more after it, ``truncated`` if the page after it couldn't be
     read, and ``unreachable`` if not even page 1 could. Each page wants its successor; the walk stops at the lowest
@@ -59,8 +63,8 @@ def find_stops(pages: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         pages: The result of ``choose_responses``, without the pages before each pull's start.
         starts: ``pull_id`` and the ``page`` at which its walk begins. By default all pulls begin at page 1.
     """
-    wanted, final, continued = range(3)
-    own_state = f"CASE WHEN response_id IS NULL THEN {wanted} WHEN has_more THEN {continued} ELSE {final} END"
+    wanted, failed, final, continued = range(4)
+    own_state = f"CASE WHEN response_id IS NULL THEN {failed} WHEN has_more THEN {continued} ELSE {final} END"
     marks = [f"bigint(page), {own_state}", f"page + 1L, {wanted}"] + ([f"1L, {wanted}"] if starts is None else [])
     states = pages.selectExpr("pull_id", f"stack({len(marks)}, {', '.join(marks)}) AS (page, state)")
     if starts is not None:
@@ -69,20 +73,25 @@ def find_stops(pages: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         states.where("page >= 1")
         .groupBy("pull_id", "page")
         .agg(F.expr("max(state) AS state"))
-        .where(f"state != {continued}")
+        .selectExpr("pull_id", "state", f"IF(state = {continued}, NULL, page) AS stop")
         .groupBy("pull_id")
-        .agg(F.expr("min(page) AS page"), F.expr(f"min_by(state, page) = {final} AS finished"))
+        .agg(
+            F.expr("min(stop) AS page"),
+            F.expr(f"min_by(state, stop) = {final} AS finished"),
+            F.expr(f"count_if(state != {wanted}) AS pages_requested"),
+        )
         .selectExpr(
             "pull_id",
             "IF(finished, page, page - 1) AS last_page",
             "CASE WHEN finished THEN 'complete' WHEN page = 1 THEN 'unreachable' ELSE 'truncated' END AS outcome",
+            "pages_requested",
         )
     )
 
 
 def pages_on_walk(pages: DataFrame, stops: DataFrame) -> DataFrame:
     """The pages that their pull's walk reads, given the stored result of ``find_stops``."""
-    joined = salted_join(pages, stops, "pull_id", size="last_page", spread_by="page")
+    joined = salted_join(pages, stops, "pull_id", size="pages_requested", spread_by="page")
     return joined.where("page BETWEEN 1 AND last_page").selectExpr(*pages.columns)
 
 
@@ -107,6 +116,11 @@ class Pulls:
             find_stops(self.pages), f"{report_dir}/pull_outcomes", "pulls ended early", "outcome != 'complete'"
         )
 
+    def require_complete(self) -> None:
+        """Raise ``IncompletePullError`` if any pull ended early, for runs that would rather fail than miss records."""
+        if broken := self.stops.where("outcome != 'complete'").first():
+            raise IncompletePullError(f"page {broken.last_page + 1} of pull {broken.pull_id} could not be read")
+
     def records(self) -> DataFrame:
         """The records of every page that was read. A pull that ended early keeps the pages before the failure."""
         chosen = pages_on_walk(self.pages, self.stops).select("response_id")
@@ -116,7 +130,7 @@ class Pulls:
         """One row per pull: its outcome, what it read, what its first page promised, and how many requests failed."""
         read = "page BETWEEN 1 AND last_page"
         return (
-            salted_join(self.pages, self.stops, "pull_id", size="last_page", spread_by="page")
+            salted_join(self.pages, self.stops, "pull_id", size="pages_requested", spread_by="page")
             .groupBy("pull_id", "outcome")
             .agg(
                 F.expr("max(last_page) AS pages_read"),

@@ -60,11 +60,13 @@ def collect_from_sources(
     snapshots: str | None = None,
     csv: str | None = None,
     client: FeedClient | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Fetch the live API, read the files, and store everything as ``raw_records`` in the form of ``merge_feeds``.
 
-    The snapshots stand in for the API if it has no URL or is unreachable. If the table is already there, it is
-    returned as it is: a restarted run must see the records it began with, and a live feed moves on.
+    The snapshots stand in for the API if it has no URL or is unreachable. With ``strict``, an API that can't be read
+    to its end is an error instead. If the table is already there, it is returned as it is: a restarted run must see
+    the records it began with, and a live feed moves on.
     """
     if not (api_url or snapshots or csv):
         raise ValueError("give at least one of an API URL, snapshots and CSV files")
@@ -77,6 +79,8 @@ def collect_from_sources(
     if api_url:
         feed = spark.range(1).select(F.lit(api_url).alias("pull_id"), F.lit(api_url).alias("base_url"))
         pulls = Pulls(fetch_feeds(feed, f"{landing_dir}/api_responses", client), landing_dir)
+        if strict:
+            pulls.require_complete()
         if pulls.stops.where("outcome = 'unreachable'").isEmpty():
             from_api = pulls.records()
     if from_api is None:

@@ -7,6 +7,8 @@ from riskloom.storage import files
 
 # A Parquet file only splits between row groups, which are commonly about this large.
 ROW_GROUP_BYTES = 64 << 20
+# Less compressed text than this is parsed faster than another task is started.
+MIN_TASK_BYTES = 128 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,5 +25,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     cores = spark.sparkContext.defaultParallelism
     if len(table.inputFiles()) >= cores:
         return table
-    splits = files.size_in_bytes(spark, f"{data_dir}/{name}.parquet") / ROW_GROUP_BYTES
-    return table.repartition(cores, table.columns[0]) if splits < cores / 2 else table
+    size = files.size_in_bytes(spark, f"{data_dir}/{name}.parquet")
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return table.repartition(tasks, table.columns[0]) if tasks > max(1, 2 * size / ROW_GROUP_BYTES) else table

@@ -26,14 +26,15 @@ class _BatchFolders:
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied, in order."""
-        return [_batch_of(folder) for folder in self._folders()]
+        return sorted({_batch_of(folder) for folder in self._folders()})
 
     def next_batch(self) -> int:
         """The number that follows the last batch, for writers that have no numbering of their own."""
         return max(self.batches(), default=0) + 1
 
     def _folders(self) -> list[str]:
-        return sorted(files.complete_folders(self.spark, self.path), key=_batch_of)
+        """In the order of writing: by batch, and a batch's changes before its snapshot."""
+        return sorted(files.complete_folders(self.spark, self.path), key=lambda folder: (_batch_of(folder), folder))
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{kind}_{batch}")
@@ -53,7 +54,7 @@ class AppendTable(_BatchFolders):
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch has been added before."""
-        if batch not in self.batches():
+        if not files.is_complete(self.spark, f"{self.path}/rows_{batch}"):
             self._write(rows, "rows", batch)
 
     def read(self, since_batch: int = 0) -> DataFrame:
@@ -65,7 +66,7 @@ class KeyedTable(_BatchFolders):
     """A table with one row per non-null key, whose rows can be replaced and deleted.
 
     A batch writes only the rows it changes. Every ``snapshot_every`` batches the whole table is written
-    instead, so a reader never has more than that many versions of a key to choose from.
+    as well, so a reader never has more than that many versions of a key to choose from.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:
@@ -97,14 +98,9 @@ class KeyedTable(_BatchFolders):
         if folders and batch < _batch_of(folders[-1]):
             raise ValueError(f"batch {batch} is older than batch {_batch_of(folders[-1])} of {self.path}")
         changes = rows.selectExpr("*", f"{batch}L AS _batch", f"({delete_when}) IS TRUE AS _deleted")
-        if 0 < len(_since_snapshot(folders)) < self.snapshot_every:
-            self._write(changes, "changes", batch)
-            return
-        snapshot = changes.where("NOT _deleted")
-        if folders:
-            untouched = self.read().join(rows, self.keys, "left_anti")
-            snapshot = snapshot.unionByName(untouched.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted"))
-        self._write(snapshot, "snapshot", batch)
+        self._write(changes, "changes" if folders else "snapshot", batch)
+        if len(_since_snapshot(folders)) >= self.snapshot_every:
+            self._write(self.read().selectExpr("*", f"{batch}L AS _batch", "false AS _deleted"), "snapshot", batch)
 
     def merge(self, batch: int, rows: DataFrame, replace_when: str = "true", **combined: str) -> None:
         """Insert new keys and update known ones, like ``MERGE INTO``. Conditions are SQL over ``old`` and ``new``.

@@ -176,12 +176,12 @@ class WatchlistAlerts(StreamJob):
                 f"max(IF(incidents > 0, hundredths / 100, NULL)) {from_top} AS max_score",
                 f"min(first) {from_top} AS first_incident_no",
             )
-            .where("lists > 0 AND hits > 0")
+            .where("lists > 0")
         )
         alerts = salted_join(self.watches, materialize(reached, "reached"), step, size="lists", spread_by="list_id")
         self.table.merge(
             batch,
-            alerts.selectExpr("list_id", "watched_name", "threshold", "hits", "max_score", "first_incident_no"),
+            alerts.where("hits > 0").select(*self.table.keys, "threshold", "hits", "max_score", "first_incident_no"),
             hits="old.hits + new.hits",
             max_score="greatest(old.max_score, new.max_score)",
             first_incident_no="least(old.first_incident_no, new.first_incident_no)",

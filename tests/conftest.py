@@ -10,8 +10,8 @@ from riskloom.session import build_session
 def spark():
     """A local session, far from UTC so that any dependence on the session's time zone shows."""
     settings = {
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,9 @@
 """Validation, company names and deduplication."""
 
 from datetime import datetime
+from functools import partial
 
+from riskloom.functions.fields import category
 from riskloom.operators.dedup import dropped_copies, keep_best, keep_best_per_episode
 from riskloom.operators.names import canonical_names
 from riskloom.operators.validation import accepted, rejected, validate
@@ -41,6 +43,12 @@ def test_only_the_first_failure_counts_and_rejects_stay_untouched(spark):
     assert rows_of(accepted(validated), "report_id") == [(6,)]
 
 
+def test_a_cleaning_rule_can_be_replaced(spark):
+    reports = frame(spark, "raw_reports", [report(category="Hack"), report(category="cyber")])
+    validated = validate(reports, {"category": partial(category, spellings={"hack": "cybersecurity"})})
+    assert rows_of(accepted(validated), "report_id", "category", "country") == [(1, "cybersecurity", "United States")]
+
+
 def test_malformed_records_have_a_reason_of_their_own(spark):
     records = frame(spark, "raw_reports", [{}, {}]).selectExpr("*", "report_id = 1 AS malformed")
     assert rows_of(rejected(validate(records)), "report_id", "reason_code") == [

@@ -14,8 +14,8 @@ from tests.comparing import rows_of, sql_rows
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, sample_dir):
-    by_month = "SELECT category, date_trunc('month', published_at)::DATE, list(event_risk_score) FROM scored GROUP BY ALL"
-    groups = sql_rows(query(INCIDENTS, by_month), sample_dir)
+    exact = "SELECT category, date_trunc('month', published_at)::DATE, list(event_risk_score) FROM scored GROUP BY ALL"
+    groups = sql_rows(query(INCIDENTS, exact), sample_dir)
     for row, (*group, scores) in zip(rows_of(approx_score_quantiles(spark, sample_dir)), groups, strict=True):
         assert row[:3] == (*group, len(scores))
         for fraction, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):

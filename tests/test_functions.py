@@ -27,6 +27,7 @@ CASES = {
         "Alder Co Ltd": "alder co",
         "Alderco": "alderco",
         "Caféco": "caf co",
+        "\U00020bb7Inc": "inc",
         "Alder_co": "alder co",
         "Alder Corporation": "alder corporation",
         "A&B-2 LLP": "a b 2",

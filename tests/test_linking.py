@@ -68,9 +68,8 @@ def test_name_clusters_miss_no_edit_and_invent_none(spark):
     )
 
 
-@pytest.mark.parametrize(("threshold", "max_days", "crowded"), [(0.8, 3, 200), (0.8, 3, 0), (0.5, 0, 60), (1.0, 1, 0)])
-def test_reworded_pairs_are_exactly_the_similar_ones(spark, monkeypatch, threshold, max_days, crowded):
-    monkeypatch.setattr(similarity, "CROWDED_WORD", crowded)
+@pytest.mark.parametrize(("threshold", "max_days"), [(0.8, 3), (0.7, 7), (0.5, 0), (1.0, 1)])
+def test_reworded_pairs_are_exactly_the_similar_ones(spark, threshold, max_days):
     chance = random.Random(7)
     vocabulary = [f"w{number}" for number in range(150)]
     reports = []
@@ -82,7 +81,8 @@ def test_reworded_pairs_are_exactly_the_similar_ones(spark, monkeypatch, thresho
             reports.append(report(description=text, published_at=f"{chance.randint(1, 8)}-6-2025"))
     incidents = keep_best(accepted(validate(frame(spark, "raw_reports", reports))))
 
-    texts = [(number, set(text.split()), at) for number, text, at in rows_of(incidents, "report_id", "description", "published_at")]
+    rows = rows_of(incidents, "report_id", "description", "published_at")
+    texts = [(number, set(text.split()), at) for number, text, at in rows]
     expected = [
         (a, b, len(x & y) / len(x | y))
         for (a, x, a_at), (b, y, b_at) in combinations(texts, 2)

@@ -8,7 +8,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from riskloom.sources.api_pages import Pulls
+from riskloom.sources.api_pages import IncompletePullError, Pulls
 from riskloom.sources.feeds import collect_from_sources
 from riskloom.sources.live_feed import FeedClient, HttpTransport, fetch_feeds
 from tests.comparing import rows_of
@@ -72,6 +72,13 @@ def test_the_snapshot_stands_in_only_for_an_unreachable_api(spark, tmp_path, fai
     assert rows_of(records, "event_id") == [(event_id,) for event_id in event_ids]
 
 
+def test_a_strict_collection_fails_rather_than_miss_pages(spark, tmp_path):
+    client = FeedClient(transport=scripted(feed={"pages": 3, "failures": {2: 3}}))
+    with pytest.raises(IncompletePullError, match="page 2"):
+        collect_from_sources(spark, str(tmp_path), "http://feed", client=client, strict=True)
+    assert not (tmp_path / "raw_records").exists()
+
+
 @pytest.mark.parametrize(
     ("failure", "answer"),
     [

@@ -28,7 +28,8 @@ def test_a_month_that_stopped_halfway_is_completed_and_not_doubled(spark, tmp_pa
         report(received_at=datetime(2025, 3, 31, 23), country=None),
         report(received_at=datetime(2025, 3, 1), severity=""),
     ]
-    april = [report(received_at=datetime(2025, 4, 1), company_name="ALDER WORKS", category=kind) for kind in ("cyber", "fraud")]
+    fuller = report(received_at=datetime(2025, 4, 1), company_name="ALDER WORKS")
+    april = [fuller, fuller | {"category": "fraud"}]
     IncidentStore(spark, str(tmp_path)).apply_by_month(frame(spark, "raw_reports", march))
     reports = frame(spark, "raw_reports", march + april)
     failing = IncidentStore(spark, str(tmp_path))
@@ -37,7 +38,7 @@ def test_a_month_that_stopped_halfway_is_completed_and_not_doubled(spark, tmp_pa
         failing.apply_by_month(reports)
 
     store = IncidentStore(spark, str(tmp_path))
-    assert store.applied_batches() == [202503]
+    assert store.applied_months() == {202503: 2}
     for _ in range(2):
         store.apply_by_month(reports)
     assert rows_of(store.read(), "report_id", "company_name", "copies", "first_batch", "kept_batch") == [
@@ -45,6 +46,8 @@ def test_a_month_that_stopped_halfway_is_completed_and_not_doubled(spark, tmp_pa
         (4, "ALDER WORKS", 1, 202504, 202504),
     ]
     assert rows_of(store.quarantine.read(), "report_id") == [(2,)]
+    with pytest.raises(ValueError, match="202504"):
+        store.apply_by_month(frame(spark, "raw_reports", march + april + april))
 
 
 def test_an_old_change_in_a_later_delivery_neither_overwrites_nor_revives(spark, tmp_path):

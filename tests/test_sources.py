@@ -95,7 +95,7 @@ def test_a_pull_keeps_the_pages_before_its_first_failure(spark, tmp_path, caplog
     pulls = Pulls(frame(spark, "api_responses", responses), str(tmp_path))
     assert rows_of(pulls.records(), "pull_id", "event_id") == [(1, "P1"), (1, "P2"), (2, "P1")]
     outcomes = spark.read.parquet(f"{tmp_path}/pull_outcomes")
-    assert rows_of(outcomes) == [(1, 2, "truncated"), (2, 1, "complete"), (3, 0, "unreachable")]
+    assert rows_of(outcomes) == [(1, 2, "truncated", 4), (2, 1, "complete", 2), (3, 0, "unreachable", 1)]
     assert "2 pulls ended early" in caplog.text
 
 

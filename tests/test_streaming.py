@@ -52,6 +52,8 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, data_dir,
     if kind is WatchlistAlerts:
         options["watchlists"] = read_table(spark, data_dir, "watchlists")
 
+    streams = ["feed = 'api'", "feed = 'csv'"] if kind is FeedCorroboration else ["true"]
+
     class Crashing(kind):
         def apply(self, rows, batch):
             super().apply(rows, batch)
@@ -59,11 +61,19 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, data_dir,
                 raise InterruptedError
 
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        replay(spark, data_dir, table, Crashing(spark, str(tmp_path), **options))
-    result = replay(spark, data_dir, table, kind(spark, str(tmp_path), **options))
+        replay(spark, data_dir, table, Crashing(spark, str(tmp_path), **options), streams=streams)
+    result = replay(spark, data_dir, table, kind(spark, str(tmp_path), **options), streams=streams)
     assert_matches_sql(result, getattr(streams_sql, statement), data_dir)
 
 
+def test_aggregate_state_and_table_snapshots_work_together(spark, tmp_path, deliver):
+    job = CategoryWindows(spark, str(tmp_path))
+    job.table.snapshot_every = 1
+    for category in ("financial", "leadership", "financial"):
+        deliver(job, "incidents", [incident(category=category)])
+    assert rows_of(job.result(), "category", "event_count") == [("financial", 2)] * 7 + [("leadership", 1)] * 7
+
+
 def test_a_late_incident_joins_two_episodes(spark, tmp_path, deliver):
     def at(*hours: int) -> list[dict]:
         return [incident(published_at=MIDNIGHT + timedelta(hours=hour)) for hour in hours]

@@ -52,6 +52,7 @@ def unusual_reports(events: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 def _measure(events: DataFrame) -> DataFrame:
     """One row per report with its four traits."""
+    hours = seconds_between("published_at", "received_at") / 3600
     reports = events.select(
         "report_id",
         "company_key",
@@ -59,7 +60,7 @@ def _measure(events: DataFrame) -> DataFrame:
         F.expr("coalesce(source, '') AS source"),
         "severity",
         "confidence",
-        F.asinh(seconds_between("published_at", "received_at") / 3600).alias("timing"),
+        (F.signum(hours) * F.log1p(F.abs(hours))).alias("timing"),
         words("description").alias("words"),
     )
     reports = materialize(reports, "reports")

@@ -22,7 +22,7 @@ def add_to_archive(incidents: DataFrame, path: str) -> None:
     spark = incidents.sparkSession
     arrivals = incidents.withColumn("published_month", utc_month("published_at"))
     if files.exists(spark, path):
-        months = arrivals.selectExpr("collect_set(published_month)").first()[0]
-        stored = read_archive(spark, path).where(F.col("published_month").isin(months))
+        months = arrivals.selectExpr("collect_set(unix_date(published_month))").first()[0]
+        stored = read_archive(spark, path).where(F.unix_date("published_month").isin(months))
         arrivals = arrivals.join(stored, "incident_no", "left_anti")
     arrivals.hint("rebalance", "published_month").write.mode("append").partitionBy("published_month").parquet(path)

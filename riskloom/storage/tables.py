@@ -5,7 +5,7 @@ complete. A write that dies is invisible and is redone by the restart; a batch t
 Complete folders are never changed, so readers need no locks. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +86,7 @@ class KeyedTable(_BatchFolders):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, which holds some or all of the key columns."""
-        live = _since_snapshot(self._folders())
-        versions = self._scan(live).join(wanted, wanted.columns, "left_semi")
-        return self._visible(self._newest(versions) if live[1:] else versions)
+        return self._current(lambda versions: versions.join(wanted, wanted.columns, "left_semi"))
 
     def upsert(self, batch: int, rows: DataFrame, delete_when: str = "false") -> None:
         """Insert or replace these rows, one per key; delete the keys of those that meet the SQL condition."""
@@ -110,7 +108,10 @@ class KeyedTable(_BatchFolders):
             combined: Columns whose value comes from both rows, such as ``copies="old.copies + new.copies"``.
         """
         if self.batches():
-            stored = self.lookup(rows.select(*self.keys))
+            # Hashes are small enough to broadcast where long keys aren't, which spares the table a shuffle.
+            key_hash = F.xxhash64(*self.keys)
+            hashes = rows.select(key_hash.alias("_hash"))
+            stored = self._current(lambda versions: versions.join(hashes, key_hash == F.col("_hash"), "left_semi"))
             values = {name: f"winner.{name}" for name in rows.columns}
             values |= {name: f"IF(old IS NULL, new.{name}, {sql}) AS {name}" for name, sql in combined.items()}
             whole_row = f"struct({', '.join(rows.columns)})"
@@ -122,6 +123,12 @@ class KeyedTable(_BatchFolders):
             )
         self.upsert(batch, rows)
 
+    def _current(self, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of some keys, which are chosen before versions are compared."""
+        live = _since_snapshot(self._folders())
+        versions = choose_keys(self._scan(live))
+        return self._visible(self._newest(versions) if live[1:] else versions)
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)")
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")

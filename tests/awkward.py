@@ -40,6 +40,7 @@ RAW_VALUES = {
     "published_at": [
         *["2025-06-24t00:00:00z", "2025-6-23 23:59:59", "2025/06/01 0:0", "31-5-2025", "MAY  1, 2025", "30 jun 2025"],
         *["March 31, 2025", "1-1-1969", "2031-01-01 00:00:00", "27-06-2025", "31-02-2025", "2025-06-01"],
+        *["9-1-0001", "9999-12-30 23:59:59"],
     ],
     "country": [None, "none", ".", "U.S.", "u s a", "GUINEA-BISSAU", "côte d'ivoire", "austria", "Jappan", "n/a"],
     "source": [None, " ", "Wire", " Wire ", "WIRE", "Post", "Écho"],
@@ -120,7 +121,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number in chance.sample(range(-500, 500), 600)
         ]
         + [report(report_id=2**63 - 1, description="Wholly unheard wording")],
-        "incidents": [typed() | {"stored_at": moment()} for _ in range(400)],
+        "incidents": [typed() | {"stored_at": moment()} for _ in range(400)]
+        + [typed() | {"stored_at": moment(), "published_at": datetime(year, 1, 9)} for year in (1, 1582, 1969, 9999)],
         "incident_changes": changes + changes[:20],
         "api_responses": [
             {

@@ -33,8 +33,8 @@ def ingest(
 ) -> Run:
     """Clean, deduplicate, score and publish raw reports, and make the run the latest one.
 
-    To restart a run that stopped, pass it again with the same input and date. If its events had all been
-    written, they are reused; whatever was only half written is replaced.
+    To restart a run that stopped, pass it again with the same input and date. A half that had been finished is
+    kept, so nothing that readers can see is ever rewritten; an unfinished half is done again.
 
     Args:
         reports: The nine fields as text, and a unique ``report_id`` that is lower for reports seen earlier.
@@ -43,9 +43,12 @@ def ingest(
         policy: The weights and thresholds of scoring.
         cleaners: Cleaning rules that replace the built-in ones, as for ``validate``.
     """
-    events = run.events() if run.has(*_EVENT_TABLES) else write_events(validate(reports, cleaners), run, as_of, policy)
-    companies = write_companies(events, run, policy)
-    write_table(summarise(events, run.table("rejects"), run.table("duplicates"), companies), run.path("summary"))
+    if not run.has("summary"):
+        if not run.has(*_EVENT_TABLES):
+            write_events(validate(reports, cleaners), run, as_of, policy)
+        events = run.events()
+        companies = write_companies(events, run, policy)
+        write_table(summarise(events, run.table("rejects"), run.table("duplicates"), companies), run.path("summary"))
     run.make_latest()
     return run
 
@@ -60,9 +63,7 @@ def publish_scores(scored: DataFrame, run: Run, policy: ScoringPolicy = DEFAULT_
     return run
 
 
-def write_events(
-    validated: DataFrame, run: Run, as_of: date | None, policy: ScoringPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def write_events(validated: DataFrame, run: Run, as_of: date | None, policy: ScoringPolicy = DEFAULT_POLICY) -> None:
     """The first half of a run: every validated report ends up in its rejects, its duplicates or its scored events."""
     with temporary_tables(run.spark):
         validated = materialize(validated, "validated")
@@ -74,12 +75,11 @@ def write_events(
             lambda: write_table(rejected(validated), run.path("rejects")),
         )
         scored = score_events(with_canonical_names(kept, names), as_of, policy).selectExpr(*SCORED_COLUMNS)
-        published, _ = run_together(
+        run_together(
             run.spark,
             lambda: export(scored, run.folder, EVENTS),
             lambda: write_table(dropped_copies(events, kept), run.path("duplicates")),
         )
-    return published
 
 
 def write_companies(events: DataFrame, run: Run, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:

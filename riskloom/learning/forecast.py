@@ -60,7 +60,9 @@ def predict_severe_incident(
 
 def area_under_roc(forecast: DataFrame) -> DataFrame:
     """One row: the chance that a true ``actual`` has a higher ``probability`` than a false one, ties counting half."""
-    counts = forecast.groupBy("probability").agg(F.expr("count_if(actual) hits"), F.expr("count_if(NOT actual) misses"))
+    counts = forecast.groupBy("probability").agg(
+        F.expr("count_if(actual) AS hits"), F.expr("count_if(NOT actual) AS misses")
+    )
     return running_total(counts, [], ["probability"], "misses", "misses_so_far").selectExpr(
         "try_divide(sum(hits * (misses_so_far - misses / 2)), double(sum(hits)) * sum(misses)) AS area_under_roc"
     )

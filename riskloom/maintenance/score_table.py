@@ -67,6 +67,5 @@ class ScoreTable:
 
 
 def _prefixed(scores: DataFrame, prefix: str) -> DataFrame:
-    return scores.selectExpr(
-        "company_name", f"risk_score {prefix}_score", f"risk_level {prefix}_level", f"event_count {prefix}_events"
-    )
+    names = {"risk_score": f"{prefix}_score", "risk_level": f"{prefix}_level", "event_count": f"{prefix}_events"}
+    return scores.select("company_name", *names).withColumnsRenamed(names)

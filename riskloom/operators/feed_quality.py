@@ -15,13 +15,15 @@ from riskloom.storage.scratch import materialize
 def field_defects(reports: DataFrame) -> DataFrame:
     """Missing, unusable and usable values per feed, month and field, also those behind a report's first failure."""
     flagged = reports.withColumns({f"{name}_blank": is_blank(name) for name in FIELDS})
-    tallies = [f"struct('{name}' field_name, count_if({name}_blank) missing, count({name}) usable)" for name in FIELDS]
+    tallies = [
+        f"struct('{name}', count_if({name}_blank), count_if(NOT {name}_blank AND {name} IS NULL), count({name}))"
+        for name in FIELDS
+    ]
     return (
         validate(flagged)
         .groupBy("feed", utc_month("received_at").alias("received_month"))
-        .agg(F.expr("count(*) AS reports"), F.expr(f"array({', '.join(tallies)}) AS tallies"))
-        .selectExpr("feed", "received_month", "reports", "inline(tallies)")
-        .selectExpr("feed", "received_month", "field_name", "missing", "reports - missing - usable unusable", "usable")
+        .agg(F.expr(f"array({', '.join(tallies)}) AS tallies"))
+        .selectExpr("feed", "received_month", "inline(tallies) AS (field_name, missing, unusable, usable)")
     )
 
 
@@ -72,5 +74,6 @@ def sample_rejects(validated: DataFrame, per_group: int = 20, seed: int = 1) ->
     return (
         first_per_group(rejects, group, [F.xxhash64(F.lit(seed), "report_id"), "report_id"], per_group)
         .join(rejects.groupBy(*group).agg(F.expr("count(*) AS group_rejects")), group)
-        .selectExpr("report_id", *group, "group_rejects", f"group_rejects / least(group_rejects, {per_group}) weight")
+        .selectExpr("report_id", *group, "group_rejects")
+        .selectExpr("*", f"group_rejects / least(group_rejects, {per_group}) AS weight")
     )

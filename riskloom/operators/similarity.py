@@ -36,14 +36,14 @@ def reworded_pairs(kept: DataFrame, min_similarity: float = 0.8, max_days: int =
         F.expr("array_distinct(array_remove(split(substring_index(dedup_key, '|', -1), ' '), '')) AS words"),
     )
     texts = materialize(texts, "texts")
+    block = ("company_key", "category")
     return (
         _candidates(texts, Fraction(min_similarity).limit_denominator(10_000), max_days)
-        .join(texts.selectExpr("report_id AS report_a", "company_key", "words AS words_a"), "report_a")
-        .join(texts.selectExpr("report_id AS report_b", "words AS words_b"), "report_b")
+        .join(texts.selectExpr("report_id AS report_a", *block, "words AS words_a"), "report_a")
+        .join(texts.selectExpr("report_id AS report_b", *block, "words AS words_b"), ["report_b", *block])
         .selectExpr("*", "size(array_intersect(words_a, words_b)) AS shared")
-        .selectExpr(
-            "report_a", "report_b", "company_key", "shared / (size(words_a) + size(words_b) - shared) similarity"
-        )
+        .selectExpr("*", "shared / (size(words_a) + size(words_b) - shared) AS similarity")
+        .selectExpr("report_a", "report_b", "company_key", "similarity")
         .where(f"similarity >= {min_similarity}D")
     )
 
@@ -59,6 +59,7 @@ def _candidates(texts: DataFrame, threshold: Fraction, max_days: int) -> DataFra
         f"explode(sequence(floor((day - {max_days}) / {period}), floor((day + {max_days}) / {period}))) AS period",
         "struct(*) AS x",
     )
+    # The planner doesn't see that signatures multiply the rows, and might otherwise broadcast a side.
     return (
         as_shorter.join(as_longer.hint("merge"), ["signature", "period"])
         .where(f"(x.length, x.report_id) < (y.length, y.report_id) AND abs(x.day - y.day) <= {max_days}")
@@ -71,11 +72,14 @@ def _candidates(texts: DataFrame, threshold: Fraction, max_days: int) -> DataFra
 def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each pair of words, or single word, that could be the rarest which a text shares with a similar one.
 
-    ``most_shared`` is how many words the two can then have in common.
+    Up to ``spare`` of a text's words may be missing from a similar one, so the first two shared words are among its
+    first ``spare + 2``. ``most_shared`` is how many words the two texts can then have in common.
     """
     least_shared = f"int(ceil(length * {threshold.numerator}L / {threshold.denominator}))"
-    rarest = _rarest_first(texts).selectExpr(
-        "report_id", "block", "day", "length", f"length - {least_shared} AS spare", "slice(tokens, 1, spare + 2) tokens"
+    rarest = (
+        _rarest_first(texts)
+        .selectExpr("*", f"length - {least_shared} AS spare")
+        .withColumn("tokens", F.expr("slice(tokens, 1, spare + 2)"))
     )
     last_partner = f"IF(length <= {int(LONG_TEXT / threshold)}, size(tokens) - 1, first)"
     return (

@@ -42,6 +42,7 @@ def score_history(incidents: DataFrame, schedule: Schedule, policy: ScoringPolic
     Incidents that become known and lose weight at the same runs form a cohort, and only a cohort's strongest can
     ever count. The rest are merely counted, so the rows that are repeated per date are bounded for any company.
     """
+    # The run at which an incident is first known, and those at which its weight falls after that.
     fades = [
         f"least(greatest({schedule.first_run_from(f'day + {age + 1}')}, known), {schedule.runs})" for age in policy.ages
     ]
@@ -89,11 +90,12 @@ def backtest_levels(
 
     ``lift`` compares that ``hit_rate`` with the rate among all companies of the date; it is null if none was hit.
     """
+    warned_on = schedule.date_of(f"{schedule.first_run_from('stored_on')} - runs_back")
     hits = (
         incidents.where(f"severity >= {SEVERE_FROM}")
         .select("company_name", utc_date("stored_at").alias("stored_on"))
         .selectExpr("*", f"explode(sequence(1, {runs_ahead})) AS runs_back")
-        .selectExpr("company_name", f"{schedule.date_of(schedule.first_run_from('stored_on') + ' - runs_back')} as_of")
+        .selectExpr("company_name", f"{warned_on} AS as_of")
         .distinct()
     )
     usual_rate = "sum(hit_companies) OVER (PARTITION BY as_of) / sum(companies) OVER (PARTITION BY as_of)"
@@ -133,6 +135,7 @@ def decay_outlook(incidents: DataFrame, as_of: date, policy: ScoringPolicy = DEF
         return mean_score(F.slice(F.sort_array(F.transform("events", weighted), asc=False), 1, policy.top_events))
 
     def halve(span: Column, _: Column) -> Column:
+        """Narrow the span of turning days that holds the first one below the level."""
         middle = F.shiftright(span[0] + span[1], 1)
         still_holds = score_after(F.get("turning_days", middle)) >= F.col("level_from")
         return (
@@ -141,12 +144,13 @@ def decay_outlook(incidents: DataFrame, as_of: date, policy: ScoringPolicy = DEF
             .otherwise(F.array(span[0], middle))
         )
 
+    level_from = F.when(F.col("risk_score") >= policy.high_from, policy.high_from).otherwise(policy.medium_from)
     halvings = F.expr("sequence(0, int(log2(size(turning_days) + 1)))")
     first_below = F.aggregate(halvings, F.expr("array(0, size(turning_days))"), halve)[0]
     return (
         companies.withColumn("risk_score", score_after(F.lit(0)))
         .where(f"risk_score >= {policy.medium_from}")
-        .selectExpr("*", f"IF(risk_score >= {policy.high_from}, {policy.high_from}D, {policy.medium_from}D) level_from")
+        .withColumn("level_from", level_from)
         .withColumn("wait", F.get("turning_days", first_below))
         .withColumn("drop_score", score_after(F.col("wait")))
         .select(

@@ -28,6 +28,7 @@ from riskloom.storage.scratch import write_table
 # Executors can then run the fetch without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Where a feed serves its pages, below its base URL.
 EVENTS_PATH = "/api/v1/events"
 _RESPONSE_DDL = "page int, attempt int, requested_at timestamp, http_status int, body string"
 _RESPONSES_PER_BATCH = 256

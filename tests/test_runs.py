@@ -36,6 +36,10 @@ def test_a_stopped_run_is_invisible_and_its_restart_reuses_the_events(spark, tmp
         "events_scored_csv", "events_scored_json", "company_scores_csv", "company_scores_json", "score_stats"
     )
 
+    published = files_under(run.folder)
+    stages.ingest(reports, run, TODAY)
+    assert files_under(run.folder) == published
+
 
 def test_the_pointer_names_the_last_run_that_finished(spark, tmp_path):
     def publish(name_sql: str) -> Run:

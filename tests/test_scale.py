@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.operators import skew
+from riskloom.operators import graph, skew
 from riskloom.operators.ranking import exact_percentiles, running_total
 from riskloom.operators.validation import accepted, validate
 from riskloom.plans import auditing, cleaning, collecting, scoring, searching, trends
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import materialize
 from tests.comparing import rows_of
 
 # What a large input would bring about: no side small enough to broadcast, and no partitions small enough to merge.
@@ -48,6 +49,28 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure, mon
     assert largest_share(joined) < 0.12 < 1 / 3 < largest_share(rows.join(lookup, "key"))
 
 
+@pytest.mark.parametrize(
+    ("operator", "columns"), [(graph.connected_components, ("a", "b")), (graph.follow_chains, ("node", "target"))]
+)
+def test_the_partition_of_a_hub_is_split(spark, configure, monkeypatch, plan_of, operator, columns):
+    small_thresholds = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    configure(AS_IF_LARGE | small_thresholds)
+    plans = []
+
+    def materialize_and_record(rows, label):
+        rows.collect()
+        plans.append(plan_of(rows, "simple"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graph, "materialize", materialize_and_record)
+    operator(spark.range(1, 20_000, numPartitions=4).selectExpr("id", "99999L").toDF(*columns))
+    assert "skew=true" in "".join(plans)
+
+
 def test_only_tables_counted_as_small_are_broadcast(spark, configure, plan_of):
     configure(AS_IF_LARGE)
     for size, is_broadcast in ((10, True), (11, False)):

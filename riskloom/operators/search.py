@@ -14,7 +14,7 @@ from riskloom.schemas import PROFILE_COLUMNS
 from riskloom.storage.scratch import materialize
 
 # Up to this many leaders are numbered in one task; longer lists are numbered in parallel.
-MAX_LEADERBOARD = 10_000
+MAX_LEADERBOARD = 1000
 
 
 def riskiest_first() -> list:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_date
+from riskloom.operators.skew import MAX_BROADCAST_ROWS
 from riskloom.storage.scratch import materialize
 
-# So many of the commonest words are told apart by frequency; all others count as equally rare.
-COUNTED_WORDS = 10_000
+# Words in at least this share of the texts are told apart by frequency; all others count as equally rare.
+COMMON_SHARE = 1e-4
 # Texts with more distinct words than this meet on one word instead of two, because they have too many pairs.
 LONG_TEXT = 64
 
@@ -101,7 +102,8 @@ def _rarest_first(texts: DataFrame) -> DataFrame:
     """Each text's hashed words in one order for all texts."""
     tokens = texts.selectExpr("report_id", "xxhash64(company_key, category) AS block", "day", "explode(words) AS word")
     tokens = tokens.selectExpr("report_id", "block", "day", "xxhash64(word) AS token")
-    commonest = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(COUNTED_WORDS)
+    common = tokens.groupBy("token").count().where(F.col("count") >= COMMON_SHARE * texts.count())
+    commonest = common.orderBy(F.desc("count"), "token").limit(MAX_BROADCAST_ROWS)
     return (
         tokens.join(F.broadcast(commonest), "token", "left")
         .groupBy("report_id", "block", "day")

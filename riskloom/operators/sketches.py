@@ -11,6 +11,8 @@ from riskloom.functions.times import utc_month
 _REGISTER_BITS = 14
 # A count is off by at most 3.5 / 10,000 of all reports.
 _COUNTERS = 10_000
+# The sketches of all tasks are first merged into this many, so that no task has to merge them all.
+_MERGE_GROUPS = 512
 
 
 def coverage_sketches(events: DataFrame) -> DataFrame:
@@ -48,7 +50,13 @@ def dominant_companies(reports: DataFrame, min_share: float = 0.005) -> DataFram
     return (
         compute_once(reports, key=company_key(display_name("company_name")))
         .where("key IS NOT NULL")
-        .selectExpr(f"approx_top_k(key, {most}, {_COUNTERS}) AS leaders", "count(*) AS total_reports")
+        .selectExpr("key", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {_COUNTERS}) AS sketch"), F.expr("count(*) AS reports"))
+        # Without a grouping key, Spark's combine fails on a partition that has no sketch.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch"), F.expr("sum(reports) AS total_reports"))
+        .selectExpr(f"approx_top_k_estimate(sketch, {most}) AS leaders", "total_reports")
         .selectExpr("inline(leaders) AS (company_key, estimated_reports)", "total_reports")
         .where(f"estimated_reports >= {min_share - slack}D * total_reports")
     )

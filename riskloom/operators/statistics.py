@@ -12,16 +12,18 @@ from riskloom.policy import DEFAULT_POLICY, ScoringPolicy
 def score_statistics(companies: DataFrame) -> DataFrame:
     """One row: the exact mean, median, population standard deviation and 90th percentile of the scores.
 
-    No companies give zeros. The exact percentile is cheap here, as it keeps one counter per possible score.
+    No companies give zeros. Companies are first counted per score, which leaves at most 10,001 rows to summarise.
     """
+    counts = companies.groupBy(F.expr("rint(risk_score * 100) AS hundredths")).agg(F.expr("count(*) AS companies"))
+    mean = "sum(hundredths * companies) / sum(companies)"
     measures = {
-        "mean": "avg(rint(risk_score * 100)) / 100",
-        "median": "percentile(risk_score, array(0.5, 0.9))[0]",
-        "std_dev": "stddev_pop(risk_score)",
-        "p90": "percentile(risk_score, array(0.5, 0.9))[1]",
+        "mean": mean,
+        "median": "percentile(hundredths, 0.5, companies)",
+        "std_dev": f"sqrt(abs(sum(hundredths * hundredths * companies) / sum(companies) - pow({mean}, 2)))",
+        "p90": "percentile(hundredths, 0.9, companies)",
     }
-    rounded = [f"coalesce(bround(round({sql}, 9), 2), 0) AS {name}" for name, sql in measures.items()]
-    return companies.selectExpr(*rounded, "count(*) AS count")
+    rounded = [f"coalesce(rint(round({sql}, 7)) / 100, 0) AS {name}" for name, sql in measures.items()]
+    return counts.selectExpr(*rounded, "coalesce(sum(companies), 0) AS count")
 
 
 def leaderboard(companies: DataFrame, size: int = 10) -> DataFrame:

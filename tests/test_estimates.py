@@ -46,7 +46,8 @@ def test_months_merge_without_counting_anything_twice(spark):
     assert (reports, companies, incidents) == (400_000, 1, pytest.approx(150_000, rel=0.05))
 
 
-def test_dominant_companies_are_found_among_more_keys_than_the_sketch_holds(spark):
+def test_dominant_companies_are_found_among_more_keys_than_the_sketch_holds(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     name = """CASE WHEN slot < 3000 THEN IF(slot < 900, 'ALDER Ltd', ' alder') WHEN slot < 3050 THEN 'Co'
         WHEN slot < 3089 THEN 'Just Short' ELSE 'Firm ' || id END"""
     reports = spark.range(300_000).selectExpr("id % 10000 AS slot", f"{name} AS company_name").drop("slot")

@@ -1,8 +1,9 @@
-"""Flag accepted reports that are out of character for both their source and their company."""
+"""Flag accepted reports that are out of character for their source and their company."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import compute_once
 from riskloom.functions.text import words, words_among
 from riskloom.functions.times import seconds_between
 from riskloom.learning.training import commonest_words
@@ -10,22 +11,25 @@ from riskloom.operators.skew import salted_join
 from riskloom.session import run_together
 from riskloom.storage.scratch import materialize
 
-TRAITS = ("severity", "confidence", "wording", "timing")
+# How many standard deviations make each trait unusual. Severity has only five steps, and delays have long tails.
+TRAITS = {"severity": 2.75, "confidence": 3.5, "wording": 3.5, "timing": 4.0}
 ORDINARY_WORDS = 500
 # Every baseline starts with this many average reports, so that a few alike don't make the next one look wild.
 PRIOR_REPORTS = 10
+_TINY = 1e-6
 
 
-def unusual_reports(events: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """The reports with a trait at least ``threshold`` standard deviations from both of their baselines.
+def unusual_reports(events: DataFrame, strictness: float = 1.0) -> DataFrame:
+    """The reports with a trait far from what is expected when their source reports on their company.
 
     The traits are severity, confidence, wording (the share of words outside the commonest) and timing (the logarithm
-    of the delay in hours). Each is compared with the other reports of the same source and of the same company.
-    ``<trait>_deviation`` is the smaller of the two differences, and 0 if they point in opposite directions.
-    ``unusual_in`` lists the traits that reach the threshold, and ``unusualness`` is the largest deviation.
+    of the delay in hours). The other reports of the source, and those of the company, each shift the overall mean
+    and scale the overall spread. ``<trait>_deviation`` is the distance from that expectation in standard deviations.
+    ``unusual_in`` lists the traits that reach ``strictness`` times their limit, and ``unusualness`` is the largest
+    multiple of a limit.
     """
     reports = materialize(_measure(events), "traits")
-    moments = [f"struct(avg({trait}) AS mean, avg({trait} * {trait}) AS square) AS {trait}" for trait in TRAITS]
+    moments = [f"struct(coalesce(avg({name}), 0), greatest(var_pop({name}), {_TINY})) AS {name}" for name in TRAITS]
     overall = reports.selectExpr(*moments).first()
     sources, companies = run_together(
         events.sparkSession,
@@ -35,18 +39,27 @@ def unusual_reports(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     compared = salted_join(reports, sources, "source", size="source_reports", spread_by="report_id")
     compared = salted_join(compared, companies, "company_key", size="company_key_reports", spread_by="report_id")
 
-    agreed = "(a, b) -> round(greatest(least(a, b), 0) + least(greatest(a, b), 0), 2)"
+    values = ", ".join(
+        f"struct(double({trait}) AS own, {mean}D AS mean, {variance}D AS variance, 0D AS shift, 1D AS scale)"
+        for trait, (mean, variance) in overall.asDict().items()
+    )
+    expected = _adjusted(_adjusted(f"array({values})", "source"), "company_key")
+    deviation = f"round((x.own - x.mean - x.shift) / sqrt(greatest(x.variance * x.scale, {_TINY})), 2)"
+    multiples = ", ".join(f"abs({trait}_deviation) / {limit}D" for trait, limit in TRAITS.items())
     return (
-        compared.selectExpr("*", f"zip_with({_deviations('source')}, {_deviations('company_key')}, {agreed}) AS apart")
+        compute_once(compared, apart=F.expr(f"transform({expected}, x -> {deviation})"))
         .selectExpr(
             "report_id",
             "company_name",
             "source",
             *[f"apart[{index}] AS {trait}_deviation" for index, trait in enumerate(TRAITS)],
-            f"filter(array{TRAITS}, (trait, index) -> abs(apart[index]) >= {threshold}) AS unusual_in",
-            "greatest(array_max(apart), -array_min(apart)) AS unusualness",
         )
-        .where("size(unusual_in) > 0")
+        .selectExpr(
+            "*",
+            f"filter(array{tuple(TRAITS)}, (trait, index) -> array({multiples})[index] >= {strictness}) AS unusual_in",
+            f"greatest({multiples}) AS unusualness",
+        )
+        .where(f"unusualness >= {strictness}")
     )
 
 
@@ -73,10 +86,10 @@ def _baselines(reports: DataFrame, group: str, overall: Row) -> DataFrame:
     sums = [
         f"""struct(
             count({trait}) + {PRIOR_REPORTS} AS n,
-            sum({trait}) + {PRIOR_REPORTS * (overall[trait].mean or 0)}D AS total,
-            sum({trait} * {trait}) + {PRIOR_REPORTS * (overall[trait].square or 0)}D AS squares
+            sum({trait}) + {PRIOR_REPORTS * mean}D AS total,
+            sum({trait} * {trait}) + {PRIOR_REPORTS * (variance + mean**2)}D AS squares
         )"""
-        for trait in TRAITS
+        for trait, (mean, variance) in overall.asDict().items()
     ]
     baselines = reports.groupBy(group).agg(
         F.expr(f"array({', '.join(sums)}) AS {group}_sums"), F.expr(f"count(*) AS {group}_reports")
@@ -84,9 +97,9 @@ def _baselines(reports: DataFrame, group: str, overall: Row) -> DataFrame:
     return materialize(baselines, "baselines")
 
 
-def _deviations(group: str) -> str:
-    """Each trait's distance from the group's mean in standard deviations, with the report itself left out."""
-    mean = "(sums.total - own) / (sums.n - 1)"
-    variance = f"(sums.squares - own * own) / (sums.n - 1) - pow({mean}, 2)"
-    deviation = f"(own - {mean}) / sqrt(greatest({variance}, 1e-6))"
-    return f"zip_with(array({', '.join(TRAITS)}), {group}_sums, (own, sums) -> {deviation})"
+def _adjusted(expectations: str, group: str) -> str:
+    """Fold a group's habits into each trait's ``shift`` and ``scale``, leaving the report itself out of them."""
+    mean = "(sums.total - x.own) / (sums.n - 1)"
+    variance = f"((sums.squares - x.own * x.own) / (sums.n - 1) - pow({mean}, 2))"
+    habits = f"x.shift + {mean} - x.mean AS shift, x.scale * {variance} / x.variance AS scale"
+    return f"zip_with({expectations}, {group}_sums, (x, sums) -> struct(x.own, x.mean, x.variance, {habits}))"

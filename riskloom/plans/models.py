@@ -51,6 +51,6 @@ def incident_themes(spark: SparkSession, data_dir: str, *, clusters: int = 96) -
     return discover_themes(read_for_parsing(spark, data_dir, "incidents"), clusters)
 
 
-def unusual_reports(spark: SparkSession, data_dir: str, *, threshold: float = 3.5) -> DataFrame:
+def unusual_reports(spark: SparkSession, data_dir: str, *, strictness: float = 1.0) -> DataFrame:
     """Flag reports whose severity, confidence, wording or timing is out of character for their source and company."""
-    return outliers.unusual_reports(accepted_reports(spark, data_dir), threshold)
+    return outliers.unusual_reports(accepted_reports(spark, data_dir), strictness)

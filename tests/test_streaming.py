@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever arrives when and wherever they are stopped."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -66,6 +67,21 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, data_dir,
     assert_matches_sql(result, getattr(streams_sql, statement), data_dir)
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    job, inbox = CompanyScores(spark, str(tmp_path), TODAY), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(read_stream(spark, str(inbox), "incidents"), every="100 milliseconds")
+    try:
+        for severity, score in ((3, 30.0), (5, 40.0)):
+            Path(store(tmp_path / "staged", incidents=[incident(severity=severity)])).rename(inbox / str(severity))
+            # The first call may be answered by a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.result(), "risk_score") == [(score,)]
+    finally:
+        query.stop()
+
+
 def test_aggregate_state_and_table_snapshots_work_together(spark, tmp_path, deliver):
     job = CategoryWindows(spark, str(tmp_path))
     job.table.snapshot_every = 1

@@ -1,6 +1,8 @@
 """Flag accepted reports that are out of character for their source and their company."""
 
-from pyspark.sql import DataFrame, Row
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import compute_once
@@ -16,7 +18,8 @@ TRAITS = {"severity": 2.75, "confidence": 3.5, "wording": 3.5, "timing": 4.0}
 ORDINARY_WORDS = 500
 # Every baseline starts with this many average reports, so that a few alike don't make the next one look wild.
 PRIOR_REPORTS = 10
-_TINY = 1e-6
+_GROUPS = ("source", "company_key")
+_MIN_VARIANCE = 1e-6
 
 
 def unusual_reports(events: DataFrame, strictness: float = 1.0) -> DataFrame:
@@ -29,38 +32,24 @@ def unusual_reports(events: DataFrame, strictness: float = 1.0) -> DataFrame:
     multiple of a limit.
     """
     reports = materialize(_measure(events), "traits")
-    moments = [f"struct(coalesce(avg({name}), 0), greatest(var_pop({name}), {_TINY})) AS {name}" for name in TRAITS]
-    overall = reports.selectExpr(*moments).first()
-    sources, companies = run_together(
-        events.sparkSession,
-        lambda: _baselines(reports, "source", overall),
-        lambda: _baselines(reports, "company_key", overall),
+    moments = [f"struct(coalesce(avg({trait}), 0), greatest(var_pop({trait}), {_MIN_VARIANCE}))" for trait in TRAITS]
+    overall, *habits = run_together(
+        events.sparkSession, reports.selectExpr(*moments).first, *[partial(_habits, reports, name) for name in _GROUPS]
     )
-    compared = salted_join(reports, sources, "source", size="source_reports", spread_by="report_id")
-    compared = salted_join(compared, companies, "company_key", size="company_key_reports", spread_by="report_id")
+    for group, table in zip(_GROUPS, habits, strict=True):
+        reports = salted_join(reports, table, group, size=f"{group}_reports", spread_by="report_id")
+    for trait, (mean, variance) in zip(TRAITS, overall, strict=True):
+        reports = compute_once(reports, **{f"{trait}_deviation": _deviation(trait, mean, variance)})
 
-    values = ", ".join(
-        f"struct(double({trait}) AS own, {mean}D AS mean, {variance}D AS variance, 0D AS shift, 1D AS scale)"
-        for trait, (mean, variance) in overall.asDict().items()
-    )
-    expected = _adjusted(_adjusted(f"array({values})", "source"), "company_key")
-    deviation = f"round((x.own - x.mean - x.shift) / sqrt(greatest(x.variance * x.scale, {_TINY})), 2)"
     multiples = ", ".join(f"abs({trait}_deviation) / {limit}D" for trait, limit in TRAITS.items())
-    return (
-        compute_once(compared, apart=F.expr(f"transform({expected}, x -> {deviation})"))
-        .selectExpr(
-            "report_id",
-            "company_name",
-            "source",
-            *[f"apart[{index}] AS {trait}_deviation" for index, trait in enumerate(TRAITS)],
-        )
-        .selectExpr(
-            "*",
-            f"filter(array{tuple(TRAITS)}, (trait, index) -> array({multiples})[index] >= {strictness}) AS unusual_in",
-            f"greatest({multiples}) AS unusualness",
-        )
-        .where(f"unusualness >= {strictness}")
-    )
+    return reports.selectExpr(
+        "report_id",
+        "company_name",
+        "source",
+        *[f"{trait}_deviation" for trait in TRAITS],
+        f"filter(array{tuple(TRAITS)}, (trait, index) -> array({multiples})[index] >= {strictness}) AS unusual_in",
+        f"greatest({multiples}) AS unusualness",
+    ).where(f"unusualness >= {strictness}")
 
 
 def _measure(events: DataFrame) -> DataFrame:
@@ -81,25 +70,24 @@ def _measure(events: DataFrame) -> DataFrame:
     return reports.withColumn("wording", 1 - F.try_divide(F.size(ordinary), F.size("words"))).drop("words")
 
 
-def _baselines(reports: DataFrame, group: str, overall: Row) -> DataFrame:
-    """Per group and trait, the count, sum and sum of squares of its reports and of the prior's."""
+def _habits(reports: DataFrame, group: str) -> DataFrame:
+    """Per group, its number of reports and each trait's count, sum and sum of squares."""
     sums = [
-        f"""struct(
-            count({trait}) + {PRIOR_REPORTS} AS n,
-            sum({trait}) + {PRIOR_REPORTS * mean}D AS total,
-            sum({trait} * {trait}) + {PRIOR_REPORTS * (variance + mean**2)}D AS squares
-        )"""
-        for trait, (mean, variance) in overall.asDict().items()
+        F.expr(f"struct(count({name}) AS n, sum({name}) AS total, sum({name} * {name}) AS squares) AS {group}_{name}")
+        for name in TRAITS
     ]
-    baselines = reports.groupBy(group).agg(
-        F.expr(f"array({', '.join(sums)}) AS {group}_sums"), F.expr(f"count(*) AS {group}_reports")
-    )
-    return materialize(baselines, "baselines")
+    return materialize(reports.groupBy(group).agg(F.expr(f"count(*) AS {group}_reports"), *sums), "habits")
 
 
-def _adjusted(expectations: str, group: str) -> str:
-    """Fold a group's habits into each trait's ``shift`` and ``scale``, leaving the report itself out of them."""
-    mean = "(sums.total - x.own) / (sums.n - 1)"
-    variance = f"((sums.squares - x.own * x.own) / (sums.n - 1) - pow({mean}, 2))"
-    habits = f"x.shift + {mean} - x.mean AS shift, x.scale * {variance} / x.variance AS scale"
-    return f"zip_with({expectations}, {group}_sums, (x, sums) -> struct(x.own, x.mean, x.variance, {habits}))"
+def _deviation(trait: str, mean: float, variance: float) -> Column:
+    """A report's distance from its expectation in standard deviations. It is left out of its own groups' habits."""
+    shifts, scales = [], []
+    for group in _GROUPS:
+        sums = f"{group}_{trait}"
+        others = f"({sums}.n + {PRIOR_REPORTS - 1})"
+        their_mean = f"({sums}.total - {trait} + {PRIOR_REPORTS * mean}D) / {others}"
+        their_square = f"({sums}.squares - {trait} * {trait} + {PRIOR_REPORTS * (variance + mean**2)}D) / {others}"
+        shifts.append(f"({their_mean} - {mean}D)")
+        scales.append(f"({their_square} - pow({their_mean}, 2)) / {variance}D")
+    spread = f"sqrt(greatest({variance}D * {' * '.join(scales)}, {_MIN_VARIANCE}))"
+    return F.expr(f"round(({trait} - {mean}D - {' - '.join(shifts)}) / {spread}, 2)")

@@ -2,15 +2,15 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.text import words_among
 from riskloom.functions.times import utc_date
-from riskloom.operators.skew import MAX_BROADCAST_ROWS
 from riskloom.storage.scratch import materialize
 
-# Words in at least this share of the texts are told apart by frequency; all others count as equally rare.
-COMMON_SHARE = 1e-4
+# So many of the commonest words are told apart by frequency; all others count as equally rare.
+COUNTED_WORDS = 1000
 # Texts with more distinct words than this meet on one word instead of two, because they have too many pairs.
 LONG_TEXT = 64
 
@@ -29,12 +29,13 @@ def reworded_pairs(kept: DataFrame, min_similarity: float = 0.8, max_days: int =
     """
     if not 0 < min_similarity <= 1 or max_days < 0:
         raise ValueError("min_similarity must be above 0 and at most 1, and max_days can't be negative")
+    pieces = F.expr("array_remove(split(substring_index(dedup_key, '|', -1), ' '), '')")
     texts = kept.select(
         "report_id",
         "company_key",
         "category",
         F.unix_date(utc_date("published_at")).alias("day"),
-        F.expr("array_distinct(array_remove(split(substring_index(dedup_key, '|', -1), ' '), '')) AS words"),
+        F.sort_array(F.array_distinct(pieces)).alias("words"),
     )
     texts = materialize(texts, "texts")
     block = ("company_key", "category")
@@ -50,19 +51,20 @@ def reworded_pairs(kept: DataFrame, min_similarity: float = 0.8, max_days: int =
 
 
 def _candidates(texts: DataFrame, threshold: Fraction, max_days: int) -> DataFrame:
-    """Pairs with a signature in common that leaves both texts enough words to make up the overlap."""
+    """Pairs close in time with a signature in common that leaves both enough words to make up the overlap."""
     top, bottom = threshold.as_integer_ratio()
     period = max(2 * max_days, 1)
     signatures = _signatures(texts, threshold)
-    as_longer = signatures.selectExpr("signature", f"floor(day / {period}) AS period", "struct(*) AS y")
-    as_shorter = signatures.where(f"most_shared * {top + bottom}L >= length * {2 * top}L").selectExpr(
-        "signature",
-        f"explode(sequence(floor((day - {max_days}) / {period}), floor((day + {max_days}) / {period}))) AS period",
-        "struct(*) AS x",
+    as_longer = signatures.selectExpr(f"xxhash64(signature, floor(day / {period})) AS bucket", "struct(*) AS y")
+    periods_in_reach = f"sequence(floor((day - {max_days}) / {period}), floor((day + {max_days}) / {period}))"
+    as_shorter = (
+        signatures.where(f"most_shared * {top + bottom}L >= length * {2 * top}L")
+        .selectExpr("*", f"explode({periods_in_reach}) AS period")
+        .selectExpr("xxhash64(signature, period) AS bucket", "struct(*) AS x")
     )
     # The planner doesn't see that signatures multiply the rows, and might otherwise broadcast a side.
     return (
-        as_shorter.join(as_longer.hint("merge"), ["signature", "period"])
+        as_shorter.join(as_longer.hint("merge"), "bucket")
         .where(f"(x.length, x.report_id) < (y.length, y.report_id) AND abs(x.day - y.day) <= {max_days}")
         .where(f"least(x.most_shared, y.most_shared) * {top + bottom}L >= (x.length + y.length) * {top}L")
         .selectExpr("least(x.report_id, y.report_id) AS report_a", "greatest(x.report_id, y.report_id) AS report_b")
@@ -77,14 +79,17 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     first ``spare + 2``. ``most_shared`` is how many words the two texts can then have in common.
     """
     least_shared = f"int(ceil(length * {threshold.numerator}L / {threshold.denominator}))"
-    rarest = (
-        _rarest_first(texts)
-        .selectExpr("*", f"length - {least_shared} AS spare")
-        .withColumn("tokens", F.expr("slice(tokens, 1, spare + 2)"))
+    rarest = texts.withColumn("words", _rarest_first(texts)).selectExpr(
+        "report_id",
+        "day",
+        "size(words) AS length",
+        f"length - {least_shared} AS spare",
+        "transform(slice(words, 1, spare + 2), word -> xxhash64(company_key, category, word)) AS tokens",
     )
     last_partner = f"IF(length <= {int(LONG_TEXT / threshold)}, size(tokens) - 1, first)"
     return (
         materialize(rarest, "rarest-words")
+        .where("length > 0")
         .selectExpr("*", "explode(sequence(0, spare)) AS first")
         .selectExpr("*", f"explode(sequence(first, {last_partner})) AS second")
         .where(f"second > first OR length > {LONG_TEXT} OR length - spare < 2")
@@ -92,21 +97,23 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
             "report_id",
             "day",
             "length",
-            "xxhash64(block, tokens[first], tokens[second]) AS signature",
+            "xxhash64(tokens[first], tokens[second]) AS signature",
             "length - second + int(second > first) AS most_shared",
         )
     )
 
 
-def _rarest_first(texts: DataFrame) -> DataFrame:
-    """Each text's hashed words in one order for all texts."""
-    tokens = texts.selectExpr("report_id", "xxhash64(company_key, category) AS block", "day", "explode(words) AS word")
-    tokens = tokens.selectExpr("report_id", "block", "day", "xxhash64(word) AS token")
-    common = tokens.groupBy("token").count().where(F.col("count") >= COMMON_SHARE * texts.count())
-    commonest = common.orderBy(F.desc("count"), "token").limit(MAX_BROADCAST_ROWS)
-    return (
-        tokens.join(F.broadcast(commonest), "token", "left")
-        .groupBy("report_id", "block", "day")
-        .agg(F.expr("sort_array(collect_list(struct(coalesce(count, 0), token))).token AS tokens"))
-        .selectExpr("*", "size(tokens) AS length")
+def _rarest_first(texts: DataFrame) -> Column:
+    """A text's words in one order for all texts: by their frequency to a factor of three, then by their letters."""
+    bands = (
+        texts.selectExpr("explode(words) AS word")
+        .groupBy("word")
+        .count()
+        .orderBy(F.desc("count"), "word")
+        .limit(COUNTED_WORDS)
+        .groupBy(F.expr("floor(log(3, count)) AS band"))
+        .agg(F.collect_list("word"))
+        .collect()
     )
+    commonest_first = [words_among("words", vocabulary) for _, vocabulary in sorted(bands, reverse=True)]
+    return F.reverse(F.array_distinct(F.concat(*commonest_first, "words")))

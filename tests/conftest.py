@@ -29,17 +29,16 @@ def sample_dir() -> str:
 
 @pytest.fixture
 def configure(spark):
-    """Change Spark settings for one test."""
+    """Change Spark settings for one test; ``None`` unsets one."""
     before = {}
 
-    def change(settings: dict[str, str]) -> None:
+    def change(settings: dict[str, str | None]) -> None:
         for name, value in settings.items():
             before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    change(before)

@@ -90,6 +90,14 @@ def test_aggregate_state_and_table_snapshots_work_together(spark, tmp_path, deli
     assert rows_of(job.result(), "category", "event_count") == [("financial", 2)] * 7 + [("leadership", 1)] * 7
 
 
+def test_state_is_sized_to_the_cluster_if_the_session_does_not_say(spark, configure, tmp_path, deliver):
+    setting = "spark.sql.shuffle.partitions"
+    configure({setting: None})
+    deliver(CategoryWindows(spark, str(tmp_path)), "incidents", [incident()])
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting, None) is None
+
+
 def test_a_late_incident_joins_two_episodes(spark, tmp_path, deliver):
     def at(*hours: int) -> list[dict]:
         return [incident(published_at=MIDNIGHT + timedelta(hours=hour)) for hour in hours]

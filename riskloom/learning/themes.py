@@ -16,12 +16,15 @@ NO_THEME = -1
 SAME_THEME = 0.65
 
 
-def discover_themes(incidents: DataFrame, clusters: int = 96, vocabulary_size: int = 2000) -> DataFrame:
+def discover_themes(
+    incidents: DataFrame, clusters: int = 96, vocabulary_size: int = 2000, min_incidents: int = 10
+) -> DataFrame:
     """One row per theme: its main category, typical words, size, mean severity and the companies most affected.
 
     Descriptions are reduced to their topical words and clustered by k-means. More clusters are made than there are
     likely to be themes, and those that turn out alike are merged, so the number of themes needn't be known.
-    Incidents without a topical word are counted under theme -1, so the themes' incidents add up to the table's.
+    Incidents without a topical word, or whose theme recurs fewer than ``min_incidents`` times, are counted under
+    theme -1, so the themes' incidents add up to the table's.
     """
     distinct_words = F.array_distinct(words("description")).alias("words")
     texts = materialize(incidents.select("company_name", "category", "severity", distinct_words), "texts")
@@ -42,7 +45,11 @@ def discover_themes(incidents: DataFrame, clusters: int = 96, vocabulary_size: i
         assigned = model.transform(with_direction(texts))
         theme = f"array({', '.join(map(str, _merge_alike(np.array(model.clusterCenters()))))})[prediction]"
     themed = assigned.selectExpr(*texts.columns, f"IF(size(words) > 0, {theme}, {NO_THEME}) AS theme")
-    return _describe(materialize(themed, "themed"))
+    themed = materialize(themed, "themed")
+    sizes = themed.groupBy("theme").count().collect()
+    recurs = F.col("theme").isin([number for number, size in sizes if size >= min_incidents])
+    recurring = {"theme": F.when(recurs, F.col("theme")).otherwise(NO_THEME), "words": F.when(recurs, F.col("words"))}
+    return _describe(themed.withColumns(recurring))
 
 
 def topical_words(texts: DataFrame, most: int, min_bits: float = 0.7, min_evidence: float = 35) -> list[str]:

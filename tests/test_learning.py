@@ -124,10 +124,11 @@ def test_planted_themes_are_recovered_without_their_boilerplate(spark):
         for theme, category in planted.items()
         for number in range(40)
     ]
-    themes = discover_themes(frame(spark, "incidents", [*rows, incident(description=None)])).collect()
+    strays = [incident(description=None), incident(description=" ".join(planted), category="cybersecurity")]
+    themes = discover_themes(frame(spark, "incidents", rows + strays)).collect()
     found = {frozenset(row.typical_words): (row.category, row.incident_count, row.company_count) for row in themes}
     assert found == {
-        frozenset(): ("financial", 1, 1),
+        frozenset(): ("cybersecurity", 2, 1),
         **{frozenset(theme.split()): (category, 40, 3) for theme, category in planted.items()},
     }
     assert all(row.top_companies[0] == "Firm 0" for row in themes if row.theme != NO_THEME)

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, which means the same to programs that lack Spark's settings."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has finished writing a table to this folder."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -42,12 +48,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """``replace_bytes`` for UTF-8 text."""
+    replace_bytes(spark, path, text.encode())
+
+
+def replace_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under another name and rename it into place, so that nobody reads half of it."""
     system, target = _locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.tmp")
     stream = system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, target):

@@ -11,6 +11,7 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import shuffle_partitions
 from riskloom.storage import files
 
 logger = logging.getLogger(__name__)
@@ -51,6 +52,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``materialize``, but bucketed, so that joining or grouping on ``key`` never shuffles these rows.
+
+    A task writes one file for each bucket that it has rows of, so it should hold few different keys.
+    """
+    spark = rows.sparkSession
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    name = f"riskloom_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key).options(path=scratch_folder(spark, label), compression="zstd")
+    writer.saveAsTable(name, format="parquet")
+    try:
+        return spark.table(name)
+    finally:
+        # The DataFrame remembers the files and their layout, so the catalog needn't keep the name.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def write_report(rows: DataFrame, path: str, finding: str, condition: str = "true") -> DataFrame:
     """Store a table for people to follow up, and log a warning with the number of rows that meet a SQL condition."""
     table = write_table(rows, path)
@@ -59,9 +77,14 @@ def write_report(rows: DataFrame, path: str, finding: str, condition: str = "tru
     return table
 
 
-def _current_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder under ``spark.checkpoint.dir``. Only a local master may leave that unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return _block_folder.get() or _application_folder(spark.sparkContext, shared)
+    return _application_folder(spark.sparkContext, shared)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or application_folder(spark)
 
 
 @cache

@@ -349,18 +349,20 @@ def _scores(coded: DataFrame, replies: DataFrame, model: _Model) -> DataFrame:
         block = _Block(rows.to_pylist()[0], model)
         grams, first_counts, places = block.ngrams()
         codes = parcels.read_replies(answers, model.trie_shard_of(grams, first_counts), 2 * len(grams) - 3)
+        codes = codes.astype(np.uint8)
         del grams, first_counts
 
         total = model.train_tokens + WORD_PSEUDO_COUNT * (model.distinct_tokens + 1)
         base = ((block.counts + WORD_PSEUDO_COUNT) / total)[block.tokens]
         word_backoffs = 1 / (1 + block.counts / model.settings.prior_strength(block.counts))
-        chance = PROBABILITIES[codes[0]][places] + word_backoffs[block.previous] * base
-        # A longer context starts earlier. One that would reach into the text before finds nothing, and changes nothing.
+        chance = PROBABILITIES[codes[0][places]] + word_backoffs[block.previous] * base
+        starts = block.offsets[:-1]
+        tokens_before = np.arange(len(chance)) - np.repeat(starts, np.diff(block.offsets))
         for earlier, (backoffs, masses) in enumerate(zip(codes[1::2], codes[2::2], strict=True), 1):
-            at = places[:-earlier]
-            chance[earlier:] = PROBABILITIES[masses][at] + PROBABILITIES[backoffs][at] * chance[earlier:]
+            at = np.roll(places, earlier)
+            longer = PROBABILITIES[masses[at]] + PROBABILITIES[backoffs[at]] * chance
+            chance = np.where(tokens_before >= earlier, longer, chance)
 
-        starts = block.offsets[:-1]
         scores = {
             "doc_id": pa.array(block.doc_ids, pa.int64()),
             "held_out": ~block.trains,

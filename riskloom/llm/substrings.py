@@ -53,7 +53,9 @@ def remove_repeats(
     if window < 1 or first_window < 1:
         raise ValueError("window and first_window must be at least 1")
     added = StructType.fromDDL(_ADDED_COLUMNS)
-    docs = docs.drop(*added.names, "_block", "_row")
+    docs = docs.drop(*added.names)
+    names = docs.columns
+    docs = docs.toDF(*[name if name in ("doc_id", "text") else f"_carried{at}" for at, name in enumerate(names)])
     schema = StructType([*docs.schema, *StructType.fromDDL("n_words long, _block long, _row long")])
     stored = materialize_bucketed(blocks.map_blocks(docs, _number_rows, schema, block_bytes), "_block", "texts")
     texts = stored.select("_block", "_row", "doc_id", "text")
@@ -69,7 +71,8 @@ def remove_repeats(
 
     kept = stored.groupBy("_block").cogroup(replies.groupBy("block"))
     result_schema = StructType([*stored.drop("n_words", "_block", "_row").schema, *added])
-    return kept.applyInArrow(lambda rows, answers: _cut(_Block(rows), answers, level), result_schema)
+    cut = kept.applyInArrow(lambda rows, answers: _cut(_Block(rows), answers, level), result_schema)
+    return cut.toDF(*names, *added.names)
 
 
 @dataclass(frozen=True)

@@ -6,14 +6,16 @@ cover the histogram. It is solved by the revised simplex method over patterns th
 knapsack over the dual prices finds the patterns that would lower the total.
 """
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _EPSILON = 1e-9
-_COLUMNS_PER_KNAPSACK = 64
+_COLUMNS_PER_KNAPSACK = 32
+_PIVOTS_PER_UPDATE = 32
+_PATIENCE = 100
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,9 @@ class CuttingPlan:
 def plan_cuts(demand: np.ndarray, tolerance: float = 1e-4) -> CuttingPlan:
     """Place exactly ``demand[length]`` items of each positive length in bins of capacity ``len(demand) - 1``.
 
-    The linear program is solved until it is proved to be within ``tolerance``, or within one bin, of its optimum. Its
-    amounts are rounded down, then up where items are left for that, and the rest goes by first fit, longest first.
+    The linear program is solved until it is proved to be within ``tolerance``, or one bin, of its optimum, or until a
+    hundred knapsacks in a row gain less than that; ``lower_bound`` shows what is left. Its amounts are rounded down,
+    then up where items are left for that, and the few items that remain go by first fit, longest first.
     """
     left = np.array(demand, np.int64)
     left[0] = 0
@@ -49,7 +52,7 @@ def plan_cuts(demand: np.ndarray, tolerance: float = 1e-4) -> CuttingPlan:
     for index in np.argsort(-(amounts % 1), kind="stable"):
         take(patterns[index], round(amounts[index] % 1))
     while left.any():
-        take(_first_fit(left), int(left.sum()))
+        take(_greedy_pattern(left), int(left.sum()))
     return CuttingPlan(dict(bins), lower_bound, generated)
 
 
@@ -57,33 +60,65 @@ def _solve_relaxation(demand: np.ndarray, tolerance: float) -> tuple[np.ndarray,
     capacity, lengths = len(demand) - 1, np.flatnonzero(demand)
     # A slight, uneven surplus keeps the simplex method from stalling on ties.
     wanted = demand + (demand > 0) * np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
-    patterns, amounts = _first_basis(wanted)
-    inverse = np.linalg.inv(patterns[:, lengths].T)
+    patterns, amounts = min((_first_basis(wanted, pairs) for pairs in (False, True)), key=lambda basis: basis[1].sum())
+    inverse = _BasisInverse(patterns[:, lengths].T)
     lower_bound, generated = float(demand @ np.arange(capacity + 1)) / capacity, 0
+    totals = deque([np.inf], maxlen=_PATIENCE)
 
     while True:
         prices = np.zeros(capacity + 1)
-        prices[lengths] = inverse.sum(axis=0)
+        prices[lengths] = inverse.column_sums()
         worth, columns = _price_patterns(prices)
         # Divided by the best pattern's worth, the prices are feasible for the dual program (Farley's bound).
         lower_bound = max(lower_bound, float(prices @ demand) / worth)
-        if worth <= 1 + 1e-6 or amounts.sum() - lower_bound <= max(1.0, tolerance * lower_bound):
+        totals.append(amounts.sum())
+        if min(totals[-1] - lower_bound, totals[0] - totals[-1]) <= max(1.0, tolerance * lower_bound):
             return patterns, amounts, lower_bound, generated
-        for column in columns:
-            if (gain := prices @ column - 1) > _EPSILON:
-                used = np.flatnonzero(column[lengths])
-                leaving = _pivot(inverse, amounts, inverse[:, used] @ column[lengths[used]])
-                patterns[leaving] = column
-                prices[lengths] -= gain * inverse[leaving]
+        for items in columns:
+            if (gain := prices[items].sum() - 1) > _EPSILON:
+                direction = inverse.times_units(np.searchsorted(lengths, items))
+                falling = np.flatnonzero(direction > 1e-7)
+                leaving = falling[np.argmin(amounts[falling] / direction[falling])]
+                step = amounts[leaving] / direction[leaving]
+                amounts = np.maximum(amounts - step * direction, 0)
+                patterns[leaving], amounts[leaving] = np.bincount(items, minlength=capacity + 1), step
+                prices[lengths] -= gain * inverse.pivot(leaving, direction)
                 generated += 1
 
 
-def _first_basis(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First-fit patterns, each used until one of its lengths runs out. That makes them a feasible triangular basis."""
+class _BasisInverse:
+    """The inverse of the basis. Its rank-one updates are kept apart for a while and then applied in one product."""
+
+    def __init__(self, basis: np.ndarray) -> None:
+        self.matrix = np.linalg.inv(basis)
+        self.columns, self.rows = np.zeros((2, _PIVOTS_PER_UPDATE, len(basis)))
+        self.pending = 0
+
+    def column_sums(self) -> np.ndarray:
+        return self.matrix.sum(axis=0) - self.columns.sum(axis=1) @ self.rows
+
+    def times_units(self, units: np.ndarray) -> np.ndarray:
+        """The inverse times the sum of these unit vectors."""
+        return self.matrix[:, units].sum(axis=1) - self.rows[:, units].sum(axis=1) @ self.columns
+
+    def pivot(self, leaving: int, direction: np.ndarray) -> np.ndarray:
+        """Replace a column of the basis, and return the new row of the inverse for it."""
+        row = (self.matrix[leaving] - self.columns[:, leaving] @ self.rows) / direction[leaving]
+        self.columns[self.pending], self.rows[self.pending] = direction, row
+        self.columns[self.pending, leaving] -= 1
+        self.pending += 1
+        if self.pending == _PIVOTS_PER_UPDATE:
+            self.matrix -= self.columns.T @ self.rows
+            self.columns[:], self.pending = 0, 0
+        return row
+
+
+def _first_basis(wanted: np.ndarray, fill_with_pairs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each used until one of its lengths runs out. That makes them a feasible triangular basis."""
     left, available = wanted.copy(), np.where(wanted > 0, len(wanted), 0)
     patterns, amounts = [], []
     while available.any():
-        pattern = _first_fit(available)
+        pattern = _greedy_pattern(available, left if fill_with_pairs else None)
         used = np.flatnonzero(pattern)
         scarcest = used[np.argmin(left[used] / pattern[used])]
         patterns.append(pattern)
@@ -93,17 +128,22 @@ def _first_basis(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(patterns), np.array(amounts)
 
 
-def _first_fit(available: np.ndarray) -> np.ndarray:
-    """The pattern that takes the longest available items while they fit."""
-    pattern, lengths, room = np.zeros_like(available), np.flatnonzero(available), len(available) - 1
-    while fitting := np.searchsorted(lengths, room, side="right"):
-        length, lengths = lengths[fitting - 1], lengths[: fitting - 1]
-        pattern[length] = min(room // length, available[length])
-        room -= pattern[length] * length
-    return pattern
+def _greedy_pattern(available: np.ndarray, plenty: np.ndarray | None = None) -> np.ndarray:
+    """Take the longest available items while they fit; given their ``plenty``, end with a pair that fills the bin."""
+    spare, room = available.copy(), len(available) - 1
+    while len(fitting := np.flatnonzero(spare[: room + 1])):
+        spare[fitting[-1]] -= 1
+        room -= fitting[-1]
+        if plenty is not None and not spare[room]:
+            usable = np.where(spare > 0, plenty, 0)[: room + 1]
+            pairs = np.minimum(usable, usable[::-1])[: (room + 1) // 2]
+            if (pairs > 0).any():
+                spare[[pairs.argmax(), room - pairs.argmax()]] -= 1
+                break
+    return available - spare
 
 
-def _price_patterns(prices: np.ndarray) -> tuple[float, Iterator[np.ndarray]]:
+def _price_patterns(prices: np.ndarray) -> tuple[float, Iterator[list[int]]]:
     """Solve the unbounded knapsack. Returns the highest worth, and the best patterns around different lengths."""
     capacity = len(prices) - 1
     # An item of length one and no worth stands for a place left empty.
@@ -115,25 +155,13 @@ def _price_patterns(prices: np.ndarray) -> tuple[float, Iterator[np.ndarray]]:
         rest = int(options.argmax())
         best[room], last_item[room] = options[rest], room - rest
 
-    def pattern_with(length: int) -> np.ndarray:
+    def pattern_with(length: int) -> list[int]:
         items, room = [length], capacity - length
         while room:
             items.append(last_item[room])
             room -= items[-1]
-        return np.bincount(items, minlength=capacity + 1) * (prices > 0)
+        return items if prices[1] > 0 else [item for item in items if item > 1]
 
     worth_with = values + best[::-1]
     leading = np.argsort(-worth_with, kind="stable")[:_COLUMNS_PER_KNAPSACK]
-    return best[capacity], map(pattern_with, leading[worth_with[leading] > 1])
-
-
-def _pivot(inverse: np.ndarray, amounts: np.ndarray, direction: np.ndarray) -> int:
-    """Bring a column into the basis, updating the inverse and the amounts in place. Returns the place it took."""
-    falling = np.flatnonzero(direction > 1e-7)
-    leaving = falling[np.argmin(amounts[falling] / direction[falling])]
-    step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    moved = np.flatnonzero(np.abs(direction) > _EPSILON**1.5)
-    inverse[moved] -= np.outer(direction[moved], row)
-    amounts[moved] = np.maximum(amounts[moved] - step * direction[moved], 0)
-    inverse[leaving], amounts[leaving] = row, step
-    return leaving
+    return best[capacity], map(pattern_with, leading[worth_with[leading] > 1].tolist())

@@ -24,7 +24,9 @@ SIGNIFICANT = 10.83
 _PROSE_MARKS = ".,;:'\"()-"
 _CHARACTER_CLASSES = ascii_uppercase, digits, "!?", _PROSE_MARKS, "".join(set(punctuation) - set(_PROSE_MARKS + "!?"))
 _SHAPES = len(_CHARACTER_CLASSES) + 3
-_RIDGE = 0.01
+_RIDGE = 0.003
+# Repeats are counted within stretches of this many words, since over a whole text they grow with its length.
+_STRETCH_WORDS = 128
 
 
 class _Features:
@@ -71,7 +73,9 @@ class _Features:
             shares.append(np.diff(np.searchsorted(places, offsets)) / (np.diff(offsets) + 50))
         followed = np.flatnonzero(self.owners[1:] == self.owners[:-1])
         owners, first, second = self.owners[followed], self.tokens[followed], self.tokens[followed + 1]
-        pairs = np.sort(owners << 40 | blocks.hash_pairs(np.int64(first), np.int64(second)).view(np.int64) % 2**40)
+        stretches = (followed - blocks.offsets_of(self.sizes)[owners]) // _STRETCH_WORDS
+        hashes = blocks.hash_pairs(stretches, first.astype(np.int64) << 32 | second) >> np.uint64(24)
+        pairs = np.sort(owners << 40 | hashes.view(np.int64))
         for repeats in (owners[first == second], pairs[~blocks.run_heads(pairs)] >> 40):
             shares.append(np.bincount(repeats, minlength=len(self.sizes)) / (self.sizes + 10))
         return np.column_stack([*(10 * share for share in shares), np.ones(len(self.sizes))])

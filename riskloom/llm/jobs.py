@@ -41,7 +41,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum of its ids."""
     placed = pack_documents(read_corpus_table(spark, data_dir, "documents"))
-    return placed.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:

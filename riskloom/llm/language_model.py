@@ -42,7 +42,9 @@ _BLOCKS = """
     block long, doc_ids array<long>, texts binary, tokens binary, words binary,
     n_words long, n_tokens long, train_tokens long, train_docs long
 """
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """
+    doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double
+"""
 
 
 @dataclass(frozen=True)
@@ -329,8 +331,8 @@ def _ask_tries(coded: DataFrame, model: _Model, learning: bool) -> DataFrame:
         counts = np.bincount(places, asked[-2])
         del asked
         if learning:
-            seen = np.flatnonzero(counts)
-            built = NgramTrie.build(grams.take(seen, 1), counts[seen], first_counts[seen], model.settings.prior_strength)
+            seen, strength = np.flatnonzero(counts), model.settings.prior_strength
+            built = NgramTrie.build(grams.take(seen, axis=1), counts[seen], first_counts[seen], strength)
             opened = write_and_map(built.to_table(), uri, model.keep)
         else:
             opened = nullcontext(map_table(uri))
@@ -387,7 +389,8 @@ def _each_block(stored: DataFrame, work: Callable[[dict], pa.Table], schema: str
 
 
 def _to_every_shard(questions: DataFrame, shards: int, payload: bytes) -> DataFrame:
-    return questions.union(questions.sparkSession.range(shards).select(F.lit(_NO_BLOCK), "id", F.lit(0), F.lit(payload)))
+    empty = questions.sparkSession.range(shards).select(F.lit(_NO_BLOCK), "id", F.lit(0), F.lit(payload))
+    return questions.union(empty)
 
 
 def _serve(questions: DataFrame, answer: Callable[[pa.Table], pa.Table], readers: int) -> DataFrame:

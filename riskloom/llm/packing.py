@@ -140,4 +140,5 @@ class _Places:
         run = np.searchsorted(self.first_ranks, ranks, side="right") - 1
         length, first_sequence, offset, repeats = (column[run] for column in self.runs)
         sequence, repeat = np.divmod(ranks - self.first_ranks[run], repeats)
-        return pa.StructArray.from_arrays([first_sequence + sequence, offset + repeat * length], ["sequence_id", "offset"])
+        place = [first_sequence + sequence, offset + repeat * length]
+        return pa.StructArray.from_arrays(place, ["sequence_id", "offset"])

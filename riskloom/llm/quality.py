@@ -45,7 +45,7 @@ def judge_documents(
         labels: Rows of ``doc_id`` and the columns that ``defects`` speak of, for some of the documents.
         host: A document's site.
         path: Its section within that site.
-        max_training_rows: The most labelled documents that the text classifier is fitted on, chosen by a hash of the id.
+        max_training_rows: The most labelled documents that the text classifier learns from, chosen by hashed id.
     """
     flags = [F.expr(f"bool_or({condition}) AS {name}") for name, condition in defects.items()]
     known = labels.groupBy("doc_id").agg(*flags).withColumn("sound", F.expr(f"int(NOT ({' OR '.join(defects)}))"))

@@ -151,7 +151,7 @@ def _telling_features(
             (f"({examples} - {defect})", f"({total} - texts) * {examples}D"),
             (f"({rest} - {others})", f"({total} - texts) * {rest}D"),
         )
-        statistic = " + ".join(f"IF({seen} > 0, 2 * {seen} * ln({seen} * {total} / ({even})), 0)" for seen, even in cells)
+        statistic = " + ".join(f"IF({n} > 0, 2 * {n} * ln({n} * {total} / ({even})), 0)" for n, even in cells)
         ratio = f"ln(({defect} + 0.5D) / {examples + 1}) - ln(({others} + 0.5D) / {rest + 1})"
         return f"IF({statistic} >= {SIGNIFICANT}, greatest({ratio}, 0), 0) AS {defect}"
 

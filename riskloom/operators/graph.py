@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import salted_join
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, materialize_after
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,6 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamed accordingly, until none is left between different names. Random ranks shrink the graph by a constant
     factor per pass, whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
+    return materialize_after(links.sparkSession, lambda: _contract(links), "components")
+
+
+def _contract(links: DataFrame) -> DataFrame:
     links = materialize(links.where("a != b"), "links")
     renamings = []
     while not links.isEmpty():
@@ -67,6 +71,10 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     other two mean nothing, if the walk never ends. Each pass doubles the distance covered. Chains have nodes at
     every distance from their end, so once a pass ends no walk, all that remain are caught in loops.
     """
+    return materialize_after(steps.sparkSession, lambda: _double_steps(steps), "chains")
+
+
+def _double_steps(steps: DataFrame) -> DataFrame:
     steps = materialize(steps, "steps")
     onward = steps.selectExpr("node AS target", "true AS goes_on")
     first = steps.join(onward, "target", "left").selectExpr("node", "target", "1L AS hops", "goes_on IS NULL AS ended")

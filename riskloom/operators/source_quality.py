@@ -13,7 +13,7 @@ from riskloom.operators.dedup import keep_best
 from riskloom.operators.ranking import exact_percentiles
 from riskloom.operators.validation import accepted
 from riskloom.policy import DEFAULT_POLICY, ScoringPolicy
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, materialize_after
 
 
 def source_scorecard(validated: DataFrame) -> DataFrame:
@@ -114,6 +114,10 @@ def source_trust(events: DataFrame, iterations: int = 10) -> DataFrame:
         .groupBy("claims")
         .agg(F.expr("min(incident) AS case_id"), F.expr("count(*) AS incidents"))
     )
+    return materialize_after(events.sparkSession, lambda: _settle_trust(cases, iterations), "trust")
+
+
+def _settle_trust(cases: DataFrame, iterations: int) -> DataFrame:
     claims = materialize(cases.selectExpr("case_id", "incidents", "inline(claims)"), "claims")
     trust = claims.groupBy("source").agg(F.expr("sum(incidents) AS claims"), F.expr("1D AS trust"))
     support = "sum(trust) OVER (PARTITION BY case_id, severity) / sum(trust) OVER (PARTITION BY case_id)"

@@ -1,9 +1,11 @@
 """The few file operations that Spark has no DataFrame API for, on any Hadoop-compatible file system."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,18 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly under a folder."""
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
+def written_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds of its file system's clock."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
@@ -47,6 +61,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str, default: Any = None) -> Any:
+    """The value in a small JSON file, or ``default`` if there is no such file."""
+    return json.loads(read_text(spark, path)) if exists(spark, path) else default
+
+
+def replace_json(spark: SparkSession, path: str, value: Any) -> None:
+    """``replace_bytes`` for a value as JSON."""
+    replace_text(spark, path, json.dumps(value))
+
+
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
     """``replace_bytes`` for UTF-8 text."""
     replace_bytes(spark, path, text.encode())

@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -52,6 +52,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_after(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what some steps return, and free the working tables that they made on the way."""
+    path = scratch_folder(spark, label)
+    with temporary_tables(spark):
+        return write_table(steps(), path)
+
+
 def materialize_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Like ``materialize``, but bucketed, so that joining or grouping on ``key`` never shuffles these rows.
 

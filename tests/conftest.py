@@ -7,9 +7,11 @@ from riskloom.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session, far from UTC so that any dependence on the session's time zone shows."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": "-Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
@@ -24,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables with a few thousand reports and every usual kind of dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

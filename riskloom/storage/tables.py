@@ -5,14 +5,20 @@ complete. A write that dies is invisible and is redone by the restart; a batch t
 Complete folders are never changed, so readers need no locks. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.storage import files
 
+# The session setting for the number of buckets of new keyed tables. Choose it so that a bucket holds a few GB.
+BUCKETS_SETTING = "spark.riskloom.tableBuckets"
+DEFAULT_BUCKETS = 4
+# Over how many tasks the rows that share part of a key are spread when they are looked up.
+_LOOKUP_SALTS = 32
+
 
 class EmptyTableError(LookupError):
     """A table was read before its first batch."""
@@ -22,7 +28,6 @@ class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied, in order."""
@@ -36,18 +41,6 @@ class _BatchFolders:
         """In the order of writing: by batch, and a batch's changes before its snapshot."""
         return sorted(files.complete_folders(self.spark, self.path), key=lambda folder: (_batch_of(folder), folder))
 
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}_{batch}")
-        self._schema = rows.schema
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise EmptyTableError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-        self._schema = self._schema or rows.schema
-        return rows
-
 
 class AppendTable(_BatchFolders):
     """A table that only grows."""
@@ -55,50 +48,70 @@ class AppendTable(_BatchFolders):
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch has been added before."""
         if not files.is_complete(self.spark, f"{self.path}/rows_{batch}"):
-            self._write(rows, "rows", batch)
+            rows.write.mode("overwrite").parquet(f"{self.path}/rows_{batch}")
 
     def read(self, since_batch: int = 0) -> DataFrame:
         """The rows of all batches, or of those from ``since_batch`` on."""
-        return self._scan([folder for folder in self._folders() if _batch_of(folder) >= since_batch])
+        if paths := [f"{self.path}/{folder}" for folder in self._folders() if _batch_of(folder) >= since_batch]:
+            return self.spark.read.parquet(*paths)
+        raise EmptyTableError(f"nothing has been written to {self.path}")
 
 
 class KeyedTable(_BatchFolders):
     """A table with one row per non-null key, whose rows can be replaced and deleted.
 
-    A batch writes only the rows it changes. Every ``snapshot_every`` batches the whole table is written
-    as well, so a reader never has more than that many versions of a key to choose from.
+    Each folder is partitioned by a bucket of the first key column. A batch reads only the buckets that it touches, and
+    writes only the rows it changes. A bucket that has been changed ``snapshot_every`` times is then written whole, so
+    a reader never has more than that many versions of a key to choose from.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._layout: tuple[int, StructType] | None = None
+        self._partitions: dict[str, list[str]] = {}
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are small, the snapshot under them isn't shuffled."""
-        live = _since_snapshot(self._folders())
-        rows = self._scan(live[:1])
-        if live[1:]:
-            changes = self._scan(live[1:])
-            newest = self._newest(changes) if live[2:] else changes
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those in the buckets of the first key column of ``near``.
+
+        While the changes are small, the snapshots under them aren't shuffled.
+        """
+        live = self._live(near).values()
+        rows = self._scan(paths[0] for paths in live)
+        if later := [path for paths in live for path in paths[1:]]:
+            changes = self._scan(later)
+            newest = self._newest(changes) if any(paths[2:] for paths in live) else changes
             rows = rows.join(changes, self.keys, "left_anti").unionByName(newest)
         return self._visible(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, which holds some or all of the key columns."""
-        return self._current(lambda versions: versions.join(wanted, wanted.columns, "left_semi"))
+        """The current rows that match ``wanted``, which holds the first key column and maybe more of them."""
+
+        def matching(versions: DataFrame) -> DataFrame:
+            if not (others := [key for key in self.keys if key not in wanted.columns]):
+                return versions.join(wanted, wanted.columns, "left_semi")
+            salted = versions.withColumn("_salt", F.pmod(F.hash(*others), F.lit(_LOOKUP_SALTS)))
+            repeated = wanted.distinct().selectExpr("*", f"explode(sequence(0, {_LOOKUP_SALTS - 1})) AS _salt")
+            return salted.join(repeated, repeated.columns, "left_semi")
+
+        return self._current(wanted, matching)
 
     def upsert(self, batch: int, rows: DataFrame, delete_when: str = "false") -> None:
         """Insert or replace these rows, one per key; delete the keys of those that meet the SQL condition."""
-        folders = self._folders()
-        if batch in map(_batch_of, folders):
+        applied = self.batches()
+        if batch in applied:
             return
-        if folders and batch < _batch_of(folders[-1]):
-            raise ValueError(f"batch {batch} is older than batch {_batch_of(folders[-1])} of {self.path}")
+        if applied and batch < applied[-1]:
+            raise ValueError(f"batch {batch} is older than batch {applied[-1]} of {self.path}")
         changes = rows.selectExpr("*", f"{batch}L AS _batch", f"({delete_when}) IS TRUE AS _deleted")
-        self._write(changes, "changes" if folders else "snapshot", batch)
-        if len(_since_snapshot(folders)) >= self.snapshot_every:
-            self._write(self.read().selectExpr("*", f"{batch}L AS _batch", "false AS _deleted"), "snapshot", batch)
+        if not applied:
+            self._layout = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), changes.schema
+            files.replace_json(self.spark, f"{self.path}/layout.json", [self._layout[0], changes.schema.jsonValue()])
+        self._write(changes, f"{'changes' if applied else 'snapshot'}_{batch}")
+        if len(applied) >= self.snapshot_every:
+            if worn := [path for paths in self._live().values() if paths[self.snapshot_every :] for path in paths]:
+                self._write(self._newest(self._scan(worn)).where("NOT _deleted"), f"snapshot_{batch}")
 
     def merge(self, batch: int, rows: DataFrame, replace_when: str = "true", **combined: str) -> None:
         """Insert new keys and update known ones, like ``MERGE INTO``. Conditions are SQL over ``old`` and ``new``.
@@ -111,7 +124,7 @@ class KeyedTable(_BatchFolders):
             # Hashes are small enough to broadcast where long keys aren't, which spares the table a shuffle.
             key_hash = F.xxhash64(*self.keys)
             hashes = rows.select(key_hash.alias("_hash"))
-            stored = self._current(lambda versions: versions.join(hashes, key_hash == F.col("_hash"), "left_semi"))
+            stored = self._current(rows, lambda held: held.join(hashes, key_hash == F.col("_hash"), "left_semi"))
             values = {name: f"winner.{name}" for name in rows.columns}
             values |= {name: f"IF(old IS NULL, new.{name}, {sql}) AS {name}" for name, sql in combined.items()}
             whole_row = f"struct({', '.join(rows.columns)})"
@@ -123,24 +136,55 @@ class KeyedTable(_BatchFolders):
             )
         self.upsert(batch, rows)
 
-    def _current(self, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _stored_layout(self) -> tuple[int, StructType]:
+        """The number of buckets and the columns, as the first batch fixed them."""
+        if self._layout is None:
+            if not self.batches():
+                raise EmptyTableError(f"nothing has been written to {self.path}")
+            buckets, schema = files.read_json(self.spark, f"{self.path}/layout.json")
+            self._layout = buckets, StructType.fromJson(schema)
+        return self._layout
+
+    def _bucket(self) -> Column:
+        buckets, schema = self._stored_layout()
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(schema[self.keys[0]].dataType)), F.lit(buckets))
+
+    def _write(self, versions: DataFrame, folder: str) -> None:
+        dealt = versions.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        dealt.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+
+    def _live(self, near: DataFrame | None = None) -> dict[int, list[str]]:
+        """For each bucket with rows, or just for those of ``near``, its partitions from its last snapshot on."""
+        buckets = range(self._stored_layout()[0])
+        if near is not None:
+            buckets = near.select(F.collect_set(self._bucket())).first()[0]
+        live, unfinished = {}, {f"_bucket={bucket}": bucket for bucket in buckets}
+        for folder in reversed(self._folders()):
+            if not unfinished:
+                break
+            if folder not in self._partitions:
+                self._partitions[folder] = files.names_in(self.spark, f"{self.path}/{folder}")
+            for name in unfinished.keys() & self._partitions[folder]:
+                bucket = unfinished.pop(name) if folder.startswith("snapshot") else unfinished[name]
+                live.setdefault(bucket, []).insert(0, f"{self.path}/{folder}/{name}")
+        return live
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_layout()[1]).parquet(*paths)
+
+    def _current(self, near: DataFrame, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows of some keys, which are chosen before versions are compared."""
-        live = _since_snapshot(self._folders())
-        versions = choose_keys(self._scan(live))
-        return self._visible(self._newest(versions) if live[1:] else versions)
+        live = self._live(near).values()
+        versions = choose_keys(self._scan(path for paths in live for path in paths))
+        return self._visible(self._newest(versions) if any(paths[1:] for paths in live) else versions)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)")
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").selectExpr(*[name for name in self._schema.names if name[0] != "_"])
+        return rows.where("NOT _deleted").select([name for name in self._stored_layout()[1].names if name[0] != "_"])
 
 
 def _batch_of(folder: str) -> int:
     return int(folder.rpartition("_")[2])
-
-
-def _since_snapshot(folders: list[str]) -> list[str]:
-    snapshots = [index for index, folder in enumerate(folders) if folder.startswith("snapshot")]
-    return folders[snapshots[-1] :] if snapshots else []

@@ -1,7 +1,9 @@
 """Export formats, tables fed by batch, and scratch space."""
 
 import random
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from riskloom.session import run_together
 from riskloom.storage import files, scratch
 from riskloom.storage.formats import FILE_FORMATS, export, read_export
-from riskloom.storage.tables import AppendTable, EmptyTableError, KeyedTable
+from riskloom.storage.tables import BUCKETS_SETTING, AppendTable, EmptyTableError, KeyedTable
 from tests.building import frame, incident
 from tests.comparing import rows_of
 
@@ -64,7 +66,30 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
         model = {key: value for key, value in (model | changes).items() if value is not None}
         assert dict(rows_of(table.read())) == model
     assert dict(rows_of(table.lookup(spark.range(5).toDF("key")))) == {key: model[key] for key in model if key < 5}
+    versions = Counter(folder.name for folder in {Path(file).parent for file in table.read().inputFiles()})
+    assert max(versions.values()) <= 4 and len(list(tmp_path.glob("snapshot*"))) > 1
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, configure, tmp_path):
+    configure({BUCKETS_SETTING: "8"})
+    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=4)
+    table.upsert(1, spark.range(200).selectExpr("id", "1 AS total"))
+    configure({BUCKETS_SETTING: "3"})
+    one = spark.sql("SELECT 7L AS id, 1 AS total")
+    [own] = {Path(file).parent.name for file in table.lookup(one.select("id")).inputFiles()}
+    others = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet") if file.parent.name != own}
+    # The other buckets are made unreadable for the test.
+    for file in others:
+        file.write_bytes(b"spoilt")
+    for batch in range(2, 10):
+        KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=4).merge(batch, one, total="old.total + new.total")
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len({file.parent for file in others}) == 7
     assert sorted(folder.name for folder in tmp_path.glob("snapshot*")) == ["snapshot_1", "snapshot_5", "snapshot_9"]
+    assert {folder.name for folder in tmp_path.glob("*_[2-9]/_bucket*")} == {own}
+    assert dict(rows_of(table.read())) == dict.fromkeys(range(200), 1) | {7: 9}
 
 
 def test_a_merge_counts_once_and_earlier_readers_keep_their_view(spark, tmp_path):

@@ -7,7 +7,7 @@ from riskloom.operators.ranking import first_per_group
 from riskloom.operators.scoring import conform_events
 from riskloom.schemas import FIELDS
 from riskloom.session import run_together
-from riskloom.storage.tables import AppendTable, KeyedTable
+from riskloom.storage.tables import KeyedTable
 
 _PROBLEM = """
     CASE
@@ -33,21 +33,21 @@ class IncidentTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.rows = KeyedTable(spark, f"{folder}/incidents", ["incident_no"])
-        self.quarantine = AppendTable(spark, f"{folder}/invalid_changes")
+        self.quarantine = KeyedTable(spark, f"{folder}/invalid_changes", ["change_id"])
 
     def load(self, incidents: DataFrame) -> None:
         """Fill the table for the first time."""
         unchanged = ("bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "false AS retracted")
         self.rows.upsert(0, conform_events(incidents).selectExpr("incident_no", *FIELDS, *unchanged))
 
-    def apply(self, delivery: int, changes: DataFrame) -> None:
-        """Merge in a delivery, numbered from 1: the latest valid change to each incident wins."""
+    def apply(self, changes: DataFrame) -> None:
+        """Merge in a delivery: the latest valid change to each incident wins. Applying it again changes nothing."""
         invalid = changes.selectExpr("*", f"{_PROBLEM} AS reason_code").where("reason_code IS NOT NULL").distinct()
         winners = winning_changes(changes).selectExpr("incident_no", *_VERSIONED, "change_type = 'delete' AS retracted")
         run_together(
             changes.sparkSession,
-            lambda: self.rows.merge(delivery, winners, replace_when=_IS_NEWER),
-            lambda: self.quarantine.append(delivery, invalid),
+            lambda: self.rows.merge(self.rows.next_batch(), winners, replace_when=_IS_NEWER),
+            lambda: self.quarantine.upsert(self.quarantine.next_batch(), invalid),
         )
 
     def read(self) -> DataFrame:

@@ -1,11 +1,12 @@
 """The best copy of every incident, kept current as batches of raw reports arrive."""
 
-import json
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import utc_date
+from riskloom.functions.times import utc_date, utc_instant
 from riskloom.operators.dedup import keep_best
 from riskloom.operators.names import count_spellings, elect_names, with_canonical_names
 from riskloom.operators.validation import accepted, rejected, validate
@@ -20,7 +21,7 @@ _NEW_IS_BETTER = (
 
 
 class IncidentStore:
-    """Three tables in one folder: the best ``copies``, the votes for company ``spellings``, and the ``quarantine``.
+    """Tables in one folder: the best ``copies``, the votes for company ``spellings``, and the ``quarantine``.
 
     Names are attached when the store is read. So when a company's leading spelling changes, one vote count is
     rewritten instead of all of the company's incidents.
@@ -28,25 +29,31 @@ class IncidentStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.copies = KeyedTable(spark, f"{folder}/copies", ["dedup_key"])
+        self.copies = KeyedTable(spark, f"{folder}/copies", ["company_key", "dedup_key"])
         self.spellings = KeyedTable(spark, f"{folder}/spellings", ["company_key", "company_name"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
-        self._ledger = f"{folder}/applied_months.json"
+        self.taken = AppendTable(spark, f"{folder}/taken")
+        self._ledger_path = f"{folder}/applied_batches.json"
 
     def applied_months(self) -> dict[int, int]:
-        """The months that have been applied completely, with their numbers of reports."""
-        if not files.exists(self.spark, self._ledger):
-            return {}
-        return {int(month): reports for month, reports in json.loads(files.read_text(self.spark, self._ledger)).items()}
-
-    def apply(self, batch: int, validated: DataFrame) -> None:
-        """Merge in a stored batch of validated reports. After a stop, applying it again completes what is missing."""
-        events = accepted(validated)
-        copies = keep_best(events).selectExpr("*", f"{batch}L AS first_batch", f"{batch}L AS kept_batch")
+        """The months, like 202503, that have been applied, with their numbers of reports."""
+        return dict(sum((Counter({month: size}) for month, size in self._ledger()), Counter()))
+
+    def apply(self, batch: int, validated: DataFrame, label: int | None = None) -> None:
+        """Merge in a stored batch of validated reports. After a stop, applying it again completes what is missing.
+
+        A copy's ``first_batch`` and ``kept_batch`` name batches by their label, which by default is their number.
+        """
+        events, label = accepted(validated), batch if label is None else label
+        copies = keep_best(events).selectExpr("*", f"{label}L AS first_batch", f"{label}L AS kept_batch")
         run_together(
             self.spark,
             lambda: self.copies.merge(
-                batch, copies, _NEW_IS_BETTER, copies="old.copies + new.copies", first_batch="old.first_batch"
+                batch,
+                copies,
+                _NEW_IS_BETTER,
+                copies="old.copies + new.copies",
+                first_batch="least(old.first_batch, new.first_batch)",
             ),
             lambda: self.spellings.merge(
                 batch,
@@ -58,29 +65,49 @@ class IncidentStore:
         )
 
     def apply_by_month(self, reports: DataFrame) -> None:
-        """Apply the whole UTC months of ``received_at`` that the store lacks, in order, as batches like 202503.
+        """Apply those of all landed reports that the store lacks, as one batch per UTC month of ``received_at``.
 
-        The reports are validated and filed by month in one pass, so no batch rereads another's reports. A month is
-        applied once, so one that has since grown raises ``ValueError`` rather than lose its new reports.
+        A batch's ids are stored before it is applied, so after a stop it is finished with the same reports.
         """
-        received = utc_date("received_at")
-        dated = reports.withColumn("month", F.year(received) * 100 + F.month(received))
-        sizes, applied = dict(dated.groupBy("month").count().collect()), self.applied_months()
-        if grown := sorted(month for month in applied if sizes.get(month, 0) > applied[month]):
-            raise ValueError(f"reports were added to months that have been applied already: {grown}")
-        # Without any reports, an empty month 0 still makes the store readable.
-        due = sorted(sizes.keys() - applied.keys()) if sizes or applied else [0]
-
-        pending = validate(dated.where(F.col("month").isin(due)))
-        with temporary_tables(self.spark):
-            folder = scratch_folder(self.spark, "months")
-            pending.write.partitionBy("month").parquet(folder)
-            filed = self.spark.read.schema(pending.schema).parquet(folder)
-            for month in due:
-                self.apply(month, filed.where(f"month = {month}").drop("month"))
-                applied[month] = sizes.get(month, 0)
-                files.replace_text(self.spark, self._ledger, json.dumps(applied))
+        if (unfinished := len(self._ledger()) + 1) in self.taken.batches():
+            self._apply_months(reports.join(self.taken.read(unfinished), "report_id", "left_semi"))
+        self._apply_months(self.unseen(reports))
+
+    def unseen(self, reports: DataFrame) -> DataFrame:
+        """The landed reports that no batch has taken.
+
+        Only the last month applied and the later ones are read. The earlier ones are searched too if the table's row
+        count shows that they have changed.
+        """
+        if not (ledger := self._ledger()):
+            return reports
+        if last := max(month for month, _ in ledger):
+            recent = reports.where(F.col("received_at") >= utc_instant(date(last // 100, last % 100, 1)))
+            if reports.count() - recent.count() == sum(size for month, size in ledger if month < last):
+                first_batch = [month for month, _ in ledger].index(last) + 1
+                return recent.join(self.taken.read(first_batch), "report_id", "left_anti")
+        return reports.join(self.taken.read(), "report_id", "left_anti")
 
     def read(self) -> DataFrame:
         """One row per incident, under its company's current name."""
         return with_canonical_names(self.copies.read(), materialize(elect_names(self.spellings.read()), "names"))
+
+    def _ledger(self) -> list[list[int]]:
+        """The month and the number of reports of each monthly batch that has been applied completely."""
+        return files.read_json(self.spark, self._ledger_path, [])
+
+    def _apply_months(self, reports: DataFrame) -> None:
+        """Validate the reports and file them by month in one pass, so that no batch rereads another's reports."""
+        received, ledger = utc_date("received_at"), self._ledger()
+        pending = validate(reports.withColumn("month", F.year(received) * 100 + F.month(received)))
+        with temporary_tables(self.spark):
+            folder = scratch_folder(self.spark, "months")
+            pending.write.partitionBy("month").parquet(folder)
+            filed = self.spark.read.schema(pending.schema).parquet(folder)
+            # Without any reports, an empty month 0 still makes the store readable.
+            for month, size in sorted(filed.groupBy("month").count().collect()) or ([] if ledger else [(0, 0)]):
+                ledger.append([month, size])
+                batch = filed.where(f"month = {month}").drop("month")
+                self.taken.append(len(ledger), batch.select("report_id"))
+                self.apply(len(ledger), batch, label=month)
+                files.replace_json(self.spark, self._ledger_path, ledger)

@@ -9,8 +9,9 @@ from riskloom.functions.times import utc_instant
 from riskloom.operators.profiles import company_scores, count_by_score, scores_from_counts
 from riskloom.operators.scoring import score_events, weight_on
 from riskloom.policy import DEFAULT_POLICY, ScoringPolicy
+from riskloom.storage import files
 from riskloom.storage.scratch import materialize
-from riskloom.storage.tables import KeyedTable
+from riskloom.storage.tables import AppendTable, KeyedTable
 
 
 class ScoreTable:
@@ -19,17 +20,29 @@ class ScoreTable:
     def __init__(self, spark: SparkSession, folder: str, policy: ScoringPolicy = DEFAULT_POLICY) -> None:
         self.rows = KeyedTable(spark, f"{folder}/company_scores", ["company_name"])
         self.policy = policy
+        self._stale = AppendTable(spark, f"{folder}/stale_companies")
+        self._state_path = f"{folder}/company_scores.json"
+
+    def as_of(self) -> date:
+        """The date for which the whole table is current. Only ``advance`` moves it."""
+        return date.fromisoformat(self._state()["as_of"])
 
     def load(self, incidents: DataFrame, as_of: date) -> None:
-        """Fill the table for the first time."""
+        """Fill the table, unless that has been done."""
+        if self.rows.batches():
+            return
+        self._remember(as_of=as_of.isoformat(), first_stale_batch=0)
         scores = company_scores(score_events(incidents, as_of, self.policy), self.policy)
         self.rows.upsert(0, scores.withColumn("as_of", F.lit(as_of)))
 
-    def rescore(self, companies: DataFrame, incidents: DataFrame, as_of: date) -> DataFrame:
-        """Score these companies afresh, deleting those without incidents.
+    def rescore(self, companies: DataFrame, incidents: DataFrame, as_of: date | None = None) -> DataFrame:
+        """Score these companies afresh, at the table's date or a later one, deleting those without incidents.
 
         Returns ``companies`` with ``old_`` and ``new_`` columns for ``score``, ``level`` and ``events``.
         """
+        stored_as_of = self.as_of()
+        if (as_of := as_of or stored_as_of) < stored_as_of:
+            raise ValueError(f"the scores are already as of {stored_as_of}")
         companies = materialize(companies, "to-rescore")
         names = companies.select("company_name")
         # Spark moves this join below the count when the names can be broadcast, and otherwise the count has
@@ -49,21 +62,43 @@ class ScoreTable:
         self.rows.upsert(self.rows.next_batch(), fresh, delete_when="event_count = 0")
         return moves
 
+    def mark_stale(self, companies: DataFrame) -> None:
+        """Note companies for ``rescore_stale``. Do so before changing their incidents, and no stop can lose them."""
+        self._stale.append(self._stale.next_batch(), companies.select("company_name"))
+
+    def rescore_stale(self, incidents: DataFrame) -> DataFrame:
+        """``rescore`` the companies that have been marked since the last such call."""
+        moves = self.rescore(self._stale.read(self._state()["first_stale_batch"]).distinct(), incidents)
+        self._remember(first_stale_batch=self._stale.next_batch())
+        return moves
+
+    def rescore_recounted(self, incidents: DataFrame) -> DataFrame:
+        """``rescore`` the companies whose number of incidents isn't the stored one, as after new ones have come."""
+        counts = incidents.groupBy("company_name").count().join(self.rows.read(), "company_name", "full")
+        return self.rescore(counts.where("count IS DISTINCT FROM event_count").select("company_name"), incidents)
+
     def advance(self, incidents: DataFrame, as_of: date) -> DataFrame:
         """Move the table on to a later date, rescoring only companies with ``aged_events``, whose weight changes."""
-        stored_as_of = self.rows.read().selectExpr("max(as_of)").first()[0] or as_of
-        if as_of < stored_as_of:
-            raise ValueError(f"the scores are already as of {stored_as_of}")
+        stored_as_of = self.as_of()
         # These bounds reach the scan, which can then skip everything that is too old or too new to change.
         not_fully_aged = utc_instant(stored_as_of - timedelta(days=self.policy.ages[-1]))
         no_longer_new = utc_instant(as_of - timedelta(days=self.policy.ages[0]))
         aged = (
             incidents.where(F.col("published_at").between(not_fully_aged, no_longer_new))
             .where(weight_on(stored_as_of, self.policy) != weight_on(as_of, self.policy))
-            .groupBy("company_name")
-            .agg(F.expr("count(*) AS aged_events"))
+            .selectExpr("company_name", "1 AS events")
         )
-        return self.rescore(aged, incidents, as_of)
+        scored_ahead = self.rows.read().where(F.col("as_of") > as_of).selectExpr("company_name", "0")
+        due = aged.union(scored_ahead).groupBy("company_name").agg(F.expr("sum(events) AS aged_events"))
+        moves = self.rescore(due, incidents, as_of)
+        self._remember(as_of=as_of.isoformat())
+        return moves
+
+    def _state(self) -> dict:
+        return files.read_json(self.rows.spark, self._state_path, {})
+
+    def _remember(self, **changes: object) -> None:
+        files.replace_json(self.rows.spark, self._state_path, self._state() | changes)
 
 
 def _prefixed(scores: DataFrame, prefix: str) -> DataFrame:

@@ -18,7 +18,7 @@ from riskloom.sources.tables import read_for_parsing, read_table
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Ingest the raw reports month by month into a stored table of best copies, skipping months already in it."""
+    """Ingest the raw reports month by month into a stored table of best copies, skipping those already in it."""
     store = IncidentStore(spark, output_folder(spark, output_dir))
     store.apply_by_month(read_for_parsing(spark, data_dir, "raw_reports"))
     months = [f"make_date({batch} DIV 100, {batch} % 100, 1) AS {batch}" for batch in ("first_batch", "kept_batch")]
@@ -33,13 +33,11 @@ def replay_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return tables.replay(read_table(spark, data_dir, "alias_rules"))
 
 
-def apply_incident_changes(
-    spark: SparkSession, data_dir: str, *, delivery: int = 1, output_dir: str | None = None
-) -> DataFrame:
+def apply_incident_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge a delivery of corrections, additions and retractions into the stored incidents."""
     table = IncidentTable(spark, output_folder(spark, output_dir))
     table.load(read_table(spark, data_dir, "incidents"))
-    table.apply(delivery, read_table(spark, data_dir, "incident_changes"))
+    table.apply(read_table(spark, data_dir, "incident_changes"))
     return table.read()
 
 
@@ -51,10 +49,13 @@ def rescore_changed_companies(
     incidents, changes = read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "incident_changes")
     table, scores = IncidentTable(spark, folder), ScoreTable(spark, folder)
     run_together(spark, lambda: table.load(incidents), lambda: scores.load(incidents, as_of))
-    table.apply(1, changes)
+    scores.mark_stale(companies_touched(table.read(), changes))
+    if as_of != scores.as_of():
+        scores.advance(table.read(), as_of)
+    table.apply(changes)
     outcome = "CASE WHEN old_events = 0 THEN 'added' WHEN new_events = 0 THEN 'removed' ELSE 'updated' END"
     return (
-        scores.rescore(companies_touched(incidents, changes), table.read(), as_of)
+        scores.rescore_stale(table.read())
         .where("old_events != new_events OR old_score != new_score")
         .selectExpr("company_name", f"{outcome} AS outcome", "* EXCEPT (company_name)")
     )
@@ -63,10 +64,13 @@ def rescore_changed_companies(
 def advance_as_of_date(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = 1, output_dir: str | None = None
 ) -> DataFrame:
-    """Move the stored scores on in time, rescoring only companies with an incident that loses weight."""
+    """Move the stored scores on in time, rescoring only companies with an incident that loses weight or is new."""
     incidents = read_table(spark, data_dir, "incidents")
     scores = ScoreTable(spark, output_folder(spark, output_dir))
-    scores.load(incidents, as_of)
+    if scores.rows.batches():
+        scores.rescore_recounted(incidents)
+    else:
+        scores.load(incidents, as_of)
     return scores.advance(incidents, as_of + timedelta(days=days)).drop("old_events", "new_events")
 
 

@@ -13,10 +13,16 @@ from riskloom.maintenance.quarantine import ReportTables
 from riskloom.maintenance.score_table import ScoreTable
 from riskloom.operators.profiles import company_scores
 from riskloom.operators.scoring import score_events
-from riskloom.plans.updating import advance_as_of_date, rescore_changed_companies
+from riskloom.plans.updating import (
+    advance_as_of_date,
+    apply_incident_changes,
+    incremental_ingest,
+    rescore_changed_companies,
+)
+from riskloom.plans.updating_sql import INCREMENTAL_INGEST
 from riskloom.sources.tables import read_table
-from tests.building import TODAY, days_ago, frame, incident, report, response
-from tests.comparing import files_under, rows_of
+from tests.building import TODAY, days_ago, frame, incident, report, response, store
+from tests.comparing import assert_matches_sql, files_under, rows_of
 
 
 def stop(*_arguments, **_options):
@@ -37,17 +43,60 @@ def test_a_month_that_stopped_halfway_is_completed_and_not_doubled(spark, tmp_pa
     with pytest.raises(InterruptedError):
         failing.apply_by_month(reports)
 
-    store = IncidentStore(spark, str(tmp_path))
-    assert store.applied_months() == {202503: 2}
+    kept = IncidentStore(spark, str(tmp_path))
+    assert kept.applied_months() == {202503: 2}
     for _ in range(2):
-        store.apply_by_month(reports)
-    assert rows_of(store.read(), "report_id", "company_name", "copies", "first_batch", "kept_batch") == [
+        kept.apply_by_month(reports)
+    assert rows_of(kept.read(), "report_id", "company_name", "copies", "first_batch", "kept_batch") == [
         (3, "ALDER WORKS", 2, 202503, 202504),
         (4, "ALDER WORKS", 1, 202504, 202504),
     ]
-    assert rows_of(store.quarantine.read(), "report_id") == [(2,)]
-    with pytest.raises(ValueError, match="202504"):
-        store.apply_by_month(frame(spark, "raw_reports", march + april + april))
+    assert rows_of(kept.quarantine.read(), "report_id") == [(2,)]
+
+
+def test_later_calls_take_months_that_grew_and_read_no_earlier_ones(spark, tmp_path, capsys):
+    march, april = report(received_at=datetime(2025, 3, 9), country=None), report(received_at=datetime(2025, 4, 1))
+    landed, kept = [march, april | {"description": "x"}], f"{tmp_path}/kept"
+    incremental_ingest(spark, store(tmp_path / "first", raw_reports=landed), output_dir=kept)
+    grown = store(tmp_path / "second", raw_reports=[*landed, april])
+    IncidentStore(spark, kept).unseen(read_table(spark, grown, "raw_reports")).explain("formatted")
+    assert "GreaterThanOrEqual(received_at,2025-0" in capsys.readouterr().out
+
+    for tables in (grown, store(tmp_path / "third", raw_reports=[*landed, april, march | {"description": "x"}])):
+        assert_matches_sql(incremental_ingest(spark, tables, output_dir=kept), INCREMENTAL_INGEST, tables)
+    assert IncidentStore(spark, kept).applied_months() == {202503: 2, 202504: 2}
+
+
+def test_an_incident_that_moves_twice_leaves_no_stale_score_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def day(number: int, company: str) -> str:
+        move = incident(change_id=number, incident_no=1, change_type="upsert", changed_at=days_ago(-number))
+        changes = [move | {"company_name": company, "severity": number}]
+        return store(tmp_path / str(number), incidents=[incident(), incident()], incident_changes=changes)
+
+    merged, scored = f"{tmp_path}/merged", f"{tmp_path}/scored"
+    apply_incident_changes(spark, day(1, "Birch"), output_dir=merged)
+    current = apply_incident_changes(spark, day(2, "Cedar"), output_dir=merged)
+    assert rows_of(current, "company_name", "severity") == [("Alder Works", 3), ("Cedar", 2)]
+
+    rescore_changed_companies(spark, day(1, "Birch"), output_dir=scored)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ScoreTable, "rescore", stop)
+        rescore_changed_companies(spark, day(2, "Cedar"), output_dir=scored)
+    moves = rescore_changed_companies(spark, day(2, "Cedar"), output_dir=scored)
+    assert rows_of(moves, "company_name", "outcome") == [("Birch", "removed"), ("Cedar", "added")]
+    stored = ScoreTable(spark, scored).rows.read().drop("as_of")
+    assert rows_of(stored) == rows_of(company_scores(score_events(current, TODAY)))
+
+
+def test_advancing_is_right_after_a_rescore_ahead_and_after_new_incidents(spark, tmp_path):
+    rows = [incident(published_at=days_ago(7)), incident(company_name="Birch", published_at=days_ago(5))]
+    incidents, scores = frame(spark, "incidents", rows), ScoreTable(spark, str(tmp_path))
+    scores.load(incidents, TODAY)
+    scores.rescore(spark.sql("SELECT 'Birch' AS company_name"), incidents, TODAY + timedelta(days=5))
+    grown = store(tmp_path, incidents=[*rows, incident(company_name="New")])
+    advance_as_of_date(spark, grown, output_dir=str(tmp_path))
+    stored = dict(rows_of(scores.rows.read(), "company_name", "risk_score"))
+    assert stored == {"Alder Works": 24, "Birch": 30, "New": 30}
 
 
 def test_an_old_change_in_a_later_delivery_neither_overwrites_nor_revives(spark, tmp_path):
@@ -60,8 +109,8 @@ def test_an_old_change_in_a_later_delivery_neither_overwrites_nor_revives(spark,
     first = [
         change(1, 1, "upsert", 1, severity=5), change(2, 2, "delete", 1), *[change(3, 3, "upsert", 0, severity=9)] * 2
     ]
-    table.apply(1, frame(spark, "incident_changes", first))
-    table.apply(2, frame(spark, "incident_changes", [change(4 + number, number, "upsert", 2) for number in (1, 2, 4)]))
+    table.apply(frame(spark, "incident_changes", first))
+    table.apply(frame(spark, "incident_changes", [change(4 + number, number, "upsert", 2) for number in (1, 2, 4)]))
     assert rows_of(table.read(), "incident_no", "severity", "change_id") == [(1, 5, 1), (3, 3, None), (4, 1, 8)]
     assert rows_of(table.quarantine.read(), "change_id", "reason_code") == [(3, "invalid_severity")]
 

@@ -46,10 +46,19 @@ def company_profiles(
 
     Ties go in code point order. A company whose events name no country keeps a null one.
     """
+    return profiles_from_counts(count_facets(scored, company), policy, company)
+
+
+def count_facets(scored: DataFrame, company: str) -> DataFrame:
+    """The number of ``events`` per company and score, per company and category, and per company and country."""
     facets = ("event_risk_score", "category", "country")
-    counts = scored.groupingSets([(company, facet) for facet in facets], company, *facets).agg(
+    return scored.groupingSets([(company, facet) for facet in facets], company, *facets).agg(
         F.expr("count(*) AS events"), F.expr("grouping(category) = 0 AS by_category")
     )
+
+
+def profiles_from_counts(counts: DataFrame, policy: ScoringPolicy, company: str) -> DataFrame:
+    """``company_profiles`` from the result of ``count_facets``."""
     categories = "sort_array(collect_list(struct(-events, category)) FILTER (WHERE category IS NOT NULL))"
     companies = counts.groupBy(company).agg(
         highest_scores("event_risk_score", "events", policy).alias("top_scores"),

@@ -17,15 +17,21 @@ def stream_validate_reports(spark: SparkSession, data_dir: str, *, output_dir: s
     return replay(spark, data_dir, "raw_reports", ValidateReports(spark, output_folder(spark, output_dir)))
 
 
-def stream_dedup_best_copy(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_dedup_best_copy(
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Keep the best copy of each incident current as reports arrive."""
-    return replay(spark, data_dir, "raw_reports", BestCopies(spark, output_folder(spark, output_dir)))
+    job = BestCopies(spark, output_folder(spark, output_dir))
+    return replay(spark, data_dir, "raw_reports", job, state_partitions=state_partitions)
 
 
-def stream_feed_corroboration(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_feed_corroboration(
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Show which incidents both the API and the CSV stream confirm, and how far apart."""
     job = FeedCorroboration(spark, output_folder(spark, output_dir))
-    return replay(spark, data_dir, "raw_reports", job, streams=["feed = 'api'", "feed = 'csv'"])
+    feeds = ["feed = 'api'", "feed = 'csv'"]
+    return replay(spark, data_dir, "raw_reports", job, streams=feeds, state_partitions=state_partitions)
 
 
 def stream_company_scores(
@@ -35,9 +41,12 @@ def stream_company_scores(
     return replay(spark, data_dir, "incidents", CompanyScores(spark, output_folder(spark, output_dir), as_of))
 
 
-def stream_category_windows(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_category_windows(
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Track incident volume and severity per category in seven-day windows that slide daily."""
-    return replay(spark, data_dir, "incidents", CategoryWindows(spark, output_folder(spark, output_dir)))
+    job = CategoryWindows(spark, output_folder(spark, output_dir))
+    return replay(spark, data_dir, "incidents", job, state_partitions=state_partitions)
 
 
 def stream_company_episodes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.maintenance.incident_store import IncidentStore
 from riskloom.operators.names import elect_names
-from riskloom.operators.profiles import company_profiles
+from riskloom.operators.profiles import count_facets, profiles_from_counts
 from riskloom.operators.ranking import first_per_group, running_total
 from riskloom.operators.scoring import score_events
 from riskloom.operators.validation import accepted, validate
@@ -39,11 +39,15 @@ class CsvIngest(StreamJob):
         validated = materialize(rows, "validated")
         self.store.apply(batch, validated)
         touched = materialize(accepted(validated).select("company_key").distinct(), "companies")
-        incidents = self.store.copies.read().join(touched, "company_key", "left_semi")
-        profiles = company_profiles(score_events(incidents, self.as_of, self.policy), self.policy, "company_key")
+        profiles = profiles_from_counts(self.facet_counts(touched), self.policy, "company_key")
         names = elect_names(self.store.spellings.lookup(touched))
         self.profiles.upsert(batch, profiles.join(names, "company_key").selectExpr("company_key", *PROFILE_COLUMNS))
 
+    def facet_counts(self, companies: DataFrame) -> DataFrame:
+        """``count_facets`` for some companies. Counting before the join keeps a large company spread out."""
+        scored = score_events(self.store.copies.read(near=companies), self.as_of, self.policy)
+        return count_facets(scored, "company_key").join(companies, "company_key", "left_semi")
+
     def result(self) -> DataFrame:
         return self.profiles.read().drop("company_key")
 

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.schemas import INPUT_TABLES
+from riskloom.session import session_with
 from riskloom.storage.scratch import temporary_tables
 from riskloom.storage.tables import KeyedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+def read_stream(
+    spark: SparkSession, path: str, table: str, state_partitions: int | None = None, **options: object
+) -> DataFrame:
+    """The Parquet files that arrive under ``path``, with the declared schema of one of the input tables.
 
-def read_stream(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
-    """The Parquet files that arrive under ``path``, with the declared schema of one of the input tables."""
+    A job's first start fixes for good into how many parts its state is split: ``state_partitions``, or else as many as
+    the session's shuffles. Size that for all keys that the job will ever see.
+    """
+    if state_partitions is not None:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
     return spark.readStream.schema(INPUT_TABLES[table]).options(recursiveFileLookup=True, **options).parquet(path)
 
 
@@ -62,17 +69,6 @@ class AggregateJob(StreamJob):
         super().__init__(folder)
         self.table = KeyedTable(spark, f"{folder}/table", self.keys)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """The number of state partitions never adapts, so it is one per core unless the session has chosen one."""
-        spark = streams[0].sparkSession
-        if spark.conf.get(_SHUFFLE_PARTITIONS, None):
-            return super().start(*streams, every=every)
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         if batch in self.table.batches():
             # The state store only advances when the batch is computed, even if its rows are stored already.

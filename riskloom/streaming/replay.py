@@ -16,27 +16,43 @@ def replay(
     job: StreamJob,
     deliveries: int = 3,
     streams: Sequence[str] = ("true",),
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Feed all rows of a table through a job, unchanged, and return its result.
+    """Feed a job, unchanged, the rows of a table whose ids it hasn't been given yet, and return its result.
 
     The rows are dealt into several deliveries by a hash of their id, so they arrive thoroughly out of order. For
     each delivery the job is started from its checkpoint, catches up and stops, as under a scheduler. A replay that
-    was interrupted can be called again, and goes on with the deliveries that are left.
+    was interrupted can be called again, and first goes on with the deliveries that are left.
 
     Args:
         streams: For each input stream of the job, the SQL condition that its rows meet.
+        state_partitions: As for ``read_stream``.
     """
     rows = read_for_parsing(spark, data_dir, table)
-    waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
-    if not files.is_complete(spark, waiting):
-        dealt = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), {deliveries}) AS delivery")
-        dealt.write.mode("overwrite").partitionBy("delivery").parquet(waiting)
-    for delivery in range(deliveries):
-        due, delivered = f"{waiting}/delivery={delivery}", f"{inbox}/delivery_{delivery}"
-        if files.exists(spark, due):
-            files.move(spark, due, delivered)
-        elif not files.exists(spark, inbox):
-            # An empty first delivery still makes the job create its tables.
-            rows.limit(0).write.parquet(delivered)
-        job.start(*[read_stream(spark, inbox, table).where(condition) for condition in streams]).awaitTermination()
+    row_id, waiting, inbox = rows.columns[0], f"{job.folder}/waiting", f"{job.folder}/inbox"
+
+    def catch_up() -> None:
+        arrivals = read_stream(spark, inbox, table, state_partitions)
+        job.start(*[arrivals.where(condition) for condition in streams]).awaitTermination()
+
+    def deliver(lot: int) -> None:
+        for name in sorted(files.names_in(spark, f"{waiting}/{lot}")):
+            if name.startswith("delivery="):
+                files.move(spark, f"{waiting}/{lot}/{name}", f"{inbox}/{lot}_{name.removeprefix('delivery=')}")
+                catch_up()
+
+    if lots := len(files.complete_folders(spark, waiting)):
+        if files.exists(spark, inbox):
+            catch_up()
+        deliver(lots - 1)
+    if files.exists(spark, inbox):
+        given = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        rows = rows.join(given, row_id, "left_anti")
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {deliveries}) AS delivery")
+    dealt.write.mode("overwrite").partitionBy("delivery").parquet(f"{waiting}/{lots}")
+    deliver(lots)
+    if not files.exists(spark, inbox):
+        # An empty first delivery still makes the job create its tables.
+        rows.limit(0).write.parquet(f"{inbox}/nothing")
+        catch_up()
     return job.result()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.plans import streams_sql
+from riskloom.plans.streams import stream_category_windows, stream_company_scores
 from riskloom.sources.tables import read_table
 from riskloom.streaming.deliveries import ApiPages, CsvIngest
 from riskloom.streaming.incidents import CategoryWindows, CompanyEpisodes, CompanyScores, WatchlistAlerts
@@ -90,12 +91,19 @@ def test_aggregate_state_and_table_snapshots_work_together(spark, tmp_path, deli
     assert rows_of(job.result(), "category", "event_count") == [("financial", 2)] * 7 + [("leadership", 1)] * 7
 
 
-def test_state_is_sized_to_the_cluster_if_the_session_does_not_say(spark, configure, tmp_path, deliver):
-    setting = "spark.sql.shuffle.partitions"
-    configure({setting: None})
-    deliver(CategoryWindows(spark, str(tmp_path)), "incidents", [incident()])
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get(setting, None) is None
+def test_state_has_the_partitions_asked_for_and_the_session_is_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    tables = store(tmp_path, incidents=[incident()])
+    stream_category_windows(spark, tables, state_partitions=3, output_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_a_second_replay_takes_just_the_new_rows(spark, tmp_path):
+    for count in (0, 2, 5, 5):
+        tables = store(tmp_path / str(count), incidents=[incident()] * count)
+        scores = stream_company_scores(spark, tables, output_dir=f"{tmp_path}/kept")
+        assert rows_of(scores, "event_count") == [(count,)] * bool(count)
 
 
 def test_a_late_incident_joins_two_episodes(spark, tmp_path, deliver):

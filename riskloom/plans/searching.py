@@ -1,4 +1,4 @@
-"""Jobs that answer users' searches and watchlists. Pass ``None`` to leave a filter out."""
+"""Jobs that answer users' searches and watchlists. A filter that isn't given doesn't apply."""
 
 from datetime import date
 
@@ -16,10 +16,10 @@ def search_companies(
     spark: SparkSession,
     data_dir: str,
     *,
-    risk_level: str | None = "high",
-    country: str | None = "united states",
-    min_score: float | None = 72,
-    limit: int | None = 20,
+    risk_level: str | None = None,
+    country: str | None = None,
+    min_score: float | None = None,
+    limit: int | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Search the company profiles by level, country and minimum score, riskiest first."""
@@ -31,22 +31,20 @@ def search_events(
     spark: SparkSession,
     data_dir: str,
     *,
-    company: str | None = "ombrivane tessark freight",
-    category: str | None = "SUPPLY_CHAIN",
-    min_score: float | None = 36,
-    country: str | None = "united states",
-    start: date | None = date(2025, 4, 1),
-    end: date | None = date(2025, 6, 28),
+    company: str | None = None,
+    category: str | None = None,
+    min_score: float | None = None,
+    country: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Search the scored incidents by company, category, minimum score, country and time range."""
+    """Search the scored incidents by at least two of company, category, minimum score, country and time range."""
     scored = scored_incidents(spark, data_dir, as_of)
     return search.search_events(scored, company, category, min_score, country, start, end)
 
 
-def lookup_company(
-    spark: SparkSession, data_dir: str, *, name: str = "ombrivane tessark freight", as_of: date = AS_OF
-) -> DataFrame:
+def lookup_company(spark: SparkSession, data_dir: str, *, name: str, as_of: date = AS_OF) -> DataFrame:
     """Look up one company's profile, ignoring case. Only that company's incidents get past the scan."""
     own = search.where_equal(scored_incidents(spark, data_dir, as_of), {"company_name": name})
     return search.find_company(company_profiles(own), name)

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from riskloom.plans import examples
 from riskloom.plans.catalog import all_jobs
 from riskloom.schemas import INPUT_TABLES
 from tests.awkward import awkward_tables
@@ -23,7 +24,7 @@ def checks(request, spark, sample_dir, tmp_path_factory):
     }
 
     def check(name: str, tables: str) -> None:
-        result = JOBS[name](spark, folders[tables])
+        result = getattr(examples, name, JOBS[name])(spark, folders[tables])
         if statement := statement_for(JOBS[name]):
             assert_matches_sql(result, statement, folders[tables])
         else:

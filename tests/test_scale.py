@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from riskloom.operators import graph, skew
 from riskloom.operators.ranking import exact_percentiles, running_total
 from riskloom.operators.validation import accepted, validate
-from riskloom.plans import auditing, cleaning, collecting, scoring, searching, trends
+from riskloom.plans import auditing, cleaning, collecting, examples, scoring, searching, trends
 from riskloom.sources.tables import read_table
 from riskloom.storage.scratch import materialize
+from riskloom.storage.tables import KeyedTable
+from riskloom.streaming.deliveries import CsvIngest
+from tests.building import TODAY, frame, incident
 from tests.comparing import rows_of
 
 # What a large input would bring about: no side small enough to broadcast, and no partitions small enough to merge.
@@ -71,6 +74,25 @@ def test_the_partition_of_a_hub_is_split(spark, configure, monkeypatch, plan_of,
     assert "skew=true" in "".join(plans)
 
 
+def test_a_lookup_by_part_of_the_key_spreads_a_large_group(spark, configure, tmp_path):
+    configure(AS_IF_LARGE)
+    pages = KeyedTable(spark, str(tmp_path), ["pull_id", "page"])
+    pages.upsert(1, spark.range(9000).selectExpr("least(id % 9, 2) AS pull_id", "id AS page"))
+    found = pages.lookup(spark.range(1, 3).toDF("pull_id"))
+    assert found.count() == 8000 and largest_share(found) < 0.25
+
+
+def test_the_csv_stream_counts_a_large_company_before_it_joins(spark, configure, tmp_path, plan_of):
+    configure(AS_IF_LARGE)
+    job = CsvIngest(spark, str(tmp_path), TODAY)
+    copies = frame(spark, "incidents", [incident()]).selectExpr("*", "explode(sequence(1, 5000)) AS dedup_key")
+    job.store.copies.upsert(0, copies.withColumn("company_key", F.lit("alder")))
+    counts = job.facet_counts(materialize(spark.sql("SELECT 'alder' AS company_key"), "companies"))
+    plan = plan_of(counts, "simple")
+    assert plan.index("LeftSemi") < plan.index("partial_count")
+    assert rows_of(counts, "events") == [(5000,)] * 3
+
+
 def test_only_tables_counted_as_small_are_broadcast(spark, configure, plan_of):
     configure(AS_IF_LARGE)
     for size, is_broadcast in ((10, True), (11, False)):
@@ -141,7 +163,7 @@ def test_choosing_names_does_not_read_descriptions(spark, sample_dir, plan_of):
 
 
 def test_time_bounds_reach_the_scan(spark, sample_dir, plan_of):
-    [pushed] = re.findall("PushedFilters: (.*)", plan_of(searching.search_events(spark, sample_dir)))
+    [pushed] = re.findall("PushedFilters: (.*)", plan_of(examples.search_events(spark, sample_dir)))
     assert "GreaterThanOrEqual(published_at" in pushed
     assert "LessThanOrEqual(published_at" in pushed
 

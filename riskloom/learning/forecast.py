@@ -51,7 +51,7 @@ def predict_severe_incident(
         .where("past_events > 0")
     )
     histories = materialize(histories, "histories").select("*", feature_vector(_FEATURES))
-    learner = LogisticRegression(regParam=0.02, maxIter=15)
+    learner = LogisticRegression(regParam=0.02, tol=1e-6)
     forecast = with_probability(learner, histories.where("horizons_back > 0"), histories.where("horizons_back = 0"))
     forecast = forecast.selectExpr("company_name", "past_events", "label = 1 AS actual", "probability")
     record_quality(area_under_roc(forecast), report_dir, "severe_incident_model")

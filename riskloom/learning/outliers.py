@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import compute_once
-from riskloom.functions.text import words, words_among
+from riskloom.functions.text import words
 from riskloom.functions.times import seconds_between
-from riskloom.learning.training import commonest_words
 from riskloom.operators.skew import salted_join
 from riskloom.session import run_together
 from riskloom.storage.scratch import materialize
 
 # How many standard deviations make each trait unusual. Severity has only five steps, and delays have long tails.
 TRAITS = {"severity": 2.75, "confidence": 3.5, "wording": 3.5, "timing": 4.0}
-ORDINARY_WORDS = 500
 # Every baseline starts with this many average reports, so that a few alike don't make the next one look wild.
 PRIOR_REPORTS = 10
 _GROUPS = ("source", "company_key")
@@ -25,7 +23,7 @@ _MIN_VARIANCE = 1e-6
 def unusual_reports(events: DataFrame, strictness: float = 1.0) -> DataFrame:
     """The reports with a trait far from what is expected when their source reports on their company.
 
-    The traits are severity, confidence, wording (the share of words outside the commonest) and timing (the logarithm
+    The traits are severity, confidence, wording (the mean surprisal of all of its words) and timing (the logarithm
     of the delay in hours). The other reports of the source, and those of the company, each shift the overall mean
     and scale the overall spread. ``<trait>_deviation`` is the distance from that expectation in standard deviations.
     ``unusual_in`` lists the traits that reach ``strictness`` times their limit, and ``unusualness`` is the largest
@@ -66,8 +64,12 @@ def _measure(events: DataFrame) -> DataFrame:
         words("description").alias("words"),
     )
     reports = materialize(reports, "reports")
-    ordinary = words_among("words", commonest_words(reports, ORDINARY_WORDS, min_count=5))
-    return reports.withColumn("wording", 1 - F.try_divide(F.size(ordinary), F.size("words"))).drop("words")
+    mentions = reports.selectExpr("report_id", "explode(words) AS word")
+    counts = materialize(mentions.groupBy("word").agg(F.expr("count(*) AS uses")), "word-counts")
+    all_uses = counts.selectExpr("sum(uses)").first()[0] or 1
+    counted = salted_join(mentions, counts, "word", size="uses", spread_by="report_id")
+    wordings = counted.groupBy("report_id").agg(F.expr(f"round(avg(ln({all_uses} / uses)), 9) AS wording"))
+    return reports.drop("words").join(wordings, "report_id", "left")
 
 
 def _habits(reports: DataFrame, group: str) -> DataFrame:

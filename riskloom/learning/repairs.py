@@ -2,69 +2,52 @@
 
 Both models learn from the accepted reports received before a cutoff. They are then applied to the accepted reports
 from the cutoff on (``kind`` is ``holdout``), which shows how good they are, and to the rejects (``repair``). Both are
-fitted in one pass, over a vocabulary of fixed size.
+naive Bayes, fitted in one pass and held as a table with a row for every term, so no word or name is too rare to count.
 """
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import words
 from riskloom.functions.times import utc_instant
-from riskloom.learning.training import accuracy, commonest_words, record_quality, with_word_features
+from riskloom.learning.training import accuracy, record_quality
 from riskloom.operators.skew import salted_join
 from riskloom.storage.scratch import materialize
 
-CATEGORY_WORDS = 2000
-SEVERITY_WORDS = 500
-# A company's own tendency counts as much as the general model once it has this many reports.
-COMPANY_PRIOR_REPORTS = 10
+# A term is taken to have been seen this often in ordinary reports already, so that a rare one weighs little.
+PRIOR_REPORTS = 20
 
 
 def predict_category(validated: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
-    """The most likely category of each described report, and its ``probability``, by naive Bayes on its words."""
+    """The most likely category of each described report, and its ``probability``, judged by its words."""
     terms = F.when(F.isnotnull("description"), words("description"))
-    examples = _examples(validated, "category", "unknown_category", terms, cutoff).where("words IS NOT NULL")
-    training, targets = examples.where("kind = 'training'"), examples.where("kind != 'training'")
-    if known := training.selectExpr("sort_array(collect_set(actual))").first()[0]:
-        featured = with_word_features(examples, commonest_words(training, CATEGORY_WORDS))
-        label = F.array_position(F.lit(known), F.col("actual")) - 1
-        model = NaiveBayes(smoothing=5.0).fit(featured.where("kind = 'training'").withColumn("label", label))
-        targets = model.transform(featured.where("kind != 'training'")).withColumns(
-            {
-                "predicted": F.lit(known)[F.col("prediction").cast("int")],
-                "probability": F.array_max(vector_to_array(F.col("probability"))),
-            }
+    examples = _examples(validated, "category", "unknown_category", terms, cutoff).where("terms IS NOT NULL")
+    if sizes := _class_sizes(examples):
+        best = F.array_position("chances", F.array_max("chances")).cast("int")
+        targets = _with_chances(examples, sizes).withColumns(
+            {"predicted": F.element_at(F.lit(list(sizes)), best), "probability": F.array_max("chances")}
         )
     else:
-        targets = targets.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
+        targets = examples.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
     predictions = materialize(targets.select("report_id", "kind", "actual", "predicted", "probability"), "categories")
     record_quality(accuracy(predictions), report_dir, "category_model")
     return predictions
 
 
 def predict_severity(validated: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
-    """The expected severity of each report.
-
-    A ridge regression reads the description's words, the category and the source. Companies are too many to be
-    features, so each company's mean training error is added afterwards, by a join.
-    """
-    traits = F.expr("array('category=' || category, 'source=' || coalesce(source, ''))")
+    """The expected severity of each report, judged by its words and by its category, source and company."""
+    traits = F.expr("array('category=' || category, 'source=' || coalesce(source, ''), 'company=' || company_key)")
     examples = _examples(validated, "severity", "invalid_severity", F.concat(words("description"), traits), cutoff)
-    training = examples.where("kind = 'training'")
-    median = training.selectExpr("median(actual)").first()[0]
-    if median is None:
-        targets = examples.selectExpr("*", "double(NULL) AS predicted")
+    if sizes := _class_sizes(examples):
+        expected = sum(severity * F.col("chances")[index] for index, severity in enumerate(sizes))
+        targets = _with_chances(examples, sizes).withColumn("predicted", F.round(expected, 6))
     else:
-        featured = with_word_features(examples, commonest_words(training, SEVERITY_WORDS))
-        learner = LinearRegression(labelCol="actual", solver="normal", regParam=0.05)
-        estimates = learner.fit(featured.where("kind = 'training'")).transform(featured).drop("words", "features")
-        targets = _with_company_tendency(materialize(estimates, "estimates"))
-    predictions = targets.select("report_id", "kind", "actual", "predicted")
+        targets = examples.selectExpr("*", "double(NULL) AS predicted")
+    predictions = materialize(targets.select("report_id", "kind", "actual", "predicted"), "severities")
+    median = examples.where("kind = 'training'").selectExpr("median(actual)").first()[0]
     errors = predictions.where("kind = 'holdout'").select(
         F.expr("count(*) AS holdout_rows"),
         F.expr("avg(abs(actual - predicted)) AS mean_absolute_error"),
@@ -74,25 +57,41 @@ def predict_severity(validated: DataFrame, cutoff: date, report_dir: str) -> Dat
     return predictions
 
 
-def _with_company_tendency(estimates: DataFrame) -> DataFrame:
-    total_error = "sum(IF(kind = 'training', actual - prediction, 0))"
-    tendencies = estimates.groupBy("company_key").agg(
-        F.expr(f"{total_error} / (count_if(kind = 'training') + {COMPANY_PRIOR_REPORTS}) AS tendency"),
-        F.expr("count_if(kind != 'training') AS targets"),
+def _class_sizes(examples: DataFrame) -> dict:
+    """The number of training reports with each of the few valid values, in the order of those."""
+    return dict(sorted(examples.where("kind = 'training'").groupBy("actual").count().collect()))
+
+
+def _with_chances(examples: DataFrame, sizes: dict) -> DataFrame:
+    """The reports to predict, each with the ``chances`` of the classes."""
+    shares = {value: size / sum(sizes.values()) for value, size in sizes.items()}
+    # Every report has the empty term, which says nothing but keeps those without any other.
+    mentions = examples.selectExpr("report_id", "kind", "actual", "explode(array_union(terms, array(''))) AS term")
+    trains = F.col("kind") == "training"
+    lifts = [
+        (F.count_if(trains & (F.col("actual") == value)) / share + PRIOR_REPORTS) / (F.count_if(trains) + PRIOR_REPORTS)
+        for value, share in shares.items()
+    ]
+    # As decimals, the evidence adds up to the same in any order.
+    evidence = F.array([F.log(lift).cast("decimal(8, 6)") for lift in lifts]).alias("evidence")
+    model = materialize(mentions.groupBy("term").agg(evidence, F.count_if(~trains).alias("targets")), "evidence")
+    scores = [F.sum(F.col("evidence")[index]) + math.log(share) for index, share in enumerate(shares.values())]
+    return (
+        salted_join(mentions.where(~trains), model, "term", size="targets", spread_by="report_id")
+        .groupBy("report_id", "kind", "actual")
+        .agg(F.array(scores).alias("scores"))
+        .selectExpr("*", "transform(scores, own -> 1 / aggregate(scores, 0D, (sum, s) -> sum + exp(s - own))) chances")
     )
-    targets = estimates.where("kind != 'training'")
-    joined = salted_join(targets, materialize(tendencies, "tendencies"), "company_key", "targets", "report_id")
-    return joined.selectExpr("*", "round(least(greatest(prediction + tendency, 1), 5), 6) AS predicted")
 
 
 def _examples(validated: DataFrame, field: str, reason_code: str, terms: Column, cutoff: date) -> DataFrame:
-    """The stored rows to learn from or to predict, with the field as ``actual`` and the terms as ``words``."""
+    """The stored rows to learn from or to predict, with the field as ``actual``."""
     kind = (
         F.when(F.isnotnull("reason_code"), "repair")
         .when(F.col("received_at") < utc_instant(cutoff), "training")
         .otherwise("holdout")
     )
     examples = validated.where(f"reason_code IS NULL OR reason_code = '{reason_code}'").select(
-        "report_id", "company_key", kind.alias("kind"), F.col(field).alias("actual"), terms.alias("words")
+        "report_id", kind.alias("kind"), F.col(field).alias("actual"), terms.alias("terms")
     )
     return materialize(examples, "examples")

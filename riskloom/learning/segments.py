@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.fields import CATEGORIES
+from riskloom.learning.training import MAX_ITERATIONS, record_convergence
 from riskloom.storage.scratch import materialize, write_table
 
 Centres = dict[int, list[float]]
@@ -13,7 +14,7 @@ Centres = dict[int, list[float]]
 SETTLED = 1e-3
 
 
-def segment_companies(incidents: DataFrame, report_dir: str, min_events: int = 5, max_passes: int = 50) -> DataFrame:
+def segment_companies(incidents: DataFrame, report_dir: str, min_events: int = 5) -> DataFrame:
     """Give each company with enough incidents a ``segment``, and its squared ``distance`` from that segment's centre.
 
     This is k-means started from the six pure mixes, so segments are numbered like ``CATEGORIES`` and mean the same
@@ -25,13 +26,15 @@ def segment_companies(incidents: DataFrame, report_dir: str, min_events: int = 5
     mixes = materialize(mixes.where(f"event_count >= {min_events}"), "mixes")
 
     centres = {segment: [float(name == own) for name in CATEGORIES] for segment, own in enumerate(CATEGORIES)}
-    for _ in range(max_passes):
+    for passes in range(1, MAX_ITERATIONS + 1):
         assigned = _with_nearest(mixes, centres)
         summary = assigned.groupBy("segment").agg(
             F.expr("count(*) AS companies"), *[F.expr(f"round(avg({name}), 12) AS {name}") for name in CATEGORIES]
         )
         before, centres = centres, centres | {segment: mix for segment, _, *mix in summary.collect()}
-        if all(math.dist(before[segment], centres[segment]) < SETTLED for segment in centres):
+        settled = all(math.dist(before[segment], centres[segment]) < SETTLED for segment in centres)
+        if settled or passes == MAX_ITERATIONS:
+            record_convergence("Segmentation", passes, settled)
             break
 
     write_table(summary, f"{report_dir}/segment_centres")

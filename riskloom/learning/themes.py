@@ -6,9 +6,10 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import words, words_among
-from riskloom.learning.training import in_fixed_order, top_words, with_word_features
+from riskloom.functions.text import words
+from riskloom.learning.training import fit_to_tolerance, in_fixed_order, with_hashed
 from riskloom.operators.ranking import first_per_group
+from riskloom.operators.skew import broadcast_if_small, salted_join
 from riskloom.storage.scratch import materialize
 
 NO_THEME = -1
@@ -17,32 +18,27 @@ SAME_THEME = 0.65
 
 
 def discover_themes(
-    incidents: DataFrame, clusters: int = 96, vocabulary_size: int = 2000, min_incidents: int = 10
+    incidents: DataFrame, clusters: int = 96, dimensions: int = 1 << 12, min_incidents: int = 1
 ) -> DataFrame:
     """One row per theme: its main category, typical words, size, mean severity and the companies most affected.
 
-    Descriptions are reduced to their topical words and clustered by k-means. More clusters are made than there are
-    likely to be themes, and those that turn out alike are merged, so the number of themes needn't be known.
-    Incidents without a topical word, or whose theme recurs fewer than ``min_incidents`` times, are counted under
-    theme -1, so the themes' incidents add up to the table's.
+    Descriptions are reduced to their topical words, all of which are hashed into so many ``dimensions``, and clustered
+    by k-means. More clusters are made than there are likely to be themes, and those that turn out alike are merged, so
+    the number of themes needn't be known. Incidents without a topical word, or whose theme recurs fewer than
+    ``min_incidents`` times, are counted under theme -1, so the themes' incidents add up to the table's.
     """
     distinct_words = F.array_distinct(words("description")).alias("words")
-    texts = materialize(incidents.select("company_name", "category", "severity", distinct_words), "texts")
-    vocabulary = topical_words(texts, vocabulary_size)
-    texts = texts.withColumn("words", F.sort_array(words_among("words", vocabulary)))
-    wordings = materialize(texts.groupBy("words").count(), "wordings").where("size(words) > 0")
-
-    def with_direction(rows: DataFrame) -> DataFrame:
-        return Normalizer(inputCol="features", outputCol="direction").transform(with_word_features(rows, vocabulary))
+    texts = incidents.select("incident_no", "company_name", "category", "severity", distinct_words)
+    texts = materialize(_with_topical_words(materialize(texts, "texts")), "topics")
+    hashed = with_hashed(texts, "words", "features", dimensions)
+    pointed = Normalizer(inputCol="features", outputCol="direction").transform(hashed)
+    wordings = materialize(pointed.where("size(words) > 0").groupBy("direction").count(), "wordings")
 
     assigned, theme = texts, "0"
-    if (distinct := wordings.count()) > 1:
-        learner = KMeans(k=clusters, featuresCol="direction", weightCol="count", maxIter=8, tol=1e-2, seed=1)
-        if distinct <= 2 * clusters:
-            # KMeans fails if its start draws fewer than k points, so each of a few wordings is its own cluster.
-            learner.setK(distinct).setInitMode("random")
-        model = learner.fit(with_direction(in_fixed_order(wordings, "words")))
-        assigned = model.transform(with_direction(texts))
+    if (k := min(clusters, wordings.count())) > 1:
+        learner = KMeans(k=k, featuresCol="direction", weightCol="count", initMode="random", tol=1e-2, seed=1)
+        model = fit_to_tolerance(learner, in_fixed_order(wordings, "direction"))
+        assigned = model.transform(pointed)
         theme = f"array({', '.join(map(str, _merge_alike(np.array(model.clusterCenters()))))})[prediction]"
     themed = assigned.selectExpr(*texts.columns, f"IF(size(words) > 0, {theme}, {NO_THEME}) AS theme")
     themed = materialize(themed, "themed")
@@ -52,24 +48,30 @@ def discover_themes(
     return _describe(themed.withColumns(recurring))
 
 
-def topical_words(texts: DataFrame, most: int, min_bits: float = 0.7, min_evidence: float = 35) -> list[str]:
-    """The commonest words that tell something about the category, unlike boilerplate, places and names.
+def _with_topical_words(texts: DataFrame, min_bits: float = 0.7, min_evidence: float = 35) -> DataFrame:
+    """Keep in ``words`` all that tell something about the category, unlike boilerplate, places and names.
 
     A word is topical if its texts are spread over the categories at least ``min_bits`` differently from all texts.
     Over its texts that must add up to ``min_evidence`` bits, which a rare word doesn't reach by chance.
     """
     overall = texts.groupBy("category").count().selectExpr("category", "count / sum(count) OVER () AS usual_share")
     divergence = "sum(count * log2(count / usual_share)) / sum(count) - log2(sum(count))"
-    topical = (
-        texts.selectExpr("category", "explode(words) AS word")
-        .groupBy("word", "category")
+    mentions = texts.selectExpr("incident_no", "category", "explode(words) AS word")
+    judged = (
+        mentions.groupBy("word", "category")
         .count()
-        .join(overall, "category")
+        .join(broadcast_if_small(overall), "category")
         .groupBy("word")
         .agg(F.expr("sum(count) AS texts"), F.expr(f"{divergence} AS bits"))
-        .where(f"bits >= {min_bits} AND bits * texts >= {min_evidence}")
     )
-    return top_words(topical.withColumnRenamed("texts", "count"), most)
+    # As a plain filter, this would be moved below the join, and common words would lose their salt.
+    topical = f"collect_list(word) FILTER (WHERE bits >= {min_bits} AND bits * texts >= {min_evidence})"
+    kept = (
+        salted_join(mentions, materialize(judged, "topicality"), "word", size="texts", spread_by="incident_no")
+        .groupBy("incident_no")
+        .agg(F.expr(f"sort_array({topical}) AS words"))
+    )
+    return texts.drop("words").join(kept, "incident_no", "left").withColumn("words", F.expr("nvl(words, array())"))
 
 
 def _merge_alike(centres: np.ndarray) -> np.ndarray:

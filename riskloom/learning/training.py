@@ -3,8 +3,10 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import ProbabilisticClassifier
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +15,43 @@ from riskloom.storage.scratch import write_table
 
 logger = logging.getLogger(__name__)
 
+# Only a guard against a fit that never settles.
+MAX_ITERATIONS = 1000
+MIN_PARTITIONS = 2
+ROWS_PER_PARTITION = 250_000
+
 
 def feature_vector(features: Sequence[str]) -> Column:
     """Numeric SQL expressions as the ``features`` column of a Spark ML model."""
     return array_to_vector(F.expr(f"array({', '.join(f'double({sql})' for sql in features)})")).alias("features")
 
 
-def commonest_words(rows: DataFrame, most: int, min_count: int = 1) -> list[str]:
-    """The most frequent elements of the array column ``words``."""
-    counts = rows.selectExpr("explode(words) AS word").groupBy("word").count()
-    return top_words(counts.where(f"count >= {min_count}"), most)
+def with_hashed(rows: DataFrame, terms: str, name: str, dimensions: int) -> DataFrame:
+    """Add the vector ``name``, with a one at the hash of each element of the array ``terms``. No term is left out."""
+    return HashingTF(inputCol=terms, outputCol=name, numFeatures=dimensions, binary=True).transform(rows)
 
 
-def top_words(counts: DataFrame, most: int) -> list[str]:
-    """At most so many values of ``word``, those with the highest ``count``: a vocabulary of bounded size."""
-    return counts.orderBy(F.desc("count"), "word").limit(most).selectExpr("sort_array(collect_list(word))").first()[0]
+def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
+    """Stored rows laid out by their key and number alone, so that a seeded learner gives the same on any cluster."""
+    return rows.repartition(MIN_PARTITIONS + rows.count() // ROWS_PER_PARTITION, *key).sortWithinPartitions(*key)
 
 
-def with_word_features(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``features``, which says for each entry of the vocabulary whether the row's ``words`` hold it."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features", binary=True).transform(rows)
+def record_convergence(model: str, iterations: int, settled: bool) -> None:
+    """Log how an iterative fit ended, as a warning if it was stopped before it had settled."""
+    if settled:
+        logger.info("%s settled after %d iterations", model, iterations)
+    else:
+        logger.warning("%s had not settled when it was stopped after %d iterations", model, iterations)
 
 
-def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
-    """The rows laid out by their key alone, so that a seeded learner doesn't depend on how its input was stored."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key).sortWithinPartitions(*key)
+def fit_to_tolerance(learner: Estimator, training: DataFrame) -> Model:
+    """Fit a model. An iterative learner runs until it meets its tolerance, and whether it did is recorded."""
+    if not learner.hasParam("maxIter"):
+        return learner.fit(training)
+    model = learner.fit(training, {learner.getParam("maxIter"): MAX_ITERATIONS})
+    iterations = model.summary.numIter if isinstance(learner, KMeans) else model.summary.totalIterations
+    record_convergence(type(learner).__name__, iterations, iterations < MAX_ITERATIONS)
+    return model
 
 
 def with_probability(learner: ProbabilisticClassifier, training: DataFrame, rows: DataFrame) -> DataFrame:
@@ -48,7 +62,7 @@ def with_probability(learner: ProbabilisticClassifier, training: DataFrame, rows
     examples, ones = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if ones in (0, examples):
         return rows.withColumn("probability", F.lit((ones + 1) / (examples + 2)))
-    judged = learner.fit(training).transform(rows)
+    judged = fit_to_tolerance(learner, training).transform(rows)
     return judged.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability"))
 
 

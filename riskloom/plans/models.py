@@ -46,9 +46,11 @@ def company_segments(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return segment_companies(read_table(spark, data_dir, "incidents"), output_folder(spark, output_dir))
 
 
-def incident_themes(spark: SparkSession, data_dir: str, *, clusters: int = 96) -> DataFrame:
+def incident_themes(
+    spark: SparkSession, data_dir: str, *, clusters: int = 96, dimensions: int = 1 << 12, min_incidents: int = 1
+) -> DataFrame:
     """Discover recurring themes in the descriptions, with their typical words and the companies affected."""
-    return discover_themes(read_for_parsing(spark, data_dir, "incidents"), clusters)
+    return discover_themes(read_for_parsing(spark, data_dir, "incidents"), clusters, dimensions, min_incidents)
 
 
 def unusual_reports(spark: SparkSession, data_dir: str, *, strictness: float = 1.0) -> DataFrame:

@@ -26,6 +26,11 @@ def after_cutoff(rows, time: str, column: str, value):
     return rows.withColumn(column, F.when(F.col(time) >= utc_instant(TRAINING_CUTOFF), value).otherwise(F.col(column)))
 
 
+def spelt(number: int, words: int) -> str:
+    """One of so many made-up words."""
+    return "w" + "".join(chr(ord("a") + int(digit)) for digit in str(number % words))
+
+
 def test_categories_are_learnt_from_the_earlier_reports_only(spark, sample_dir, tmp_path):
     reports = validated_reports(spark, sample_dir)
     predictions = repairs.predict_category(reports, TRAINING_CUTOFF, str(tmp_path))
@@ -67,6 +72,21 @@ def test_repairs_with_next_to_no_training(spark, tmp_path, training, category, s
     assert rows_of(repairs.predict_severity(reports, TRAINING_CUTOFF, str(tmp_path)), "predicted") == [(severity,)]
 
 
+def test_a_rare_word_and_a_rare_source_are_learnt_among_thousands_of_commoner_words(spark, tmp_path, caplog):
+    texts = [" ".join(spelt(40 * number + step, 2500) for step in range(40)) for number in range(500)]
+    early = [report(description=text, category=name, severity="2") for text in texts for name in ("cyber", "fraud")]
+    early += [report(description="zebra", category="fraud", severity="5")] * 8
+    early += [report(description="quiet", source="Rare Post", severity="5")] * 10
+    early += [report(description="quiet", severity="2")] * 100
+    late = [report(description="zebra"), report(description=None, source="Rare Post"), report(description="unseen")]
+    reports = validate(frame(spark, "raw_reports", [row | {"received_at": days_ago(90)} for row in early] + late))
+    zebra, unseen = rows_of(repairs.predict_category(reports, TRAINING_CUTOFF, str(tmp_path)))
+    assert (zebra[3], unseen[3]) == ("fraud_reputation", "cybersecurity")
+    zebra, rare_post, unseen = rows_of(repairs.predict_severity(reports, TRAINING_CUTOFF, str(tmp_path)))
+    assert min(zebra[3], rare_post[3]) > unseen[3] + 0.4
+    assert "not settled" not in caplog.text
+
+
 def test_the_forecast_ranks_well_and_cannot_see_the_future(spark, sample_dir, tmp_path):
     incidents = read_table(spark, sample_dir, "incidents")
     rows = rows_of(forecast.predict_severe_incident(incidents, TRAINING_CUTOFF, str(tmp_path)))
@@ -125,7 +145,7 @@ def test_planted_themes_are_recovered_without_their_boilerplate(spark):
         for number in range(40)
     ]
     strays = [incident(description=None), incident(description=" ".join(planted), category="cybersecurity")]
-    themes = discover_themes(frame(spark, "incidents", rows + strays)).collect()
+    themes = discover_themes(frame(spark, "incidents", rows + strays), min_incidents=10).collect()
     found = {frozenset(row.typical_words): (row.category, row.incident_count, row.company_count) for row in themes}
     assert found == {
         frozenset(): ("cybersecurity", 2, 1),
@@ -134,6 +154,21 @@ def test_planted_themes_are_recovered_without_their_boilerplate(spark):
     assert all(row.top_companies[0] == "Firm 0" for row in themes if row.theme != NO_THEME)
 
 
+def test_planted_themes_are_recovered_from_many_more_wordings_than_clusters(spark):
+    chance = random.Random(3)
+    vocabularies = [[spelt(20 * theme + n, 1000) for n in range(14)] for theme in range(12)]
+    rows = [
+        incident(category=CATEGORIES[theme % 6], description=" ".join([*own[:5], *chance.sample(own[5:], 2)]))
+        for theme, own in enumerate(vocabularies)
+        for _ in range(150)
+    ]
+    assert len({frozenset(row["description"].split()) for row in rows}) > 400
+    themes = discover_themes(frame(spark, "incidents", rows)).collect()
+    assert {frozenset(row.typical_words[:5]): row.incident_count for row in themes} == {
+        frozenset(own[:5]): 150 for own in vocabularies
+    }
+
+
 def test_planted_outliers_are_flagged_and_habits_are_not(spark):
     chance = random.Random(8)
 

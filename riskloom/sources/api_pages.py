@@ -2,7 +2,8 @@
 
 A pull is one walk through the pages: it starts at page 1 and goes on while ``has_more`` is true and the next page
 could be read. Nothing here actually walks. The page at which a pull stops is found by aggregation, so a pull of
-any length is spread over the cluster, and response bodies are never grouped or sorted.
+any length is spread over the cluster, and response bodies are never grouped. They are shuffled once at most, to meet
+the ids of the chosen responses when those are too many to broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -110,7 +111,7 @@ class Pulls:
 
     def __init__(self, responses: DataFrame, report_dir: str | None = None, max_attempts: int = MAX_ATTEMPTS) -> None:
         report_dir = report_dir or scratch_folder(responses.sparkSession, "pulls")
-        self.responses = responses
+        self.candidates = responses.where(f"http_status = 200 AND attempt <= {max_attempts}")
         self.pages = materialize(choose_responses(inspect_responses(responses), max_attempts), "pages")
         self.stops = write_report(
             find_stops(self.pages), f"{report_dir}/pull_outcomes", "pulls ended early", "outcome != 'complete'"
@@ -124,7 +125,7 @@ class Pulls:
     def records(self) -> DataFrame:
         """The records of every page that was read. A pull that ended early keeps the pages before the failure."""
         chosen = pages_on_walk(self.pages, self.stops).select("response_id")
-        return page_records(self.responses.join(chosen, "response_id", "left_semi"))
+        return page_records(self.candidates.join(chosen, "response_id", "left_semi"))
 
     def audit(self) -> DataFrame:
         """One row per pull: its outcome, what it read, what its first page promised, and how many requests failed."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.schemas import FIELDS
 from riskloom.sources.api_pages import Pulls
 from riskloom.sources.csv_files import csv_records
-from riskloom.sources.folders import read_csv_deliveries, read_snapshot_files
+from riskloom.sources.folders import read_csv_deliveries, read_snapshot_files, scan_csv, scan_json_lines
 from riskloom.sources.live_feed import FeedClient, fetch_feeds
 from riskloom.sources.snapshots import report_unreadable, snapshot_records
 from riskloom.storage import files
@@ -61,15 +61,20 @@ def collect_from_sources(
     csv: str | None = None,
     client: FeedClient | None = None,
     strict: bool = False,
+    bulk_csv: str | None = None,
+    json_lines: str | None = None,
 ) -> DataFrame:
     """Fetch the live API, read the files, and store everything as ``raw_records`` in the form of ``merge_feeds``.
 
     The snapshots stand in for the API if it has no URL or is unreachable. With ``strict``, an API that can't be read
     to its end is an error instead. If the table is already there, it is returned as it is: a restarted run must see
     the records it began with, and a live feed moves on.
+
+    Each of the ``csv`` files is read whole, by its own header. ``bulk_csv`` and ``json_lines`` files are split over
+    tasks, and come after the others; their ``page`` is the offset of a split, within which ``record_no`` rises.
     """
-    if not (api_url or snapshots or csv):
-        raise ValueError("give at least one of an API URL, snapshots and CSV files")
+    if not (api_url or snapshots or csv or bulk_csv or json_lines):
+        raise ValueError("give at least one of an API URL, snapshots, CSV files and JSON Lines files")
     path = f"{landing_dir}/raw_records"
     if files.is_complete(spark, path):
         return spark.read.parquet(path)
@@ -78,7 +83,8 @@ def collect_from_sources(
     from_api = None
     if api_url:
         feed = spark.range(1).select(F.lit(api_url).alias("pull_id"), F.lit(api_url).alias("base_url"))
-        pulls = Pulls(fetch_feeds(feed, f"{landing_dir}/api_responses", client), landing_dir)
+        client = client or FeedClient()
+        pulls = Pulls(fetch_feeds(feed, f"{landing_dir}/api_responses", client), landing_dir, client.attempts)
         if strict:
             pulls.require_complete()
         if pulls.stops.where("outcome = 'unreachable'").isEmpty():
@@ -87,4 +93,15 @@ def collect_from_sources(
         saved = read_snapshot_files(spark, snapshots) if snapshots else no_files
         report_unreadable(saved, landing_dir)
         from_api = snapshot_records(saved)
-    return write_table(merge_feeds(from_api, csv_records(read_csv_deliveries(spark, csv) if csv else no_files)), path)
+    records = merge_feeds(from_api, csv_records(read_csv_deliveries(spark, csv) if csv else no_files))
+    if bulk_csv:
+        records = records.unionByName(_as_feed(scan_csv(spark, bulk_csv), "csv_bulk"))
+    if json_lines:
+        records = records.unionByName(_as_feed(scan_json_lines(spark, json_lines), "json_lines"))
+    return write_table(records, path)
+
+
+def _as_feed(scanned: DataFrame, feed: str) -> DataFrame:
+    position = "report_id.file AS delivery_id", "report_id.block AS page", "report_id.line AS record_no"
+    malformed = "malformed" if "malformed" in scanned.columns else "false AS malformed"
+    return scanned.selectExpr(f"'{feed}' AS feed", *position, malformed, *FIELDS)

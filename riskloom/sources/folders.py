@@ -1,12 +1,18 @@
 """Read feeds straight from files. Files count as seen in the order of their paths."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import compute_once
 from riskloom.schemas import FIELDS
-from riskloom.sources.json_records import decode_record, is_json_object, keep_number_spelling
+from riskloom.sources.json_records import decode_record, is_json_object, keep_spelling
+
+logger = logging.getLogger(__name__)
 
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 # Ids rise within a split and splits are ordered by offset, so this sorts like the lines of the files.
 _LINE_POSITION = (
     "struct(_metadata.file_path AS file, _metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
@@ -23,12 +29,17 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     return _whole_files(spark, path, "pull_id")
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Raw reports from bulk CSV files that share one header, with a ``report_id`` in file order.
+def scan_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """Raw reports from bulk CSV files of any size that share one header, with a ``report_id`` in file order.
 
-    Files may be of any size. Without ``multi_line``, no value may hold a line break, and in return a file is split
-    over many tasks. A file with another header than the rest fails the read instead of being bound wrongly.
+    Files are split over many tasks unless some value holds a line break, which makes a task read each file from its
+    start. A quick pass over the lines finds that out; give ``multi_line`` to skip the pass. A file with another header
+    than the rest fails the read instead of being bound wrongly.
     """
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+        if multi_line:
+            logger.warning("values in %s hold line breaks, so its files can't be split", path)
     table = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line).csv(path)
     columns = [name if name in table.columns else f"string(NULL) AS {name}" for name in FIELDS]
     return table.selectExpr(f"{_LINE_POSITION} AS report_id", *columns)
@@ -40,7 +51,7 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     A line that isn't one complete object is marked ``malformed``; blank lines are skipped.
     """
     lines = spark.read.text(path).selectExpr(f"{_LINE_POSITION} AS report_id", r"btrim(value, ' \t') AS line")
-    element = F.when(is_json_object("line"), keep_number_spelling("line"))
+    element = F.when(is_json_object("line"), keep_spelling("line"))
     return (
         lines.where("line != ''")
         .select("report_id", element.alias("element"))

@@ -1,6 +1,8 @@
 """Decode JSON documents that hold a ``results`` array of reports, inside the JVM."""
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,15 @@ from riskloom.functions.columns import ColumnOrName, as_column
 from riskloom.schemas import FIELDS, RAW_FIELDS_DDL
 
 _STRICT = {"allowSingleQuotes": "false"}
-_NUMBER_IN_FIELD = rf'("(?:{"|".join(FIELDS)})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)'
+_FIELD_NAME = rf'"(?:{"|".join(FIELDS)})"\s*+:\s*+'
+_NUMBER_IN_FIELD = rf"({_FIELD_NAME})(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 _TEXT_ELEMENT_WITH_BRACE = r'([\[,]\s*+")(?=\{|\\u007[bB])'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# An array or object. Patterns can't recurse, so one nested deeper than this is left to Spark, which respells it.
+_MAX_DEPTH = 16
+_NESTED = reduce(lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(_MAX_DEPTH), "(?!)")
+# What follows a text while it is checked. No text can foresee it, and so none can fake its own end.
+_END_MARK = f"end{uuid.uuid4().hex}"
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -19,8 +28,15 @@ def is_json_object(text: ColumnOrName) -> Column:
     ``from_json`` stops after the first value and would overlook what follows it, so the text is parsed as the
     first of two array elements.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>", _STRICT)
-    return F.to_json(pair).eqNullSafe("[{},{}]")
+    mark = f'{{"{_END_MARK}":1}}'
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<struct<{_END_MARK}: int>>", _STRICT)
+    return F.to_json(pair).eqNullSafe(f"[{{}},{mark}]")
+
+
+def is_json_value(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one complete JSON value of any kind."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STRICT)
+    return F.array_position(pair, _END_MARK).eqNullSafe(2)
 
 
 def decode(document: ColumnOrName, schema: str) -> Column:
@@ -34,10 +50,10 @@ def decode_results(document: ColumnOrName) -> Column:
     Elements are decoded one by one, so one that isn't an object spoils nothing but itself.
     """
     # A text element that begins with a brace gets a space in front, or it would pass for an object once decoded.
-    text = as_column(document)
+    text, spelt = as_column(document), keep_spelling(document)
     suspect = text.contains('"{') | text.contains('"\\u007')
-    marked = F.when(suspect, F.regexp_replace(text, _TEXT_ELEMENT_WITH_BRACE, "$1 ")).otherwise(text)
-    return F.transform(decode(keep_number_spelling(marked), "results array<string>")["results"], decode_record)
+    marked = F.when(suspect, F.regexp_replace(spelt, _TEXT_ELEMENT_WITH_BRACE, "$1 ")).otherwise(spelt)
+    return F.transform(decode(marked, "results array<string>")["results"], decode_record)
 
 
 def decode_record(element: Column) -> Column:
@@ -53,6 +69,16 @@ def explode_records(documents: DataFrame, results: ColumnOrName, keep: Sequence[
     )
 
 
-def keep_number_spelling(document: ColumnOrName) -> Column:
-    """Quote the numbers in report fields, because Spark would otherwise respell ``0.50`` and ``5e-1`` as ``0.5``."""
-    return F.regexp_replace(document, _NUMBER_IN_FIELD, '$1"$2"')
+def keep_spelling(document: ColumnOrName) -> Column:
+    """Quote the numbers, arrays and objects in report fields, which Spark would respell: ``0.50`` as ``0.5``."""
+    nested_field = rf"\A({_FIELD_NAME})(?s:(.+))"
+
+    def quoted(part: Column) -> Column:
+        name, value = (F.regexp_extract(part, nested_field, group) for group in (1, 2))
+        as_text = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        return F.when(part.rlike(nested_field), F.concat(name, as_text)).otherwise(part)
+
+    text = as_column(document)
+    parts = F.regexp_extract_all(text, F.lit(rf'{_FIELD_NAME}{_NESTED}|{_STRING}|[^"]++|"'), 0)
+    flat = F.when(text.rlike(rf"{_FIELD_NAME}[\[{{]"), F.array_join(F.transform(parts, quoted), "")).otherwise(text)
+    return F.regexp_replace(flat, _NUMBER_IN_FIELD, '$1"$2"')

@@ -1,50 +1,54 @@
 """Fetch paged feeds from the executors, and land every request in a response log.
 
-The first page of each feed tells how many pages it has; the rest are fetched in ranges, in parallel. A live feed
-can change between two reads, so each response is stored before anything looks at it. The stored log is then read
-like any other, with ``riskloom.sources.api_pages.Pulls``.
+A feed is fetched in growing waves, each cut into a few ranges of pages that are read side by side, until a page fails
+or has no more after it. A live feed can change between two reads, so each response is stored before anything looks at
+it. The stored log is then read like any other, with ``riskloom.sources.api_pages.Pulls``.
 """
 
 import http.client
 import itertools
 import json
-import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
+from functools import reduce
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.sources.api_pages import MAX_ATTEMPTS, inspect_responses
-from riskloom.storage.scratch import write_table
-
-# Executors can then run the fetch without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from riskloom.storage.scratch import materialize, write_table
+from riskloom.storage.shipping import ship_library
 
 # Where a feed serves its pages, below its base URL.
 EVENTS_PATH = "/api/v1/events"
 _RESPONSE_DDL = "page int, attempt int, requested_at timestamp, http_status int, body string"
 _RESPONSES_PER_BATCH = 256
-_MAX_RANGES_PER_FEED = 4096
-_LAST_POSSIBLE_PAGE = 2**31 - 1
+_WAVE_GROWTH = 4
+_LONGEST_WAIT_SECONDS = 300
 
 
 class HttpTransport:
     """Plain HTTP. Subclass it to add credentials, or to answer from somewhere else."""
 
+    # How many seconds the last response asked for before another request.
+    retry_after = 0.0
+
     def get(self, url: str, timeout: float) -> tuple[int | None, str | None]:
         """The status and body of one request; both are ``None`` after a timeout or a broken connection."""
+        self.retry_after = 0.0
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
                 return response.status, response.read().decode(errors="replace")
         except urllib.error.HTTPError as refusal:
+            self.retry_after = _seconds_to_wait((refusal.headers or {}).get("Retry-After", ""))
             return refusal.code, None
         except (OSError, http.client.HTTPException):
             return None, None
@@ -56,13 +60,21 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class FeedClient:
-    """How pages are requested. The pause after a failed attempt is ``backoff_seconds`` times its number."""
+    """How a feed's pages are requested, over at most ``connections`` at once.
+
+    The pause after a failed attempt is ``backoff_seconds`` times its number, or longer if the feed asks for that.
+    """
 
     page_size: int = 50
     timeout_seconds: float = 5.0
     attempts: int = MAX_ATTEMPTS
     backoff_seconds: float = 1.0
     transport: HttpTransport = field(default_factory=HttpTransport)
+    connections: int = 4
+
+    def __post_init__(self) -> None:
+        if min(self.page_size, self.timeout_seconds, self.attempts, self.connections) <= 0:
+            raise ValueError("page size, timeout, attempts and connections must be positive")
 
     def fetch_range(self, base_url: str, first_page: int, last_page: int) -> Iterator[dict]:
         """Yield every request made for these pages, stopping after a page that fails or has no more after it."""
@@ -71,7 +83,7 @@ class FeedClient:
             envelope = None
             for attempt in range(1, self.attempts + 1):
                 if attempt > 1:
-                    self.transport.pause(self.backoff_seconds * (attempt - 1))
+                    self.transport.pause(max(self.backoff_seconds * (attempt - 1), self.transport.retry_after))
                 sent = datetime.now(UTC)
                 status, body = self.transport.get(url, self.timeout_seconds)
                 yield {"page": page, "attempt": attempt, "requested_at": sent, "http_status": status, "body": body}
@@ -93,31 +105,42 @@ def fetch_feeds(
     Args:
         feeds: One row per feed: a ``pull_id`` and its ``base_url``.
         landing_dir: Where the log is written.
-        client: Page size, timeout, retries and transport.
-        connections: The most requests in flight at once; by default one per core of the cluster.
-        pages_per_range: The fewest pages that one task fetches in a row.
+        client: Page size, timeout, retries, connections per feed and transport.
+        connections: The most requests in flight over all feeds; by default one per core of the cluster.
+        pages_per_range: How many pages a connection reads in the first wave after page 1.
     """
     client = client or FeedClient()
     connections = connections or feeds.sparkSession.sparkContext.defaultParallelism
-    openings = feeds.selectExpr("pull_id", "base_url", "1L AS first_page", "1L AS last_page")
-    first = _land(openings, client, connections, f"{landing_dir}/first_pages", wave=0)
-    ranges = _remaining_ranges(first, pages_per_range).join(feeds.select("pull_id", "base_url"), "pull_id")
-    return first.unionByName(_land(ranges, client, connections, f"{landing_dir}/later_pages", wave=1))
+    ship_library(feeds.sparkSession)
+    waves, ranges = [], feeds.selectExpr("pull_id", "base_url", "1L AS first_page", "1L AS last_page")
+    while not (waves and ranges.isEmpty()):
+        waves.append(_land(ranges, client, connections, f"{landing_dir}/wave_{len(waves)}", len(waves)))
+        ranges = materialize(_next_ranges(ranges, waves[-1], client.connections, pages_per_range), "ranges")
+    return reduce(DataFrame.unionByName, waves)
 
 
-def _remaining_ranges(first_pages: DataFrame, pages_per_range: int) -> DataFrame:
-    """Cut pages 2 and up into ranges. The last has no end, so a missing or low ``total_pages`` loses nothing."""
-    return (
-        inspect_responses(first_pages)
+def _next_ranges(ranges: DataFrame, responses: DataFrame, connections: int, pages_per_range: int) -> DataFrame:
+    """The next wave of each feed whose pages so far were all read, and all had more after them.
+
+    A wave ends at ``total_pages`` if that lies within it. So a missing or wrong total costs a request per connection
+    at most, and loses nothing.
+    """
+    asked = ranges.groupBy("pull_id", "base_url").agg(
+        F.expr("max(last_page) AS done"), F.expr("sum(last_page - first_page + 1) AS pages")
+    )
+    going_on = (
+        inspect_responses(responses)
         .where("good AND has_more")
-        .selectExpr("pull_id", "greatest(from_json(body, 'total_pages int').total_pages, 2L) AS pages")
-        .selectExpr("*", f"greatest({pages_per_range}, ceil(pages / {_MAX_RANGES_PER_FEED})) AS length")
-        .selectExpr("*", "explode(sequence(2L, pages, length)) AS first_page")
-        .selectExpr(
-            "pull_id",
-            "first_page",
-            f"IF(first_page + length > pages, {_LAST_POSSIBLE_PAGE}, first_page + length - 1) AS last_page",
-        )
+        .groupBy("pull_id")
+        .agg(F.expr("count(*) AS pages"), F.expr("max(from_json(body, 'total_pages long').total_pages) AS total"))
+    )
+    furthest = f"greatest(done * {_WAVE_GROWTH}, done + {connections * pages_per_range})"
+    return (
+        asked.join(going_on, ["pull_id", "pages"])
+        .selectExpr("*", f"least({furthest}, IF(total > done, total, NULL)) AS last")
+        .selectExpr("*", f"ceil((last - done) / {connections}) AS length")
+        .selectExpr("*", "explode(sequence(done + 1, last, length)) AS first_page")
+        .selectExpr("pull_id", "base_url", "first_page", "least(first_page + length - 1, last) AS last_page")
     )
 
 
@@ -135,9 +158,20 @@ def _land(ranges: DataFrame, client: FeedClient, connections: int, path: str, wa
         for chunk in itertools.batched(responses, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    task_order = ("pull_id", "first_page")
-    fetched = ranges.repartition(connections, *task_order).sortWithinPartitions(*task_order).mapInArrow(fetch, schema)
-    return write_table(fetched.selectExpr(f"2 * monotonically_increasing_id() + {wave} AS response_id", "*"), path)
+    fetched = ranges.repartition(connections).sortWithinPartitions("pull_id", "first_page").mapInArrow(fetch, schema)
+    return write_table(fetched.selectExpr(f"{wave << 48} + monotonically_increasing_id() AS response_id", "*"), path)
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """Read a ``Retry-After`` header, which gives seconds or a date."""
+    try:
+        if retry_after.isdigit():
+            seconds = int(retry_after)
+        else:
+            seconds = parsedate_to_datetime(retry_after).timestamp() - time.time()
+    except ValueError:
+        return 0.0
+    return min(max(seconds, 0), _LONGEST_WAIT_SECONDS)
 
 
 def _envelope(status: int | None, body: str | None) -> dict | None:

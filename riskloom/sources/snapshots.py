@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.json_records import decode_results, explode_records, is_json_object
+from riskloom.sources.json_records import decode_results, explode_records, is_json_value
 from riskloom.storage.scratch import write_report
 
 
@@ -34,4 +34,4 @@ def _as_pages(snapshots: DataFrame) -> DataFrame:
         """'{"results":' || content || '}' AS page""",
         r"(content RLIKE r'\A\s*\[') IS TRUE AS is_array",
     )
-    return pages.withColumn("readable", F.col("is_array") & is_json_object("page"))
+    return pages.withColumn("readable", F.col("is_array") & is_json_value("content"))

@@ -72,6 +72,31 @@ def test_the_snapshot_stands_in_only_for_an_unreachable_api(spark, tmp_path, fai
     assert rows_of(records, "event_id") == [(event_id,) for event_id in event_ids]
 
 
+def test_a_page_answered_on_the_fourth_of_five_attempts_is_kept(spark, tmp_path):
+    client = FeedClient(attempts=5, transport=scripted(feed={"pages": 3, "failures": {2: 3}}))
+    records = collect_from_sources(spark, str(tmp_path), "http://feed", client=client)
+    assert rows_of(records, "event_id") == [("P1",), ("P2",), ("P3",)]
+
+
+def test_a_feed_without_totals_is_fetched_by_as_many_tasks_as_it_allows(spark, tmp_path):
+    client = FeedClient(connections=3, transport=scripted(feed={"pages": 100}))
+    log = fetch_feeds(spark.sql("SELECT 1 AS pull_id, 'http://feed' AS base_url"), str(tmp_path), client, 8)
+    tasks = log.where("page BETWEEN 2 AND 61").selectExpr("count(DISTINCT shiftright(response_id, 33))").first()[0]
+    assert tasks == 3 and log.count() <= 102
+    assert Pulls(log).records().count() == 100
+
+
+def test_a_feed_that_asks_for_a_longer_pause_gets_it(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 429, "slow down", {"Retry-After": "7"}, None)
+
+    pauses = []
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    monkeypatch.setattr(HttpTransport, "pause", pauses.append)
+    assert len(list(FeedClient().fetch_range("http://feed", 1, 9))) == 3
+    assert pauses == [7, 7]
+
+
 def test_a_strict_collection_fails_rather_than_miss_pages(spark, tmp_path):
     client = FeedClient(transport=scripted(feed={"pages": 3, "failures": {2: 3}}))
     with pytest.raises(IncompletePullError, match="page 2"):

@@ -57,6 +57,21 @@ def test_json_values_keep_their_spelling(spark):
     assert texts == ["4", "4", "4.0", "0.50", "5e-1", "12345678901.5", "true", "", None, "[1,2]", '"severity": 1']
 
 
+def test_nested_json_values_are_kept_as_written(spark):
+    values = ['{"severity":4,"x":1.50}', "[0.50, 1e2]", '[ "{", "\\"]", {"source": [\n-0.0]} ]', "{}"]
+    content = "[" + ", ".join(f'{{"description": {value}, "severity": 1.0}}' for value in values) + ', "{}"]'
+    records = snapshot_records(frame(spark, "json_snapshots", [{"content": content}]))
+    assert rows_of(records, "record_no", "description", "severity") == [
+        *[(number, value, "1.0") for number, value in enumerate(values, 1)],
+        (5, None, None),
+    ]
+
+
+def test_an_array_with_more_after_it_is_not_a_snapshot(spark):
+    contents = ['[{"event_id":"a"}],"x":[2]', "[{}],[{}]", "[{}]},{}]", "[{}],0] junk"]
+    assert snapshot_records(frame(spark, "json_snapshots", [{"content": content} for content in contents])).isEmpty()
+
+
 def test_only_elements_that_are_not_objects_are_malformed(spark):
     elements = [{}, None, 7, [{"source": "x"}], '{"source": "x"}', {"source": "{x}", "Source": "y"}]
     records = snapshot_records(frame(spark, "json_snapshots", [{"content": json.dumps(elements)}]))
@@ -117,6 +132,13 @@ def test_split_csv_files_keep_their_line_order(spark, configure, tmp_path):
     ]
 
 
+def test_a_quoted_line_break_keeps_a_csv_file_from_being_split(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    (tmp_path / "a.csv").write_text("event_id,source\n" + '5" pipe,"say ""two\nlines"""\n' * 50)
+    reports = folders.scan_csv(spark, str(tmp_path))
+    assert rows_of(reports, "event_id", "source") == [('5" pipe', 'say "two\nlines"')] * 50
+
+
 def test_json_lines_mark_what_is_not_an_object(spark, tmp_path):
     (tmp_path / "feed.jsonl").write_text(' {"confidence": 0.50}\n\n{"confidence": 1\n[1]\n{"confidence": "1"}\r\n')
     reports = folders.scan_json_lines(spark, str(tmp_path)).orderBy("report_id").collect()

@@ -12,15 +12,22 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.times import as_of_date
 from riskloom.ingest import ingest
 from riskloom.operators import search, statistics
 from riskloom.plans.catalog import all_jobs
 from riskloom.session import build_session
 from riskloom.sources.api_pages import IncompletePullError
 from riskloom.sources.feeds import as_reports, collect_from_sources
+from riskloom.sources.live_feed import FeedClient
 from riskloom.storage.runs import NoPublishedRunError, Run
 
-_READERS: dict[type, Callable] = {date: date.fromisoformat, int: int, float: float, str: str}
+_CLIENT_OPTIONS = {
+    "page_size": "records to ask for in one page",
+    "timeout_seconds": "how long to wait for a page",
+    "attempts": "how often to try each page",
+    "connections": "the most requests to the API at once",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,7 +52,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _day(text: str) -> date:
+    return as_of_date(None) if text == "today" else date.fromisoformat(text)
+
+
 def _ingest(spark: SparkSession, output_dir: str, as_of: date | None, resume: str | None, **sources) -> DataFrame:
+    sources["client"] = FeedClient(**{name: sources.pop(name) for name in _CLIENT_OPTIONS})
     run = Run(spark, output_dir, resume) if resume else Run.new(spark, output_dir)
     logging.getLogger("riskloom").info("run %s", run.run_id)
     return ingest(as_reports(collect_from_sources(spark, run.folder, **sources)), run, as_of).table("summary")
@@ -86,8 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     command = on_runs("ingest", _ingest, "Collect the feeds, clean, deduplicate, score and publish.")
     command.add_argument("--api-url", help="base URL of the paged API; leave it out to run offline")
     command.add_argument("--snapshots", help="JSON arrays, used offline or when the API is unreachable")
-    command.add_argument("--csv", help="CSV files")
-    command.add_argument("--as-of", type=date.fromisoformat, help="the date to score at; by default today")
+    for name, purpose in _CLIENT_OPTIONS.items():
+        usual = getattr(FeedClient, name)
+        command.add_argument(f"--{name.replace('_', '-')}", type=type(usual), default=usual, help=purpose)
+    command.add_argument("--csv", help="CSV files whose headers may differ; each is read whole by one task")
+    command.add_argument("--bulk-csv", help="CSV files of any size that share one header")
+    command.add_argument("--json-lines", help="JSON Lines files of any size")
+    command.add_argument("--as-of", type=_day, help="the date to score at; by default today")
     command.add_argument("--strict", action="store_true", help="fail unless every page of the API is read")
     command.add_argument("--resume", metavar="RUN_ID", help="finish a run that stopped")
 
@@ -132,5 +149,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
             if kind is bool:
                 add(action="store_true")
+            elif parameter.default is parameter.empty:
+                add(type=kind, required=True)
             else:
-                add(type=_READERS[kind], help="default: %(default)s")
+                add(type=_day if kind is date else kind, help="default: %(default)s")

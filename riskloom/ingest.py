@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import fingerprint
-from riskloom.operators.dedup import dropped_copies, keep_best
+from riskloom.functions.times import as_of_date
+from riskloom.operators.dedup import dropped_copies, keep_best, with_incident_key
 from riskloom.operators.names import canonical_names, with_canonical_names
 from riskloom.operators.profiles import company_profiles
 from riskloom.operators.scoring import score_events
@@ -21,7 +22,7 @@ from riskloom.storage.formats import FILE_FORMATS, export, write_text_copies
 from riskloom.storage.runs import COMPANIES, EVENTS, Run
 from riskloom.storage.scratch import materialize, temporary_tables, write_table
 
-_EVENT_TABLES = ("rejects", "duplicates", *[f"{EVENTS}_{file_format}" for file_format in FILE_FORMATS])
+_EVENT_TABLES = ("settings", "rejects", "duplicates", *[f"{EVENTS}_{file_format}" for file_format in FILE_FORMATS])
 
 
 def ingest(
@@ -34,7 +35,8 @@ def ingest(
     """Clean, deduplicate, score and publish raw reports, and make the run the latest one.
 
     To restart a run that stopped, pass it again with the same input and date. A half that had been finished is
-    kept, so nothing that readers can see is ever rewritten; an unfinished half is done again.
+    kept, so nothing that readers can see is ever rewritten; an unfinished half is done again. A run that had
+    finished never displaces one that finished after it.
 
     Args:
         reports: The nine fields as text, and a unique ``report_id`` that is lower for reports seen earlier.
@@ -43,12 +45,15 @@ def ingest(
         policy: The weights and thresholds of scoring.
         cleaners: Cleaning rules that replace the built-in ones, as for ``validate``.
     """
-    if not run.has("summary"):
-        if not run.has(*_EVENT_TABLES):
-            write_events(validate(reports, cleaners), run, as_of, policy)
-        events = run.events()
-        companies = write_companies(events, run, policy)
-        write_table(summarise(events, run.table("rejects"), run.table("duplicates"), companies), run.path("summary"))
+    if run.has("summary"):
+        if not run.is_superseded():
+            run.make_latest()
+        return run
+    if not run.has(*_EVENT_TABLES):
+        write_events(validate(reports, cleaners), run, as_of, policy)
+    events = run.events()
+    companies = write_companies(events, run, policy)
+    write_table(summarise(events, run.table("rejects"), run.table("duplicates"), companies), run.path("summary"))
     run.make_latest()
     return run
 
@@ -65,20 +70,24 @@ def publish_scores(scored: DataFrame, run: Run, policy: ScoringPolicy = DEFAULT_
 
 def write_events(validated: DataFrame, run: Run, as_of: date | None, policy: ScoringPolicy = DEFAULT_POLICY) -> None:
     """The first half of a run: every validated report ends up in its rejects, its duplicates or its scored events."""
+    as_of = as_of_date(as_of)
     with temporary_tables(run.spark):
-        validated = materialize(validated, "validated")
+        # The incident key repeats the description, so only its fingerprint is stored and shuffled.
+        validated = materialize(validated.withColumn("dedup_key", fingerprint("dedup_key")), "validated")
         events = accepted(validated)
-        names, kept, _ = run_together(
+        names, kept, *_ = run_together(
             run.spark,
             lambda: materialize(canonical_names(events), "names"),
             lambda: materialize(keep_best(events), "kept"),
             lambda: write_table(rejected(validated), run.path("rejects")),
+            lambda: write_table(run.spark.sql(f"SELECT DATE '{as_of}' AS as_of"), run.path("settings")),
         )
         scored = score_events(with_canonical_names(kept, names), as_of, policy).selectExpr(*SCORED_COLUMNS)
+        duplicates = with_incident_key(with_canonical_names(dropped_copies(events, kept), names))
         run_together(
             run.spark,
             lambda: export(scored, run.folder, EVENTS),
-            lambda: write_table(dropped_copies(events, kept), run.path("duplicates")),
+            lambda: write_table(duplicates, run.path("duplicates")),
         )
 
 

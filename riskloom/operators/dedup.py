@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.fields import incident_key
 from riskloom.functions.times import utc_date
 from riskloom.operators.skew import salted_join
 from riskloom.schemas import FIELDS
@@ -29,6 +30,11 @@ def keep_best(events: DataFrame, columns: Sequence[str] = (*FIELDS, "company_key
     )
 
 
+def with_incident_key(events: DataFrame) -> DataFrame:
+    """Spell ``dedup_key`` out again, after its fingerprint has stood in for it."""
+    return events.withColumn("dedup_key", incident_key("company_key", "category", "description"))
+
+
 def dropped_copies(events: DataFrame, kept: DataFrame) -> DataFrame:
     """The events that lost, each with ``kept_report_id`` and whether it ``lost_on`` completeness or arrival.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import fields
-from riskloom.functions.text import optional_text
+from riskloom.functions.text import fingerprint, optional_text
 from riskloom.functions.times import parse_time, time_format_number
 from riskloom.operators.aliases import apply_country_rules, count_values, suggest_corrections
-from riskloom.operators.dedup import dropped_copies, keep_best, keep_best_per_episode
+from riskloom.operators.dedup import dropped_copies, keep_best, keep_best_per_episode, with_incident_key
 from riskloom.operators.names import canonical_names, with_canonical_names
 from riskloom.operators.validation import rejected
 from riskloom.plans.inputs import accepted_reports, output_folder, validated_reports
@@ -92,8 +92,9 @@ def canonicalize_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most complete copy of each incident, under its company's chosen name."""
     events = accepted_reports(spark, data_dir)
-    named = with_canonical_names(keep_best(events), materialize(canonical_names(events), "names"))
-    return named.selectExpr("dedup_key", "report_id", *FIELDS, "copies")
+    kept = keep_best(events.withColumn("dedup_key", fingerprint("dedup_key")))
+    named = with_canonical_names(kept, materialize(canonical_names(events), "names"))
+    return with_incident_key(named).selectExpr("dedup_key", "report_id", *FIELDS, "copies")
 
 
 def dedup_dropped(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

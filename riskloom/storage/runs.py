@@ -3,7 +3,7 @@
 import json
 import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +64,10 @@ class Run:
         """The company profiles."""
         return self.table(f"{COMPANIES}_parquet")
 
+    def as_of(self) -> date:
+        """The date at which the events of a full run were scored."""
+        return self.table("settings").first().as_of
+
     def create_views(self) -> None:
         """Make the run available to SQL as ``events_scored`` and ``company_scores``."""
         self.events().createOrReplaceTempView(EVENTS)
@@ -76,6 +80,11 @@ class Run:
         except NoPublishedRunError:
             return False
 
+    def is_superseded(self) -> bool:
+        """Whether the pointer was written after this finished run's summary, for this run or a later one."""
+        pointer, finished = f"{self.output_dir}/{POINTER}", files.written_at(self.spark, self.path("summary/_SUCCESS"))
+        return files.exists(self.spark, pointer) and files.written_at(self.spark, pointer) > finished
+
     def make_latest(self) -> None:
         """Point readers at this run. Call it only after all of its data is written."""
         pointer = {"run_id": self.run_id, "run_dir": f"run_{self.run_id}"}

@@ -14,7 +14,8 @@ from tests.comparing import files_under, rows_of
 
 
 def test_a_stopped_run_is_invisible_and_its_restart_reuses_the_events(spark, tmp_path, monkeypatch):
-    reports = frame(spark, "raw_reports", [report(), report(), report(severity="9"), report(company_name="Birch")])
+    rows = [report(), report(company_name="ALDER WORKS"), report(severity="9"), report(company_name="Birch")]
+    reports = frame(spark, "raw_reports", rows)
     run = Run.new(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(stages, "leaderboard", lambda companies: 1 / 0)
@@ -28,7 +29,10 @@ def test_a_stopped_run_is_invisible_and_its_restart_reuses_the_events(spark, tmp
     assert files_under(run.path("events_scored_parquet")) == written
     assert rows_of(run.table("summary")) == [("completed", 4, 2, 1, 1, 2)]
     assert rows_of(run.table("rejects"), "report_id", "severity") == [(3, "9")]
-    assert rows_of(run.table("duplicates"), "report_id", "kept_report_id") == [(2, 1)]
+    assert rows_of(run.table("duplicates"), "report_id", "kept_report_id", "company_name", "dedup_key") == [
+        (2, 1, "Alder Works", "alder works|cybersecurity|servers went down")
+    ]
+    assert run.as_of() == TODAY
     assert rows_of(run.table("top_companies"), "company_name", "label") == [
         ("Alder Works", "30.00"), ("Birch", "30.00")
     ]
@@ -40,6 +44,11 @@ def test_a_stopped_run_is_invisible_and_its_restart_reuses_the_events(spark, tmp
     stages.ingest(reports, run, TODAY)
     assert files_under(run.folder) == published
 
+    later = Run.new(spark, str(tmp_path))
+    later.make_latest()
+    stages.ingest(reports, run, TODAY)
+    assert Run.latest(spark, str(tmp_path)) == later
+
 
 def test_the_pointer_names_the_last_run_that_finished(spark, tmp_path):
     def publish(name_sql: str) -> Run:
@@ -94,6 +103,19 @@ def test_the_command_line_ingests_files_and_answers_questions(command, tmp_path)
     assert event["published_at"] == "2025-06-30T10:00:00+00:00"
 
 
+def test_the_command_line_splits_a_large_csv_file_over_tasks(spark, command, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "0"})
+    lines = [record().keys(), *[record(event_id=str(n), description=str(n % 300)).values() for n in range(2000)]]
+    (tmp_path / "bulk.csv").write_text("\n".join(",".join(line) for line in lines))
+    (tmp_path / "more.jsonl").write_text(json.dumps(record(event_id="late", description="0")) + "\n[]")
+    sources = ["--bulk-csv", tmp_path / "bulk.csv", "--json-lines", tmp_path / "more.jsonl", "--page-size", 10]
+    _, [summary] = command("ingest", tmp_path / "out", *sources, "--as-of", "today")
+    run = Run.latest(spark, f"{tmp_path}/out")
+    assert tuple(summary.values()) == ("completed", 2002, 300, 1, 1701, 1)
+    assert run.table("raw_records").select("page").distinct().count() >= 4
+    assert rows_of(run.events(), "int(event_id)") == [(n,) for n in range(300)]
+
+
 def test_the_command_line_runs_named_jobs_with_options(spark, command, sample_dir, tmp_path):
     assert len(command("job", "top_companies", sample_dir, "--size", 7, "--as-of", "2025-08-01", "--show", 4)[1]) == 4
     assert command("job", "top_companies", sample_dir, "--size", 7, "--save", tmp_path / "top") == (0, [])

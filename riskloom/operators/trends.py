@@ -214,9 +214,10 @@ def single_source_risks(scored: DataFrame, policy: ScoringPolicy = DEFAULT_POLIC
 
     ``score_without`` and ``level_without`` are null if no other source reported on the company. Only the sources
     with the highest single scores can matter or fill the gap, so a company is reduced to six sources first.
+    Incidents without a source always count, and are never the ones left out.
     """
     per_source = (
-        scored.groupBy("company_name", F.expr("coalesce(source, '') AS source"), "event_risk_score")
+        scored.groupBy("company_name", "source", "event_risk_score")
         .count()
         .groupBy("company_name", "source")
         .agg(highest_scores("event_risk_score", "count", policy).alias("scores"))
@@ -232,8 +233,9 @@ def single_source_risks(scored: DataFrame, policy: ScoringPolicy = DEFAULT_POLIC
             "company_name",
             score_from("leaders").alias("risk_score"),
             "source",
-            score_from("filter(leaders, other -> other.source != source)").alias("score_without"),
+            score_from("filter(leaders, other -> other.source IS DISTINCT FROM source)").alias("score_without"),
         )
+        .where("source IS NOT NULL")
     )
     levels = {"risk_level": risk_level("risk_score", policy), "level_without": risk_level("score_without", policy)}
     return (

@@ -90,9 +90,9 @@ SINGLE_SOURCE_RISKS = query(
     INCIDENTS,
     f"""trials AS (
     SELECT company_name, left_out,
-        {mean_of_top("CASE WHEN coalesce(source, '') != left_out THEN event_risk_score END")} AS score_without
-    FROM scored JOIN (SELECT DISTINCT company_name, coalesce(source, '') AS left_out FROM scored) USING (company_name)
-    GROUP BY 1, 2)""",
+        {mean_of_top("CASE WHEN source IS DISTINCT FROM left_out THEN event_risk_score END")} AS score_without
+    FROM scored JOIN (SELECT DISTINCT company_name, source AS left_out FROM scored) USING (company_name)
+    WHERE left_out IS NOT NULL GROUP BY 1, 2)""",
     f"""
 SELECT company_name, risk_score, risk_level, left_out AS source, score_without,
     {level("score_without")} AS level_without

@@ -60,8 +60,13 @@ def _solve_relaxation(demand: np.ndarray, tolerance: float) -> tuple[np.ndarray,
     capacity, lengths = len(demand) - 1, np.flatnonzero(demand)
     # A slight, uneven surplus keeps the simplex method from stalling on ties.
     wanted = demand + (demand > 0) * np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
-    patterns, amounts = min((_first_basis(wanted, pairs) for pairs in (False, True)), key=lambda basis: basis[1].sum())
-    inverse = _BasisInverse(patterns[:, lengths].T)
+    starts = [_first_basis(wanted, fill_with_pairs) for fill_with_pairs in (False, True)]
+    inverse = _BasisInverse(len(lengths))
+    patterns, amounts = np.zeros((len(lengths), capacity + 1), np.int64), np.zeros(len(lengths))
+    for length, pattern, amount in min(starts, key=lambda start: sum(amount for *_, amount in start)):
+        place = np.searchsorted(lengths, length)
+        patterns[place], amounts[place] = pattern, amount
+        inverse.pivot(place, pattern[lengths])
     lower_bound, generated = float(demand @ np.arange(capacity + 1)) / capacity, 0
     totals = deque([np.inf], maxlen=_PATIENCE)
 
@@ -89,9 +94,9 @@ def _solve_relaxation(demand: np.ndarray, tolerance: float) -> tuple[np.ndarray,
 class _BasisInverse:
     """The inverse of the basis. Its rank-one updates are kept apart for a while and then applied in one product."""
 
-    def __init__(self, basis: np.ndarray) -> None:
-        self.matrix = np.linalg.inv(basis)
-        self.columns, self.rows = np.zeros((2, _PIVOTS_PER_UPDATE, len(basis)))
+    def __init__(self, size: int) -> None:
+        self.matrix = np.eye(size)
+        self.columns, self.rows = np.zeros((2, _PIVOTS_PER_UPDATE, size))
         self.pending = 0
 
     def column_sums(self) -> np.ndarray:
@@ -113,19 +118,18 @@ class _BasisInverse:
         return row
 
 
-def _first_basis(wanted: np.ndarray, fill_with_pairs: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until one of its lengths runs out. That makes them a feasible triangular basis."""
-    left, available = wanted.copy(), np.where(wanted > 0, len(wanted), 0)
-    patterns, amounts = [], []
+def _first_basis(wanted: np.ndarray, fill_with_pairs: bool) -> list[tuple[int, np.ndarray, float]]:
+    """Greedy patterns, each with the length that it uses up and its amount. They form a feasible triangular basis."""
+    left, available, basis = wanted.copy(), np.where(wanted > 0, len(wanted), 0), []
     while available.any():
         pattern = _greedy_pattern(available, left if fill_with_pairs else None)
         used = np.flatnonzero(pattern)
         scarcest = used[np.argmin(left[used] / pattern[used])]
-        patterns.append(pattern)
-        amounts.append(max(0.0, left[scarcest] / pattern[scarcest]))
-        left -= amounts[-1] * pattern
+        amount = max(0.0, left[scarcest] / pattern[scarcest])
+        basis.append((scarcest, pattern, amount))
+        left -= amount * pattern
         available[scarcest] = 0
-    return np.array(patterns), np.array(amounts)
+    return basis
 
 
 def _greedy_pattern(available: np.ndarray, plenty: np.ndarray | None = None) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import blocks
 
 FEATURE_BITS = 24
-STEM_BYTES = 5
+STEM_BYTES = 4
 # The value that the test statistic passes by chance once in a thousand times.
 SIGNIFICANT = 10.83
 _PROSE_MARKS = ".,;:'\"()-"
@@ -52,33 +52,30 @@ class _Features:
         return keys >> FEATURE_BITS, keys & (1 << FEATURE_BITS) - 1, counts
 
     def design(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and value of a sparse matrix: the shapes, then the root of each feature's share of the words."""
+        """Row, column and value of a sparse matrix: the shapes, then each feature's share of the words."""
         texts, found, counts = self.occurrences(features)
         rows, columns = np.divmod(np.arange(len(self.texts) * _SHAPES), _SHAPES)
         return (
             np.concatenate([rows, texts]),
             np.concatenate([columns, _SHAPES + np.searchsorted(features, found)]),
-            np.concatenate([self._shapes().ravel(), np.sqrt(counts / self.sizes[texts])]),
+            np.concatenate([self._shapes().ravel(), _share(counts, self.sizes[texts])]),
         )
 
     def _shapes(self) -> np.ndarray:
-        """Shares of character classes, of stuttered words and of repeated word pairs, and a constant.
-
-        The shares are damped for very short texts, which say little about them.
-        """
+        """Shares of character classes, of stuttered words and of repeated word pairs, and a constant."""
         data, offsets = blocks.bytes_of(self.texts)
         shares = []
         for members in _CHARACTER_CLASSES:
             places = np.flatnonzero(np.isin(np.arange(256), list(members.encode()))[data])
-            shares.append(np.diff(np.searchsorted(places, offsets)) / (np.diff(offsets) + 50))
+            shares.append(_share(np.diff(np.searchsorted(places, offsets)), np.diff(offsets), damping=50))
         followed = np.flatnonzero(self.owners[1:] == self.owners[:-1])
         owners, first, second = self.owners[followed], self.tokens[followed], self.tokens[followed + 1]
         stretches = (followed - blocks.offsets_of(self.sizes)[owners]) // _STRETCH_WORDS
         hashes = blocks.hash_pairs(stretches, first.astype(np.int64) << 32 | second) >> np.uint64(24)
         pairs = np.sort(owners << 40 | hashes.view(np.int64))
         for repeats in (owners[first == second], pairs[~blocks.run_heads(pairs)] >> 40):
-            shares.append(np.bincount(repeats, minlength=len(self.sizes)) / (self.sizes + 10))
-        return np.column_stack([*(10 * share for share in shares), np.ones(len(self.sizes))])
+            shares.append(_share(np.bincount(repeats, minlength=len(self.sizes)), self.sizes))
+        return np.column_stack([*shares, np.ones(len(self.sizes))])
 
 
 @dataclass(frozen=True)
@@ -132,6 +129,11 @@ class DefectClassifier:
         return np.array([np.bincount(rows, values * own[columns]) for own in self.weights])
 
 
+def _share(part: np.ndarray, whole: np.ndarray, damping: int = 10) -> np.ndarray:
+    """A share in tenths, damped for very short texts, which say little about it."""
+    return 10 * part / (whole + damping)
+
+
 def _telling_features(
     sample: DataFrame, defects: Sequence[str], flawed: Sequence[int], total: int
 ) -> tuple[np.ndarray, list[np.ndarray]]:

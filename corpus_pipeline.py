@@ -7,10 +7,11 @@ their names, and an empty table gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.jobs import document_quality
 from riskloom.llm.packing import assemble_sequences, pack_documents
+from riskloom.llm.quality import judge_documents
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.substrings import remove_repeats
+from riskloom.llm.tables import read_corpus_table
 from riskloom.operators.ranking import first_per_group
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.storage.scratch import materialize, scratch_folder, temporary_tables, write_table
@@ -22,9 +23,11 @@ MAX_BROADCAST_IDS = 1_000_000
 def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects: junk, toxic, null and blank texts.
 
-    Rows that repeat an id are one document, and all go if one is rejected. Rows without an id go too.
+    A source counts as a host, and its languages as its paths. Rows that repeat an id are one document, and all go if
+    one is rejected. Rows without an id go too.
     """
-    return _without(docs, document_quality(spark, sf_dir, docs).where("NOT keep"))
+    judged = judge_documents(docs, read_corpus_table(spark, sf_dir, "labels"), host="source", path="lang")
+    return _without(docs, judged.where("NOT keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all stages on the ``documents`` table. Each one's result is kept in ``output_dir``, or in scratch space."""
     output_dir = output_dir or scratch_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with temporary_tables(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")

@@ -35,7 +35,7 @@ def map_blocks(
             yield from work(number, block).to_batches()
 
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.withColumn("text", rows["text"].cast("string")).mapInArrow(run, schema)
 
 
 def texts_of(block: pa.Table) -> pa.StringArray:

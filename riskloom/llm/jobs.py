@@ -50,9 +50,9 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_segmentations(read_corpus_table(spark, data_dir, "documents"))
 
 
-def document_quality(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Judge every document, or the given ones. A source counts as a host, and its languages as its paths."""
-    docs = read_corpus_table(spark, data_dir, "documents") if docs is None else docs
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document. A source counts as a host, and its languages as its paths."""
+    docs = read_corpus_table(spark, data_dir, "documents")
     return judge_documents(docs, read_corpus_table(spark, data_dir, "labels"), host="source", path="lang")
 
 

@@ -20,7 +20,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -237,7 +236,7 @@ def _store_blocks(docs: DataFrame, train: Column, settings: NgramSettings) -> Da
             "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
             "texts": [parcels.pack(lengths, trains)],
             "tokens": [parcels.pack(np.argsort(order)[tokens])],
-            "words": [_pack_words(coded.dictionary.take(order), counts[order])],
+            "words": [parcels.pack_words(coded.dictionary.take(order), counts[order])],
             "n_words": [len(order)],
             "n_tokens": [len(tokens) + len(rows)],
             "train_tokens": [int(counts.sum() + trains.sum())],
@@ -253,18 +252,17 @@ def _ask_vocabulary(stored: DataFrame, model: _Model, learning: bool) -> DataFra
     """The ids and counts of each block's words. When learning, a shard's reply to no block gives its size."""
 
     def ask(row: dict) -> pa.Table:
-        words, counts = _unpack_words(row["words"])
-        shards = model.word_shard_of(words)
-        return parcels.address(row["block"], shards, lambda at: _pack_words(words.take(at), counts[at]))
+        words, counts = parcels.unpack_words(row["words"])
+        return parcels.send_words(row["block"], model.word_shard_of(words), words, counts)
 
     def answer(questions: pa.Table) -> pa.Table:
         shard = questions["shard"][0].as_py()
         uri = f"{model.folder}/words/{shard}.arrow"
-        words, counts = zip(*map(_unpack_words, questions["payload"].to_pylist()), strict=True)
-        asked = pa.concat_arrays(words).dictionary_encode()
+        words, counts = parcels.receive_words(questions)
+        asked = words.dictionary_encode()
         if learning:
             totals = np.zeros(len(asked.dictionary), np.int64)
-            np.add.at(totals, asked.indices.to_numpy(), np.concatenate(counts))
+            np.add.at(totals, asked.indices.to_numpy(), counts)
             seen = pa.table({"word": asked.dictionary, "count": totals}).filter(totals > 0)
             opened = write_and_map(seen.sort_by([("count", "descending"), ("word", "ascending")]), uri, model.keep)
         else:
@@ -272,19 +270,19 @@ def _ask_vocabulary(stored: DataFrame, model: _Model, learning: bool) -> DataFra
         with opened as known:
             ranks = pc.index_in(asked.dictionary, known["word"]).fill_null(-1).take(asked.indices).to_numpy()
             ids = np.where(ranks < 0, NO_WORD, _FIRST_WORD + ranks.astype(np.int64) * model.word_shards + shard)
-            replies = parcels.reply(questions, [ids, np.append(known["count"].to_numpy(), 0)[ranks]])
+            replies = parcels.fill(questions, [ids, np.append(known["count"].to_numpy(), 0)[ranks]])
             sizes = pc.if_else(pc.equal(replies["block"], _NO_BLOCK), len(known), replies["size"])
         return replies.set_column(2, "size", sizes)
 
     questions = _each_block(stored.select("block", "words"), ask, parcels.PARCEL_SCHEMA)
     if learning:
-        questions = _to_every_shard(questions, model.word_shards, _pack_words(pa.array([], pa.binary()), np.zeros(0)))
+        questions = _to_every_shard(questions, model.word_shards)
     return _serve(questions, answer, model.readers_per_shard)
 
 
 def _with_word_ids(stored: DataFrame, replies: DataFrame, model: _Model) -> DataFrame:
     def gather(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        words, _ = _unpack_words(rows["words"][0].as_py())
+        words, _ = parcels.unpack_words(rows["words"][0].as_py())
         lexicon = parcels.pack(*parcels.read_replies(answers, model.word_shard_of(words), 2))
         return pa.table({"block": rows["block"], "lexicon": [lexicon]})
 
@@ -323,7 +321,7 @@ def _ask_tries(coded: DataFrame, model: _Model, learning: bool) -> DataFrame:
 
     def answer(questions: pa.Table) -> pa.Table:
         uri = f"{model.folder}/tries/{questions['shard'][0].as_py()}.arrow"
-        asked = parcels.receive(questions)
+        asked = parcels.receive(questions, model.settings.order + 2)
         if learning:
             asked = np.hstack([asked, model.pairs_elsewhere(asked[:-2], asked[-2])])
         picks, places = distinct_columns(asked[:-2])
@@ -337,12 +335,11 @@ def _ask_tries(coded: DataFrame, model: _Model, learning: bool) -> DataFrame:
         else:
             opened = nullcontext(map_table(uri))
         with opened as levels:
-            return parcels.reply(questions, NgramTrie.from_table(levels).look_up(grams).take(places, axis=1))
+            return parcels.fill(questions, NgramTrie.from_table(levels).look_up(grams).take(places, axis=1))
 
     questions = _each_block(coded, ask, parcels.PARCEL_SCHEMA)
     if learning:
-        nothing = parcels.pack(*np.zeros((model.settings.order + 2, 0)))
-        questions = _to_every_shard(questions, model.trie_shards, nothing)
+        questions = _to_every_shard(questions, model.trie_shards)
     return _serve(questions, answer, model.readers_per_shard).where(f"block != {_NO_BLOCK}")
 
 
@@ -388,24 +385,11 @@ def _each_block(stored: DataFrame, work: Callable[[dict], pa.Table], schema: str
     return stored.mapInArrow(run, schema)
 
 
-def _to_every_shard(questions: DataFrame, shards: int, payload: bytes) -> DataFrame:
-    empty = questions.sparkSession.range(shards).select(F.lit(_NO_BLOCK), "id", F.lit(0), F.lit(payload))
+def _to_every_shard(questions: DataFrame, shards: int) -> DataFrame:
+    empty = questions.sparkSession.range(shards).select(F.lit(_NO_BLOCK), "id", F.lit(0), F.lit(b""))
     return questions.union(empty)
 
 
 def _serve(questions: DataFrame, answer: Callable[[pa.Table], pa.Table], readers: int) -> DataFrame:
     dealt = questions.withColumn("reader", F.pmod(F.xxhash64("block"), F.lit(readers)))
     return dealt.groupBy("shard", "reader").applyInArrow(answer, parcels.PARCEL_SCHEMA)
-
-
-def _pack_words(words: pa.Array, counts: np.ndarray) -> bytes:
-    data, offsets = blocks.bytes_of(words)
-    numbers = parcels.pack(np.diff(offsets), counts)
-    return len(numbers).to_bytes(4) + numbers + zstandard.compress(data, 1)
-
-
-def _unpack_words(payload: bytes) -> tuple[pa.BinaryArray, np.ndarray]:
-    split = 4 + int.from_bytes(payload[:4])
-    lengths, counts = parcels.unpack(payload[4:split])
-    data = np.frombuffer(zstandard.decompress(payload[split:]), np.uint8)
-    return blocks.cut_bytes(data, blocks.offsets_of(lengths)), counts

@@ -3,19 +3,25 @@
 A Spark row per key would weigh several times as much as the text. Instead a block of text sends each shard one parcel
 of its distinct keys, and the shard replies with a parcel of values in the same order, so that neither positions nor
 repeats travel. However common a key is, it reaches its shard once per block.
+
+The more shards there are, the smaller the parcels get. Large ones are compressed one by one. Small ones are written and
+read all at once, uncompressed, so that at worst a key costs what a plain Spark row does.
 """
 
 import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from riskloom.llm.blocks import offsets_of, run_heads
+from riskloom.llm.blocks import bytes_of, cut_bytes, offsets_of, run_heads
 
 PARCEL_SCHEMA = "block long, shard long, size long, payload binary"
 _ARROW_SCHEMA = pa.schema({"block": pa.int64(), "shard": pa.int64(), "size": pa.int64(), "payload": pa.binary()})
+NO_PARCELS = _ARROW_SCHEMA.empty_table()
+_COMPRESS_FROM = 200
 _HEADER = struct.Struct("<IB")
 
 
@@ -45,43 +51,93 @@ def unpack(payload: bytes) -> np.ndarray:
     return columns
 
 
-def parcel_table(parcels: Iterable[tuple[int, int, int, bytes]]) -> pa.Table:
-    """Rows of ``PARCEL_SCHEMA``."""
-    return pa.Table.from_struct_array(pa.array(list(parcels), pa.struct(_ARROW_SCHEMA)))
+def pack_words(words: pa.Array, counts: np.ndarray) -> bytes:
+    """Compress words, each with a count."""
+    data, offsets = bytes_of(words)
+    numbers = pack(np.diff(offsets), counts)
+    return len(numbers).to_bytes(4) + numbers + zstandard.compress(data, 1)
 
 
-def address(block: int, shards: np.ndarray, payload_for: Callable[[np.ndarray], bytes]) -> pa.Table:
-    """One parcel for each shard among ``shards``, made from the positions at which that shard is named."""
-    order = np.argsort(shards, kind="stable")
-    groups = np.split(order, np.flatnonzero(run_heads(shards[order])))[1:]
-    return parcel_table((block, shards[group[0]], len(group), payload_for(group)) for group in groups)
+def unpack_words(payload: bytes) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The inverse of ``pack_words``."""
+    split = 4 + int.from_bytes(payload[:4])
+    lengths, counts = unpack(payload[4:split])
+    return cut_bytes(np.frombuffer(zstandard.decompress(payload[split:]), np.uint8), offsets_of(lengths)), counts
 
 
 def send(block: int, shards: np.ndarray, ascending: np.ndarray, *others: np.ndarray) -> pa.Table:
     """Deal the rows of some integer columns to their shards. The first column travels as differences."""
-    return address(block, shards, lambda at: pack(np.diff(ascending[at], prepend=0), *[other[at] for other in others]))
+    order, addressed = _address(block, shards)
+    heads, ascending = offsets_of(addressed["size"].to_numpy())[:-1], ascending[order]
+    steps = np.diff(ascending, prepend=0)
+    steps[heads] = ascending[heads]
+    return fill(addressed, [steps, *[other[order] for other in others]])
 
 
-def receive(parcels: pa.Table) -> np.ndarray:
+def receive(parcels: pa.Table, columns: int) -> np.ndarray:
     """The columns that were sent to a shard, parcel after parcel."""
-    parts = [unpack(payload) for payload in parcels["payload"].to_pylist()]
-    for part in parts:
-        np.cumsum(part[0], out=part[0])
-    return np.concatenate(parts, axis=1)
-
-
-def reply(parcels: pa.Table, columns: Sequence[np.ndarray]) -> pa.Table:
-    """Answer the parcels with one row of ``columns`` for each row that they brought."""
-    offsets = offsets_of(parcels["size"].to_numpy())
-    spans = zip(offsets[:-1], offsets[1:], strict=True)
-    payloads = [pack(*[column[start:stop] for column in columns]) for start, stop in spans]
-    return parcels.select(["block", "shard", "size"]).append_column("payload", pa.array(payloads, pa.binary()))
+    matrix, sizes = _contents(parcels, columns), parcels["size"].to_numpy()
+    running = offsets_of(matrix[0])
+    matrix[0] = running[1:] - np.repeat(running[offsets_of(sizes)[:-1]], sizes)
+    return matrix
+
+
+def send_words(block: int, shards: np.ndarray, words: pa.BinaryArray, counts: np.ndarray) -> pa.Table:
+    """Deal words without spaces, each with a count, to their shards."""
+    order, addressed = _address(block, shards)
+    numbers = pa.array(counts[order]).cast(pa.string()).cast(pa.binary())
+    data, offsets = bytes_of(pc.binary_join_element_wise(words.take(order), numbers, b"", b" "))
+    plain = cut_bytes(data, offsets[offsets_of(addressed["size"].to_numpy())])
+    return addressed.append_column("payload", _recode_large(plain, addressed, lambda text: zstandard.compress(text, 1)))
+
+
+def receive_words(parcels: pa.Table) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words and counts that were sent to a shard, parcel after parcel."""
+    data, _ = bytes_of(_recode_large(parcels["payload"].combine_chunks(), parcels, zstandard.decompress))
+    parts = pc.split_pattern(cut_bytes(data, np.array([0, len(data)])), " ").flatten()
+    words = np.arange(0, len(parts) - 1, 2)
+    return parts.take(words), parts.take(words + 1).cast(pa.int64()).to_numpy()
+
+
+def fill(parcels: pa.Table, columns: Sequence[np.ndarray]) -> pa.Table:
+    """Give each parcel, in turn, as many rows of the columns as its ``size`` says. This is how a shard replies."""
+    sizes = parcels["size"].to_numpy()
+    offsets, large = offsets_of(sizes), sizes >= _COMPRESS_FROM
+    loose = np.flatnonzero(np.repeat(~large, sizes))
+    rows = np.stack([column[loose] for column in columns], axis=1).astype("<i8")
+    plain = cut_bytes(rows.ravel().view(np.uint8), offsets_of(sizes * ~large) * 8 * len(columns))
+    spans = zip(offsets[:-1][large], offsets[1:][large], strict=True)
+    packed = pa.array([pack(*[column[start:stop] for column in columns]) for start, stop in spans], pa.binary())
+    payloads = pc.replace_with_mask(plain, large, packed)
+    return parcels.select(["block", "shard", "size"]).append_column("payload", payloads)
 
 
 def read_replies(replies: pa.Table, shards: np.ndarray, columns: int) -> np.ndarray:
     """A block's replies, put back in the order of the ``shards`` to which it sent its rows."""
-    answers = np.zeros((columns, len(shards)), np.int64)
-    if len(shards):
-        parts = [unpack(payload) for payload in replies.sort_by("shard")["payload"].to_pylist()]
-        answers[:, np.argsort(shards, kind="stable")] = np.concatenate(parts, axis=1)
+    answers = np.empty((columns, len(shards)), np.int64)
+    answers[:, np.argsort(shards, kind="stable")] = _contents(replies.sort_by("shard"), columns)
     return answers
+
+
+def _address(block: int, shards: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+    """The order that sorts rows by their shards, and a parcel without a payload for each of those."""
+    order = np.argsort(shards, kind="stable")
+    heads = np.flatnonzero(run_heads(shards[order]))
+    sizes = np.diff(heads, append=len(order))
+    return order, pa.table({"block": np.full(len(heads), block), "shard": shards[order[heads]], "size": sizes})
+
+
+def _contents(parcels: pa.Table, columns: int) -> np.ndarray:
+    sizes = parcels["size"].to_numpy()
+    offsets, large = offsets_of(sizes), sizes >= _COMPRESS_FROM
+    matrix = np.empty((columns, offsets[-1]), np.int64)
+    plain, _ = bytes_of(parcels["payload"].filter(~large).combine_chunks())
+    matrix[:, np.flatnonzero(np.repeat(~large, sizes))] = plain.view("<i8").reshape(-1, columns).T
+    for index in np.flatnonzero(large):
+        matrix[:, offsets[index] : offsets[index + 1]] = unpack(parcels["payload"][index].as_py())
+    return matrix
+
+
+def _recode_large(payloads: pa.BinaryArray, parcels: pa.Table, recode: Callable[[bytes], bytes]) -> pa.BinaryArray:
+    large = parcels["size"].to_numpy() >= _COMPRESS_FROM
+    return pc.replace_with_mask(payloads, large, pa.array(map(recode, payloads.filter(large).to_pylist()), pa.binary()))

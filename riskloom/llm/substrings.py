@@ -53,7 +53,7 @@ def remove_repeats(
     if window < 1 or first_window < 1:
         raise ValueError("window and first_window must be at least 1")
     added = StructType.fromDDL(_ADDED_COLUMNS)
-    docs = docs.drop(*added.names)
+    docs = docs.drop(*added.names).withColumn("text", docs["text"].cast("string"))
     names = docs.columns
     docs = docs.toDF(*[name if name in ("doc_id", "text") else f"_carried{at}" for at, name in enumerate(names)])
     schema = StructType([*docs.schema, *StructType.fromDDL("n_words long, _block long, _row long")])
@@ -61,7 +61,7 @@ def remove_repeats(
     texts = stored.select("_block", "_row", "doc_id", "text")
 
     candidates = stored.selectExpr("sum(n_words)").first()[0] or 0
-    level, replies = None, docs.sparkSession.createDataFrame(parcels.parcel_table([]), parcels.PARCEL_SCHEMA)
+    level, replies = None, docs.sparkSession.createDataFrame(parcels.NO_PARCELS, parcels.PARCEL_SCHEMA)
     while candidates and not (level and level.decides):
         length = min(2 * level.length if level else first_window, window)
         shards = max(shuffle_partitions(docs.sparkSession), math.ceil(candidates / shard_windows))
@@ -133,7 +133,7 @@ class _Block:
     def repeated(self, replies: pa.Table, level: _Level) -> np.ndarray:
         """The sorted starts of a level's candidates that another document has: an earlier one, at the last level."""
         note = replies.filter(pc.field("shard") < 0)
-        windows = self.windows(parcels.receive(note)[0], level)
+        windows = self.windows(parcels.receive(note, 1)[0], level)
         answers = parcels.read_replies(replies.filter(pc.field("shard") >= 0), level.shard_of(windows.hashes[0]), 1)
         elsewhere, first = answers[0].astype(bool), windows.first_doc_ids()
         if level.decides:
@@ -186,14 +186,14 @@ def _look_up(texts: DataFrame, replies: DataFrame, shorter: _Level | None, level
 
     def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if shorter and not len(answers):
-            return parcels.parcel_table([])
+            return parcels.NO_PARCELS
         block = _Block(rows)
         if shorter:
             starts = block.extend(block.repeated(answers, shorter), level.length - shorter.length)
         else:
             starts = block.all_starts(level.length)
         if not len(starts):
-            return parcels.parcel_table([])
+            return parcels.NO_PARCELS
         windows = block.windows(starts, level)
         if level.decides:
             keys = [*(lane.view(np.int64) for lane in windows.hashes), windows.first_doc_ids()]
@@ -205,7 +205,7 @@ def _look_up(texts: DataFrame, replies: DataFrame, shorter: _Level | None, level
     def answer(questions: pa.Table) -> pa.Table:
         if questions["shard"][0].as_py() < 0:
             return questions
-        keys = parcels.receive(questions)
+        keys = parcels.receive(questions, 3 if level.decides else 1)
         order = _hash_order(list(keys[:2]))
         keys = keys[:, order]
         heads = np.flatnonzero(blocks.run_heads(*keys[:2]))
@@ -215,7 +215,7 @@ def _look_up(texts: DataFrame, replies: DataFrame, shorter: _Level | None, level
             found[order] = keys[2] > np.repeat(np.minimum.reduceat(keys[2], heads), sizes)
         else:
             found[order] = np.repeat(sizes > 1, sizes)
-        return parcels.reply(questions, [found])
+        return parcels.fill(questions, [found])
 
     asked = texts.groupBy("_block").cogroup(replies.groupBy("block")).applyInArrow(ask, parcels.PARCEL_SCHEMA)
     return asked.groupBy("shard").applyInArrow(answer, parcels.PARCEL_SCHEMA)

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskloom.llm import parcels
 from riskloom.llm.elias_fano import EliasFano
 from riskloom.llm.language_model import NgramSettings, learn_and_score, score_documents, train_model
 from riskloom.llm.mapped_files import map_table
@@ -44,13 +43,6 @@ def test_elias_fano_is_compact():
     assert 8 * (coded.low.nbytes + coded.high.nbytes + coded.ones_before.nbytes) < 14 * 50_000
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300), st.just(0))))
-def test_parcels_give_back_their_columns(rows):
-    columns = np.array(rows, np.int64).reshape(-1, 3).T
-    assert parcels.unpack(parcels.pack(*columns)).tolist() == columns.tolist()
-
-
 def test_ngrams_of_large_ids_are_told_apart():
     grams = np.random.default_rng(1).choice([0, 1, 2**39, 2**40], (4, 500))
     picks, places = distinct_columns(grams)

@@ -11,6 +11,7 @@ SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # Any run of white space but a lone plain space, so that tidy text is never rewritten.
 _UNTIDY_SPACE = f"{SPACE}(?:{SPACE}++|(?<! ))"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_INNER_SIGMA = rf"Σ(?=[\p{{Mn}}\p{{Me}}\p{{Cf}}\p{{Lm}}\p{{Sk}}'.:·‘’]+[{_CASED}])"
 
 # What feeds write in place of a missing optional value, in any case.
 NULL_MARKERS = ("null", "none", "n/a")
@@ -41,9 +42,9 @@ def title_case(squished: ColumnOrName) -> Column:
     """Capitalise every run of letters, also after a hyphen or an apostrophe.
 
     ``initcap`` only starts a word after a space, so a tab and a space, which squished text can't hold,
-    are put before each run and taken out again.
+    are put before each run and taken out again. A sigma that would then look final is lowered beforehand.
     """
-    marked = F.regexp_replace(squished, f"[{_CASED}]+", "\t $0")
+    marked = F.regexp_replace(F.regexp_replace(squished, _INNER_SIGMA, "σ"), f"[{_CASED}]+", "\t $0")
     return F.replace(F.initcap(marked), F.lit("\t "), F.lit(""))
 
 

@@ -11,6 +11,7 @@ MAX_SALTS = 65_536
 # A key outside the largest 10,000 holds less than a ten-thousandth of the rows, and needs no salt.
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], size: str, spread_by: str) -> DataFrame:
@@ -43,5 +44,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], siz
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of short rows for broadcast if a count shows it to be small; otherwise leave it to be shuffled."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+    """Mark a table for broadcast if its rows and bytes are measured to be few; otherwise leave it to be shuffled."""
+    as_text = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    rows, size = table.limit(max_rows + 1).selectExpr("count(*)", as_text).first()
+    return F.broadcast(table) if rows <= max_rows and size <= MAX_BROADCAST_BYTES else table

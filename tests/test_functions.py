@@ -96,6 +96,7 @@ def test_white_space_is_what_python_takes_it_to_be(spark):
 
 def test_title_case_agrees_with_python(spark):
     names = ["o'neil 2nd-hand", "ÖSTERREICH", "日本japan", "ΕΛΛΑΣ", "straße", "a.b.c", "(x)y"]
+    names += ["ΑΣ'Α", "ΑΣ.Α ΑΣ'", "Σ'Α"]
     assert applied(spark, text.title_case, names) == [name.title() for name in names]
 
 

@@ -98,6 +98,8 @@ def test_only_tables_counted_as_small_are_broadcast(spark, configure, plan_of):
     for size, is_broadcast in ((10, True), (11, False)):
         joined = spark.range(99).join(skew.broadcast_if_small(spark.range(size), max_rows=10), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    few_but_wide = spark.range(40).selectExpr("id", "repeat('x', 1000000) AS text")
+    assert "BroadcastHashJoin" not in plan_of(spark.range(99).join(skew.broadcast_if_small(few_but_wide), "id"))
 
 
 @pytest.mark.parametrize("group", [[], ["team"]])

@@ -6,7 +6,8 @@ reasoning. Spans from shorter calls would then be wrong, so each turn is located
 """
 
 import hashlib
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from os.path import commonprefix
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.llm import blocks
+from riskloom.llm.blocks import BLOCK_BYTES
 from riskloom.llm.chat_templates import Message, Template, parse_marked, render_marked, unescape
+from riskloom.operators.ranking import running_total
+from riskloom.operators.skew import broadcast_if_small
+from riskloom.storage.scratch import materialize
 from riskloom.storage.shipping import ship_library
 
 _FORMATTED = """
-    conv_id long, text string,
+    conv_id long, part long, text string,
     turns array<struct<role: string, start: long, stop: long, content_start: long, content_stop: long>>,
     loss_spans array<struct<start: long, stop: long>>, rewritten_at long
 """
@@ -31,6 +35,8 @@ _DIGESTS = """
     conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
     rewrites_history boolean
 """
+# The turns that a later part of a long conversation repeats. Both are even, so that roles still alternate.
+_OPENING_TURNS, _RECENT_TURNS = 2, 4
 # Two private-use characters. Where outputs differ with one or the other as a turn's content, the content goes.
 _PROBES = "\ue000", "\ue001"
 
@@ -58,12 +64,17 @@ def format_conversations(
     template: Template = render_marked,
     loss_roles: Collection[str] = ("assistant",),
     loss_on_closing: bool = False,
+    part_turns: int = 2048,
 ) -> DataFrame:
-    """One row per ``conv_id``: its ``text``, the spans of its ``turns``, its ``loss_spans``, and ``rewritten_at``.
+    """A row per ``conv_id`` and ``part``: its ``text``, spans of its ``turns``, ``loss_spans`` and ``rewritten_at``.
+
+    A conversation of up to ``part_turns`` turns is one row, and ``whole``. A longer one is spread over tasks in parts.
+    Each later part starts again with the opening turns and the few before its own, which get no spans, so every turn is
+    located and learned exactly once.
 
     Rows are taken in the order of ``turn``, null last, and then of role and text. A null role or text is empty, a
-    repeated row is a further turn, and rows with a null id form one conversation. Other columns are ignored, and no
-    rows give no rows. Nothing is shortened. A task holds one conversation at a time, which must fit in one output row.
+    repeated row is a further turn, and rows with a null id form one conversation. No text is shortened. Other columns
+    are ignored, and no rows give no rows.
 
     Args:
         turns: Rows of ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -71,53 +82,80 @@ def format_conversations(
         loss_roles: The roles whose content a model should learn.
         loss_on_closing: Whether it should also learn the marker that ends their turns.
     """
-    schema = StructType.fromDDL(_FORMATTED)
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def format_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        done, size = [], 0
-        for conv_id, group in groupby(rows, itemgetter(0)):
-            text, spans, rewritten_at = render(template, [{"role": role, "content": said} for _, role, said in group])
+    if part_turns % 2 or part_turns < _OPENING_TURNS + _RECENT_TURNS:
+        raise ValueError(f"part_turns must be even and at least {_OPENING_TURNS + _RECENT_TURNS}")
+
+    def format_all(rows: Iterable[dict]) -> Iterator[tuple[int, tuple]]:
+        for (conv_id, part), group in groupby(rows, itemgetter("conv_id", "part")):
+            messages = [{"role": row["role"], "content": row["text"]} for row in group]
+            text, spans, rewritten_at = render(template, messages)
+            spans = spans[_OPENING_TURNS + _RECENT_TURNS :] if part else spans
             learned = [span for span in spans if span.role in loss_roles]
             loss = [(span.content_start, span.stop if loss_on_closing else span.content_stop) for span in learned]
-            done.append((conv_id, text, [tuple(span) for span in spans], loss, rewritten_at))
-            size += len(text) + 64 * len(spans)
-            if size >= blocks.BLOCK_BYTES:
-                yield pa.RecordBatch.from_struct_array(pa.array(done, row_type))
-                done, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(done, row_type))
+            yield len(text) + 64 * len(spans), (conv_id, part, text, list(map(tuple, spans)), loss, rewritten_at)
 
-    ship_library(turns.sparkSession)
-    return (
-        turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .drop("turn")
-        .mapInArrow(format_all, schema)
-    )
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+
+    def formatted(parts: DataFrame, whole: bool) -> DataFrame:
+        gathered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
+        return _map_rows(gathered, format_all, _FORMATTED).withColumn("whole", F.lit(whole))
+
+    turns = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = materialize(sizes.where(f"count > {part_turns}"), "long-conversations")
+    if long.isEmpty():
+        return formatted(turns.selectExpr("*", "0L AS part"), whole=True)
+    sized = turns.join(broadcast_if_small(long), F.expr("conv_id <=> long_id"), "left").drop("long_id")
+    short = sized.where("count IS NULL").selectExpr(*turns.columns, "0L AS part")
+    numbered = running_total(sized.where("count IS NOT NULL"), ["conv_id"], order, "1", "place")
+    last_reader = f"IF(place <= {_OPENING_TURNS}, count, least(place + {_RECENT_TURNS}, count))"
+    parts = f"sequence((place - 1) DIV {part_turns}, ({last_reader} - 1) DIV {part_turns})"
+    split = numbered.selectExpr(*turns.columns, f"explode({parts}) AS part")
+    return formatted(short, whole=True).union(formatted(split, whole=False))
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read conversations in the built-in template back, and give digests of their turns and of their learned text.
 
-    Held against the same digests of the source, they show that formatting and masking lost and added nothing.
+    Held against the same digests of the source, they show that formatting and masking lost and added nothing. SHA-256
+    can't be computed in pieces, so the parts of a long conversation stream through one task, one at a time.
     """
-    schema = StructType.fromDDL(_DIGESTS)
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def digest(row: dict) -> tuple:
-        text, messages = row["text"], parse_marked(row["text"])
-        said = "".join(f"{message['role']}\n{message['content']}\n" for message in messages)
-        loss = "".join(unescape(text[span["start"] : span["stop"]]) for span in row["loss_spans"])
-        said_hash, loss_hash = (hashlib.sha256(part.encode()).hexdigest() for part in (said, loss))
-        return row["conv_id"], len(messages), said_hash, len(loss), loss_hash, len(text), row["rewrites_history"]
 
-    def digest_block(_: int, block: pa.Table) -> pa.Table:
-        return pa.Table.from_struct_array(pa.array([digest(row) for row in block.to_pylist()], row_type))
+    def digest_all(rows: Iterable[dict]) -> Iterator[tuple[int, tuple]]:
+        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+            said, learned, sums = hashlib.sha256(), hashlib.sha256(), Counter()
+            for part in parts:
+                own = part["text"][part["start"] :]
+                messages = parse_marked(own)
+                loss = "".join(unescape(part["text"][span["start"] : span["stop"]]) for span in part["loss_spans"])
+                said.update("".join(f"{message['role']}\n{message['content']}\n" for message in messages).encode())
+                learned.update(loss.encode())
+                sums.update(turns=len(messages), loss=len(loss), chars=len(own), rewrites=part["rewrites"])
+            digests = sums["turns"], said.hexdigest(), sums["loss"], learned.hexdigest(), sums["chars"]
+            yield 1024, (conv_id, *digests, sums["rewrites"] > 0)
+
+    rows = formatted.selectExpr("* EXCEPT (turns)", "turns[0].start AS start", "rewritten_at IS NOT NULL AS rewrites")
+    rejoined = rows.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(rows.where("whole"), digest_all, _DIGESTS).union(_map_rows(rejoined, digest_all, _DIGESTS))
+
+
+def _map_rows(rows: DataFrame, work: Callable[[Iterable[dict]], Iterator[tuple[int, tuple]]], schema: str) -> DataFrame:
+    """Stream a task's rows through ``work``, which yields rows with their rough sizes, in Arrow batches both ways."""
+    columns = StructType.fromDDL(schema)
+    row_type = pa.struct(to_arrow_schema(columns))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, held = [], 0
+        for size, row in work(row for batch in batches for row in batch.to_pylist()):
+            done.append(row)
+            held += size
+            if held >= BLOCK_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(done, row_type))
+                done, held = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(done, row_type))
 
-    rows = formatted.selectExpr("conv_id", "text", "loss_spans", "rewritten_at IS NOT NULL AS rewrites_history")
-    return blocks.map_blocks(rows, digest_block, schema)
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(run, columns)
 
 
 def render(template: Template, messages: Sequence[Message], context_turns: int = 32) -> Rendering:

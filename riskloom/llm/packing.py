@@ -2,7 +2,7 @@
 
 A document is cut only where it is longer than a sequence. The histogram of the pieces' lengths is solved as a
 cutting-stock problem, the pieces are ranked by length, and each takes the place in the plan that has its rank. Only the
-histogram reaches the driver, and token ids aren't shuffled until sequences are assembled.
+histogram is collected, and token ids aren't shuffled until sequences are assembled.
 """
 
 import logging

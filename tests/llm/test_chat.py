@@ -76,6 +76,17 @@ def test_odd_rows_are_read_back_in_a_fixed_order(spark):
     ]
 
 
+def test_a_very_long_conversation_is_formatted_in_parts_that_add_up_to_the_whole(spark):
+    lengths = {1: 101, 2: 10, 3: 11, None: 20}
+    roles = "user", "assistant"
+    rows = [(key, n // 3, roles[n % 2], f"[INST]{n % 7}") for key in lengths for n in range(lengths[key])]
+    turns = table(spark, rows, SCHEMA)
+    split = format_conversations(turns, part_turns=10)
+    assert sorted(len(row.turns) for row in split.collect()) == [1, 1] + [10] * 14
+    expected = digest_conversations(format_conversations(turns)).collect()
+    assert in_order(digest_conversations(split).collect()) == in_order(expected)
+
+
 @pytest.mark.parametrize(("closing", "learned"), [(False, "Yes"), (True, "Yes</s>")])
 def test_the_loss_mask_may_take_in_the_closing_marker(spark, closing, learned):
     turns = table(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Yes")], SCHEMA)

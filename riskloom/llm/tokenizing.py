@@ -1,8 +1,10 @@
 """Token ids for blocks of texts, from a ``tokenizers`` file, without tokenizing the same word again and again."""
 
 import os
+import re
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from string import ascii_letters
 
 import numpy as np
@@ -15,6 +17,10 @@ from riskloom.llm import blocks
 # A task forgets the words it has seen when they and their ids take more than this.
 MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 4096
+_ONLY_LETTERS = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+$"
+# How byte-level models spell bytes: visible Latin-1 characters as themselves, and the rest in turn from U+0100 on.
+_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_VISIBLE)).astype("<u2")
 
 
 def _word_breaks() -> np.ndarray:
@@ -56,31 +62,59 @@ class BlockTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _splits_as_usual(self) -> bool:
+        """Whether texts meet the standard byte-level pattern unchanged, and no added token could pass for a word."""
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self._tokenizer.normalizer is None
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(token.content == " " or re.match(_ONLY_LETTERS, token.content) for token in added)
+        )
+
     @cached_property
     def _breaks(self) -> np.ndarray:
-        breaks, splitter = _word_breaks(), self._tokenizer.pre_tokenizer
-        plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        breaks = _word_breaks() & self._splits_as_usual
         for token in self._tokenizer.get_added_tokens_decoder().values():
             content = list(token.content.encode())
             breaks[content[:-1], content[1:]] = False
-            plain = plain and not (token.lstrip or token.rstrip or token.single_word)
-        return breaks & (plain and self._tokenizer.normalizer is None)
+        return breaks
 
     def _ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy(writable=True, zero_copy_only=False)
-        new = words.filter(places < 0)
-        places[places < 0] = np.arange(len(new)) + len(self._words)
-        found = [self._tokenize(new.slice(start, _WORDS_PER_CALL)) for start in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *found])
+        new = np.flatnonzero(places < 0)
+        simple = np.asarray(pc.match_substring_regex(words.take(new).view(pa.string()), _ONLY_LETTERS))
+        simple = simple & self._splits_as_usual
+        for chosen, tokenize in ((new[simple], self._merge_letters), (new[~simple], self._tokenize)):
+            places[chosen] = np.arange(len(chosen)) + len(self._words)
+            added = words.take(chosen)
+            found = [tokenize(added.slice(start, _WORDS_PER_CALL)) for start in range(0, len(added), _WORDS_PER_CALL)]
+            self._words, self._ids = pa.concat_arrays([self._words, added]), pa.concat_arrays([self._ids, *found])
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.BinaryArray) -> pa.ListArray:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        offsets = blocks.offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+        return _id_lists(found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _merge_letters(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The pattern leaves a run of letters whole, so it goes straight to the model, which is three times as fast."""
+        data, offsets = blocks.bytes_of(words)
+        spelt, model = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le"), self._tokenizer.model
+        spans = pairwise(offsets.tolist())
+        return _id_lists([token.id for token in model.tokenize(spelt[start:stop])] for start, stop in spans)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = [], [0]
+    for more in lists:
+        ids += more
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))

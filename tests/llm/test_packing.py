@@ -22,7 +22,7 @@ def definition(name: str = "byte_bpe_50k.json") -> str:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokenizing_by_word_gives_the_ids_of_whole_texts(name):
     draw = random.Random(1)
-    parts = [*"  \n\n\t,.!?;:'aZé1\u00a0\u2003🙂", "'s", "'ll", "word", "<|endoftext|>", "...", "\r\n"]
+    parts = [*"  \n\n\t,.!?;:'aZé1\u00a0\u2003🙂", "'s", "'ll", "word", "íàßЯ×", "<|endoftext|>", "...", "\r\n"]
     texts = [*ODD_TEXTS[1:], *("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000))]
     whole, by_word = Tokenizer.from_str(definition(name)), BlockTokenizer(definition(name))
     for block in (texts[:1000], texts[1000:], [""]):

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 import numpy as np
 import xxhash
 
+from riskloom.llm.ngram_trie import PROBABILITIES, quantize
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -54,10 +56,15 @@ def kept_words(docs: Sequence[tuple], window: int) -> list[list[str]]:
     return kept
 
 
+def as_stored(probability: float) -> float:
+    """A probability after its trip through one byte."""
+    return PROBABILITIES[quantize(np.array(probability))]
+
+
 class NgramModel:
     """The smoothed model from plain counts, with ``stored`` applied to what the trie would hold."""
 
-    def __init__(self, texts: Sequence[str | None], order: int, stored=lambda probability: probability) -> None:
+    def __init__(self, texts: Sequence[str | None], order: int, stored=as_stored) -> None:
         self.order, self.stored, self.counts, self.contexts = order, stored, Counter(), Counter()
         for text in texts:
             for context, token in self._steps(text):

@@ -53,9 +53,7 @@ def test_language_model_scores(spark, sample_dir, docs):
     scored = jobs.language_model_scores(spark, sample_dir).where("held_out").collect()
     assert {row.doc_id for row in scored} == held_out.keys()
     for row in scored:
-        expected = model.scores(held_out[row.doc_id])
-        assert row[2:6] == pytest.approx(expected[:4], rel=1e-9)
-        assert row.score == pytest.approx(expected[4], rel=0.01)
+        assert row[2:] == pytest.approx(model.scores(held_out[row.doc_id]), rel=1e-9)
     assert sum(row.score for row in scored) > sum(row.base_score for row in scored)
 
 

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from riskloom.llm.elias_fano import EliasFano
 from riskloom.llm.language_model import NgramSettings, learn_and_score, score_documents, train_model
 from riskloom.llm.mapped_files import map_table
-from riskloom.llm.ngram_trie import PROBABILITIES, NgramTrie, distinct_columns, quantize
+from riskloom.llm.ngram_trie import NgramTrie, distinct_columns
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from tests.llm.plain import as_stored
 
 TEXTS = [*ODD_TEXTS, *(f"{prose(n, n % 40, 60)} hot pair {prose(n + 500, 3, 900)}" for n in range(150)), *ODD_TEXTS]
 
 
-def as_stored(probability: float) -> float:
-    return PROBABILITIES[quantize(np.array(probability))]
-
-
 def assert_scores(scored, expected: list[tuple]) -> None:
     actual, expected = in_order(scored.collect()), in_order(expected)
     assert [row[:5] for row in actual] == [row[:5] for row in expected]

@@ -103,24 +103,24 @@ class DefectClassifier:
         total, *flawed, sound = sample.selectExpr("count(*)", *counts).first()
         features, scales = _telling_features(sample, defects, flawed, total)
 
-        def entries(number: int, block: pa.Table) -> pa.Table:
+        def describe(_: int, block: pa.Table) -> pa.Table:
             rows, columns, values = _Features(block).design(features)
-            cells = {"block": np.full(len(rows), number), "row": rows, "col": columns, "value": values}
-            return pa.table(cells | {defect: block[defect].take(rows) for defect in defects})
-
-        schema = ", ".join(["block long, row long, col long, value double", *(f"{name} boolean" for name in defects)])
-        matrix = blocks.map_blocks(sample, entries, schema).toArrow()
-        matrix = matrix.sort_by([("block", "ascending"), ("row", "ascending")])
-        block, row, columns, values = (matrix[name].to_numpy() for name in ("block", "row", "col", "value"))
-        heads = blocks.run_heads(block, row)
+            order, offsets = np.argsort(rows, kind="stable"), blocks.offsets_of(np.bincount(rows))
+            cells = pa.StructArray.from_arrays([np.int32(columns[order]), np.float32(values[order])], ["col", "value"])
+            return block.select(defects).append_column("cells", pa.ListArray.from_arrays(offsets, cells))
+
+        schema = ", ".join([*(f"{name} boolean" for name in defects), "cells array<struct<col: int, value: float>>"])
+        matrix = blocks.map_blocks(sample, describe, schema).toArrow()
+        rows = np.repeat(np.arange(total, dtype=np.int32), pc.list_value_length(matrix["cells"]).to_numpy())
+        columns, values = (part.to_numpy() for part in pc.list_flatten(matrix["cells"]).flatten())
         weights = np.zeros((len(defects), _SHAPES + len(features)))
         weights[:, _SHAPES - 1] = -30
         for own, defect, examples, scale in zip(weights, defects, flawed, scales, strict=True):
             if examples:
                 scale = np.concatenate([np.ones(_SHAPES), scale])
                 used = np.flatnonzero(scale[columns])
-                cells = (np.cumsum(heads) - 1)[used], columns[used], (values * scale[columns])[used]
-                own[:] = scale * _fit_logistic(*cells, matrix[defect].to_numpy()[heads], len(scale))
+                cells = rows[used], columns[used], values[used] * scale[columns[used]]
+                own[:] = scale * _fit_logistic(*cells, matrix[defect].to_numpy(), len(scale))
         return cls(tuple(defects), features, weights, (sound + 1) / (total + 2))
 
     def log_odds(self, block: pa.Table) -> np.ndarray:

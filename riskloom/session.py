@@ -35,12 +35,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session like this one but for some settings. The original, which other threads may be using, is unchanged."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in (spark.conf.getAll | settings).items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), settings)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ histogram is collected, and token ids aren't shuffled until sequences are assemb
 
 import logging
 import os
+import uuid
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import blocks
 from riskloom.llm.cutting_stock import CuttingPlan, plan_cuts
-from riskloom.llm.tokenizing import BlockTokenizer
+from riskloom.llm.tokenizing import tokenizer_for
 from riskloom.operators.ranking import running_total
 from riskloom.storage.scratch import materialize_bucketed
 from riskloom.storage.shipping import ship_library
@@ -48,10 +49,10 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    tokenizer = BlockTokenizer(path.read_text(encoding="utf-8"))
+    job, definition = uuid.uuid4().hex, path.read_text(encoding="utf-8")
 
     def cut(_: int, block: pa.Table) -> pa.Table:
-        ids, offsets = tokenizer.encode(blocks.texts_of(block))
+        ids, offsets = tokenizer_for(job, definition).encode(blocks.texts_of(block))
         ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
         piece_offsets = blocks.offsets_of(-(-sizes // capacity))
         owners = blocks.owners_of(piece_offsets)

@@ -3,7 +3,7 @@
 import os
 import re
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from string import ascii_letters
 
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from riskloom.llm import blocks
 
-# A task forgets the words it has seen when they and their ids take more than this.
+# The words seen so far are forgotten when they and their ids take more than this.
 MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 4096
 _ONLY_LETTERS = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+$"
@@ -86,7 +86,9 @@ class BlockTokenizer:
     def _ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy(writable=True, zero_copy_only=False)
+        # Looked up in this direction, only the block's words need a hash table.
+        recurring, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
         new = np.flatnonzero(places < 0)
         simple = np.asarray(pc.match_substring_regex(words.take(new).view(pa.string()), _ONLY_LETTERS))
         simple = simple & self._splits_as_usual
@@ -112,6 +114,12 @@ class BlockTokenizer:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
+@lru_cache(maxsize=1)
+def tokenizer_for(job: str, definition: str) -> BlockTokenizer:
+    """The tokenizer that all tasks of a job share in one worker process, so that each knows the others' words."""
+    return BlockTokenizer(definition)
+
+
 def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
     ids, offsets = [], [0]
     for more in lists:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import fields
 from riskloom.functions.columns import compute_once
 from riskloom.functions.text import optional_text
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import lookup_join
 
 
 def count_values(reports: DataFrame, field: str, name: str) -> DataFrame:
@@ -67,4 +67,4 @@ def _match(rows: DataFrame, key: Column, rules: DataFrame, key_of: Callable[[str
     newest = rules.groupBy(key_of("spelling").alias("_key")).agg(
         F.expr("max(rule_id) AS rule_id"), F.expr("max_by(canonical, rule_id) AS canonical")
     )
-    return rows.withColumn("_key", key).join(broadcast_if_small(newest), "_key", "left").drop("_key")
+    return lookup_join(rows.withColumn("_key", key), newest, "_key", spread_by="*", how="left").drop("_key")

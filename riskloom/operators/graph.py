@@ -1,13 +1,14 @@
 """Connected components and chains of any length, in a logarithmic number of passes.
 
-Every pass is stored, which cuts the lineage and makes both sides of the next pass's joins plain shuffles. That is
-the shape in which adaptive execution splits the partition of a node with very many links.
+Every pass is stored, which cuts the lineage. A pass that has a hub salts its joins, so no task gets all of its links.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import has_hot_key, salted_join, spread_join
 from riskloom.storage.scratch import materialize, materialize_after
 
 
@@ -31,23 +32,22 @@ def _contract(links: DataFrame) -> DataFrame:
         names = (
             links.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
             .groupBy("node")
-            .agg(F.expr(f"min_by(lower, {rank.format('lower')}) AS component"))
+            .agg(F.expr(f"min_by(lower, {rank.format('lower')}) AS component"), F.expr("count(*) AS degree"))
         )
         names = materialize(names, "renaming")
-        renamings.append(names)
-        renamed = (
-            links.join(names.toDF("a", "new_a"), "a")
-            .join(names.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        )
+        has_hub = has_hot_key(names, "degree")
+        renamings.append((names.drop("degree"), has_hub))
+        for end, far_end in (("a", "b"), ("b", "a")):
+            named = names.toDF(end, f"new_{end}", f"degree_{end}")
+            links = salted_join(links, named, end, f"degree_{end}", far_end) if has_hub else links.join(named, end)
+        renamed = links.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         links = materialize(renamed.distinct(), "links")
 
-    labels = renamings.pop() if renamings else links.toDF("node", "component")
-    for names in reversed(renamings):
-        labels = names.join(labels.toDF("component", "final"), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+    labels = renamings.pop()[0] if renamings else links.toDF("node", "component")
+    for names, has_hub in reversed(renamings):
+        later = labels.toDF("component", "final")
+        join = partial(spread_join, names, spread_by="node") if has_hub else names.join
+        labels = join(later, "component", how="left").selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
@@ -77,14 +77,14 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 def _double_steps(steps: DataFrame) -> DataFrame:
     steps = materialize(steps, "steps")
     onward = steps.selectExpr("node AS target", "true AS goes_on")
-    first = steps.join(onward, "target", "left").selectExpr("node", "target", "1L AS hops", "goes_on IS NULL AS ended")
-    walks = materialize(first, "walks")
+    first = spread_join(steps, onward, "target", spread_by="node", how="left")
+    walks = materialize(first.selectExpr("node", "target", "1L AS hops", "goes_on IS NULL AS ended"), "walks")
     open_before = 0
     while (open_walks := walks.where("NOT ended").count()) not in (0, open_before):
         onward = walks.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
         longer = (
             walks.where("NOT ended")
-            .join(onward, "target")
+            .transform(spread_join, onward, "target", spread_by="node")
             .selectExpr("node", "onward.target", "hops + onward.hops AS hops", "onward.ended")
         )
         open_before = open_walks

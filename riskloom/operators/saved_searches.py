@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.operators.ranking import running_total
 from riskloom.operators.search import riskiest_first
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import lookup_join
 from riskloom.policy import MAX_SCORE, RISK_LEVELS
 
 _BAD_SCORE = {f"min_score NOT BETWEEN 0 AND {MAX_SCORE}": f"min_score must be from 0 to {MAX_SCORE}"}
@@ -42,11 +42,11 @@ def answer_company_searches(searches: DataFrame, profiles: DataFrame) -> DataFra
     asked = _answerable(searches, "companies").selectExpr(
         "search_id", _scope("risk_level", "country"), "min_score", "row_limit"
     )
-    asked = broadcast_if_small(asked)
     offered = profiles.selectExpr("company_name", "risk_score", "risk_level", _scopes("risk_level", "country"))
-    ranked = running_total(offered.join(asked, "scope", "left_semi"), ["scope"], riskiest_first(), "1", "place")
+    wanted = lookup_join(offered, asked, "scope", spread_by="company_name", how="left_semi")
+    ranked = running_total(wanted, ["scope"], riskiest_first(), "1", "place")
     return (
-        ranked.join(asked, "scope")
+        lookup_join(ranked, asked, "scope", spread_by="company_name")
         .where("(risk_score < min_score OR place > row_limit) IS NOT TRUE")
         .selectExpr("search_id", "place", "company_name", "risk_score", "risk_level")
     )
@@ -59,7 +59,7 @@ def answer_event_searches(searches: DataFrame, scored: DataFrame) -> DataFrame:
     )
     return (
         scored.selectExpr("*", _scopes("company_name", "category", "country"))
-        .join(broadcast_if_small(asked), "scope")
+        .transform(lookup_join, asked, "scope", spread_by="*")
         .where("(event_risk_score < min_score OR published_at < start_at OR published_at > end_at) IS NOT TRUE")
         .selectExpr("search_id", *scored.columns)
     )

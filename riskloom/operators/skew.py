@@ -25,26 +25,64 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], siz
             out large keys after the join and not before.
         on: The join columns.
         size: The column of ``lookup`` that says about how many of ``rows`` have its key.
-        spread_by: A column of ``rows`` that varies within a key. Salts are its hash, so a retried task
-            sends every row to the same place as before.
+        spread_by: A column of ``rows`` that varies within a key, or ``*`` for all. Salts are its hash, so a retried
+            task sends every row to the same place as before.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    salts = f"int(greatest(1, least(ceil({size} / {ROWS_PER_SALT}), {MAX_SALTS})))"
-    hot_keys = (
-        lookup.where(f"{size} > {ROWS_PER_SALT}")
-        .orderBy(F.desc(size), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"{salts} AS _salts")
-    )
-    salted_rows = rows.join(F.broadcast(hot_keys), keys, "left").selectExpr(
-        "*", f"int(IF(_salts IS NULL, 0, pmod(xxhash64({spread_by}), _salts))) AS _salt"
+    salted_rows = _with_salt(rows, _hot_keys(lookup, keys, size), keys, spread_by)
+    repeated_lookup = lookup.selectExpr("*", f"explode(sequence(0, {_salts(size)} - 1)) AS _salt")
+    return salted_rows.join(repeated_lookup, [*keys, "_salt"]).drop("_salt")
+
+
+def spread_join(rows: DataFrame, other: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Like ``salted_join``, but the keys of ``rows`` are counted here, which takes extra passes over that column.
+
+    ``other`` may have any number of rows for a key, and ``how`` is an inner join or any kind of left join. Rows whose
+    key is null or has no partner are spread like the rest.
+    """
+    sizes = rows.groupBy(on).agg(F.expr("count(*) AS _size"))
+    if not has_hot_key(sizes, "_size"):
+        return rows.join(other, on, how)
+    hot_keys = _hot_keys(sizes, [on], "_size")
+    repeated_other = other.join(hot_keys, on, "left").selectExpr(
+        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    repeated_lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted_rows.join(repeated_lookup, [*keys, "_salt"]).drop("_salt", "_salts")
+    return _with_salt(rows, hot_keys, [on], spread_by).join(repeated_other, [on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join to a table that is usually small: by broadcast if it is measured to be, and otherwise by ``spread_join``."""
+    return rows.join(F.broadcast(table), on, how) if _is_small(table) else spread_join(rows, table, on, spread_by, how)
+
+
+def has_hot_key(sizes: DataFrame, size: str) -> bool:
+    """Whether any key has more rows, by the column ``size``, than may meet in one place."""
+    return not sizes.where(f"{size} > {ROWS_PER_SALT}").isEmpty()
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a table for broadcast if its rows and bytes are measured to be few; otherwise leave it to be shuffled."""
+    return F.broadcast(table) if _is_small(table, max_rows) else table
+
+
+def _is_small(table: DataFrame, max_rows: int | None = None) -> bool:
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     as_text = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
     rows, size = table.limit(max_rows + 1).selectExpr("count(*)", as_text).first()
-    return F.broadcast(table) if rows <= max_rows and size <= MAX_BROADCAST_BYTES else table
+    return rows <= max_rows and size <= MAX_BROADCAST_BYTES
+
+
+def _salts(size: str) -> str:
+    return f"int(greatest(1, least(ceil({size} / {ROWS_PER_SALT}), {MAX_SALTS})))"
+
+
+def _hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    largest = sizes.where(f"{size} > {ROWS_PER_SALT}").orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+    return F.broadcast(largest.selectExpr(*keys, f"{_salts(size)} AS _salts"))
+
+
+def _with_salt(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A null key matches nothing, so its rows may take any salt."""
+    salts = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_SALTS}, _salts)"
+    salt = f"int(coalesce(pmod(xxhash64({spread_by}), {salts}), 0)) AS _salt"
+    return rows.join(hot_keys, keys, "left").selectExpr("*", salt).drop("_salts")

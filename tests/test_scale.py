@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,6 +75,44 @@ def test_the_partition_of_a_hub_is_split(spark, configure, monkeypatch, plan_of,
     assert "skew=true" in "".join(plans)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_spreads_matched_unmatched_and_null_keys(spark, configure, monkeypatch, how):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id % 251 END AS key"
+    rows, other = spark.range(24_000).selectExpr("id", key), spark.range(400).selectExpr("id % 200 AS key", "id AS n")
+    joined = skew.spread_join(rows, other, "key", spread_by="id", how=how)
+    assert Counter(joined.collect()) == Counter(rows.join(other, "key", how).collect())
+    assert largest_share(joined) < 0.12 < 0.24 < largest_share(rows.join(other, "key", how))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [searching.saved_company_searches, searching.saved_event_searches, cleaning.apply_country_aliases],
+    ids=lambda job: job.__name__,
+)
+def test_a_lookup_table_too_large_to_broadcast_is_salted(spark, sample_dir, monkeypatch, plan_of, job):
+    by_broadcast = Counter(job(spark, sample_dir).collect())
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    salted = job(spark, sample_dir)
+    assert "_salt" in plan_of(salted)
+    assert Counter(salted.collect()) == by_broadcast
+
+
+def test_a_hub_is_spread_without_adaptive_execution(spark, configure, monkeypatch):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    spokes = spark.range(1, 6000).selectExpr("id", "IF(id = 3000, 0L, 3000L)")
+    components = graph.connected_components(spokes.toDF("a", "b"))
+    walks = graph.follow_chains(spokes.toDF("node", "target"))
+    assert [size for _, size in components.groupBy("component").count().collect()] == [6000]
+    assert rows_of(walks.groupBy("target", "hops", "ended").count()) == [(0, 1, True, 1), (0, 2, True, 5998)]
+    for stored in (components, walks):
+        assert max(size for _, size in stored.groupBy("_metadata.file_name").count().collect()) < 6000 / 4
+
+
 def test_a_lookup_by_part_of_the_key_spreads_a_large_group(spark, configure, tmp_path):
     configure(AS_IF_LARGE)
     pages = KeyedTable(spark, str(tmp_path), ["pull_id", "page"])

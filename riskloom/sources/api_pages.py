@@ -9,9 +9,8 @@ the ids of the chosen responses when those are too many to broadcast.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import compute_once
 from riskloom.operators.skew import salted_join
-from riskloom.sources.json_records import decode, decode_results, explode_records, is_json_object
+from riskloom.sources.json_records import decode_results, explode_records, with_object
 from riskloom.storage.scratch import materialize, scratch_folder, write_report
 
 MAX_ATTEMPTS = 3
@@ -23,11 +22,10 @@ class IncompletePullError(RuntimeError):
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """Add ``good``, for status 200 with one complete JSON object, and ``has_more``, ``total`` and ``records``."""
-    good = F.expr("http_status <=> 200") & is_json_object("body")
-    envelope = decode("body", "has_more boolean, total bigint, results array<string>")
-    return compute_once(responses, good=good, envelope=envelope).selectExpr(
+    members = "has_more boolean, total bigint, results array<string>"
+    return with_object(responses, "body", members, "envelope").selectExpr(
         *responses.columns,
-        "good",
+        "http_status <=> 200 AND envelope IS NOT NULL AS good",
         "envelope.has_more IS TRUE AS has_more",
         "envelope.total",
         "bigint(coalesce(array_size(envelope.results), 0)) AS records",

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import ColumnOrName, as_column
+from riskloom.functions.columns import ColumnOrName, as_column, compute_once
 from riskloom.schemas import FIELDS, RAW_FIELDS_DDL
 
 _STRICT = {"allowSingleQuotes": "false"}
@@ -44,6 +44,21 @@ def decode(document: ColumnOrName, schema: str) -> Column:
     return F.from_json(document, schema, _STRICT)
 
 
+def with_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+    """Add what ``decode`` gives as the column ``name``, but null unless the text is exactly one complete JSON object.
+
+    One parse both checks and decodes a flawless text. Spark reports a mistyped member and broken syntax alike, so only
+    texts with either are parsed again, to tell which it was.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f',{{"{_END_MARK}":1}}]}}'))
+    wrapper = f"{_END_MARK} array<struct<{schema}, {_END_MARK} int>>, flaw string"
+    parsed = compute_once(rows, _parsed=F.from_json(wrapped, wrapper, _STRICT | {"columnNameOfCorruptRecord": "flaw"}))
+    pair = f"_parsed.{_END_MARK}"
+    flawless = F.expr(f"_parsed.flaw IS NULL AND {pair}.{_END_MARK} <=> array(NULL, 1)")
+    members = F.when(flawless, F.col(pair)[0].dropFields(_END_MARK)).when(is_json_object(text), decode(text, schema))
+    return compute_once(parsed, **{name: members}).drop("_parsed")
+
+
 def decode_results(document: ColumnOrName) -> Column:
     """A document's ``results`` as an array of ``decode_record`` structs; null without such an array.
 

@@ -10,6 +10,7 @@ from riskloom.sources import folders
 from riskloom.sources.api_pages import Pulls
 from riskloom.sources.csv_files import csv_records
 from riskloom.sources.feeds import records_with_fallback
+from riskloom.sources.json_records import decode, is_json_object, with_object
 from riskloom.sources.snapshots import snapshot_records, unreadable_snapshots
 from tests.building import frame, record, response
 from tests.comparing import rows_of
@@ -145,3 +146,18 @@ def test_json_lines_mark_what_is_not_an_object(spark, tmp_path):
     assert [(row.malformed, row.confidence) for row in reports] == [
         (False, "0.50"), (True, None), (True, None), (False, "1")
     ]
+
+
+def test_checking_and_decoding_in_one_parse_equals_doing_each_alone(spark):
+    chance = random.Random(3)
+    sound = json.dumps({"has_more": True, "total": 7, "results": [{"a": [1, "]"]}, 2, None], "more": {"total": 1}})
+    texts = [sound, None, "", "null", "{}", "[]", "4", "{},{}", '{}],"x":[{}', '{"total": "7", "has_more": true}']
+    for _ in range(3000):
+        at = chance.randrange(len(sound) + 1)
+        texts.append(sound[:at] + chance.choice(["", *'{}[],:"x1 ']) + sound[at + chance.choice([0, 1, 5, 99]) :])
+    members = "has_more boolean, total bigint, results array<string>"
+    decoded = with_object(spark.createDataFrame([(text,) for text in texts], "text string"), "text", members, "found")
+    rows = decoded.select("text", "found", is_json_object("text"), decode("text", members)).collect()
+    assert 300 < sum(is_object for _, _, is_object, _ in rows) < 2700
+    for text, found, is_object, alone in rows:
+        assert found == (alone if is_object else None), text

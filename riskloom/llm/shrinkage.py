@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.beta import beta_quantile
 from riskloom.operators.skew import salted_join
 from riskloom.storage.scratch import materialize
+from riskloom.storage.shipping import ship_library
 
 # A prior is worth at least one labelled row, and never so many that a large group can't overrule it.
 MIN_STRENGTH = 1.0
 MAX_STRENGTH = 1000.0
 
 
-def with_group_posteriors(rows: DataFrame, levels: Sequence[str], outcome: str, spread_by: str) -> DataFrame:
+def with_group_posteriors(
+    rows: DataFrame, levels: Sequence[str], outcome: str, spread_by: str, credibility: float | None = None
+) -> DataFrame:
     """Add the beta posterior of the outcome's rate in each row's innermost group: ``rate_mean`` and ``rate_sd``.
 
     A group's prior is centred on its parent's posterior without the group's own rows, so that no label counts twice;
@@ -25,6 +30,7 @@ def with_group_posteriors(rows: DataFrame, levels: Sequence[str], outcome: str,
         levels: Its non-null group columns, from the outermost to the innermost.
         outcome: A column from 0 to 1, null where a row has no label.
         spread_by: A column that varies within a group, by which large groups are spread over tasks.
+        credibility: If given, ``rate_bound`` is added too: the value that the rate exceeds with this probability.
     """
     counts = F.count(outcome).alias("_trials"), F.expr(f"coalesce(sum(double({outcome})), 0) AS _hits")
     leaves = materialize(rows.groupBy(*levels).agg(*counts, F.expr("count(*) AS _rows")), "leaves")
@@ -46,15 +52,25 @@ def with_group_posteriors(rows: DataFrame, levels: Sequence[str], outcome: str,
         strength = _prior_strength(groups)
         parents = groups.selectExpr("*", f"_hits + {strength}D * _prior AS _alpha", f"_trials + {strength}D AS _weight")
 
-    posteriors = parents.selectExpr(
-        *levels,
-        "_rows",
-        "_alpha / _weight AS rate_mean",
-        "sqrt(greatest(0, _alpha * (_weight - _alpha)) / (_weight + 1)) / _weight AS rate_sd",
-    )
+    summaries = [
+        F.expr("_alpha / _weight AS rate_mean"),
+        F.expr("sqrt(greatest(0, _alpha * (_weight - _alpha)) / (_weight + 1)) / _weight AS rate_sd"),
+    ]
+    if credibility is not None:
+        ship_library(rows.sparkSession)
+        summaries.append(_posterior_quantile(1 - credibility).alias("rate_bound"))
+    posteriors = parents.select(*levels, "_rows", *summaries)
     return salted_join(rows, posteriors, levels, size="_rows", spread_by=spread_by).drop("_rows")
 
 
+def _posterior_quantile(share: float) -> Column:
+    @F.arrow_udf("double")
+    def quantile(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(share, alpha.to_numpy(), beta.to_numpy()))
+
+    return quantile("_alpha", F.expr("_weight - _alpha"))
+
+
 def _prior_strength(groups: DataFrame) -> float:
     """The moment estimate: under a beta prior of strength k, two outcomes of one group correlate by 1 / (k + 1).
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -48,8 +47,8 @@ def judge_urls(
 
     A host's rate of bad pages is shrunk towards that of its registered domain, and that towards its suffix's, through
     beta-binomial priors fitted to the labels. The host is blocked if ``bad_rate_bound``, which the rate exceeds with
-    the given credibility (by the normal approximation of its posterior), is above ``max_bad_rate``. So one bad page
-    doesn't condemn a host, while a new host of a thoroughly bad domain starts out blocked.
+    the given credibility under its beta posterior, is above ``max_bad_rate``. So one bad page doesn't condemn a host,
+    while a new host of a thoroughly bad domain starts out blocked.
 
     The ``host`` follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the ``path`` follows
     it up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``; such pages count as one host. Between
@@ -59,6 +58,8 @@ def judge_urls(
     Args:
         pages: Rows of ``page_id``, ``url`` and the boolean ``is_bad``, which is null for pages without a label.
     """
+    if not 0 < credibility < 1:
+        raise ValueError("credibility must lie between 0 and 1")
     url = F.coalesce("url", F.lit(""))
     parsed = pages.select(
         "page_id",
@@ -67,8 +68,8 @@ def judge_urls(
         F.regexp_extract(url, _URL, 2).alias("path"),
     )
     sites = materialize(_with_domains(parsed, compound_suffixes), "urls")
-    rated = with_group_posteriors(sites, ["suffix", "domain", "site"], "is_bad", spread_by="page_id")
-    bound = F.greatest(F.lit(0.0), F.col("rate_mean") - NormalDist().inv_cdf(credibility) * F.col("rate_sd"))
+    rated = with_group_posteriors(sites, ["suffix", "domain", "site"], "is_bad", "page_id", credibility)
+    bound = F.col("rate_bound")
     by_reputation = F.when(bound > max_bad_rate, "block").otherwise("allow")
     return rated.withColumn("fit", _longest_fit(rules)).select(
         "page_id",

@@ -1,8 +1,12 @@
 """All addresses here, with their user names, are made up for the tests."""
 
+import math
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
+from riskloom.llm.beta import beta_quantile
 from riskloom.llm.jobs import URL_RULES
 from riskloom.llm.shrinkage import with_group_posteriors
 from riskloom.llm.url_reputation import Rule, judge_urls
@@ -56,6 +60,28 @@ def test_shrunken_rates_are_nearer_the_truth_than_raw_ones(spark):
     assert np.std(errors / [posteriors[key].rate_sd for key in truth]) == pytest.approx(1, abs=0.35)
 
 
+@pytest.mark.parametrize("share", [0.001, 0.05, 0.5, 0.95])
+def test_beta_quantiles_equal_closed_forms(share):
+    shapes, ones = np.array([0.01, 0.5, 1, 1, 7.5, 1e4]), np.ones(6)
+    assert beta_quantile(share, shapes, ones) == pytest.approx(share ** (1 / shapes), abs=1e-9)
+    assert beta_quantile(share, ones, shapes) == pytest.approx(1 - (1 - share) ** (1 / shapes), abs=1e-9)
+    arcsine, binomial, huge, low, high = beta_quantile(share, [0.5, 12, 3e8, 0, 4], [0.5, 30, 7e8, 4, 0])
+    assert arcsine == pytest.approx(math.sin(share * math.pi / 2) ** 2, abs=1e-9)
+    twelve_or_more = sum(math.comb(41, n) * binomial**n * (1 - binomial) ** (41 - n) for n in range(12, 42))
+    assert twelve_or_more == pytest.approx(share)
+    assert huge == pytest.approx(NormalDist(0.3, math.sqrt(0.21 / 1e9)).inv_cdf(share), abs=1e-8)
+    assert (low, high) == pytest.approx((0, 1), abs=1e-9)
+    assert not len(beta_quantile(share, [], []))
+
+
+def test_two_bad_pages_do_not_condemn_a_host_where_half_of_all_hosts_are_sound(spark):
+    labelled = [(f"h{n % 20}.org.example", n % 2 == 0) for n in range(400)] + [("few.org.example", True)] * 2
+    pages = table(spark, [(n, f"http://{host}/", bad) for n, (host, bad) in enumerate(labelled)], SCHEMA)
+    few = judge_urls(pages).where("host = 'few.org.example'").first()
+    assert (few.bad_rate, few.bad_rate_bound) == pytest.approx((2.5 / 3, 0.4307), abs=0.01)
+    assert few.verdict == "allow"
+
+
 def test_no_pages_and_a_wrong_rule(spark):
     assert judge_urls(table(spark, [], SCHEMA), URL_RULES).isEmpty()
     with pytest.raises(ValueError, match="allow or block"):

@@ -88,7 +88,8 @@ class PostingIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids = ids
         self.vectors = vectors
-        self.postings = [(np.flatnonzero(values), values[values != 0]) for values in vectors.T]
+        self.columns = np.ascontiguousarray(vectors.T)
+        self.postings = [_postings(values) for values in self.columns]
         self.highest, self.lowest = vectors.max(axis=0, initial=0), vectors.min(axis=0, initial=0)
         self.highest_at, self.lowest_at = vectors.argmax(axis=0), vectors.argmin(axis=0)
         self.postings_read = 0
@@ -110,17 +111,17 @@ class PostingIndex:
         scores = np.zeros(len(self.ids), np.int64)
         for term in terms[non_essential:]:
             rows, values = self.postings[term]
-            np.add.at(scores, rows, weights[term] * values)
-            self.postings_read += len(rows)
+            scores[rows] += weights[term] * values
+            self.postings_read += len(values)
 
         rows = np.flatnonzero((scores + reach[non_essential] >= threshold) & allowed)
         scores = scores[rows]
         if len(rows) > 4 * k:
             threshold = max(threshold, self._kth_score(rows[np.argpartition(scores, -4 * k)[-4 * k :]], weights, k))
         for left in range(non_essential, 0, -1):
-            competitive = scores + reach[left] >= threshold
+            competitive = (scores >= threshold - reach[left]).nonzero()[0]
             rows, term = rows[competitive], terms[left - 1]
-            scores = scores[competitive] + weights[term] * self.vectors[rows, term]
+            scores = scores[competitive] + weights[term] * self.columns[term][rows]
             self.postings_read += len(rows)
         best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[rows[best]], scores[best]
@@ -130,6 +131,12 @@ class PostingIndex:
         return np.partition(self.vectors[rows] @ weights, -k)[-k] if len(rows) >= k else -_MAX_SCORE
 
 
+def _postings(values: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+    """A term's rows and their values. A term that most vectors have is one run over all rows, which reads faster."""
+    rows = np.flatnonzero(values)
+    return (slice(None), values) if 2 * len(rows) > len(values) else (rows, values[rows])
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     sound = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_date, utc_instant
-from riskloom.operators.dedup import keep_best
+from riskloom.operators.dedup import keep_best, with_incident_key
 from riskloom.operators.names import count_spellings, elect_names, with_canonical_names
 from riskloom.operators.validation import accepted, rejected, validate
 from riskloom.session import run_together
 from riskloom.storage import files
+from riskloom.storage.key_filter import KeyFilter
 from riskloom.storage.scratch import materialize, scratch_folder, temporary_tables
 from riskloom.storage.tables import AppendTable, KeyedTable
 
@@ -89,8 +90,17 @@ class IncidentStore:
         return reports.join(self.taken.read(), "report_id", "left_anti")
 
     def read(self) -> DataFrame:
-        """One row per incident, under its company's current name."""
-        return with_canonical_names(self.copies.read(), materialize(elect_names(self.spellings.read()), "names"))
+        """One row per incident, under its company's current name. Those stored under that name skip the join."""
+        copies = self.copies.read()
+        all_have_voted = self.copies.batches() == self.spellings.batches()
+        spellings = materialize(self.spellings.read(), "spellings")
+        names = materialize(elect_names(spellings), "names")
+        if not all_have_voted:
+            return with_canonical_names(copies, names)
+        spelling_hash = F.xxhash64(*self.spellings.keys)
+        outvoted = spellings.join(names, self.spellings.keys, "left_anti").select(spelling_hash.alias("_hash"))
+        to_rename, named = KeyFilter(outvoted).split(copies, spelling_hash)
+        return with_canonical_names(to_rename, names).unionByName(named)
 
     def _ledger(self) -> list[list[int]]:
         """The month and the number of reports of each monthly batch that has been applied completely."""
@@ -99,15 +109,16 @@ class IncidentStore:
     def _apply_months(self, reports: DataFrame) -> None:
         """Validate the reports and file them by month in one pass, so that no batch rereads another's reports."""
         received, ledger = utc_date("received_at"), self._ledger()
-        pending = validate(reports.withColumn("month", F.year(received) * 100 + F.month(received)))
+        # The incident key repeats the description, so it is only spelt out when its month is applied.
+        pending = validate(reports.withColumn("month", F.year(received) * 100 + F.month(received))).drop("dedup_key")
         with temporary_tables(self.spark):
             folder = scratch_folder(self.spark, "months")
-            pending.write.partitionBy("month").parquet(folder)
+            pending.write.partitionBy("month").parquet(folder, compression="zstd")
             filed = self.spark.read.schema(pending.schema).parquet(folder)
             # Without any reports, an empty month 0 still makes the store readable.
             for month, size in sorted(filed.groupBy("month").count().collect()) or ([] if ledger else [(0, 0)]):
                 ledger.append([month, size])
-                batch = filed.where(f"month = {month}").drop("month")
+                batch = with_incident_key(filed.where(f"month = {month}").drop("month"))
                 self.taken.append(len(ledger), batch.select("report_id"))
                 self.apply(len(ledger), batch, label=month)
                 files.replace_json(self.spark, self._ledger_path, ledger)

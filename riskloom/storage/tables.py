@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.storage import files
+from riskloom.storage.key_filter import KeyFilter
+from riskloom.storage.scratch import materialize, temporary_tables
 
 # The session setting for the number of buckets of new keyed tables. Choose it so that a bucket holds a few GB.
 BUCKETS_SETTING = "spark.riskloom.tableBuckets"
@@ -75,14 +77,19 @@ class KeyedTable(_BatchFolders):
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those in the buckets of the first key column of ``near``.
 
-        While the changes are small, the snapshots under them aren't shuffled.
+        Keys with several versions are found by their hashes, so that the rows of the others needn't be shuffled.
         """
         live = self._live(near).values()
         rows = self._scan(paths[0] for paths in live)
         if later := [path for paths in live for path in paths[1:]]:
-            changes = self._scan(later)
+            changes, key_hash = self._scan(later), self._key_hash()
+            versions = self._scan(path for paths in live for path in paths)
+            repeated = KeyFilter(versions.groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash"))
+            _, single = repeated.split(versions, key_hash)
+            rows, _ = repeated.split(rows, key_hash)
+            changes, _ = repeated.split(changes, key_hash)
             newest = self._newest(changes) if any(paths[2:] for paths in live) else changes
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(newest)
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(newest).unionByName(single)
         return self._visible(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -120,21 +127,25 @@ class KeyedTable(_BatchFolders):
             replace_when: When a new row takes the place of the stored one.
             combined: Columns whose value comes from both rows, such as ``copies="old.copies + new.copies"``.
         """
-        if self.batches():
-            # Hashes are small enough to broadcast where long keys aren't, which spares the table a shuffle.
-            key_hash = F.xxhash64(*self.keys)
-            hashes = rows.select(key_hash.alias("_hash"))
-            stored = self._current(rows, lambda held: held.join(hashes, key_hash == F.col("_hash"), "left_semi"))
-            values = {name: f"winner.{name}" for name in rows.columns}
-            values |= {name: f"IF(old IS NULL, new.{name}, {sql}) AS {name}" for name, sql in combined.items()}
-            whole_row = f"struct({', '.join(rows.columns)})"
-            rows = (
-                rows.selectExpr(*self.keys, f"{whole_row} AS new")
+        if not (applied := self.batches()) or batch <= applied[-1]:
+            self.upsert(batch, rows)
+            return
+        values = {name: f"winner.{name}" for name in rows.columns}
+        values |= {name: f"IF(old IS NULL, new.{name}, {sql}) AS {name}" for name, sql in combined.items()}
+        whole_row, key_hash = f"struct({', '.join(rows.columns)})", self._key_hash()
+        with temporary_tables(self.spark):
+            # Each side is filtered by the other's keys, so the join shuffles little more than the rows that meet.
+            rows = materialize(rows, "arrivals")
+            arriving = KeyFilter(rows.select(key_hash.alias("_hash")))
+            stored = materialize(self._current(rows, lambda held: arriving.split(held, key_hash)[0]), "stored")
+            maybe_known, unknown = KeyFilter(stored.select(key_hash.alias("_hash"))).split(rows, key_hash)
+            merged = (
+                maybe_known.selectExpr(*self.keys, f"{whole_row} AS new")
                 .join(stored.selectExpr(*self.keys, f"{whole_row} AS old"), self.keys, "left")
                 .selectExpr("*", f"IF(old IS NULL OR ({replace_when}), new, old) AS winner")
                 .selectExpr(*values.values())
             )
-        self.upsert(batch, rows)
+            self.upsert(batch, merged.unionByName(unknown))
 
     def _stored_layout(self) -> tuple[int, StructType]:
         """The number of buckets and the columns, as the first batch fixed them."""
@@ -149,9 +160,13 @@ class KeyedTable(_BatchFolders):
         buckets, schema = self._stored_layout()
         return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(schema[self.keys[0]].dataType)), F.lit(buckets))
 
+    def _key_hash(self) -> Column:
+        schema = self._stored_layout()[1]
+        return F.xxhash64(*[F.col(key).cast(schema[key].dataType) for key in self.keys])
+
     def _write(self, versions: DataFrame, folder: str) -> None:
         dealt = versions.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-        dealt.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        dealt.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{folder}", compression="zstd")
 
     def _live(self, near: DataFrame | None = None) -> dict[int, list[str]]:
         """For each bucket with rows, or just for those of ``near``, its partitions from its last snapshot on."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,20 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_bytes(spark, action) -> int:
+    """What the stages of an action write for their shuffles."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure, monkeypatch):
     configure(AS_IF_LARGE)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
@@ -121,6 +136,20 @@ def test_a_lookup_by_part_of_the_key_spreads_a_large_group(spark, configure, tmp
     assert found.count() == 8000 and largest_share(found) < 0.25
 
 
+def test_merging_and_reading_leave_unchanged_rows_unshuffled(spark, configure, tmp_path):
+    def batch(start: int):
+        return spark.range(start, start + 5000).selectExpr("sha2(string(id), 512) AS key", "1 AS total")
+
+    configure(AS_IF_LARGE)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    one_batch = shuffled_bytes(spark, lambda: table.upsert(1, batch(0)))
+    for number in range(2, 7):
+        table.upsert(number, batch(number * 10_000))
+    assert shuffled_bytes(spark, lambda: table.merge(7, batch(4900), total="old.total + new.total")) < 2 * one_batch
+    assert shuffled_bytes(spark, table.read().collect) < 2 * one_batch
+    assert rows_of(table.read().groupBy("total").count()) == [(1, 34_800), (2, 100)]
+
+
 def test_the_csv_stream_counts_a_large_company_before_it_joins(spark, configure, tmp_path, plan_of):
     configure(AS_IF_LARGE)
     job = CsvIngest(spark, str(tmp_path), TODAY)

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.session import run_together
-from riskloom.storage import files, scratch
+from riskloom.storage import files, key_filter, scratch
 from riskloom.storage.formats import FILE_FORMATS, export, read_export
 from riskloom.storage.tables import BUCKETS_SETTING, AppendTable, EmptyTableError, KeyedTable
 from tests.building import frame, incident
@@ -106,6 +106,16 @@ def test_a_merge_counts_once_and_earlier_readers_keep_their_view(spark, tmp_path
         table.upsert(2, arrivals)
 
 
+@pytest.mark.parametrize("words", [1, 16])
+def test_a_merge_is_exact_when_the_key_filter_is_overfull(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", words)
+    table, totals = KeyedTable(spark, str(tmp_path), ["id"]), Counter()
+    for step in (2, 3, 5):
+        table.merge(step, spark.range(0, 900, step).selectExpr("id", "1 AS total"), total="old.total + new.total")
+        totals.update(range(0, 900, step))
+    assert rows_of(table.read()) == sorted(totals.items())
+
+
 def test_a_half_written_batch_is_invisible_and_is_redone(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/rows_1")

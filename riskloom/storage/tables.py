@@ -18,8 +18,11 @@ from riskloom.storage.scratch import materialize, temporary_tables
 # The session setting for the number of buckets of new keyed tables. Choose it so that a bucket holds a few GB.
 BUCKETS_SETTING = "spark.riskloom.tableBuckets"
 DEFAULT_BUCKETS = 4
-# Over how many tasks the rows that share part of a key are spread when they are looked up.
+# Over how many tasks a large group of rows that share part of a key is spread when it is looked up.
 _LOOKUP_SALTS = 32
+# A group is large if it has more rows than this, and is among so many of the largest.
+_LARGE_GROUP_ROWS = 1000
+_MAX_LARGE_GROUPS = 10_000
 
 
 class EmptyTableError(LookupError):
@@ -93,13 +96,21 @@ class KeyedTable(_BatchFolders):
         return self._visible(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, which holds the first key column and maybe more of them."""
+        """The current rows that match ``wanted``, which holds the first key column and maybe more of them.
+
+        Only the keys of large groups are repeated for every salt, so the join holds little more than ``wanted``.
+        """
+        on = wanted.columns
 
         def matching(versions: DataFrame) -> DataFrame:
-            if not (others := [key for key in self.keys if key not in wanted.columns]):
-                return versions.join(wanted, wanted.columns, "left_semi")
-            salted = versions.withColumn("_salt", F.pmod(F.hash(*others), F.lit(_LOOKUP_SALTS)))
-            repeated = wanted.distinct().selectExpr("*", f"explode(sequence(0, {_LOOKUP_SALTS - 1})) AS _salt")
+            if not (others := [key for key in self.keys if key not in on]):
+                return versions.join(wanted, on, "left_semi")
+            sizes = versions.groupBy(*on).agg(F.expr("count(*) AS _size")).where(f"_size > {_LARGE_GROUP_ROWS}")
+            large = F.broadcast(sizes.orderBy(F.desc("_size"), *on).limit(_MAX_LARGE_GROUPS))
+            salts = f"IF(_size IS NULL, 1, {_LOOKUP_SALTS})"
+            salted = versions.join(large, on, "left").withColumn("_salt", F.pmod(F.hash(*others), F.expr(salts)))
+            sized = wanted.distinct().join(large, on, "left")
+            repeated = sized.selectExpr(*on, f"explode(sequence(0, {salts} - 1)) AS _salt")
             return salted.join(repeated, repeated.columns, "left_semi")
 
         return self._current(wanted, matching)

@@ -136,6 +136,15 @@ def test_a_lookup_by_part_of_the_key_spreads_a_large_group(spark, configure, tmp
     assert found.count() == 8000 and largest_share(found) < 0.25
 
 
+def test_a_lookup_by_part_of_the_key_does_not_repeat_the_keys_of_small_groups(spark, configure, tmp_path):
+    configure(AS_IF_LARGE)
+    pages = KeyedTable(spark, str(tmp_path), ["pull_id", "page"])
+    wanted = spark.range(9000).selectExpr("sha2(string(id), 256) AS pull_id")
+    whole_table = shuffled_bytes(spark, lambda: pages.upsert(1, wanted.selectExpr("*", "1 AS page")))
+    assert shuffled_bytes(spark, pages.lookup(wanted).collect) < 7 * whole_table
+    assert rows_of(pages.lookup(wanted), "pull_id") == rows_of(wanted)
+
+
 def test_merging_and_reading_leave_unchanged_rows_unshuffled(spark, configure, tmp_path):
     def batch(start: int):
         return spark.range(start, start + 5000).selectExpr("sha2(string(id), 512) AS key", "1 AS total")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import compute_once
 from riskloom.schemas import FIELDS
+from riskloom.session import session_with
 from riskloom.sources.json_records import decode_record, is_json_object, keep_spelling
 
 logger = logging.getLogger(__name__)
@@ -17,6 +18,9 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 _LINE_POSITION = (
     "struct(_metadata.file_path AS file, _metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
 )
+# By default Spark counts every file as 4 MB more than it is, and so starts a task for every 32 small files.
+# This gives a task some 500 of them, or a few seconds of parsing if they are large.
+_WHOLE_FILE_SPLITS = {"spark.sql.files.openCostInBytes": "16k", "spark.sql.files.maxPartitionBytes": "8m"}
 
 
 def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -61,4 +65,7 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).selectExpr(f"_metadata.file_path AS {id_column}", "value AS content")
+    texts = session_with(spark, _WHOLE_FILE_SPLITS).read.text(path, wholetext=True)
+    contents = texts.selectExpr(f"_metadata.file_path AS {id_column}", "value AS content")
+    # A union belongs to the session of its first part, which is the caller's; the scan keeps its own settings.
+    return spark.range(0).selectExpr(f"'' AS {id_column}", "'' AS content").limit(0).union(contents)

@@ -161,3 +161,16 @@ def test_checking_and_decoding_in_one_parse_equals_doing_each_alone(spark):
     assert 300 < sum(is_object for _, _, is_object, _ in rows) < 2700
     for text, found, is_object, alone in rows:
         assert found == (alone if is_object else None), text
+
+
+def test_many_small_files_share_a_task_and_stay_in_the_callers_session(spark, configure, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": "2"})
+    for number in range(640):
+        (tmp_path / f"{number}.json").write_text(json.dumps([record(event_id=f"{number:03}")] * 2))
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    snapshots = folders.read_snapshot_files(spark, str(tmp_path))
+    assert snapshots.rdd.getNumPartitions() <= 3
+    assert snapshots.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+    assert rows_of(snapshot_records(snapshots), "event_id", "record_no") == [
+        (f"{number:03}", place) for number in range(640) for place in (1, 2)
+    ]
